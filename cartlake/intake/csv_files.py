@@ -170,6 +170,29 @@ def csv_header_drift(spark: SparkSession, source: str) -> DataFrame:
     return header_drift(read_loads(spark, source, "csv_files"), declared)
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """Per file name received more than once: how often, in how many versions, first and last.
+
+    Texts are compared by their SHA-256, so that they stay out of the shuffle.
+    """
+    version = F.coalesce(F.sha2("csv_text", 256), F.lit("no text"))
+    return (
+        files.groupBy("table_name", "file_name")
+        .agg(
+            F.count("*").alias("receipt_count"),
+            F.count_distinct(version).alias("version_count"),
+            F.min("file_id").alias("first_file_id"),
+            F.max("file_id").alias("last_file_id"),
+        )
+        .where(F.col("receipt_count") > 1)
+    )
+
+
+def csv_resent_files(spark: SparkSession, source: str) -> DataFrame:
+    """List the files that were sent again, whose records would count twice if both were landed."""
+    return resent_files(read_loads(spark, source, "csv_files"))
+
+
 def _files_of(spark: SparkSession, source: str, table: str) -> DataFrame:
     return read_loads(spark, source, "csv_files").where(F.col("table_name") == table)
 

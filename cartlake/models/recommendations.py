@@ -14,19 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
+from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, days_before
+from cartlake.functions.values import utc_date
 from cartlake.operators.joins import lookup, skew_join
 from cartlake.operators.pairs import repeated_pairs
 from cartlake.operators.ranking import running_sums, top_k
-from cartlake.reports.buyers import known_buyers
+from cartlake.operators.rows import stack
+from cartlake.reports.buyers import BUYER, known_buyers
 from cartlake.reports.lines import delivered
+from cartlake.session import side_by_side
 from cartlake.sources.loads import Load
 from cartlake.sources.scratch import materialize
 
-BUYER = "customer_unique_id"
-
 # An anchor counts as having this many more buyers, so that two out of two is no certainty.
-_PRIOR_BUYERS = 5
+PRIOR_BUYERS = 100
 
 
 def delivered_purchases(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -50,14 +51,14 @@ def learn_rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
         F.struct(
             F.col(f"item_{own}").alias("anchor"),
             F.col(f"item_{other}").alias("product_id"),
-            (F.col("shared") / (F.col(f"baskets_{own}") + _PRIOR_BUYERS)).alias("score"),
+            (F.col("shared") / (F.col(f"baskets_{own}") + PRIOR_BUYERS)).alias("score"),
         )
         for own, other in ("ab", "ba")
     ]
     related = repeated_pairs(purchases).select(F.inline(F.array(*both_ways)))
     buyer_count = purchases.select(BUYER).distinct().count()
     popular = purchases.groupBy("product_id").agg(
-        (F.count("*") / (buyer_count + _PRIOR_BUYERS)).alias("score")
+        (F.count("*") / (buyer_count + PRIOR_BUYERS)).alias("score")
     )
     rules = materialize(related.unionByName(popular, allowMissingColumns=True))
     return lookup(rules, products.select("product_id").distinct(), ["product_id"], "left_semi")
@@ -102,6 +103,52 @@ def product_recommendations(
     return recommend(purchases, learn_rules(purchases, load.products), k)
 
 
+def hit_rates(past: DataFrame, later: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """How often ``k`` recommendations from ``past`` purchases hold a product first bought ``later``.
+
+    One row for the ``rules`` and one for ``popularity`` alone, each over all buyers who had a past
+    purchase and then bought something new.
+    """
+    new = later.join(past, [BUYER, "product_id"], "left_anti")
+    known = past.select(BUYER).distinct()
+    new = materialize(lookup(new, known, [BUYER], "left_semi", keys_like=later))
+    history = materialize(lookup(past, new.select(BUYER).distinct(), [BUYER], "left_semi"))
+    rules = learn_rules(past, products)
+    methods = {"rules": rules, "popularity": rules.where(F.col("anchor").isNull())}
+
+    def outcomes(method: str) -> DataFrame:
+        checked = new.join(recommend(history, methods[method], k), [BUYER, "product_id"], "left")
+        return checked.withColumn("method", F.lit(method))
+
+    return (
+        stack(side_by_side(past.sparkSession, outcomes, methods))
+        .groupBy("method", BUYER)
+        .agg((F.count("recommendation_rank") > 0).alias("is_hit"))
+        .groupBy("method")
+        .agg(F.count("*").alias("buyer_count"), F.count_if("is_hit").alias("hit_count"))
+        .withColumn("hit_rate", F.col("hit_count") / F.col("buyer_count"))
+    )
+
+
+def recommendation_backtest(
+    spark: SparkSession,
+    source: str,
+    load_date: DateLike = DEFAULT_LOAD_DATE,
+    held_out_days: int = 90,
+    k: int = 5,
+) -> DataFrame:
+    """Measure the recommendations on the latest purchases, against recommending bestsellers."""
+    load = Load(spark, source, load_date)
+    is_past = utc_date("order_purchase_timestamp") < days_before(load_date, held_out_days)
+
+    def purchases_where(condition: Column) -> DataFrame:
+        orders = load.orders.where(condition)
+        return materialize(delivered_purchases(orders, load.items, load.customers))
+
+    past, later = side_by_side(spark, purchases_where, [is_past, ~is_past])
+    return hit_rates(past, later, load.products, k)
+
+
 def _band(position: Column, k: int) -> Column:
     """Rules are fetched in bands that double in length; most buyers need only the first."""
     return F.greatest(F.lit(0), F.ceil(F.log2(position / (2 * k))).cast("int"))

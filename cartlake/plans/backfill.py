@@ -17,8 +17,9 @@ from cartlake.sources.snapshots import DATE_COLUMNS, SnapshotTable, stamped_date
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_SPAN_DAYS = 30
 DEFAULT_LAST_RUN = days_before(DEFAULT_LOAD_DATE, -1)
-DEFAULT_FIRST_RUN = days_before(DEFAULT_LAST_RUN, 30)
+DEFAULT_FIRST_RUN = days_before(DEFAULT_LAST_RUN, DEFAULT_SPAN_DAYS)
 
 _TABLES = ("shop_orders", "order_items", "customers")
 _HISTORY_SCHEMA = "sales_customer_state string, sales_total decimal(18,2)"
@@ -39,10 +40,7 @@ def backfill_state_history(
 
     is_wanted = F.col("load_date").isin(days)
     tables = (read_loads(spark, source, table).where(is_wanted) for table in _TABLES)
-    reports = materialize(revenue_by_state(*tables))
-    days_with_sales = history.write_loads(reports)
-    for day in set(days).difference(days_with_sales):
-        history.write(reports.drop("load_date").limit(0), day)
+    history.write_loads(materialize(revenue_by_state(*tables)), expected=days)
     return [run for day, run in runs.items() if day not in days]
 
 

@@ -14,20 +14,23 @@ from cartlake.sources.snapshots import SnapshotTable
 class Lake:
     """The layers' roots. Each may be any URI that Spark can reach, such as a bucket of its own.
 
+    * the *inbox* is where exports and feed responses are delivered;
     * *landing* holds what was received, in its own format, for a week;
     * *raw* holds the same as typed, flat Parquet, forever;
     * *curated* holds the reports.
     """
 
     spark: SparkSession
+    inbox: str
     landing_root: str
     raw_root: str
     curated_root: str
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> Lake:
-        """A lake whose layers are the folders ``landing``, ``raw`` and ``curated`` of ``root``."""
-        return cls(spark, f"{root}/landing", f"{root}/raw", f"{root}/curated")
+    def under(cls, spark: SparkSession, root: str, inbox: str | None = None) -> Lake:
+        """A lake in the folders ``inbox``, ``landing``, ``raw`` and ``curated`` of ``root``."""
+        inbox = inbox or f"{root}/inbox"
+        return cls(spark, inbox, f"{root}/landing", f"{root}/raw", f"{root}/curated")
 
     def landing(self, table: str, file_format: FileFormat = CSV) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.landing_root}/{table}", file_format)

@@ -36,6 +36,9 @@ def land_tables(
 ) -> None:
     """Land the CSV export of each table in ``manifest`` as text, so that nothing is altered.
 
+    The one exception is Spark's own: in a file whose records end in CRLF, a CRLF inside a quoted
+    value is read as LF.
+
     ``csv_options`` go to the reader. Exports known to have no line break inside a value should pass
     ``multiLine=False``, which lets many tasks share one large file.
     """

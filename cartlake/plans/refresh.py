@@ -8,7 +8,7 @@ for that file. A refresh that finds the last attempt unfinished continues it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,11 +30,7 @@ from cartlake.sources.snapshots import SnapshotTable
 logger = logging.getLogger(__name__)
 
 DAILY_TABLES = (*SHOP_TABLES, FEED_TABLE)
-DAILY_REPORTS = {
-    "sales_per_state": sales_per_state,
-    "sales_consolidated": sales_consolidated,
-    "products": product_price_tiers,
-}
+DAILY_REPORTS = (sales_per_state, sales_consolidated, product_price_tiers)
 
 
 def daily_refresh(
@@ -52,18 +48,17 @@ def daily_refresh(
     The inbox defaults to the folder ``inbox`` of the lake.
     """
     load_date = days_before(run_date, lag_days)
-    lake, inbox = Lake.under(spark, lake_root), inbox or f"{lake_root}/inbox"
-    refresh_load(lake, inbox, load_date, file_format=file_format, database=database)
+    lake = Lake.under(spark, lake_root, inbox)
+    refresh_load(lake, load_date, file_format=file_format, database=database)
     return load_date
 
 
 def refresh_load(
     lake: Lake,
-    inbox: str,
     load_date: DateLike,
     *,
     tables: Iterable[str] = DAILY_TABLES,
-    reports: Mapping[str, Callable[..., DataFrame]] = DAILY_REPORTS,
+    reports: Iterable[Callable[..., DataFrame]] = DAILY_REPORTS,
     file_format: str = "parquet",
     database: str | None = None,
     resume: bool = True,
@@ -82,9 +77,9 @@ def refresh_load(
 
     def land(table: str) -> None:
         if table == FEED_TABLE:
-            land_responses(lake, read_responses(spark, inbox, load_date), load_date)
+            land_responses(lake, read_responses(spark, lake.inbox, load_date), load_date)
         else:
-            land_tables(lake, csv_manifest(inbox, load_date, [table]), load_date)
+            land_tables(lake, csv_manifest(lake.inbox, load_date, [table]), load_date)
 
     def promote(table: str) -> None:
         if table == FEED_TABLE:
@@ -92,9 +87,10 @@ def refresh_load(
         else:
             promote_tables(lake, load_date, [table])
 
-    def publish(name: str) -> None:
+    def publish(report: Callable[..., DataFrame]) -> None:
+        name = report.__name__
         table = f"{database}.{name}" if database else None
-        reports[name](spark, lake.raw_root, load_date, lake.curated(name), file_format, table)
+        report(spark, lake.raw_root, load_date, lake.curated(name), file_format, table)
 
     attempt.fill_layer("landing", lake.landing, land, tables)
     attempt.fill_layer("raw", lake.raw, promote, tables)

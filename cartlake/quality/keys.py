@@ -12,7 +12,7 @@ from cartlake.operators.frequent import frequent_values
 from cartlake.operators.rows import stack
 from cartlake.operators.weights import COPIES, tally
 from cartlake.schemas import SHOP_TABLES
-from cartlake.sources.loads import read_loads
+from cartlake.sources.loads import read_loads, read_shop_tables
 
 
 class Link(NamedTuple):
@@ -74,7 +74,7 @@ def key_health(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]
 def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the null, repeated and conflicting keys of every table and load."""
     keys = {name: table.key for name, table in SHOP_TABLES.items()}
-    return key_health(_shop_tables(spark, source), keys)
+    return key_health(read_shop_tables(spark, source), keys)
 
 
 def link_health(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> DataFrame:
@@ -125,7 +125,7 @@ def link_health(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> DataF
 
 def orphan_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Measure the broken links between the six tables in every load."""
-    return link_health(_shop_tables(spark, source), SHOP_LINKS)
+    return link_health(read_shop_tables(spark, source), SHOP_LINKS)
 
 
 def frequent_keys_approx(
@@ -134,7 +134,3 @@ def frequent_keys_approx(
     """Find the products and sellers that dominate the order items of all loads."""
     items = read_loads(spark, source, "order_items")
     return frequent_values(items, ["product_id", "seller_id"], min_share, share_error)
-
-
-def _shop_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    return {name: read_loads(spark, source, name) for name in SHOP_TABLES}

@@ -9,15 +9,14 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from cartlake.functions.nested import exact_column
 from cartlake.operators.rows import stack
 from cartlake.operators.weights import COPIES, tally
-from cartlake.schemas import SHOP_TABLES
-from cartlake.sources.loads import read_loads
+from cartlake.sources.loads import read_shop_tables
 
 _COLUMN = ["table_name", "column_name"]
 
@@ -56,7 +55,38 @@ def profile_by_load(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every column of every load, to spot drift in the exports."""
-    return profile_by_load({name: read_loads(spark, source, name) for name in SHOP_TABLES})
+    return profile_by_load(read_shop_tables(spark, source))
+
+
+def volume_changes(tables: Mapping[str, DataFrame], max_daily_change: float = 0.05) -> DataFrame:
+    """Per table and load: its rows against the load before, and a ``verdict`` on the difference.
+
+    Snapshots are full, so they change slowly. One that ``shrank`` or ``jumped`` by more than
+    ``max_daily_change`` per day in between was probably cut off or sent twice.
+    """
+    loads = stack(
+        rows.select(F.lit(name).alias("table_name"), "load_date") for name, rows in tables.items()
+    )
+    history = Window.partitionBy("table_name").orderBy("load_date")
+    previous = F.lag("row_count").over(history)
+    change = F.col("row_count") - previous
+    leeway = previous * F.datediff("load_date", F.lag("load_date").over(history)) * max_daily_change
+    verdict = (
+        F.when(previous.isNull(), "first")
+        .when(change < -leeway, "shrank")
+        .when(change > leeway, "jumped")
+        .otherwise("steady")
+    )
+    return (
+        loads.groupBy("table_name", "load_date")
+        .agg(F.count("*").alias("row_count"))
+        .withColumns({"previous_count": previous, "verdict": verdict})
+    )
+
+
+def load_volume_check(spark: SparkSession, source: str) -> DataFrame:
+    """Compare the size of every load with the one before, to catch cut-off or doubled exports."""
+    return volume_changes(read_shop_tables(spark, source))
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

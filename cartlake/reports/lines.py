@@ -61,7 +61,9 @@ def line_totals(
     """
     keys = join_keys(orders, "order_id")
     item_copies = copies_of(items)
-    money = {"revenue": amount("price"), "freight": amount("freight_value")}
+    money = {"revenue": amount("price")}
+    if "freight_value" in items.columns:
+        money["freight"] = amount("freight_value")
     counted = {
         "item_count": F.lit(True),
         "items_sold": F.col("price").isNotNull(),

@@ -13,14 +13,20 @@ from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.money import rounded_mean, to_cents
 from cartlake.functions.tiers import STANDARD_TIERS, Tiers
 from cartlake.functions.values import amount
-from cartlake.operators.joins import lookup, skew_join
+from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import (
     exact_cuts,
     exact_quantiles,
     sketched_cuts,
     sketched_quantiles,
 )
-from cartlake.reports.lines import delivered, join_keys, line_totals, with_customer_state
+from cartlake.reports.lines import (
+    delivered,
+    join_keys,
+    line_totals,
+    with_category,
+    with_customer_state,
+)
 from cartlake.sources.curated import publish
 from cartlake.sources.loads import Load, read_loads
 from cartlake.sources.scratch import materialize
@@ -131,6 +137,13 @@ def price_cuts_approx(spark: SparkSession, source: str) -> DataFrame:
     return cuts_by_load(read_loads(spark, source, "order_items"))
 
 
+def price_cuts_exact(spark: SparkSession, source: str) -> DataFrame:
+    """Compute the exact price-tier cuts of all loads, to audit the approximate ones by."""
+    means = exact_mean_prices(read_loads(spark, source, "order_items"))
+    cuts = exact_quantiles(means, ["load_date"], "avg_price", CUT_QUANTILES)
+    return cuts.withColumnRenamed("value_count", "product_count")
+
+
 def with_group_tiers(means: DataFrame, group: str) -> DataFrame:
     """Add the exact ``low_cut`` and ``high_cut`` of each row's group, and its tier by them."""
     # Within a struct, a null group matches itself in the join.
@@ -159,21 +172,16 @@ def category_price_tiers(
     return tiers_within_categories(load.products, load.items)
 
 
-def price_distribution_by_category(
-    items: DataFrame, products: DataFrame, rank_error: float = RANK_ERROR
-) -> DataFrame:
-    """Per category: the number of priced items and approximate quantiles of their prices."""
-    prices = items.select("product_id", amount("price").alias("price")).dropna(subset=["price"])
-    categories = products.select("product_id", "product_category_name")
-    quantiles = sketched_quantiles("price", list(PRICE_QUANTILES.values()), rank_error)
-    return (
-        skew_join(prices, categories, ["product_id"])
-        .groupBy("product_category_name")
-        .agg(
-            F.count("*").alias("price_count"),
-            *(quantiles[position].alias(name) for position, name in enumerate(PRICE_QUANTILES)),
-        )
-    )
+def price_distribution_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: the number of priced items and quantiles of their prices.
+
+    A quantile sketch takes no weights, and would need the items multiplied out by every repeat of
+    their product. Prices recur, so they are counted by value instead, which has no error either.
+    """
+    prices = items.select("product_id", amount("price").alias("price"))
+    return exact_quantiles(
+        with_category(prices, products), ["product_category_name"], "price", PRICE_QUANTILES
+    ).withColumnRenamed("value_count", "price_count")
 
 
 def category_price_quantiles_approx(

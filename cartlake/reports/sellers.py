@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.money import money_total, to_cents
-from cartlake.functions.values import amount
+from cartlake.functions.values import amount, seconds_between, utc_time
+from cartlake.operators.joins import lookup
 from cartlake.operators.weights import attach
 from cartlake.reports.lines import delivered, line_totals, sold_items, with_customer_state
 from cartlake.sources.curated import publish
@@ -49,6 +50,37 @@ def seller_report(
     return publish(seller_totals(load.sellers, load.items, load.orders), target, file_format, table)
 
 
+def dispatch_delays(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: items handed to the carrier, those handed over after their limit, and by how much.
+
+    An order counts with its earliest readable handover. Items without one, or without a readable
+    shipping limit, cannot be judged and are left out.
+    """
+    handovers = orders.groupBy("order_id").agg(
+        F.min(utc_time("order_delivered_carrier_date")).alias("handed_over")
+    )
+    overdue = F.col("seconds_overdue")
+    return (
+        lookup(items.where(F.col("seller_id").isNotNull()), handovers, ["order_id"], "inner")
+        .withColumn("seconds_overdue", seconds_between(utc_time("shipping_limit_date"), "handed_over"))
+        .groupBy("seller_id")
+        .agg(
+            F.count(overdue).alias("dispatched_items"),
+            F.count_if(overdue > 0).alias("late_items"),
+            (F.avg(F.when(overdue > 0, overdue)) / 3600).alias("mean_hours_late"),
+        )
+        .where(F.col("dispatched_items") > 0)
+    )
+
+
+def seller_dispatch_delays(
+    spark: SparkSession, source: str, load_date: DateLike = DEFAULT_LOAD_DATE
+) -> DataFrame:
+    """Report how often each seller misses the limit for handing items to the carrier."""
+    load = Load(spark, source, load_date)
+    return dispatch_delays(load.items, load.orders)
+
+
 def flows_between_states(
     orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame
 ) -> DataFrame:

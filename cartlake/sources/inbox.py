@@ -38,9 +38,12 @@ def read_responses(spark: SparkSession, inbox: str, load_date: DateLike) -> Data
     log = response_log_path(inbox, load_date)
     if files.exists(spark, log):
         return spark.read.parquet(log)
-    bodies = spark.read.text(f"{inbox}/{as_date(load_date)}/{FEED_TABLE}", wholetext=True)
-    return bodies.select(
-        F.col("_metadata.file_name").alias("response_id"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("response_body"),
+    folder = f"{inbox}/{as_date(load_date)}/{FEED_TABLE}"
+    bodies = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("response_id"), F.col("value").alias("response_body")
     )
+    # Spark lists files of no length but does not scan them, which would hide an empty response.
+    listing = spark.read.format("binaryFile").load(folder)
+    unscanned = spark.range(len(listing.inputFiles()) - listing.count())
+    empty_bodies = unscanned.select(F.lit(None).alias("response_id"), F.lit("").alias("response_body"))
+    return bodies.unionByName(empty_bodies).withColumn("http_status", F.lit(200))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.dates import DateLike, as_date
-from cartlake.schemas import ARCHIVE_TYPES, ddl
+from cartlake.schemas import ARCHIVE_TYPES, SHOP_TABLES, ddl
 from cartlake.sources import files
 from cartlake.sources.snapshots import (
     DATE_COLUMNS,
@@ -42,6 +42,11 @@ def read_loads(spark: SparkSession, source: str, table: str) -> DataFrame:
     return columns_to_load_date(SnapshotTable(spark, f"{source}/{table}").read_all())
 
 
+def read_shop_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """Read all loads of the six shop tables."""
+    return {table: read_loads(spark, source, table) for table in SHOP_TABLES}
+
+
 def load_dates(spark: SparkSession, source: str, table: str) -> list[date]:
     """Return the dates of a table's loads, in order."""
     if _has_snapshots(spark, source, table):

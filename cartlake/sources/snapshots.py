@@ -85,14 +85,18 @@ class SnapshotTable:
         _refuse_date_columns(rows)
         self.file_format.writer(rows).mode("overwrite").save(self.folder(day))
 
-    def write_loads(self, rows: DataFrame) -> list[date]:
-        """Replace the snapshot of every ``load_date`` in ``rows`` in one pass; return the dates."""
+    def write_loads(self, rows: DataFrame, expected: Iterable[DateLike] = ()) -> None:
+        """Replace the snapshot of every ``load_date`` in ``rows``, all in one pass.
+
+        A date that is ``expected`` but has no rows gets an empty snapshot.
+        """
         days = distinct_load_dates(rows)
         writer = self.file_format.writer(load_date_to_columns(rows)).partitionBy(*DATE_COLUMNS)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.root)
         for day in days:
             files.touch(self.spark, f"{self.folder(day)}/{SUCCESS_MARKER}")
-        return days
+        for day in set(map(as_date, expected)).difference(days):
+            self.write(rows.drop("load_date").limit(0), day)
 
     def read(
         self, day: DateLike, schema: StructType | str | None = None, **options: object

@@ -43,7 +43,7 @@ def start_sales_per_state(
         totals = line_totals(of_batch, batch, ["customer_state"], keep_empty_orders=False)
         table.upsert(_add_up(totals), batch_id)
 
-    return start_updates(items.select("load_date", "order_id", "price", "freight_value"), apply, target, interval)
+    return start_updates(items.select("load_date", "order_id", "price"), apply, target, interval)
 
 
 def read_sales_per_state(spark: SparkSession, target: str) -> DataFrame:

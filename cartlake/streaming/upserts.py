@@ -36,8 +36,9 @@ class UpsertTable:
         """Apply a batch, unless it was applied before: a restarted stream repeats its last one."""
         pending = self._pending()
         if batch_id <= (pending[-1].number if pending else self._folded_up_to()):
-            return
-        if self._base.current() is not None and len(pending) < self.max_pending:
+            # It must be computed all the same, or the stream's own state would miss it.
+            batch.write.format("noop").mode("append").save()
+        elif self._base.current() is not None and len(pending) < self.max_pending:
             commit(batch, f"{self.root}/pending/slot-{len(pending)}", batch_id)
         else:
             self._base.replace(self.merge(self._rows(pending).unionByName(batch)), str(batch_id))
