@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_LEADING_SPACE = r"^[ \t\r\n]*+"
+_WHITE_SPACE = " \t\r\n"
 
 
 def is_blank(text: Column) -> Column:
     """True for null, empty text and JSON white space."""
-    return text.isNull() | text.rlike(_LEADING_SPACE + r"\z")
+    return text.isNull() | (F.ltrim(text, F.lit(_WHITE_SPACE)) == "")
 
 
 def is_one_value(text: Column) -> Column:
@@ -37,19 +37,19 @@ def is_one_value(text: Column) -> Column:
 
 def array_of_objects(text: Column, schema: StructType) -> Column:
     """The records of a JSON array whose elements are all objects; null for any other text."""
-    decoded = _decode(text, schema, opening=r"\[")
+    decoded = _decode(text, schema, opening="[")
     complete = F.filter(F.array(decoded), lambda records: F.forall(records, F.isnotnull))
     return F.get(complete, 0)
 
 
 def single_object(text: Column, schema: StructType) -> Column:
     """An array holding the one record of a JSON object; null for any other text."""
-    return _decode(text, schema, opening=r"\{")
+    return _decode(text, schema, opening="{")
 
 
 def _decode(text: Column, schema: StructType, opening: str) -> Column:
     return F.when(
-        text.rlike(_LEADING_SPACE + opening) & is_one_value(text),
+        F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(opening) & is_one_value(text),
         F.from_json(text, ArrayType(schema), _STANDARD_JSON),
     )
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions import json_text
-from cartlake.functions.nested import flatten, map_text_leaves
-from cartlake.schemas import FEED_SCHEMA
+from cartlake.functions.nested import flatten, map_text_leaves, nested_schema
+from cartlake.schemas import FEED_ANCESTORS, FEED_SCHEMA
 from cartlake.sources.loads import read_loads
 from cartlake.sources.scratch import materialize, scratch_path
 from cartlake.sources.snapshots import distinct_load_dates
@@ -45,16 +45,22 @@ def bad_responses(responses: DataFrame) -> DataFrame:
     return bad.drop("record_count").withColumnRenamed("verdict", "reason")
 
 
-def decode_responses(responses: DataFrame, *keep: str) -> DataFrame:
-    """One nested row per record of a good response, after ``keep`` and its ``record_no`` from 1."""
+def nested_records(responses: DataFrame) -> DataFrame:
+    """One row per record of a good response, nested as it was sent."""
+    return _unescaped(responses.select(F.inline(_good_records(FEED_SCHEMA))))
+
+
+def response_records(responses: DataFrame, *keep: str) -> DataFrame:
+    """One flat row per record of a good response, after ``response_id``, ``record_no``, ``keep``."""
     records = F.posexplode(_good_records(FEED_SCHEMA)).alias("position", "record")
-    return responses.select(*keep, records).select(
-        *keep, (F.col("position") + 1).alias("record_no"), *_record_columns()
+    numbered = responses.select("response_id", *keep, records).select(
+        "response_id", (F.col("position") + 1).alias("record_no"), *keep, "record.*"
     )
+    return _unescaped(flatten(numbered))
 
 
-def decode_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """One nested row per record of each ``json_line``, followed by the columns ``keep``.
+def line_records(lines: DataFrame, *keep: str) -> DataFrame:
+    """One flat row per record of each ``json_line``, followed by the columns ``keep``.
 
     A blank line has no record, and an array of objects one per element. A damaged line gives one
     record of nulls, so that the loss stays visible in the raw layer.
@@ -65,13 +71,14 @@ def decode_lines(lines: DataFrame, *keep: str) -> DataFrame:
         json_text.array_of_objects(line, FEED_SCHEMA),
         F.when(~json_text.is_blank(line), F.array(F.lit(None).cast(FEED_SCHEMA))),
     )
-    return lines.select(F.explode(records).alias("record"), *keep).select(*_record_columns(), *keep)
+    return _unescaped(flatten(lines.select(F.inline(records), *keep)))
 
 
-def decode_object_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """Like ``decode_lines``, but skipping every line that is not one JSON object."""
-    records = json_text.single_object(F.col("json_line"), FEED_SCHEMA)
-    return lines.select(F.explode(records).alias("record"), *keep).select(*_record_columns(), *keep)
+def class_outlines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Like ``line_records`` without the long notes, and only for lines that are one JSON object."""
+    schema = nested_schema(FEED_ANCESTORS, ["id", "descricao"])
+    records = json_text.single_object(F.col("json_line"), schema)
+    return _unescaped(flatten(lines.select(F.inline(records), *keep)))
 
 
 def landing_clearance(responses: DataFrame) -> DataFrame:
@@ -95,8 +102,7 @@ def feed_decode_tolerant(
     responses = read_loads(spark, source, "activity_responses")
     quarantine = quarantine or scratch_path(spark, "bad-responses")
     bad_responses(responses).write.mode("overwrite").parquet(quarantine)
-    records = decode_responses(responses, "response_id", "load_date")
-    return flatten(records.select("response_id", "record_no", "load_date", *FEED_SCHEMA.names))
+    return response_records(responses, "load_date")
 
 
 def _good_records(schema: StructType) -> Column:
@@ -104,10 +110,10 @@ def _good_records(schema: StructType) -> Column:
     return F.when(F.col("http_status") < FIRST_ERROR_STATUS, records)
 
 
-def _record_columns() -> list[Column]:
-    return [
-        map_text_leaves(
-            F.col("record")[field.name], field.dataType, json_text.unescape_surrogates
-        ).alias(field.name)
-        for field in FEED_SCHEMA
-    ]
+def _unescaped(records: DataFrame) -> DataFrame:
+    return records.select(
+        *(
+            map_text_leaves(F.col(f.name), f.dataType, json_text.unescape_surrogates).alias(f.name)
+            for f in records.schema
+        )
+    )

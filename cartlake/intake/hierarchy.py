@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, days_before
-from cartlake.functions.nested import flatten
-from cartlake.intake.feed import decode_object_lines
+from cartlake.intake.feed import class_outlines
 from cartlake.operators.compare import compare_value_sets
 from cartlake.schemas import FEED_ANCESTORS
 from cartlake.sources.loads import Load, read_loads
@@ -54,7 +53,7 @@ def node_table(lines: DataFrame) -> DataFrame:
     """One row per node: its most frequent parent and name, ties to the smallest, and its classes."""
     field = F.col("field_name")
     most_frequent_first = F.struct(-F.col("records"), "value")
-    claims = node_claims(flatten(decode_object_lines(lines)), ["parent_id", "descricao", "class_id"])
+    claims = node_claims(class_outlines(lines), ["parent_id", "descricao", "class_id"])
     is_given = F.col("value").isNotNull()
     return claims.groupBy("node_level", "node_id").agg(
         *(
@@ -74,7 +73,7 @@ def hierarchy_nodes(
 
 def conflicting_copies(lines: DataFrame) -> DataFrame:
     """Per load: the nodes for which the records give more than one name or more than one parent."""
-    records = flatten(decode_object_lines(lines, "load_date"))
+    records = class_outlines(lines, "load_date")
     return (
         node_claims(records, ["descricao", "parent_id"], "load_date")
         .groupBy("load_date", "node_level", "node_id", "field_name")
@@ -90,7 +89,7 @@ def hierarchy_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 def changed_classes(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The classes that were ``added``, ``removed``, ``moved`` or else ``renamed``."""
-    old, new = (flatten(decode_object_lines(lines)) for lines in (old_lines, new_lines))
+    old, new = class_outlines(old_lines), class_outlines(new_lines)
     aspects = {"moved": [f"{level}_id" for level in FEED_ANCESTORS], "renamed": ["descricao"]}
     change_type = (
         F.when(~F.col("in_old"), "added")

@@ -27,6 +27,7 @@ _SAMPLED_ROWS_PER_TASK = 100
 # Bounds the broadcast. A key outside the heaviest 10,000 holds less than 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 _UNSALTED = 0
+_LOOKUP_KINDS = ("left", "inner", "left_semi", "left_anti")
 
 
 def task_rows(rows: DataFrame) -> int:
@@ -74,14 +75,13 @@ def lookup(
         keys_like: A frame with the same keys as ``facts`` that is cheaper to scan, usually the
             table it derives from. It is sampled in place of ``facts``.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how!r} join")
     hot = hot_keys(facts if keys_like is None else keys_like, keys)
-    if hot is None:
-        return facts.join(dimension, list(keys), how)
-    scattered = _scatter(facts, keys, hot, "_salt")
-    copied = _copy_to_salts(dimension, keys, hot, "_salt")
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(facts, dimension, keys, _one_of(how, _LOOKUP_KINDS), left_hot=hot)
+
+
+def fan_out(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``parents``, which have few rows per key, to ``children``, where any may be hot."""
+    return _salted_join(parents, children, keys, "left", right_hot=hot_keys(children, keys))
 
 
 def skew_join(
@@ -97,10 +97,26 @@ def skew_join(
     ``keys_like`` names cheaper frames to sample, as in ``lookup``. Every key of its second frame
     must occur in ``right``.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a skew join cannot be a {how!r} join")
     left_hot, right_hot = (hot_keys(side, keys) for side in keys_like or (left, right))
+    return _salted_join(left, right, keys, _one_of(how, ("left", "inner")), left_hot, right_hot)
+
+
+def _one_of(how: str, kinds: Sequence[str]) -> str:
+    if how not in kinds:
+        raise ValueError(f"salting would falsify a {how!r} join; use one of {kinds}")
+    return how
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_hot: DataFrame | None = None,
+    right_hot: DataFrame | None = None,
+) -> DataFrame:
     salts = []
+    right = right.dropna(subset=list(keys))
     if left_hot is not None:
         salts.append("_left_salt")
         left = _scatter(left, keys, left_hot, "_left_salt")
@@ -110,7 +126,7 @@ def skew_join(
 
     salts.append("_right_salt")
     left = _copy_to_salts(left, keys, right_hot, "_right_salt")
-    right = _scatter(right.dropna(subset=list(keys)), keys, right_hot, "_right_salt")
+    right = _scatter(right, keys, right_hot, "_right_salt")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
     # A copied row has partners under some salt, so a copy without any is not an unmatched row.
     is_real = F.col("_matched") | (F.col("_right_salt") == _UNSALTED)

@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.dates import DateLike, as_date
-from cartlake.intake.feed import bad_responses, decode_responses
+from cartlake.intake.feed import bad_responses, nested_records
 from cartlake.plans.lake import Lake
 from cartlake.schemas import FEED_SCHEMA, FEED_TABLE
 from cartlake.session import side_by_side
@@ -61,8 +60,7 @@ def land_responses(lake: Lake, responses: DataFrame, load_date: DateLike) -> Non
     reasons = dict(bad_responses(responses).groupBy("reason").count().collect())
     if reasons:
         raise FeedRefusedError(load_date, reasons)
-    records = decode_responses(responses).drop("record_no")
-    lake.landing(FEED_TABLE, JSON_LINES).write(records, load_date)
+    lake.landing(FEED_TABLE, JSON_LINES).write(nested_records(responses), load_date)
 
 
 def land_feed(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:

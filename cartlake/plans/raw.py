@@ -10,9 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from cartlake.dates import DateLike
-from cartlake.functions.nested import exact_column, flatten
+from cartlake.functions.nested import exact_column
 from cartlake.functions.values import with_types
-from cartlake.intake.feed import decode_lines
+from cartlake.intake.feed import line_records
 from cartlake.plans.lake import Lake
 from cartlake.schemas import FEED_TABLE, SHOP_TABLES
 from cartlake.session import side_by_side
@@ -50,8 +50,8 @@ def read_landed(lake: Lake, table: str, load_date: DateLike) -> DataFrame:
 def promote_feed(lake: Lake, load_date: DateLike) -> None:
     """Promote the landed feed, with each leaf of the nested records as a column.
 
-    The lines are decoded by ``decode_lines`` rather than by the JSON reader, which would take the
+    The lines are decoded by ``line_records`` rather than by the JSON reader, which would take the
     start of a cut-off line for a record.
     """
     lines = lake.landing(FEED_TABLE, TEXT_LINES).read(load_date, "json_line string")
-    lake.raw(FEED_TABLE).write(flatten(decode_lines(lines)), load_date)
+    lake.raw(FEED_TABLE).write(line_records(lines), load_date)

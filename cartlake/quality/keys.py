@@ -37,36 +37,37 @@ SHOP_LINKS = (
 def key_health(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per table and load: rows with a null key, and the keys that repeat or whose rows conflict.
 
-    The tables are brought into one shape, so that the same three shuffles serve them all.
+    Only the keys are shuffled, with a 128-bit fingerprint of the rest of the row. A key's rows
+    conflict if its fingerprints are not all the same.
     """
     shaped = []
     for name, rows in tables.items():
-        others = [column for column in rows.columns if column not in (*keys[name], "load_date")]
-        key, rest = (
-            F.array(*(F.col(column).cast("string") for column in part)).cast("array<string>")
-            for part in (keys[name], others)
-        )
-        is_complete = F.concat(*(F.col(column).cast("string") for column in keys[name])).isNotNull()
+        parts = [F.col(column).cast("string") for column in keys[name]]
+        # Each part is led by its length, which keeps ("1", "23") apart from ("12", "3").
+        key = F.concat(*(piece for part in parts for piece in (F.length(part), F.lit(":"), part)))
+        others = [column for column in rows.columns if column not in keys[name]]
+        content = [*others, *map(F.isnull, others)]
         shaped.append(
             rows.select(
                 F.lit(name).alias("table_name"),
                 "load_date",
-                F.when(is_complete, key).alias("key"),
-                F.when(is_complete, rest).alias("rest"),
+                key.alias("key"),
+                *(F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")),
             )
         )
     has_key = F.col("key").isNotNull()
+    conflicts = (F.min("high") != F.max("high")) | (F.min("low") != F.max("low"))
     return (
-        tally(stack(shaped), "table_name", "load_date", "key", "rest")
+        stack(shaped)
         .groupBy("table_name", "load_date", "key")
-        .agg(F.sum(COPIES).alias("rows"), F.count("*").alias("variants"))
+        .agg(F.count("*").alias("rows"), conflicts.alias("conflicts"))
         .groupBy("table_name", "load_date")
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum(F.when(has_key, 0).otherwise(F.col("rows"))).alias("null_key_rows"),
             F.count_if(has_key).alias("key_count"),
             F.count_if(has_key & (F.col("rows") > 1)).alias("repeated_keys"),
-            F.count_if(has_key & (F.col("variants") > 1)).alias("conflicting_keys"),
+            F.count_if(has_key & F.col("conflicts")).alias("conflicting_keys"),
         )
     )
 

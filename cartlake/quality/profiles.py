@@ -6,49 +6,39 @@ included, is then taken from those counts, and a value that fills most of a colu
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampType
+from pyspark.sql.types import NumericType, StructField, TimestampType
 
 from cartlake.functions.nested import exact_column
 from cartlake.operators.rows import stack
 from cartlake.operators.weights import COPIES, tally
 from cartlake.sources.loads import read_shop_tables
 
-_COLUMN = ["table_name", "column_name"]
-
-
-def value_counts(tables: Mapping[str, DataFrame], *groups: str) -> DataFrame:
-    """The ``copies`` of each ``value``, as text, per ``table_name``, ``groups`` and ``column_name``."""
-    cells = []
-    for table_name, rows in tables.items():
-        names = [name for name in rows.columns if name not in groups]
-        texts = rows.select(*groups, *(exact_column(name).cast("string") for name in names))
-        cells.append(
-            texts.unpivot(list(groups), None, "column_name", "value").withColumn(
-                "table_name", F.lit(table_name)
-            )
-        )
-    return tally(stack(cells), "table_name", *groups, "column_name", "value")
-
 
 def profile_by_load(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, load and column: rows, nulls, blanks, padded and distinct values, greatest length."""
+    """Per table, load and column: rows, nulls, blanks, padded and distinct values, top length."""
+    counts, table_names, fields = _count_values(tables, "load_date")
     value = F.col("value")
     trimmed = F.trim(value)
+    figures = {
+        "row_count": F.sum(COPIES),
+        "null_count": _rows_where(value.isNull()),
+        "blank_count": _rows_where(trimmed == ""),
+        "padded_count": _rows_where((trimmed != "") & (trimmed != value)),
+        "distinct_count": F.count(value),
+        "max_length": F.max(F.length(value)),
+    }
     return (
-        value_counts(tables, "load_date")
-        .groupBy("table_name", "load_date", "column_name")
-        .agg(
-            F.sum(COPIES).alias("row_count"),
-            _rows_where(value.isNull()).alias("null_count"),
-            _rows_where(trimmed == "").alias("blank_count"),
-            _rows_where((trimmed != "") & (trimmed != value)).alias("padded_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
+        counts.groupBy("load_date", "column_no")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(
+            _of_column(table_names).alias("table_name"),
+            "load_date",
+            _of_column([field.name for field in fields]).alias("column_name"),
+            *figures,
         )
     )
 
@@ -95,40 +85,56 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     The ``checksum`` adds up numbers, the epoch seconds of times, and the lengths of anything else;
     it is null for a column without values. An empty table still lists its columns.
     """
-    columns, comparable = [], {}
-    for table_name, rows in tables.items():
-        times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
-        comparable[table_name] = rows.withColumns({name: F.unix_seconds(name) for name in times})
-        columns += [
-            {
-                "table_name": table_name,
-                "column_name": field.name,
-                "data_type": field.dataType.simpleString(),
-                "is_number": isinstance(field.dataType, NumericType | TimestampType),
-            }
-            for field in rows.schema
-        ]
-    counts = value_counts(comparable)
-    layout = "array<struct<table_name:string,column_name:string,data_type:string,is_number:boolean>>"
-    declared = counts.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(columns)), layout))
-    )
-
+    counts, table_names, fields = _count_values(tables)
+    is_number = _of_column([isinstance(f.dataType, NumericType | TimestampType) for f in fields])
     value = F.col("value")
-    summand = F.when(F.col("is_number"), value.try_cast("decimal(28,6)")).otherwise(F.length(value))
-    # One row per column, so the schemas bound the broadcast. The rows are added once more, without
-    # copies, to keep the columns of empty tables.
+    summand = F.when(is_number, value.try_cast("decimal(28,6)")).otherwise(F.length(value))
+    # Without copies these rows count for nothing, but they keep the columns of empty tables.
+    every_column = counts.sparkSession.range(len(fields), numPartitions=1).toDF("column_no")
     return (
-        stack([counts.join(F.broadcast(declared), _COLUMN), declared])
-        .groupBy(*_COLUMN, "data_type")
+        stack([counts, every_column])
+        .groupBy("column_no")
         .agg(
+            _of_column(table_names).alias("table_name"),
+            _of_column([field.name for field in fields]).alias("column_name"),
+            _of_column([field.dataType.simpleString() for field in fields]).alias("data_type"),
             F.zeroifnull(F.sum(COPIES)).alias("row_count"),
             _rows_where(value.isNotNull()).alias("filled_count"),
             F.count(value).alias("distinct_count"),
             F.try_sum(summand * F.col(COPIES)).alias("checksum"),
         )
+        .drop("column_no")
     )
 
 
+def _count_values(
+    tables: Mapping[str, DataFrame], *groups: str
+) -> tuple[DataFrame, list[str], list[StructField]]:
+    """The ``copies`` of each ``value`` as text, per ``groups`` and ``column_no``.
+
+    Columns are numbered through all tables, which keeps their names out of the shuffle. The table
+    name and the field of each number are returned as well.
+    """
+    cells, table_names, fields = [], [], []
+    for table_name, rows in tables.items():
+        own = [field for field in rows.schema if field.name not in groups]
+        values = F.posexplode(F.array(*map(_as_text, own))).alias("column_no", "value")
+        numbered = F.col("column_no") + len(fields)
+        cells.append(rows.select(*groups, values).withColumn("column_no", numbered))
+        table_names += [table_name] * len(own)
+        fields += own
+    return tally(stack(cells), *groups, "column_no", "value"), table_names, fields
+
+
+def _as_text(field: StructField) -> Column:
+    column = exact_column(field.name)
+    is_time = isinstance(field.dataType, TimestampType)
+    return (F.unix_seconds(column) if is_time else column).cast("string")
+
+
+def _of_column(facts: Sequence[object]) -> Column:
+    return F.get(F.lit(list(facts)), F.col("column_no").cast("int"))
+
+
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col(COPIES)).otherwise(0))

@@ -6,12 +6,15 @@ lose revenue: it is reported under a null state or category.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.money import money_total, to_cents
-from cartlake.functions.values import empty_to_null
+from cartlake.functions.values import amount, empty_to_null
+from cartlake.operators.joins import fan_out, lookup
 from cartlake.operators.rows import one_row_per_key
 from cartlake.reports.lines import (
     delivered,
@@ -26,11 +29,21 @@ from cartlake.sources.loads import Load
 
 
 def revenue_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """The state report; one per ``load_date`` if the tables hold several loads."""
-    located = with_customer_state(delivered(orders), customers)
-    return line_totals(located, items, ["customer_state"]).select(
-        *join_keys(orders, "customer_state"), to_cents("revenue").alias("sales_total")
-    ).withColumnRenamed("customer_state", "sales_customer_state")
+    """The state report; one per ``load_date`` if the tables hold several loads.
+
+    Revenue is handed on from items to orders to customers, and added up before every step. Each
+    join thus has one row per key on one side, and none yields more rows than it takes.
+    """
+    order, customer = join_keys(orders, "order_id"), join_keys(orders, "customer_id")
+    revenue = F.try_sum("revenue").alias("revenue")
+    per_order = items.withColumn("revenue", amount("price")).groupBy(*order).agg(revenue)
+    per_customer = lookup(delivered(orders), per_order, order).groupBy(*customer).agg(revenue)
+    return (
+        fan_out(per_customer, customers, customer)
+        .groupBy(*join_keys(orders, "customer_state"))
+        .agg(money_total("revenue").alias("sales_total"))
+        .withColumnRenamed("customer_state", "sales_customer_state")
+    )
 
 
 def sales_per_state(
@@ -146,5 +159,5 @@ def _consolidated(totals: DataFrame, quantity: str) -> DataFrame:
     )
 
 
-def _tidy(change_case, name: str) -> Column:
+def _tidy(change_case: Callable[[str], Column], name: str) -> Column:
     return empty_to_null(F.trim(change_case(name))).alias(name)

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.nested import flatten
 from cartlake.functions.values import with_types
-from cartlake.intake.feed import decode_lines
+from cartlake.intake.feed import line_records
 from cartlake.schemas import SHOP_TABLES
 from cartlake.sources.scratch import scratch_path
 from cartlake.sources.snapshots import DATE_COLUMNS, load_date_to_columns
@@ -38,7 +37,7 @@ def stream_promote_feed(
 ) -> DataFrame:
     """Promote the feed lines that have arrived to the flat raw layer."""
     lines = read_stream(spark, source, "activity_lines", **read_options)
-    records = flatten(decode_lines(lines, "load_date"))
+    records = line_records(lines, "load_date")
     return _catch_up(records, target or scratch_path(spark, "raw-activities"))
 
 

@@ -2,8 +2,7 @@
 
 import json
 
-from cartlake.functions.nested import flatten
-from cartlake.intake.feed import decode_lines, feed_decode_tolerant, judge_responses
+from cartlake.intake.feed import feed_decode_tolerant, judge_responses, line_records
 from tests.support import bag, table_of, write_archive
 
 
@@ -13,7 +12,7 @@ def verdicts_of(spark, bodies):
 
 
 def decoded(spark, lines):
-    return flatten(decode_lines(spark.createDataFrame(lines, "string").toDF("json_line"), "json_line"))
+    return line_records(spark.createDataFrame(lines, "string").toDF("json_line"), "json_line")
 
 
 def test_a_body_must_be_exactly_one_standard_json_array_of_objects(spark):
