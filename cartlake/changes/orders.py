@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.changes.merging import loads_to_merge, newest_merged
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, days_before
 from cartlake.functions.values import utc_date
 from cartlake.operators.compare import compare_value_sets, keys_with_different_rows
 from cartlake.operators.joins import lookup
 from cartlake.operators.rows import nulls_last
+from cartlake.schemas import ddl
 from cartlake.sources.loads import Load, load_dates, read_loads
 from cartlake.sources.scratch import materialize, scratch_path
 from cartlake.sources.stored import StoredTable
 
+_BOOKKEEPING = {"first_load_date": "date", "last_load_date": "date", "is_deleted": "boolean"}
+
 
 def order_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The orders to ``insert``, ``delete`` or ``update``, the latter with their changed columns.
@@ -53,10 +58,8 @@ def merge_order_load(table: StoredTable, orders: DataFrame, load_date: DateLike)
     rows = orders.where(F.col("order_id").isNotNull()).withColumns(
         {"first_load_date": F.lit(load_date), "last_load_date": F.lit(load_date)}
     )
-    newest_load = load_date
-    if stored := table.current():
-        rows = rows.unionByName(table.read(rows.schema))
-        newest_load = max(load_date, as_date(stored.note))
+    rows = rows.unionByName(table.read(rows.schema))
+    newest_load = max(load_date, newest_merged(table))
 
     newest_first = -F.unix_date("last_load_date")
     winner = F.min(F.struct(newest_first, nulls_last(attributes).alias("row")))["row"]
@@ -77,17 +80,8 @@ def orders_upsert(spark: SparkSession, source: str, target: str | None = None) -
     table = StoredTable(spark, target or scratch_path(spark, "current-orders"))
     for day in loads_to_merge(table, load_dates(spark, source, "shop_orders")):
         merge_order_load(table, Load(spark, source, day).orders, day)
-    schema = read_loads(spark, source, "shop_orders").drop("load_date").schema
-    bookkeeping = {"first_load_date": "date", "last_load_date": "date", "is_deleted": "boolean"}
-    for name, kind in bookkeeping.items():
-        schema.add(name, kind)
-    return table.read(schema)
-
-
-def loads_to_merge(table: StoredTable, days: Sequence[date]) -> list[date]:
-    """The ``days`` not before the table's newest load, which may since have been corrected."""
-    stored = table.current()
-    return [day for day in days if stored is None or day >= as_date(stored.note)]
+    columns = dict(read_loads(spark, source, "shop_orders").drop("load_date").dtypes)
+    return table.read(ddl({**columns, **_BOOKKEEPING}))
 
 
 def status_transitions(orders: DataFrame, loads: Sequence[date]) -> DataFrame:
@@ -105,8 +99,9 @@ def status_transitions(orders: DataFrame, loads: Sequence[date]) -> DataFrame:
         F.col("status").alias("from_status"),
         F.lead("status").over(history).alias("to_status"),
     )
+    consecutive = [F.lit([*pair]) for pair in pairwise(loads)]
     return (
-        steps.where(F.col("to_load") == _first_load_from(F.date_add("from_load", 1), loads))
+        steps.where(F.array("from_load", "to_load").isin(consecutive))
         .groupBy(*steps.columns)
         .agg(F.count("*").alias("order_count"))
     )
@@ -119,18 +114,20 @@ def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def late_arrivals(orders: DataFrame, loads: Sequence[date]) -> DataFrame:
-    """The orders that one of ``loads`` should have held, going by their purchase date, but did not."""
+    """The orders that were bought in time for one of ``loads``, but came in a later one."""
     sightings = orders.where(F.col("order_id").isNotNull()).select(
         "order_id", "load_date", utc_date("order_purchase_timestamp").alias("purchase_date")
     )
     first = F.min(nulls_last(["load_date", "purchase_date"]))
+    calendar = F.lit(list(loads)).cast("array<date>")
+    due = F.array_min(F.filter(calendar, lambda load: load >= F.col("purchase_date")))
     return (
         sightings.groupBy("order_id")
         .agg(first["purchase_date"].alias("purchase_date"), first["load_date"].alias("first_seen"))
         .select(
             "order_id",
             "purchase_date",
-            _first_load_from(F.col("purchase_date"), loads).alias("due_load_date"),
+            due.alias("due_load_date"),
             F.col("first_seen").alias("first_load_date"),
         )
         .withColumn("days_late", F.datediff("first_load_date", "due_load_date"))
@@ -142,9 +139,3 @@ def late_arriving_orders(spark: SparkSession, source: str) -> DataFrame:
     """Find the orders that first appeared in a later load than their purchase date called for."""
     loads = load_dates(spark, source, "shop_orders")
     return late_arrivals(read_loads(spark, source, "shop_orders"), loads)
-
-
-def _first_load_from(day: Column, loads: Sequence[date]) -> Column:
-    """The earliest of ``loads`` on or after ``day``; null if there is none."""
-    calendar = F.lit(list(loads)).cast("array<date>")
-    return F.array_min(F.filter(calendar, lambda load: load >= day))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.changes.orders import loads_to_merge
+from cartlake.changes.merging import loads_to_merge, newest_merged
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, days_before
 from cartlake.operators.rows import one_row_per_key
 from cartlake.reports.pricing import exact_tiers
@@ -58,7 +58,7 @@ def read_history(table: StoredTable, products: DataFrame) -> DataFrame:
 def merge_product_load(table: StoredTable, products: DataFrame, load_date: DateLike) -> None:
     """Merge one snapshot into the stored history. Loads must come in order."""
     load_date = as_date(load_date)
-    if not loads_to_merge(table, [load_date]):
+    if load_date < newest_merged(table):
         raise ValueError(f"the history under {table.root} already goes beyond {load_date}")
     extended = extend_history(read_history(table, products), products, load_date)
     table.replace(extended, note=load_date.isoformat())

@@ -42,7 +42,8 @@ def apply_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
     changed = changes.where(F.col("change_type") != "keep")
     touched = changed.select(F.struct(*GROUP).alias("group"))
     untouched = report.join(touched, F.struct(*GROUP) == F.col("group"), "left_anti")
-    return untouched.unionByName(changed.where(F.col("change_type") != "delete").drop("change_type"))
+    renewed = changed.where(F.col("change_type") != "delete").drop("change_type")
+    return untouched.unionByName(renewed)
 
 
 def sales_incremental_update(

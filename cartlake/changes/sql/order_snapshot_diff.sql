@@ -25,9 +25,11 @@ SELECT order_id,
                 THEN 'order_approved_at' END,
            CASE WHEN a.order_delivered_carrier_date IS DISTINCT FROM b.order_delivered_carrier_date
                 THEN 'order_delivered_carrier_date' END,
-           CASE WHEN a.order_delivered_customer_date IS DISTINCT FROM b.order_delivered_customer_date
+           CASE WHEN a.order_delivered_customer_date
+                     IS DISTINCT FROM b.order_delivered_customer_date
                 THEN 'order_delivered_customer_date' END,
-           CASE WHEN a.order_estimated_delivery_date IS DISTINCT FROM b.order_estimated_delivery_date
+           CASE WHEN a.order_estimated_delivery_date
+                     IS DISTINCT FROM b.order_estimated_delivery_date
                 THEN 'order_estimated_delivery_date' END
        ) END AS changed_columns
 FROM (FROM states WHERE load_date = DATE '2025-05-21') AS a

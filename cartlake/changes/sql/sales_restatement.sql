@@ -2,8 +2,8 @@
 WITH delivered AS (
     SELECT load_date,
            order_id,
-           date_trunc('month', min(try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')))::DATE
-               AS purchase_month
+           date_trunc('month', min(try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')))
+               ::DATE AS purchase_month
     FROM shop_orders
     WHERE load_date IN (DATE '2025-04-22', DATE '2025-05-22') AND order_status = 'delivered'
     GROUP BY load_date, order_id

@@ -37,8 +37,8 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", type=_job, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("date", type=_date, metavar="DATE", help="the load date, as YYYY-MM-DD")
-    parser.add_argument("--lake", required=True, help="folder of the landing, raw and curated layers")
+    parser.add_argument("date", type=_date, metavar="DATE", help="the date to process: YYYY-MM-DD")
+    parser.add_argument("--lake", required=True, help="folder that holds the lake's layers")
     parser.add_argument("--inbox", help="folder of the deliveries (default: LAKE/inbox)")
     parser.add_argument("--source", help="archive or raw layer to report on (default: LAKE/raw)")
     parser.add_argument("--format", default="parquet", help="format of published reports")

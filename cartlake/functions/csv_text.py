@@ -35,6 +35,11 @@ def fields(record: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line, read as the start of a record, stops in the middle of a quoted value."""
+    return line.rlike(rf'^(?:(?:{_QUOTED}|[^",]*+),)*+"(?:[^"]++|"")*+\z')
+
+
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')

@@ -63,4 +63,5 @@ def unescape_surrogates(leaf: Column) -> Column:
     """
     quoted = F.regexp_replace(F.to_json(F.array(leaf)), r"(\\{4})|\\(\\uD[89A-F])", "$1$2")
     is_json = leaf.rlike(r"^[\[{]") & F.json_array_length(F.format_string("[%s]", leaf)).isNotNull()
-    return F.when(leaf.contains(r"\uD") & is_json, F.get_json_object(quoted, "$[0]")).otherwise(leaf)
+    spelled_out = F.get_json_object(quoted, "$[0]")
+    return F.when(leaf.contains(r"\uD") & is_json, spelled_out).otherwise(leaf)

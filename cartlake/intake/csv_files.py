@@ -64,12 +64,13 @@ def typed_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
     its values can be trusted; ``bad_value`` if a field does not read as its type; otherwise ``ok``.
     """
     fits = F.col("fits_header")
-    typed = F.struct(*(F.when(fits, read_as(name, kind)).alias(name) for name, kind in types.items()))
+    typed = [F.when(fits, read_as(name, kind)).alias(name) for name, kind in types.items()]
     unreadable = [F.col(name).isNotNull() & F.col("typed")[name].isNull() for name in types]
-    verdict = F.when(~fits, "field_count").when(reduce(or_, unreadable), "bad_value").otherwise("ok")
+    has_bad_value = reduce(or_, unreadable)
+    verdict = F.when(~fits, "field_count").when(has_bad_value, "bad_value").otherwise("ok")
     return (
         records_by_header(files, list(types))
-        .withColumn("typed", typed)
+        .withColumn("typed", F.struct(*typed))
         .select("file_id", "typed.*", verdict.alias("verdict"), "record_text")
     )
 
@@ -141,7 +142,7 @@ def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
 def header_drift(files: DataFrame, declared: Mapping[str, Sequence[str]]) -> DataFrame:
     """Compare each file's lower-cased header with the columns ``declared`` for its table."""
     nothing = F.array().cast("array<string>")
-    by_table = F.create_map(*(F.lit(part) for t, names in declared.items() for part in (t, [*names])))
+    by_table = F.map_from_arrays(F.lit(list(declared)), F.lit(list(map(list, declared.values()))))
     found = F.transform(csv_text.header(F.col("csv_text")), F.lower)
     missing, extra = F.array_except("expected", "found"), F.array_except("found", "expected")
     verdict = (

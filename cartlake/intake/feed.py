@@ -1,7 +1,7 @@
 """Judge and decode the activity-class feed: saved responses, and landed JSON lines.
 
 Decoding follows the declared four-level schema. Unknown keys are dropped, missing keys and
-ancestors that are no objects give nulls, and a leaf that is no string becomes its compact JSON text.
+ancestors that are not objects give nulls, and a leaf that is not a string becomes compact JSON.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def nested_records(responses: DataFrame) -> DataFrame:
 
 
 def response_records(responses: DataFrame, *keep: str) -> DataFrame:
-    """One flat row per record of a good response, after ``response_id``, ``record_no``, ``keep``."""
+    """One flat row per record of a good response, led by its id, ``record_no`` and ``keep``."""
     records = F.posexplode(_good_records(FEED_SCHEMA)).alias("position", "record")
     numbered = responses.select("response_id", *keep, records).select(
         "response_id", (F.col("position") + 1).alias("record_no"), *keep, "record.*"

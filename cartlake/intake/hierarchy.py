@@ -50,7 +50,7 @@ def node_claims(records: DataFrame, field_names: list[str], *keep: str) -> DataF
 
 
 def node_table(lines: DataFrame) -> DataFrame:
-    """One row per node: its most frequent parent and name, ties to the smallest, and its classes."""
+    """Per node: its most frequent parent and name, ties to the smallest, and its class count."""
     field = F.col("field_name")
     most_frequent_first = F.struct(-F.col("records"), "value")
     claims = node_claims(class_outlines(lines), ["parent_id", "descricao", "class_id"])

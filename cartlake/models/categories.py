@@ -39,7 +39,7 @@ def category_cases(products: DataFrame) -> DataFrame:
 
 
 def train(cases: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit and save a model that adds ``predicted_category``. An unknown measure counts as average."""
+    """Fit and save a model that adds ``predicted_category``. Unknown measures count as average."""
     means = cases.agg(*(F.zeroifnull(F.avg(name)) for name in PRODUCT_MEASURES)).first()
     filled = {
         f"filled_{name}": f"coalesce({name}, {mean!r}D)"

@@ -1,7 +1,7 @@
 """Forecast each state's weekly orders from its trend.
 
-The trend is a straight line, fitted twice: weeks that stray far from the first line, such as a sales
-event, are pulled in before the second. Each state is by then only one row per week.
+The trend is a straight line, fitted twice: weeks that stray far from the first line, such as a
+sales event, are pulled in before the second. Each state is by then only one row per week.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _MAX_DEVIATIONS = 2
 def weekly_orders(
     orders: DataFrame, customers: DataFrame, first_day: DateLike, weeks: int
 ) -> DataFrame:
-    """Distinct orders of any status per known state and ``week``, counted from 0; idle weeks have 0."""
+    """Distinct orders of any status per known state and ``week`` from 0, idle weeks included."""
     week = F.floor(F.datediff(utc_date("order_purchase_timestamp"), F.lit(as_date(first_day))) / 7)
     dated = orders.select("order_id", "customer_id", week.cast("int").alias("week")).dropna()
     return (
@@ -78,7 +78,8 @@ def state_demand_forecast(
 ) -> DataFrame:
     """Forecast each state's orders for the weeks after training, beside what really happened."""
     load = Load(spark, source, load_date)
-    weekly = weekly_orders(load.orders, load.customers, first_monday, training_weeks + horizon_weeks)
+    weeks = training_weeks + horizon_weeks
+    weekly = weekly_orders(load.orders, load.customers, first_monday, weeks)
     week_start = F.date_add(F.lit(as_date(first_monday)), F.col("week") * 7)
     return forecast_weeks(weekly, training_weeks).select(
         "customer_state", week_start.alias("week_start"), "actual_orders", "forecast_orders"

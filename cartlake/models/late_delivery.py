@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date
@@ -40,18 +40,15 @@ def delivery_cases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
     bought = utc_time("order_purchase_timestamp")
     deadline = F.date_add(utc_date("order_estimated_delivery_date"), 1).cast("timestamp_ntz")
-    ends = {"log_days_promised": deadline, "log_days_taken": utc_time("order_delivered_customer_date")}
-    days = {name: seconds_between(bought, end) / SECONDS_PER_DAY for name, end in ends.items()}
+    arrived = utc_time("order_delivered_customer_date")
     cases = unrepeated_rows(orders, ["order_id"]).where(bought.isNotNull() & deadline.isNotNull())
     return lookup(cases, addresses, ["customer_id"], keys_like=orders).select(
         "order_id",
         bought.cast("date").alias("purchase_date"),
         code_of("customer_state").alias("state"),
         code_of(F.substring("customer_zip_code_prefix", 1, 2)).alias("postal_region"),
-        *(
-            F.log(F.least(F.greatest(value, F.lit(_SHORTEST_DAYS)), F.lit(_LONGEST_DAYS))).alias(name)
-            for name, value in days.items()
-        ),
+        _log_days(bought, deadline).alias("log_days_promised"),
+        _log_days(bought, arrived).alias("log_days_taken"),
         is_late().alias("is_late"),
     )
 
@@ -90,5 +87,13 @@ def late_delivery_model(
     is_earlier = F.col("purchase_date") < as_date(train_before)
     earlier, later = cases.where(is_earlier), cases.where(~is_earlier)
     if earlier.isEmpty():
-        return later.select("order_id", "is_late", F.lit(0.5).alias("late_probability"))
-    return score(train(earlier, model_path), later).select("order_id", "is_late", "late_probability")
+        scored = later.withColumn("late_probability", F.lit(0.5))
+    else:
+        scored = score(train(earlier, model_path), later)
+    return scored.select("order_id", "is_late", "late_probability")
+
+
+def _log_days(start: Column, end: Column) -> Column:
+    days = seconds_between(start, end) / SECONDS_PER_DAY
+    bounded = F.least(F.greatest(days, F.lit(_SHORTEST_DAYS)), F.lit(_LONGEST_DAYS))
+    return F.when(end.isNotNull(), F.log(bounded))

@@ -1,8 +1,9 @@
-"""Recommend to each buyer the products that buyers of the same products went on to buy.
+"""Recommend to each buyer what others bought just before or after the same products.
 
-The model is a table of rules "who has *anchor* also buys *product*", scored by the share of the
-anchor's buyers who did. Overall popularity is one more set of rules, whose anchor everybody has. A
-product's score for a buyer is that of the best rule that applies.
+The model is a table of rules "*anchor* goes with *product*", learnt from purchases that are close
+in a buyer's history and scored by the share of the anchor's buyers who follow the rule. Its cost is
+linear in the purchases, however many one buyer has. Overall popularity is one more set of rules,
+whose anchor everybody has. A product's score is that of the best rule that applies.
 
 A buyer is never compared with the whole catalog. With ``m`` products of their own, their best ``k``
 must be among the first ``k + m`` rules of some anchor, so only those are fetched and the result is
@@ -11,61 +12,86 @@ still exact.
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, days_before
-from cartlake.functions.values import utc_date
+from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
+from cartlake.functions.values import utc_time, whole_number
 from cartlake.operators.joins import lookup, skew_join
-from cartlake.operators.pairs import repeated_pairs
 from cartlake.operators.ranking import running_sums, top_k
-from cartlake.operators.rows import stack
+from cartlake.operators.rows import nulls_last, stack
 from cartlake.reports.buyers import BUYER, known_buyers
 from cartlake.reports.lines import delivered
 from cartlake.session import side_by_side
 from cartlake.sources.loads import Load
 from cartlake.sources.scratch import materialize
 
+# Purchases are close if they are at most this many steps apart.
+REACH = 2
+MIN_FOLLOWERS = 2
 # An anchor counts as having this many more buyers, so that two out of two is no certainty.
-PRIOR_BUYERS = 100
+PRIOR_BUYERS = 20
+
 
+def purchase_sequences(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each buyer's delivered products, numbered from ``step`` 1 to ``step_total`` as first bought.
 
-def delivered_purchases(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """The distinct pairs of buyer and ``product_id`` over all delivered orders."""
-    orders = delivered(orders).select("order_id", "customer_id")
-    accounts = known_buyers(customers).select("customer_id", BUYER)
-    items = items.select("order_id", "product_id").dropna()
-    buyers = skew_join(
-        orders.distinct(), accounts.distinct(), ["customer_id"], "inner", keys_like=(orders, accounts)
+    Purchases follow their order's time, and within an order the position of the item.
+    """
+    bought_at = utc_time("order_purchase_timestamp").alias("bought_at")
+    orders = delivered(orders).select("order_id", "customer_id", bought_at)
+    records = known_buyers(customers).select("customer_id", BUYER)
+    placed = (
+        skew_join(orders, records.distinct(), ["customer_id"], "inner", keys_like=(orders, records))
+        .groupBy("order_id", BUYER)
+        .agg(F.min("bought_at").alias("bought_at"))
+    )
+    items = items.where(F.col("product_id").isNotNull())
+    contents = items.groupBy("order_id", "product_id").agg(
+        F.min(whole_number("order_item_id")).alias("position")
+    )
+    firsts = (
+        skew_join(placed, contents, ["order_id"], "inner", keys_like=(orders, items))
+        .groupBy(BUYER, "product_id")
+        .agg(F.min(nulls_last(["bought_at", "order_id", "position"])).alias("moment"))
     )
-    bought = skew_join(buyers, items.distinct(), ["order_id"], "inner", keys_like=(orders, items))
-    return bought.select(BUYER, "product_id").distinct()
+    steps = running_sums(firsts, [BUYER], ["moment", "product_id"], {"step": F.lit(1)})
+    return materialize(steps.drop("moment"))
 
 
 def learn_rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Rules of ``anchor``, ``product_id`` and ``score`` for the products that the catalog lists.
 
-    A rule needs two buyers of both products. The rules of plain popularity have a null anchor.
+    The rules of plain popularity have a null anchor.
     """
+    next_steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + REACH)).alias("step")
     both_ways = [
-        F.struct(
-            F.col(f"item_{own}").alias("anchor"),
-            F.col(f"item_{other}").alias("product_id"),
-            (F.col("shared") / (F.col(f"baskets_{own}") + PRIOR_BUYERS)).alias("score"),
-        )
-        for own, other in ("ab", "ba")
+        F.struct(F.col(anchor).alias("anchor"), F.col(product).alias("product_id"))
+        for anchor, product in permutations(["earlier", "product_id"])
     ]
-    related = repeated_pairs(purchases).select(F.inline(F.array(*both_ways)))
-    buyer_count = purchases.select(BUYER).distinct().count()
-    popular = purchases.groupBy("product_id").agg(
-        (F.count("*") / (buyer_count + PRIOR_BUYERS)).alias("score")
+    followed = materialize(
+        purchases.select(BUYER, F.col("product_id").alias("earlier"), next_steps)
+        .join(purchases, [BUYER, "step"])
+        .select(F.inline(F.array(*both_ways)))
+        .groupBy("anchor", "product_id")
+        .agg(F.count("*").alias("followers"))
+        .where(F.col("followers") >= MIN_FOLLOWERS)
     )
-    rules = materialize(related.unionByName(popular, allowMissingColumns=True))
-    return lookup(rules, products.select("product_id").distinct(), ["product_id"], "left_semi")
+    owners = purchases.groupBy("product_id").count()
+    related = lookup(followed, owners.toDF("anchor", "buyers"), ["anchor"], "inner")
+    everybody = purchases.where(F.col("step") == 1).count()
+    popular = owners.toDF("product_id", "followers").withColumn("buyers", F.lit(everybody))
+
+    score = (F.col("followers") / (F.col("buyers") + PRIOR_BUYERS)).alias("score")
+    rules = stack([related, popular]).select("anchor", "product_id", score)
+    listed = products.select("product_id").distinct()
+    return lookup(rules, listed, ["product_id"], "left_semi", keys_like=followed)
 
 
 def recommend(purchases: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
-    """Each buyer's best ``k`` products not yet bought, and the purchase that each is ``because_of``."""
+    """Each buyer's best ``k`` products not yet bought, with the purchase each is ``because_of``."""
     # Within a struct, the null anchor matches itself.
     key = F.struct("anchor").alias("key")
     best_first = [F.desc("score"), F.asc("product_id")]
@@ -74,12 +100,11 @@ def recommend(purchases: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
         ranked.select(key, _band(F.col("position"), k).alias("band"), "position", *rules.columns)
     )
 
-    depths = purchases.groupBy(BUYER).agg((F.count("*") + k).alias("depth"))
-    anchors = lookup(purchases.toDF(BUYER, "anchor"), depths, [BUYER], "inner")
+    owned = purchases.select(BUYER, "product_id")
+    depths = owned.groupBy(BUYER).agg((F.count("*") + k).alias("depth"))
+    anchors = lookup(owned.toDF(BUYER, "anchor"), depths, [BUYER], "inner")
     bands = F.explode(F.sequence(F.lit(0), _band(F.col("depth"), k))).alias("band")
-    wanted = materialize(
-        anchors.unionByName(depths, allowMissingColumns=True).select(BUYER, "depth", key, bands)
-    )
+    wanted = materialize(stack([anchors, depths]).select(BUYER, "depth", key, bands))
 
     best_rule = F.max(F.struct("score", "anchor"))
     candidates = (
@@ -87,7 +112,7 @@ def recommend(purchases: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("position") <= F.col("depth"))
         .groupBy(BUYER, "product_id")
         .agg(best_rule["score"].alias("score"), best_rule["anchor"].alias("because_of"))
-        .join(purchases, [BUYER, "product_id"], "left_anti")
+        .join(owned, [BUYER, "product_id"], "left_anti")
     )
     return top_k(candidates, [BUYER], best_first, k, rank="recommendation_rank").select(
         BUYER, "recommendation_rank", "product_id", "score", "because_of"
@@ -97,56 +122,41 @@ def recommend(purchases: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
 def product_recommendations(
     spark: SparkSession, source: str, load_date: DateLike = DEFAULT_LOAD_DATE, k: int = 5
 ) -> DataFrame:
-    """Recommend ``k`` listed products to every buyer with a delivered purchase."""
+    """Recommend listed products to every buyer with a delivered purchase."""
     load = Load(spark, source, load_date)
-    purchases = materialize(delivered_purchases(load.orders, load.items, load.customers))
+    purchases = purchase_sequences(load.orders, load.items, load.customers)
     return recommend(purchases, learn_rules(purchases, load.products), k)
 
 
-def hit_rates(past: DataFrame, later: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    """How often ``k`` recommendations from ``past`` purchases hold a product first bought ``later``.
+def hit_rates(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """Hide the last product of every buyer who has several, and count how often it is recommended.
 
-    One row for the ``rules`` and one for ``popularity`` alone, each over all buyers who had a past
-    purchase and then bought something new.
+    There is one row for the ``rules`` and one for ``popularity`` alone.
     """
-    new = later.join(past, [BUYER, "product_id"], "left_anti")
-    known = past.select(BUYER).distinct()
-    new = materialize(lookup(new, known, [BUYER], "left_semi", keys_like=later))
-    history = materialize(lookup(past, new.select(BUYER).distinct(), [BUYER], "left_semi"))
-    rules = learn_rules(past, products)
+    step, steps = F.col("step"), F.col("step_total")
+    is_hidden = (step == steps) & (steps > 1)
+    hidden, history = purchases.where(is_hidden), purchases.where(step < steps)
+    rules = materialize(learn_rules(purchases.where(~is_hidden), products))
     methods = {"rules": rules, "popularity": rules.where(F.col("anchor").isNull())}
 
     def outcomes(method: str) -> DataFrame:
-        checked = new.join(recommend(history, methods[method], k), [BUYER, "product_id"], "left")
+        checked = hidden.join(recommend(history, methods[method], k), [BUYER, "product_id"], "left")
         return checked.withColumn("method", F.lit(method))
 
     return (
-        stack(side_by_side(past.sparkSession, outcomes, methods))
-        .groupBy("method", BUYER)
-        .agg((F.count("recommendation_rank") > 0).alias("is_hit"))
+        stack(side_by_side(purchases.sparkSession, outcomes, methods))
         .groupBy("method")
-        .agg(F.count("*").alias("buyer_count"), F.count_if("is_hit").alias("hit_count"))
+        .agg(F.count("*").alias("buyer_count"), F.count("recommendation_rank").alias("hit_count"))
         .withColumn("hit_rate", F.col("hit_count") / F.col("buyer_count"))
     )
 
 
 def recommendation_backtest(
-    spark: SparkSession,
-    source: str,
-    load_date: DateLike = DEFAULT_LOAD_DATE,
-    held_out_days: int = 90,
-    k: int = 5,
+    spark: SparkSession, source: str, load_date: DateLike = DEFAULT_LOAD_DATE, k: int = 5
 ) -> DataFrame:
-    """Measure the recommendations on the latest purchases, against recommending bestsellers."""
+    """Measure the recommendations on each buyer's last purchase, against offering bestsellers."""
     load = Load(spark, source, load_date)
-    is_past = utc_date("order_purchase_timestamp") < days_before(load_date, held_out_days)
-
-    def purchases_where(condition: Column) -> DataFrame:
-        orders = load.orders.where(condition)
-        return materialize(delivered_purchases(orders, load.items, load.customers))
-
-    past, later = side_by_side(spark, purchases_where, [is_past, ~is_past])
-    return hit_rates(past, later, load.products, k)
+    return hit_rates(purchase_sequences(load.orders, load.items, load.customers), load.products, k)
 
 
 def _band(position: Column, k: int) -> Column:

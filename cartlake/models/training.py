@@ -44,7 +44,10 @@ def mean_encoder(codes: Sequence[str], label: str, smoothing: float) -> TargetEn
 
 
 def fit_and_reload(pipeline: Pipeline, cases: DataFrame, model_path: str | None) -> PipelineModel:
-    """Train, save and load a model, so that scores always come from what was really stored."""
+    """Train, save and load a model, so that scores always come from what was really stored.
+
+    A saved model is never replaced: ``model_path`` must not exist yet.
+    """
     model_path = model_path or scratch_path(cases.sparkSession, "model")
-    pipeline.fit(cases).write().overwrite().save(model_path)
+    pipeline.fit(cases).save(model_path)
     return PipelineModel.load(model_path)

@@ -34,7 +34,9 @@ def compare_value_sets(
     An aspect is a named group of columns. It differs if the key's set of value combinations for
     those columns does, where null equals null. The array keeps the order of ``aspects``.
     """
-    values = [F.array(*(F.col(name).cast("string") for name in names)) for names in aspects.values()]
+    values = [
+        F.array(*(F.col(name).cast("string") for name in names)) for names in aspects.values()
+    ]
     side = F.col("_side")
     differing = [
         F.when(F.bool_or((F.col("_aspect") == position) & (side != _BOTH)), name)

@@ -48,5 +48,6 @@ def frequent_values(
     return (
         sketches.select("key_column", "rows", F.inline(estimates))
         .where(F.col("count") >= F.col("rows") * (min_share - half_error))
-        .select("key_column", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+        .select("key_column", "item", "count")
+        .toDF("key_column", "key_value", "estimated_rows")
     )

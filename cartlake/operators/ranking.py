@@ -123,7 +123,7 @@ def exact_cuts(rows: DataFrame, value: str, quantiles: Sequence[float]) -> list:
     return list(exact_quantiles(rows, [], value, named).select(*named).first())
 
 
-def sketched_quantiles(value: Column | str, quantiles: Sequence[float], rank_error: float) -> Column:
+def sketched_quantiles(value: str, quantiles: Sequence[float], rank_error: float) -> Column:
     """Aggregate to an array of observed values, each within ``rank_error * n`` of its rank.
 
     The sketch is kept twice as fine as asked, which leaves room for merging many partial ones.

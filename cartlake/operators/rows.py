@@ -39,5 +39,6 @@ def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def unrepeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key has no null and occurs exactly once."""
     values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-    counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"), *values)
+    keyed = rows.dropna(subset=list(keys))
+    counted = keyed.groupBy(*keys).agg(F.count("*").alias("_rows"), *values)
     return counted.where(F.col("_rows") == 1).select(*rows.columns)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, date_range, days_before
-from cartlake.reports.sales import revenue_by_state
+from cartlake.reports.sales import STATE_REPORT_TABLES, revenue_by_state
 from cartlake.session import side_by_side
 from cartlake.sources.loads import load_dates, read_loads
 from cartlake.sources.scratch import materialize, scratch_path
@@ -21,7 +22,6 @@ DEFAULT_SPAN_DAYS = 30
 DEFAULT_LAST_RUN = days_before(DEFAULT_LOAD_DATE, -1)
 DEFAULT_FIRST_RUN = days_before(DEFAULT_LAST_RUN, DEFAULT_SPAN_DAYS)
 
-_TABLES = ("shop_orders", "order_items", "customers")
 _HISTORY_SCHEMA = "sales_customer_state string, sales_total decimal(18,2)"
 
 
@@ -35,11 +35,11 @@ def backfill_state_history(
     """
     spark = history.spark
     runs = {days_before(run, lag_days): run for run in date_range(first_run, last_run)}
-    present = side_by_side(spark, lambda table: load_dates(spark, source, table), _TABLES)
+    present = side_by_side(spark, partial(load_dates, spark, source), STATE_REPORT_TABLES)
     days = sorted(set(runs).intersection(*present))
 
     is_wanted = F.col("load_date").isin(days)
-    tables = (read_loads(spark, source, table).where(is_wanted) for table in _TABLES)
+    tables = (read_loads(spark, source, table).where(is_wanted) for table in STATE_REPORT_TABLES)
     history.write_loads(materialize(revenue_by_state(*tables)), expected=days)
     return [run for day, run in runs.items() if day not in days]
 

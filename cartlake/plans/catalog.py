@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, days_before
 from cartlake.operators.rows import stack
-from cartlake.reports.sales import revenue_by_state
+from cartlake.reports.sales import STATE_REPORT_TABLES, revenue_by_state
 from cartlake.sources.curated import publish
 from cartlake.sources.loads import read_loads
 from cartlake.sources.scratch import materialize, scratch_path
@@ -43,26 +43,24 @@ def publish_to_catalog(
 ) -> DataFrame:
     """Publish state reports to one named table in turn; return what it showed after each.
 
-    The result is an audit trail of what readers of the table saw, numbered by ``publish_no`` from 1.
-    A dry run writes nothing and returns the rows that each publication would write. Without a name,
-    the table gets a new one and lives in scratch space.
+    The result is an audit trail of what the table's readers saw, numbered by ``publish_no``. A dry
+    run writes no table and returns the rows that each publication would write. Without a name, the
+    table gets a new one and lives in scratch space.
     """
     if table is None:
         table = f"sales_per_state_{uuid4().hex[:12]}"
         target = target or scratch_path(spark, table)
-    days = [as_date(publication.load_date) for publication in publications]
-    reports = revenue_by_state(
-        *(
-            read_loads(spark, source, name).where(F.col("load_date").isin(days))
-            for name in ("shop_orders", "order_items", "customers")
-        )
-    )
-    keep = (lambda rows: rows) if dry_run else materialize
-    reports = keep(reports)
+    is_published = F.col("load_date").isin([as_date(day) for day, _ in publications])
+    inputs = (read_loads(spark, source, name).where(is_published) for name in STATE_REPORT_TABLES)
+    reports = revenue_by_state(*inputs)
+    if not dry_run:
+        reports = materialize(reports)
 
     readings = []
-    for number, (day, publication) in enumerate(zip(days, publications, strict=True), start=1):
-        report = reports.where(F.col("load_date") == day).drop("load_date")
-        shown = publish(report, target, file_format, table, mode=publication.mode, dry_run=dry_run)
-        readings.append(keep(shown.select(F.lit(number).alias("publish_no"), "*")))
+    for number, (day, mode) in enumerate(publications, start=1):
+        report = reports.where(F.col("load_date") == as_date(day)).drop("load_date")
+        shown = publish(report, target, file_format, table, mode=mode, dry_run=dry_run)
+        reading = shown.select(F.lit(number).alias("publish_no"), "*")
+        # The next publication changes the table, so what it shows now is copied.
+        readings.append(reading if dry_run else materialize(reading))
     return stack(readings)

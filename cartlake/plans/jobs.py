@@ -6,7 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +32,7 @@ from cartlake.reports import (
     sellers,
     trends,
 )
+from cartlake.schemas import FEED_TABLE
 from cartlake.sources.curated import publish
 from cartlake.sources.inbox import csv_manifest, read_responses
 from cartlake.streaming import classes as class_streams
@@ -42,6 +43,9 @@ from cartlake.streaming import sales as sales_streams
 
 logger = logging.getLogger(__name__)
 
+# The jobs whose output is a table of the raw layer rather than of the curated one.
+_RAW_TABLES = {"stream_promote_order_items": "order_items", "stream_promote_feed": FEED_TABLE}
+
 
 @dataclass(frozen=True)
 class _Run:
@@ -84,8 +88,9 @@ def describe_jobs() -> dict[str, str]:
 
 
 def _run_table_job(name: str, run: _Run) -> None:
-    """Pass the job those settings that it takes, and publish its result if it stores none itself."""
-    job, target = TABLE_JOBS[name], run.lake.curated(name)
+    """Pass the job the settings that it takes, and publish its result if it stores none itself."""
+    job = TABLE_JOBS[name]
+    target = run.lake.raw(_RAW_TABLES[name]).root if name in _RAW_TABLES else run.lake.curated(name)
     table = f"{run.database}.{name}" if run.database else None
     offered = {
         "load_date": run.day,
@@ -93,7 +98,7 @@ def _run_table_job(name: str, run: _Run) -> None:
         "file_format": run.file_format,
         "table": table,
         "quarantine": f"{target}_quarantine",
-        "model_path": f"{target}_saved",
+        "model_path": f"{target}_saved/{datetime.now(timezone.utc):%Y-%m-%dT%H%M%S}",
     }
     taken = {key: offered[key] for key in inspect.signature(job).parameters if key in offered}
     result = job(run.lake.spark, run.source, **taken)

@@ -13,7 +13,8 @@ from cartlake.intake.feed import bad_responses, nested_records
 from cartlake.plans.lake import Lake
 from cartlake.schemas import FEED_SCHEMA, FEED_TABLE
 from cartlake.session import side_by_side
-from cartlake.sources.formats import CSV, JSON_LINES
+from cartlake.sources.exports import read_export
+from cartlake.sources.formats import JSON_LINES
 from cartlake.sources.loads import Load, load_dates
 from cartlake.sources.scratch import scratch_path
 
@@ -30,22 +31,16 @@ class FeedRefusedError(ValueError):
         self.reasons = dict(reasons)
 
 
-def land_tables(
-    lake: Lake, manifest: Mapping[str, str], load_date: DateLike, **csv_options: object
-) -> None:
+def land_tables(lake: Lake, manifest: Mapping[str, str], load_date: DateLike) -> None:
     """Land the CSV export of each table in ``manifest`` as text, so that nothing is altered.
 
-    The one exception is Spark's own: in a file whose records end in CRLF, a CRLF inside a quoted
-    value is read as LF.
-
-    ``csv_options`` go to the reader. Exports known to have no line break inside a value should pass
-    ``multiLine=False``, which lets many tasks share one large file.
+    Only empty text becomes null, and in a file whose records end in CRLF, Spark's reader turns a
+    CRLF inside a quoted value into LF.
     """
     load_date = as_date(load_date)
 
     def land(table: str) -> None:
-        export = CSV.reader(lake.spark, **csv_options).load(manifest[table])
-        lake.landing(table).write(export, load_date)
+        lake.landing(table).write(read_export(lake.spark, manifest[table]), load_date)
 
     side_by_side(lake.spark, land, manifest)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.frequent import frequent_values
 from cartlake.operators.rows import stack
-from cartlake.operators.weights import COPIES, tally
 from cartlake.schemas import SHOP_TABLES
 from cartlake.sources.loads import read_loads, read_shop_tables
 

@@ -13,9 +13,9 @@ from cartlake.sources.loads import Load
 
 
 def outlying_prices(items: DataFrame, factor: int = 5, min_prices: int = 5) -> DataFrame:
-    """The items priced above ``factor`` times their product's exact median, or below that part of it.
+    """The items whose price is off their product's exact median by more than ``factor`` times.
 
-    Products with fewer than ``min_prices`` prices, or a median that is not positive, are not judged.
+    Only products with at least ``min_prices`` prices and a positive median are judged.
     """
     priced = items.select(
         "order_id", "order_item_id", "product_id", amount("price").alias("price")

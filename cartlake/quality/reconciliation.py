@@ -10,6 +10,7 @@ from cartlake.functions.money import money_total, to_cents
 from cartlake.functions.values import amount
 from cartlake.operators.weights import COPIES, attach
 from cartlake.reports.lines import is_delivered
+from cartlake.reports.sales import STATE_REPORT_TABLES
 from cartlake.sources.loads import Load, read_loads
 
 
@@ -45,8 +46,7 @@ def revenue_bridge(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
 
 def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Explain, for every load, the gap between all item revenue and the state report."""
-    tables = ("shop_orders", "order_items", "customers")
-    return revenue_bridge(*(read_loads(spark, source, name) for name in tables))
+    return revenue_bridge(*(read_loads(spark, source, name) for name in STATE_REPORT_TABLES))
 
 
 def settlements(items: DataFrame, payments: DataFrame) -> DataFrame:

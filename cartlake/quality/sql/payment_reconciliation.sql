@@ -4,7 +4,8 @@ WITH amounts AS (
            TRY_CAST(unnest([price, freight_value]) AS DECIMAL(24, 6)) AS amount
     FROM order_items
     UNION ALL
-    SELECT load_date, order_id, 'paid', TRY_CAST(payment_value AS DECIMAL(24, 6)) FROM order_payments
+    SELECT load_date, order_id, 'paid', TRY_CAST(payment_value AS DECIMAL(24, 6))
+    FROM order_payments
 )
 SELECT order_id,
        TRY_CAST(sum(amount) FILTER (side = 'due') AS DECIMAL(18, 2)) AS due_total,

@@ -93,7 +93,8 @@ def exact_tiers(items: DataFrame, tiers: Tiers = STANDARD_TIERS) -> DataFrame:
 
 def catalog_with_tiers(products: DataFrame, product_tiers: DataFrame) -> DataFrame:
     """Every catalog row with its product's tier, which is null if it was never sold."""
-    return lookup(products, product_tiers, ["product_id"]).select(*CATALOG_COLUMNS, "price_category")
+    tiered = lookup(products, product_tiers, ["product_id"])
+    return tiered.select(*CATALOG_COLUMNS, "price_category")
 
 
 def product_price_tiers(

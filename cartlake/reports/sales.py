@@ -27,6 +27,9 @@ from cartlake.schemas import SHOP_TABLES
 from cartlake.sources.curated import publish
 from cartlake.sources.loads import Load
 
+# The arguments of ``revenue_by_state``, in order.
+STATE_REPORT_TABLES = ("shop_orders", "order_items", "customers")
+
 
 def revenue_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """The state report; one per ``load_date`` if the tables hold several loads.

@@ -51,7 +51,7 @@ def seller_report(
 
 
 def dispatch_delays(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per seller: items handed to the carrier, those handed over after their limit, and by how much.
+    """Per seller: items handed to the carrier, how many after their limit, and by how much.
 
     An order counts with its earliest readable handover. Items without one, or without a readable
     shipping limit, cannot be judged and are left out.
@@ -59,10 +59,10 @@ def dispatch_delays(items: DataFrame, orders: DataFrame) -> DataFrame:
     handovers = orders.groupBy("order_id").agg(
         F.min(utc_time("order_delivered_carrier_date")).alias("handed_over")
     )
-    overdue = F.col("seconds_overdue")
+    limit, overdue = utc_time("shipping_limit_date"), F.col("seconds_overdue")
     return (
         lookup(items.where(F.col("seller_id").isNotNull()), handovers, ["order_id"], "inner")
-        .withColumn("seconds_overdue", seconds_between(utc_time("shipping_limit_date"), "handed_over"))
+        .withColumn("seconds_overdue", seconds_between(limit, "handed_over"))
         .groupBy("seller_id")
         .agg(
             F.count(overdue).alias("dispatched_items"),

@@ -16,6 +16,7 @@ WITH active AS (
 SELECT cohort_month,
        months_since,
        count(*) AS buyer_count,
-       count(*) / first(count(*)) OVER (PARTITION BY cohort_month ORDER BY months_since) AS retention
+       count(*) / first(count(*)) OVER (PARTITION BY cohort_month ORDER BY months_since)
+           AS retention
 FROM cohorts
 GROUP BY cohort_month, months_since

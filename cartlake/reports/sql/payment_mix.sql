@@ -5,7 +5,8 @@ SELECT customer_state,
        count(DISTINCT order_id) AS order_count,
        TRY_CAST(sum(TRY_CAST(payment_value AS DECIMAL(24, 6))) AS DECIMAL(18, 2)) AS paid_total,
        avg(TRY_CAST(payment_installments AS BIGINT))
-           FILTER (regexp_full_match(payment_installments, ' *\+?0*[1-9]\d* *')) AS mean_installments
+           FILTER (regexp_full_match(payment_installments, ' *\+?0*[1-9]\d* *'))
+           AS mean_installments
 FROM shop_orders
 JOIN order_payments USING (load_date, order_id)
 LEFT JOIN customers USING (load_date, customer_id)

@@ -11,8 +11,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT customer_state,
-       row_number() OVER (PARTITION BY customer_state ORDER BY sales_total DESC, product_id)::INTEGER
-           AS sales_rank,
+       row_number() OVER (PARTITION BY customer_state ORDER BY sales_total DESC, product_id)
+           ::INTEGER AS sales_rank,
        product_id,
        sales_total,
        items_sold

@@ -42,7 +42,7 @@ def monthly_sales_growth(
 
 
 def rolling_totals_by_day(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue per state and purchase day, over the last seven calendar days, and since the start."""
+    """Revenue per state on each purchase day, over seven calendar days, and since the start."""
     dated = delivered(orders).withColumn("purchase_date", utc_date("order_purchase_timestamp"))
     located = with_customer_state(dated.where(F.col("purchase_date").isNotNull()), customers)
     days = Window.partitionBy("customer_state").orderBy("day_number")

@@ -1,0 +1,106 @@
+"""Read a CSV export as text, with many tasks even if it is one huge file.
+
+Spark gives a file that may hold quoted line breaks to a single task, because a task that starts in
+the middle cannot know whether it is inside quotes. Counting tells: quotes come in pairs, so only an
+*edge*, a line with an odd number of them, opens or closes a record that spans lines.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlake.functions import csv_text
+from cartlake.functions.values import empty_to_null
+from cartlake.operators.ranking import running_sums
+from cartlake.sources import files
+from cartlake.sources.formats import CSV, TEXT_LINES
+from cartlake.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
+# Session setting: the largest CSV file that is left to a single task.
+WHOLE_FILE_SETTING = "spark.cartlake.wholeFileBytes"
+
+_DEFAULT_WHOLE_FILE_BYTES = 1 << 30
+_PLACE = ["block", "line"]
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file, or a folder of files with the same header, into text columns.
+
+    If a file is too large for one task, a first pass looks for quoted line breaks. Without any,
+    Spark's reader can split the file itself; otherwise records are put together from their lines.
+    """
+    by_file = CSV.reader(spark).load(path)
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
+    if all(size <= limit for size in files.input_sizes(by_file)):
+        return by_file
+
+    lines = _placed_lines(spark, path)
+    text = F.col("text")
+    breaks = materialize(
+        lines.where(F.col("is_edge") | text.rlike(r"\r(?!\z)"))
+        .withColumn("can_open", csv_text.ends_inside_quotes(text))
+        .drop("text")
+    )
+    if breaks.isEmpty():
+        return CSV.reader(spark, multiLine=False).schema(by_file.schema).load(path)
+    if _has_stray_quotes(breaks.where("is_edge")):
+        logger.warning("%s has stray quotes, so each of its files is read by a single task", path)
+        return by_file
+    return _as_columns(_records(lines), by_file.columns)
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its place. A ``block`` is a part of a file that one task reads in order."""
+    text = F.col("value")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    lines = TEXT_LINES.reader(spark).load(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        text.alias("text"),
+        (quotes % 2 == 1).alias("is_edge"),
+    )
+
+
+def _has_stray_quotes(edges: DataFrame) -> bool:
+    """Whether counting would mislead, as it does for an inch mark in an unquoted value."""
+    ranked = running_sums(edges, ["file"], _PLACE, {"edges": F.lit(1)})
+    is_closed = F.col("edges") < F.col("edges_total")
+    return not ranked.where((F.col("edges") % 2 == 1) & ~(F.col("can_open") & is_closed)).isEmpty()
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each record's ``text`` without its line end, and whether it ``is_header`` of its file."""
+    is_filled = ~F.col("text").isin("", "\r")
+    counts = {"edges": F.col("is_edge").cast("int"), "filled": is_filled.cast("int")}
+    lines = running_sums(lines, ["file"], _PLACE, counts)
+    is_header = F.col("filled") == 1
+    is_part = F.col("is_edge") | (F.col("edges") % 2 == 1)
+
+    single = lines.where(is_filled & ~is_part).select("text", is_header.alias("is_header"))
+    parts = F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))["text"]
+    joined = (
+        lines.where(is_part)
+        .groupBy("file", F.ceil(F.col("edges") / 2))
+        .agg(F.array_join(parts, "\n").alias("text"), F.bool_or(is_header).alias("is_header"))
+    )
+    records = single.unionByName(joined.select(*single.columns))
+    return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+
+
+def _as_columns(records: DataFrame, columns: list[str]) -> DataFrame:
+    fields = csv_text.fields(F.col("text"))
+    other_header = F.raise_error(F.concat(F.lit("the export has a second header: "), "text"))
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(F.transform(fields, F.lower) == F.lit([name.lower() for name in columns]), False)
+        .otherwise(other_header)
+    )
+    values = [empty_to_null(F.get("fields", position)) for position in range(len(columns))]
+    return records.where(is_data).select(fields.alias("fields")).select(values).toDF(*columns)

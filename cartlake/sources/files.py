@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +32,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
-def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
-    """Tell whether ``rows`` is read from files that hold at most ``max_bytes`` together."""
+def input_sizes(rows: DataFrame) -> Iterator[int]:
+    """The size in bytes of each file that ``rows`` is read from, looked up only when asked for."""
     spark = rows.sparkSession
-    uris = rows.inputFiles()
-    for uri in uris:
+    for uri in rows.inputFiles():
         file_system, hadoop_path = locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-        max_bytes -= file_system.getFileStatus(hadoop_path).getLen()
-        if max_bytes < 0:
+        yield file_system.getFileStatus(hadoop_path).getLen()
+
+
+def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
+    """Tell whether ``rows`` is read from files, and those hold at most ``max_bytes`` together."""
+    total = None
+    for total in accumulate(input_sizes(rows)):
+        if total > max_bytes:
             return False
-    return bool(uris)
+    return total is not None

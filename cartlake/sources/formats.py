@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class FileFormat:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that marks its folder as complete, even where the cluster turned that off."""
-        return rows.write.format(self.name).option(_MARK_SUCCESS, True).options(**self.write_options)
+        return rows.write.format(self.name).options(**self.write_options, **_MARK_SUCCESS)
 
 
 # RFC 4180 doubles a quote and gives the backslash no meaning; Spark's default does the opposite.

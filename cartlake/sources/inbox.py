@@ -45,5 +45,5 @@ def read_responses(spark: SparkSession, inbox: str, load_date: DateLike) -> Data
     # Spark lists files of no length but does not scan them, which would hide an empty response.
     listing = spark.read.format("binaryFile").load(folder)
     unscanned = spark.range(len(listing.inputFiles()) - listing.count())
-    empty_bodies = unscanned.select(F.lit(None).alias("response_id"), F.lit("").alias("response_body"))
+    empty_bodies = unscanned.select(F.lit(None), F.lit("")).toDF(*bodies.columns)
     return bodies.unionByName(empty_bodies).withColumn("http_status", F.lit(200))

@@ -37,9 +37,9 @@ def read_loads(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read all loads of a table, with ``load_date`` as the last column."""
     if _is_archived(spark, source, table):
         return spark.read.schema(archive_schema(table)).parquet(archive_path(source, table))
-    if _is_streamed(spark, source, table):
-        return columns_to_load_date(spark.read.parquet(f"{source}/{table}"))
-    return columns_to_load_date(SnapshotTable(spark, f"{source}/{table}").read_all())
+    if snapshots := _snapshots(spark, source, table):
+        return columns_to_load_date(snapshots.read_all())
+    return columns_to_load_date(spark.read.parquet(f"{source}/{table}"))
 
 
 def read_shop_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -49,8 +49,8 @@ def read_shop_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 def load_dates(spark: SparkSession, source: str, table: str) -> list[date]:
     """Return the dates of a table's loads, in order."""
-    if _has_snapshots(spark, source, table):
-        return SnapshotTable(spark, f"{source}/{table}").dates()
+    if snapshots := _snapshots(spark, source, table):
+        return snapshots.dates()
     return distinct_load_dates(read_loads(spark, source, table))
 
 
@@ -63,8 +63,7 @@ class Load:
         self.date = as_date(load_date)
 
     def table(self, name: str) -> DataFrame:
-        if _has_snapshots(self.spark, self.source, name):
-            snapshots = SnapshotTable(self.spark, f"{self.source}/{name}")
+        if snapshots := _snapshots(self.spark, self.source, name):
             return snapshots.read(self.date).drop(*DATE_COLUMNS)
         rows = read_loads(self.spark, self.source, name)
         return rows.where(F.col("load_date") == self.date).drop("load_date")
@@ -98,10 +97,11 @@ def _is_archived(spark: SparkSession, source: str, table: str) -> bool:
     return files.exists(spark, archive_path(source, table))
 
 
-def _is_streamed(spark: SparkSession, source: str, table: str) -> bool:
-    """A raw table that a stream appends to lists its complete files in the log of Spark's sink."""
-    return files.exists(spark, f"{source}/{table}/_spark_metadata")
-
-
-def _has_snapshots(spark: SparkSession, source: str, table: str) -> bool:
-    return not _is_archived(spark, source, table) and not _is_streamed(spark, source, table)
+def _snapshots(spark: SparkSession, source: str, table: str) -> SnapshotTable | None:
+    """The table's snapshots; ``None`` if it is archived or streamed, and so has none."""
+    if _is_archived(spark, source, table):
+        return None
+    snapshots = SnapshotTable(spark, f"{source}/{table}")
+    if not files.exists(spark, snapshots.root):
+        raise FileNotFoundError(f"{source} has no table {table}")
+    return None if snapshots.is_streamed() else snapshots

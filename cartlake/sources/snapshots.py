@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,6 +76,10 @@ class SnapshotTable:
             self.spark, f"{folder}/{_EXPIRED_MARKER}"
         )
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table, whose sink then keeps the list of valid files."""
+        return files.exists(self.spark, f"{self.root}/_spark_metadata")
+
     def dates(self) -> list[date]:
         """The readable dates, in order."""
         return sorted(self._marked(SUCCESS_MARKER) - self._marked(_EXPIRED_MARKER))
@@ -83,7 +87,7 @@ class SnapshotTable:
     def write(self, rows: DataFrame, day: DateLike) -> None:
         """Make ``rows`` the snapshot of ``day``, even if there are none. Needs no shuffle."""
         _refuse_date_columns(rows)
-        self.file_format.writer(rows).mode("overwrite").save(self.folder(day))
+        self._writer(rows).save(self.folder(day))
 
     def write_loads(self, rows: DataFrame, expected: Iterable[DateLike] = ()) -> None:
         """Replace the snapshot of every ``load_date`` in ``rows``, all in one pass.
@@ -91,8 +95,8 @@ class SnapshotTable:
         A date that is ``expected`` but has no rows gets an empty snapshot.
         """
         days = distinct_load_dates(rows)
-        writer = self.file_format.writer(load_date_to_columns(rows)).partitionBy(*DATE_COLUMNS)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.root)
+        writer = self._writer(load_date_to_columns(rows)).partitionBy(*DATE_COLUMNS)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
         for day in days:
             files.touch(self.spark, f"{self.folder(day)}/{SUCCESS_MARKER}")
         for day in set(map(as_date, expected)).difference(days):
@@ -124,6 +128,11 @@ class SnapshotTable:
         files.touch(self.spark, f"{self.folder(day)}/{_EXPIRED_MARKER}")
         discard_if_own(self.spark, self.folder(day))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.is_streamed():
+            raise ValueError(f"{self.root} is written by a stream and cannot take snapshots")
+        return self.file_format.writer(rows).mode("overwrite")
+
     def _marked(self, marker: str) -> set[date]:
         paths = files.glob(self.spark, f"{self.root}/YEAR=*/MONTH=*/DAY=*/{marker}")
         matches = (_MARKED_FOLDER.search(path) for path in paths)
@@ -147,6 +156,7 @@ def _with_padded(rows: DataFrame, *parts: Column) -> DataFrame:
 
 
 def stamped_date() -> Column:
+    """The date that a row's three date columns name."""
     return F.make_date(*(F.col(name).cast("int") for name in DATE_COLUMNS))
 
 

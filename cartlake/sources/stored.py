@@ -52,7 +52,7 @@ class StoredTable:
     def current(self) -> Commit | None:
         return max(commits(self.spark, self.root), default=None)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Read the current rows. A table never written reads as empty if its schema is given."""
         current = self.current()
         if current is not None:

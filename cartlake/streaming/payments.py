@@ -52,8 +52,12 @@ def stream_order_payment_match(
 
 
 def _table(spark: SparkSession, target: str) -> UpsertTable:
-    # The stream's state remembers the matched orders, so the table can forget them.
-    return UpsertTable(spark, target, _SCHEMA, lambda rows: _combine_flags(rows).where(~_has(_PAID)))
+    return UpsertTable(spark, target, _SCHEMA, _still_unpaid)
+
+
+def _still_unpaid(updates: DataFrame) -> DataFrame:
+    """The stream's state remembers the matched orders, so the table can forget them."""
+    return _combine_flags(updates).where(~_has(_PAID))
 
 
 def _combine_flags(events: DataFrame) -> DataFrame:

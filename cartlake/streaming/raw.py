@@ -13,12 +13,14 @@ from cartlake.functions.values import with_types
 from cartlake.intake.feed import line_records
 from cartlake.schemas import SHOP_TABLES
 from cartlake.sources.scratch import scratch_path
-from cartlake.sources.snapshots import DATE_COLUMNS, load_date_to_columns
+from cartlake.sources.snapshots import DATE_COLUMNS, SnapshotTable, load_date_to_columns
 from cartlake.streaming.runtime import read_stream, start
 
 
 def start_raw_append(rows: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream to the folders of ``target`` that each row's ``load_date`` names."""
+    if SnapshotTable(rows.sparkSession, target).dates():
+        raise ValueError(f"{target} holds snapshots, which the stream's log would hide")
     writer = load_date_to_columns(rows).writeStream.format("parquet").partitionBy(*DATE_COLUMNS)
     return start(writer.option("path", target), target, interval)
 

@@ -8,8 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartlake.sources import files
 from cartlake.sources.loads import archive_path, archive_schema
 
+# A backlog is worked off in several batches. By default, Spark would skip a file whose time stamp
+# is more than a week older than the newest one's.
+_SOURCE_OPTIONS = {"maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
+
 # State that no watermark bounds belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,14 +25,17 @@ _STATE_SETTINGS = {
 
 
 def read_stream(spark: SparkSession, source: str, table: str, **options: object) -> DataFrame:
-    """Stream an archived table by its declared schema; ``maxBytesPerTrigger`` limits a batch."""
+    """Stream an archived table by its declared schema; ``options`` go to Spark's file source."""
+    if not files.exists(spark, archive_path(source, table)):
+        raise FileNotFoundError(f"the archive {source} has no table {table}")
     # Spark streams from folders and patterns only. As a pattern, the name also matches one file.
     pattern = archive_path(source, f"{{{table}}}")
-    return spark.readStream.schema(archive_schema(table)).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(archive_schema(table))
+    return reader.options(**{**_SOURCE_OPTIONS, **options}).parquet(pattern)
 
 
 def start(writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
-    """Start a query whose checkpoint lies inside ``target``, so that both are kept or lost together.
+    """Start a query whose checkpoint lies inside ``target``, so that the two stay together.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped, otherwise until caught up.
     """

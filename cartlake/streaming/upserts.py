@@ -52,8 +52,8 @@ class UpsertTable:
         return -1 if base is None else int(base.note)
 
     def _pending(self) -> list[Commit]:
-        folded = self._folded_up_to()
-        return [batch for batch in commits(self.spark, f"{self.root}/pending") if batch.number > folded]
+        written, folded = commits(self.spark, f"{self.root}/pending"), self._folded_up_to()
+        return [batch for batch in written if batch.number > folded]
 
     def _rows(self, pending: list[Commit]) -> DataFrame:
         rows = self._base.read(self.schema)

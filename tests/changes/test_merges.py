@@ -35,7 +35,8 @@ def test_a_newest_load_without_any_order_still_flags_the_others(spark, table):
 def test_a_merge_that_stops_leaves_the_previous_orders(spark, unruly, table):
     merge_order_load(table, Load(spark, unruly, DAY_BEFORE).orders, DAY_BEFORE)
     before = bag(table.read())
-    failing = Load(spark, unruly, DAY).orders.where(F.assert_true(F.length("order_id") < 5).isNull())
+    fails_on_some_rows = F.assert_true(F.length("order_id") < 5).isNull()
+    failing = Load(spark, unruly, DAY).orders.where(fails_on_some_rows)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         merge_order_load(table, failing, DAY)
     assert bag(table.read()) == before
@@ -58,7 +59,11 @@ def test_a_corrected_product_load_replaces_its_earlier_merge(spark, table):
     merge(DAY, ("kept", 1), ("changed", None))
 
     assert bag(table.read()) == bag(
-        [("kept", 1, DAY_BEFORE, None), ("changed", 1, DAY_BEFORE, DAY), ("changed", None, DAY, None)]
+        [
+            ("kept", 1, DAY_BEFORE, None),
+            ("changed", 1, DAY_BEFORE, DAY),
+            ("changed", None, DAY, None),
+        ]
     )
     with pytest.raises(ValueError, match="already goes beyond"):
         merge(DAY_BEFORE, ("kept", 1))

@@ -5,6 +5,7 @@ import io
 import re
 from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 import pytest
 
@@ -24,7 +25,8 @@ def source(request):
 
 
 def parsed_files(source, only_table=None):
-    for file_id, table, text in duck(source).sql("SELECT file_id, table_name, csv_text FROM csv_files").fetchall():
+    files = duck(source).sql("SELECT file_id, table_name, csv_text FROM csv_files")
+    for file_id, table, text in files.fetchall():
         lines = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(lines) if record] or [[]]
         if only_table in (None, table):
@@ -37,12 +39,13 @@ def by_name(header, record, name):
 
 
 def whole(text, bits=64):
-    fits = re.fullmatch(r" *[+-]?\d+ *", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    fits = re.fullmatch(r" *[+-]?\d+ *", text) and -(2**bits) <= 2 * int(text) < 2**bits
     return int(text) if fits else None
 
 
 def number(text):
-    return Decimal(text) if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,9})? *", text) else None
+    fits = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,9})? *", text)
+    return Decimal(text) if fits else None
 
 
 def money(text):
@@ -82,13 +85,13 @@ def test_typed_scan(spark, source):
 
 
 def test_schema_inference(spark, source):
-    readers = {"int": lambda text: whole(text, 32), "bigint": whole, "double": number, "timestamp": time}
+    readers = {"int": partial(whole, bits=32), "bigint": whole, "double": number, "timestamp": time}
     expected = []
     for file_id, _, header, records in parsed_files(source):
         for index, name in enumerate(header):
             values = [r[index] for r in records if len(r) == len(header) and r[index]]
-            fitting = [kind for kind, read in readers.items() if values and None not in map(read, values)]
-            kind = [*fitting, "string"][0]
+            fitting = [kind for kind, read in readers.items() if None not in map(read, values)]
+            kind = fitting[0] if fitting and values else "string"
             loses_zeros = "double" in fitting and any(re.match(r"0\d", value) for value in values)
             expected.append((file_id, index + 1, name, kind, loses_zeros))
     assert bag(csv_schema_inference(spark, source)) == bag(expected)

@@ -7,7 +7,8 @@ from tests.support import bag, table_of, write_archive
 
 
 def verdicts_of(spark, bodies):
-    rows = spark.createDataFrame([(200, body) for body in bodies], "http_status int, response_body string")
+    schema = "http_status int, response_body string"
+    rows = spark.createDataFrame([(200, body) for body in bodies], schema)
     return dict(judge_responses(rows).select("response_body", "verdict").collect())
 
 
@@ -19,7 +20,8 @@ def test_a_body_must_be_exactly_one_standard_json_array_of_objects(spark):
     expected = {
         **dict.fromkeys(["[]", " [ {} ]\n", '[{"id":1,"id":2}]', '[{"grupo":[1]}]'], "ok"),
         **dict.fromkeys([None, "", " \t\r\n"], "empty_body"),
-        **dict.fromkeys(["{}", "7", "null", "[null]", '["{}"]', "[{},[]]", '[{},""]'], "wrong_shape"),
+        **dict.fromkeys(["{}", "7", "null"], "wrong_shape"),
+        **dict.fromkeys(["[null]", '["{}"]', "[{},[]]", '[{},""]'], "wrong_shape"),
         **dict.fromkeys(["[][]", "[],[]", "[]]", "[]}", '[],"a":1', "[] x", "\u00a0"], "bad_json"),
         **dict.fromkeys(["[{},]", "[{'a':1}]", '[{"a":NaN}]', '[{"a":"\t"}]', "[]//"], "bad_json"),
     }
@@ -42,7 +44,8 @@ def test_a_leaf_that_is_no_string_becomes_compact_json_and_a_string_stays(spark)
         for leaf in values + texts
         for escaped in (True, False)
     }
-    assert dict(decoded(spark, list(expected)).select("json_line", "observacoes").collect()) == expected
+    notes = decoded(spark, list(expected)).select("json_line", "observacoes")
+    assert dict(notes.collect()) == expected
 
 
 def test_a_line_gives_no_row_its_records_or_one_row_of_nulls(spark):

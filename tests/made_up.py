@@ -10,9 +10,9 @@ from tests.support import DAY, DAY_AFTER, DAY_BEFORE, MONTH_BEFORE
 LOADS = (MONTH_BEFORE, DAY_BEFORE, DAY, DAY_AFTER)
 
 AWKWARD_TEXTS = [
-    "plain", "", " ", " padded ", "NA", "null", "01037", "a,b", 'say "hi"', '"', '""', "back\\slash",
-    "ends\\", '\\"', "two\nlines", "two\r\nlines", "lone\rreturn", "#hash", "ação", "🏠", "\uffff",
-    "x" * 3000,
+    "plain", "", " ", " padded ", "NA", "null", "01037", "a,b", 'say "hi"', '"', '""',
+    "back\\slash", "ends\\", '\\"', "two\nlines", "two\r\nlines", "lone\rreturn", "#hash",
+    "ação", "🏠", "\uffff", "x" * 3000,
 ]
 BAD_AMOUNTS = [None, "", "n/d", "41,90", "$ 41.90", " 7.5 ", "0", "-3.10", "0.004999", "1.005"]
 BAD_TIMES = [None, "", "0000-00-00 00:00:00", "2025-02-30 10:00:00", "31/03/2025 12:06"]
@@ -61,7 +61,8 @@ class _Chance(random.Random):
     def key(self, prefix, count):
         if self.random() < 1 / 3:
             return f"{prefix}-hot"
-        return self.mostly(f"{prefix}{self.randrange(count)}", [None, "", "🏠", "\uffff", f"{prefix}1"])
+        odd_keys = [None, "", "🏠", "\uffff", f"{prefix}1"]
+        return self.mostly(f"{prefix}{self.randrange(count)}", odd_keys)
 
     def amount(self):
         return self.mostly(f"{self.lognormvariate(3, 1.5):.2f}", BAD_AMOUNTS)
@@ -70,7 +71,7 @@ class _Chance(random.Random):
         return self.mostly(f"{moment + timedelta(days=days):%Y-%m-%d %H:%M:%S}", BAD_TIMES)
 
     def moment(self):
-        # The second is an hour that the tests' time zone skips; the others lie at a calendar's edge.
+        # The tests' time zone skips the second of these and has the third in another month.
         edges = [datetime(2023, 12, 30), datetime(2025, 3, 9, 2, 30), datetime(2025, 5, 1, 0, 30)]
         return self.mostly(datetime(2025, 5, 24) - timedelta(days=self.expovariate(1 / 90)), edges)
 

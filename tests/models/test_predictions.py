@@ -119,7 +119,7 @@ def test_forecasts_beat_the_mean_week(spark, source):
 
     mondays = {65: "2025-03-31", 66: "2025-04-07", 67: "2025-04-14", 68: "2025-04-21"}
     assert bag((state, str(day), actual) for state, day, actual, _ in rows) == bag(
-        (state, day, counts.get((state, week), 0)) for state in means for week, day in mondays.items()
+        (state, mondays[week], counts.get((state, week), 0)) for state in means for week in mondays
     )
     assert all(0 <= row.forecast_orders < math.inf for row in rows)
     if sum(means.values()) * 65 > 10_000:
@@ -146,7 +146,14 @@ def test_forecasts_beat_the_mean_week(spark, source):
             "'999'",
             "TRY_CAST(shipping_limit_date AS DATE) >= '2025-03-01'",
         ),
-        (product_category_model, 1, "products", "product_category_name", "'x'", "product_id[-1] < '3'"),
+        (
+            product_category_model,
+            1,
+            "products",
+            "product_category_name",
+            "'x'",
+            "product_id[-1] < '3'",
+        ),
         (
             state_demand_forecast,
             2,
@@ -182,12 +189,15 @@ def test_a_saved_model_scores_orders_that_are_still_under_way(spark, small_sampl
 
 
 @pytest.mark.parametrize("training_cases", [0, 1, 3])
-def test_models_cope_with_few_identical_and_featureless_training_cases(spark, tmp_path, training_cases):
+def test_models_cope_with_few_and_identical_training_cases(spark, tmp_path, training_cases):
     times = {"new0": "2025-04-01 00:00:00"}
     times |= {f"{n}old": "2024-04-01 00:00:00" for n in range(training_cases)}
-    milestones = "order_purchase_timestamp order_delivered_customer_date order_estimated_delivery_date"
     tables = {
-        "shop_orders": table_of(f"order_id {milestones}", *((k, t, t, t) for k, t in times.items())),
+        "shop_orders": table_of(
+            "order_id order_purchase_timestamp order_delivered_customer_date "
+            "order_estimated_delivery_date",
+            *((key, time, time, time) for key, time in times.items()),
+        ),
         "order_items": table_of(
             "order_id shipping_limit_date order_item_id freight_value",
             *((key, time, "1", "8") for key, time in times.items()),

@@ -1,53 +1,59 @@
-import random
-from collections import defaultdict
+from collections import Counter
+from itertools import permutations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartlake.models.recommendations import (
+    MIN_FOLLOWERS,
     PRIOR_BUYERS,
-    delivered_purchases,
-    hit_rates,
+    REACH,
     product_recommendations,
     recommendation_backtest,
 )
-from cartlake.sources.loads import Load
-from cartlake.sources.scratch import materialize
 from tests.support import DAY, bag, duck, table_of, write_archive
 
-PURCHASES = f"""
-    SELECT DISTINCT customer_unique_id, product_id
+SEQUENCES = f"""
+    SELECT customer_unique_id,
+           list(product_id ORDER BY
+                TRY_CAST(order_purchase_timestamp AS TIMESTAMP), order_id,
+                TRY_CAST(regexp_extract(order_item_id, '^[ 0-9]+$') AS BIGINT), product_id)
     FROM shop_orders
     JOIN order_items USING (load_date, order_id)
     JOIN customers USING (load_date, customer_id)
     WHERE load_date = '{DAY}' AND order_status = 'delivered'
       AND customer_unique_id IS NOT NULL AND product_id IS NOT NULL
+    GROUP BY customer_unique_id
 """
 
 
 def score_the_whole_catalog(source, k):
     """The recommendations that comparing every buyer with every product gives."""
     tables = duck(source)
-    owned, buyers = defaultdict(set), defaultdict(set)
-    for buyer, product in tables.sql(PURCHASES).fetchall():
-        owned[buyer].add(product)
-        buyers[product].add(buyer)
+    bought = {buyer: list(dict.fromkeys(ids)) for buyer, ids in tables.sql(SEQUENCES).fetchall()}
     listed = {row[0] for row in tables.sql(f"FROM products WHERE load_date = '{DAY}'").fetchall()}
+    buyers = Counter(product for sequence in bought.values() for product in sequence)
+    followers = Counter(
+        (anchor, product)
+        for sequence in bought.values()
+        for (here, anchor), (there, product) in permutations(enumerate(sequence), 2)
+        if abs(here - there) <= REACH
+    )
 
     def score(product, anchors):
-        scores = [len(buyers[product]) / (len(owned) + PRIOR_BUYERS)]
-        for anchor in anchors:
-            if (shared := len(buyers[anchor] & buyers[product])) >= 2:
-                scores.append(shared / (len(buyers[anchor]) + PRIOR_BUYERS))
-        return max(scores)
-
-    for buyer, anchors in owned.items():
-        ranked = sorted((-score(p, anchors), p) for p in (listed & buyers.keys()) - anchors)
+        by_rules = [
+            followers[anchor, product] / (buyers[anchor] + PRIOR_BUYERS)
+            for anchor in anchors
+            if followers[anchor, product] >= MIN_FOLLOWERS
+        ]
+        return max([buyers[product] / (len(bought) + PRIOR_BUYERS), *by_rules])
+
+    for buyer, owned in bought.items():
+        ranked = sorted((-score(p, owned), p) for p in (listed & buyers.keys()).difference(owned))
         for rank, (negated, product) in enumerate(ranked[:k], start=1):
             yield buyer, rank, product, -negated
 
 
-@pytest.mark.parametrize(("name", "k"), [("small_sample", 5), ("unruly", 2), ("empty", 5)])
+@pytest.mark.parametrize(("name", "k"), [("sample", 5), ("unruly", 2), ("empty", 5)])
 def test_the_pruned_search_finds_what_a_full_one_does(spark, request, name, k):
     if name == "unruly":
         request.getfixturevalue("as_if_large")
@@ -56,25 +62,18 @@ def test_the_pruned_search_finds_what_a_full_one_does(spark, request, name, k):
     assert bag(result) == bag(score_the_whole_catalog(source, k))
 
 
-def test_hidden_purchases_are_found_more_often_than_by_popularity(spark, large_sample):
-    load = Load(spark, large_sample, DAY)
-    purchases = materialize(delivered_purchases(load.orders, load.items, load.customers))
-    is_hidden = F.xxhash64(*purchases.columns) % 10 == 0
-
-    rates = hit_rates(purchases.where(~is_hidden), purchases.where(is_hidden), load.products)
-
-    rate = dict(rates.select("method", "hit_rate").collect())
+def test_last_purchases_are_found_more_often_than_by_popularity(spark, large_sample):
+    rate = dict(recommendation_backtest(spark, large_sample).select("method", "hit_rate").collect())
     assert rate["rules"] > 1.5 * rate["popularity"]
 
 
-def test_the_backtest_finds_a_planted_sequel(spark, tmp_path):
-    """Every buyer of book ``n`` goes on to its sequel; a third have not done so by the cut-off."""
-    chance, purchases = random.Random(5), []
+def test_the_backtest_finds_a_planted_sequel_and_learns_nothing_from_what_it_hides(spark, tmp_path):
+    """Each book is followed by its sequel; two buyers in three then end on the same bookmark."""
+    purchases = []
     for buyer in range(600):
-        book = chance.randrange(20)
-        purchases.append((f"{buyer}-1", str(buyer), f"book {book}", "2024-06-01"))
-        sequel_day = "2024-07-01" if buyer % 3 else "2025-05-01"
-        purchases.append((f"{buyer}-2", str(buyer), f"sequel {book}", sequel_day))
+        products = [f"book {buyer % 20}", f"sequel {buyer % 20}", "bookmark"]
+        for month, product in enumerate(products[: 3 if buyer % 3 else 2], start=1):
+            purchases.append((f"{9 - month}-{buyer}", str(buyer), product, f"2024-0{month}-01"))
     tables = {
         "shop_orders": table_of(
             "order_id customer_id order_status order_purchase_timestamp",
@@ -87,4 +86,4 @@ def test_the_backtest_finds_a_planted_sequel(spark, tmp_path):
 
     rates = recommendation_backtest(spark, write_archive(tmp_path, tables))
 
-    assert bag(rates) == bag([("rules", 200, 200, 1.0), ("popularity", 200, 0, 0.0)])
+    assert bag(rates) == bag([("rules", 600, 200, 1 / 3), ("popularity", 600, 0, 0.0)])

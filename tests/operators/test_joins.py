@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import TASK_ROWS_SETTING, hot_keys, lookup, skew_join
+from cartlake.operators.joins import TASK_ROWS_SETTING, fan_out, hot_keys, lookup, skew_join
 from cartlake.operators.weights import attach, tally
 from cartlake.sources.scratch import materialize
 from tests.support import bag, physical_plan, settings
@@ -29,7 +29,8 @@ def right(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(left, right, how, as_if_large):
-    salted, plain = lookup(left, right.distinct(), KEYS, how), left.join(right.distinct(), KEYS, how)
+    right = right.distinct()
+    salted, plain = lookup(left, right, KEYS, how), left.join(right, KEYS, how)
     assert salted.columns == plain.columns
     assert bag(salted) == bag(plain)
 
@@ -56,7 +57,10 @@ def test_a_third_of_the_rows_as_exact_copies_is_spread_over_the_tasks(
     skewed = spark.range(rows, numPartitions=64).select(key.alias("key"))
     even = spark.range(rows).toDF("key")
     with settings(spark, {TASK_ROWS_SETTING: "300", "spark.sql.shuffle.partitions": "16"}):
-        joined = lookup(skewed, even, ["key"]) if hot_side == "left" else skew_join(even, skewed, ["key"])
+        if hot_side == "left":
+            joined = lookup(skewed, even, ["key"])
+        else:
+            joined = fan_out(even, skewed, ["key"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 8
 

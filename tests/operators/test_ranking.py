@@ -17,7 +17,8 @@ from cartlake.sources.scratch import materialize
 from tests.support import bag, physical_plan, settings
 
 GROUPS = ["big", "big", "big", "big", None, "a", "b"]
-ROWS = [(GROUPS[n % 7], n, random.Random(n).randint(-3, 30)) for n in range(300)] + [("one", 300, 5)]
+ROWS = [(GROUPS[n % 7], n, random.Random(n).randint(-3, 30)) for n in range(300)]
+ROWS.append(("one", 300, 5))
 
 
 @pytest.fixture(params=["small", "sliced"])
@@ -77,8 +78,9 @@ def test_copies_weigh_in_exact_quantiles(spark):
 
 
 def test_sketched_cuts_keep_their_rank_error_over_many_partitions(spark):
-    values = spark.range(200_000, numPartitions=100).select((F.col("id") * 7919 % 200_000).alias("v"))
-    assert sketched_cuts(values, "v", [0.33, 0.66], 0.01) == pytest.approx([66_000, 132_000], abs=2000)
+    shuffled = spark.range(200_000, numPartitions=100).withColumn("v", F.col("id") * 7919 % 200_000)
+    cuts = sketched_cuts(shuffled, "v", [0.33, 0.66], 0.01)
+    assert cuts == pytest.approx([66_000, 132_000], abs=2000)
 
 
 def test_without_values_there_are_no_cuts(spark):

@@ -30,8 +30,9 @@ def test_runs_without_a_complete_load_are_reported(spark, source, tmp_path):
 
 
 def test_a_repeated_backfill_changes_nothing_and_the_lag_can_be_chosen(spark, source, tmp_path):
+    target = str(tmp_path / "history")
     for _ in range(2):
-        history = sales_history_backfill(spark, source, DAY, DAY_AFTER, str(tmp_path / "history"), 2)
+        history = sales_history_backfill(spark, source, DAY, DAY_AFTER, target, lag_days=2)
         assert history.collect() == [(DAY_AFTER, None, 5, "2025", "05", "21")]
 
 

@@ -27,7 +27,7 @@ def land_and_read(lake, tmp_path, records, **dialect):
         pytest.param(
             "\r\n",
             ["two\r\nlines"],
-            marks=pytest.mark.xfail(strict=True, reason="Spark reads a CRLF file's quoted CRLF as LF"),
+            marks=pytest.mark.xfail(strict=True, reason="Spark's reader makes this an LF"),
         ),
     ],
 )

@@ -86,7 +86,8 @@ def test_a_restart_keeps_finished_tables_and_redoes_the_rest(spark, lake, delive
     assert not is_refreshed(lake, DAY)
     with pytest.raises(MissingSnapshotError):
         sales_per_state(spark, lake.raw_root, DAY)
-    finished = [lake.landing_root, lake.raw("customers").root, lake.raw("order_items").folder(DAY_BEFORE)]
+    earlier_items = lake.raw("order_items").folder(DAY_BEFORE)
+    finished = [lake.landing_root, lake.raw("customers").root, earlier_items]
     before = [files_under(folder) for folder in finished]
 
     refresh_load(lake, DAY, **STATE_REPORT)

@@ -30,8 +30,8 @@ def source(request):
 
 def assert_near_rank(value, values, quantile):
     """``value`` is one of the sorted ``values``, within a hundredth of the ranks from its place."""
-    slack = abs(float(value)) * 1e-9
-    first, last = bisect_left(values, float(value) - slack), bisect_right(values, float(value) + slack)
+    value, slack = float(value), abs(float(value)) * 1e-9
+    first, last = bisect_left(values, value - slack), bisect_right(values, value + slack)
     assert first < last
     leeway = 0.01 * len(values) + 1
     assert first + 1 - leeway <= quantile * len(values) <= last + leeway
@@ -49,8 +49,8 @@ def test_price_cuts(spark, source):
 
 def test_price_tiers(spark, source):
     tables = duck(source)
-    means = dict(tables.sql(MEANS).filter(f"load_date = '{DAY}'").project("product_id, mean").fetchall())
-    listed = tables.sql(f"SELECT {', '.join(CATALOG_COLUMNS)} FROM products WHERE load_date = '{DAY}'")
+    means = {product: mean for day, product, mean in tables.sql(MEANS).fetchall() if day == DAY}
+    listed = tables.sql(f"FROM products WHERE load_date = '{DAY}'").select(*CATALOG_COLUMNS)
     ordered = sorted(mean for mean in means.values() if mean is not None)
     ranges = {"baixo": (0, 0.34), "medio": (0.32, 0.67), "alto": (0.65, 1)}
 

@@ -1,4 +1,4 @@
-"""What keeps the reports cheap on large tables: pruned scans, partial limits, no multiplying out."""
+"""What keeps reports cheap on large tables: pruned scans, partial limits, no multiplying out."""
 
 import re
 
@@ -23,10 +23,10 @@ def one_key(spark, tmp_path_factory):
         values = {"order_status": F.lit("delivered"), "customer_unique_id": F.col("id")}
         usual = {"timestamp": F.lit("2025-01-01 00:00:00")}
         columns = [
-            values.get(column, usual.get(kind, F.lit(1))).cast(ARCHIVE_TYPES[name][column]).alias(column)
+            values.get(column, usual.get(kind, F.lit(1))).cast(ARCHIVE_TYPES[name][column])
             for column, kind in table.types.items()
         ]
-        rows = spark.range(REPEATS).select(*columns, F.lit(DAY).alias("load_date"))
+        rows = spark.range(REPEATS).select(*columns, F.lit(DAY)).toDF(*table.columns, "load_date")
         rows.write.parquet(archive_path(source, name))
     return source
 

@@ -13,7 +13,9 @@ from tests.support import DAY, DAY_BEFORE, bag, table_of, write_archive
 
 ONE_SALE = {
     "shop_orders": table_of("order_id customer_id order_status", ("o1", "c1", "delivered")),
-    "order_items": table_of("order_id product_id price freight_value", ("o1", "p1", "58.90", "13.29")),
+    "order_items": table_of(
+        "order_id product_id price freight_value", ("o1", "p1", "58.90", "13.29")
+    ),
     "customers": table_of("customer_id customer_state", ("c1", "SP")),
     "products": table_of(
         f"product_id product_category_name {' '.join(PRODUCT_MEASURES)}",
@@ -67,7 +69,9 @@ def tiers(spark, source):
 def test_a_single_sale(spark, tmp_path):
     source = write_archive(tmp_path, ONE_SALE)
     assert sales_per_state(spark, source).collect() == [("SP", Decimal("58.90"))]
-    assert sales_consolidated(spark, source).collect() == [("SP", "perfumaria", Decimal("58.90"), 1)]
+    assert sales_consolidated(spark, source).collect() == [
+        ("SP", "perfumaria", Decimal("58.90"), 1)
+    ]
     assert product_price_tiers(spark, source).collect() == [
         ("p1", "perfumaria", 40, 287, 1, 225, 16, 10, "baixo", "2025", "05", "22")
     ]
@@ -75,7 +79,8 @@ def test_a_single_sale(spark, tmp_path):
 
 def test_what_finds_no_match_is_reported_under_null(spark, tmp_path):
     source = write_archive(tmp_path, GAPS)
-    assert dict(sales_per_state(spark, source).collect()) == {"SP": 40, "RJ": 35, "MG": None, None: 40}
+    by_state = dict(sales_per_state(spark, source).collect())
+    assert by_state == {"SP": 40, "RJ": 35, "MG": None, None: 40}
     assert bag(sales_consolidated(spark, source)) == bag(
         [
             ("SP", "toys", 40, 3),

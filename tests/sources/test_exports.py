@@ -1,0 +1,60 @@
+"""A CSV file too large for one task reads the same as it was written."""
+
+import csv
+import random
+
+import pytest
+
+from cartlake.sources.exports import WHOLE_FILE_SETTING, read_export
+from tests.made_up import AWKWARD_TEXTS
+from tests.support import bag, physical_plan, settings
+
+
+@pytest.fixture(autouse=True)
+def tiny_blocks(spark, as_if_large):
+    with settings(spark, {WHOLE_FILE_SETTING: "10", "spark.sql.files.maxPartitionBytes": "2000"}):
+        yield
+
+
+def write_csv(path, header, records, **dialect):
+    with open(path, "w", newline="", encoding="utf-8-sig") as export:
+        csv.writer(export, **dialect).writerows([header, *records])
+    return str(path)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, line_end):
+    chance = random.Random(1)
+    texts = [*AWKWARD_TEXTS, "\n", '\n"\n', 'many\n\n"quoted"\nlines\n' * 150]
+    records = [tuple(chance.choices(texts, k=3)) for _ in range(150)] + [("a", "b", "c")]
+    write_csv(tmp_path / "1.csv", "abc", [*records[:100], ()], lineterminator=line_end)
+    write_csv(tmp_path / "2.csv", "abc", records[100:], lineterminator=line_end)
+
+    export = read_export(spark, str(tmp_path))
+
+    assert export.columns == ["a", "b", "c"]
+    assert bag(export) == bag([value or None for value in record] for record in records)
+
+
+def test_a_file_without_quoted_line_breaks_is_split_without_a_shuffle(spark, tmp_path, capsys):
+    records = [(str(number), 'say "hi", twice') for number in range(1000)]
+
+    export = read_export(spark, write_csv(tmp_path / "export.csv", "ab", records))
+
+    assert bag(export) == bag(records)
+    assert export.selectExpr("spark_partition_id()").distinct().count() > 10
+    assert "Exchange" not in physical_plan(export, capsys)
+
+
+def test_stray_quotes_do_not_glue_records_together(spark, tmp_path, caplog):
+    (tmp_path / "export.csv").write_text('a,b\n1,5" disk\n2,plain\n3,7" disk\n')
+    export = read_export(spark, str(tmp_path))
+    assert bag(export) == bag([("1", '5" disk'), ("2", "plain"), ("3", '7" disk')])
+    assert "stray quotes" in caplog.text
+
+
+def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
+    write_csv(tmp_path / "1.csv", "ab", [("two\nlines", "1")])
+    write_csv(tmp_path / "2.csv", "ba", [("1", "two\nlines")])
+    with pytest.raises(Exception, match="second header"):
+        read_export(spark, str(tmp_path)).collect()

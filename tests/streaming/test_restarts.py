@@ -1,5 +1,6 @@
 """Streams end with the same table however their input is split, and whenever they are stopped."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,11 @@ from cartlake import streaming
 from cartlake.intake.feed import bad_responses
 from cartlake.plans.jobs import TABLE_JOBS
 from cartlake.sources.loads import read_loads
+from cartlake.sources.snapshots import SnapshotTable
 from cartlake.streaming.classes import stream_current_classes
 from cartlake.streaming.orders import read_order_status, start_order_status
 from cartlake.streaming.payments import stream_order_payment_match
+from cartlake.streaming.raw import stream_promote_order_items
 from cartlake.streaming.runtime import read_stream
 from tests.made_up import unruly_tables
 from tests.support import (
@@ -36,7 +39,7 @@ STREAMED_TABLES = {
 
 
 def forget_the_last_batch(target):
-    """Leave the checkpoint as a crash does that comes after a batch's output but before its commit."""
+    """Leave the checkpoint as a crash between a batch's output and its commit would."""
     commits = Path(target, "_checkpoint", "commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
@@ -47,7 +50,7 @@ def forget_the_last_batch(target):
 def test_late_rows_small_batches_and_a_crash_change_nothing(spark, tmp_path, job):
     tables, target = unruly_tables(seed=11), str(tmp_path / "target")
     streamed = {name: tables[name] for name in STREAMED_TABLES[job]}
-    source = write_archive(tmp_path, {**tables, **{name: rows[::3] for name, rows in streamed.items()}})
+    source = write_archive(tmp_path, tables | {name: rows[::3] for name, rows in streamed.items()})
 
     for start in (1, 2):
         TABLE_JOBS[job](spark, source, target, maxFilesPerTrigger=1)
@@ -80,7 +83,8 @@ def test_a_running_stream_updates_its_table_and_an_older_load_displaces_nothing(
     query = start_order_status(read_stream(spark, source, "shop_orders"), target, "50 milliseconds")
 
     def after(status, day):
-        add_file(source, "shop_orders", table_of("order_id order_status load_date", ("o", status, day)))
+        arrival = table_of("order_id order_status load_date", ("o", status, day))
+        add_file(source, "shop_orders", arrival)
         query.processAllAvailable()
         return read_order_status(spark, target).collect()
 
@@ -98,3 +102,26 @@ def test_each_bad_response_is_quarantined_once(spark, unruly, tmp_path):
 
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).drop("batch")
     assert bag(quarantined) == bag(bad_responses(read_loads(spark, unruly, "activity_responses")))
+
+
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    source, target = write_archive(tmp_path, {}), str(tmp_path / "target")
+    stream_promote_order_items(spark, source, target)
+    os.utime(add_file(source, "order_items", [{"order_id": "o"}]), (10**9, 10**9))
+    assert stream_promote_order_items(spark, source, target).count() == 1
+
+
+def test_a_raw_table_is_written_either_by_a_stream_or_in_snapshots(spark, empty, tmp_path):
+    streamed, dated = (SnapshotTable(spark, str(tmp_path / name)) for name in ("streamed", "dated"))
+    stream_promote_order_items(spark, empty, streamed.root)
+    dated.write(spark.range(1), DAY)
+
+    with pytest.raises(ValueError, match="written by a stream"):
+        streamed.write(spark.range(1), DAY)
+    with pytest.raises(ValueError, match="holds snapshots"):
+        stream_promote_order_items(spark, empty, dated.root)
+
+
+def test_a_table_that_the_archive_lacks_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_items"):
+        stream_promote_order_items(spark, str(tmp_path))

@@ -28,13 +28,13 @@ _ARROW_TYPES = {
 
 
 def add_file(folder, table, rows):
-    """Add a Parquet file to an archived table. Rows are dicts; the load date defaults to ``DAY``."""
+    """Add a Parquet file to an archived table. Rows are dicts, by default of the load ``DAY``."""
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in ARCHIVE_TYPES[table].items()]
     schema = pa.schema([*fields, ("load_date", pa.date32())])
-    path = Path(archive_path(str(folder), table))
-    path.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist([{"load_date": DAY, **row} for row in rows], schema)
-    pq.write_table(content, path / f"part-{uuid4().hex}.parquet")
+    path = Path(archive_path(str(folder), table), f"part-{uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([{"load_date": DAY, **row} for row in rows], schema), path)
+    return path
 
 
 def write_archive(folder, tables, files=1):
@@ -70,10 +70,11 @@ def assert_matches_sql(result, sql, source):
     assert result.columns == expected.columns
     actual_rows = sorted((_plain(row, in_local_time=True) for row in result.collect()), key=_order)
     expected_rows = sorted(map(_plain, expected.fetchall()), key=_order)
-    assert actual_rows == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
-        for row in expected_rows
-    ]
+    assert actual_rows == [tuple(map(_about, row)) for row in expected_rows]
+
+
+def _about(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 
 
 def _plain(value, in_local_time=False):

@@ -11,7 +11,8 @@ def test_a_date_can_be_given_in_three_ways(value):
 
 
 @pytest.mark.parametrize(
-    "value", ["2024-13-01", "2025-02-29", "2025-5-22", "20250522", "2025-W21-4", "2025-05-22 ", None]
+    "value",
+    ["2024-13-01", "2025-02-29", "2025-5-22", "20250522", "2025-W21-4", "2025-05-22 ", None],
 )
 def test_an_invalid_date_is_an_error(value):
     with pytest.raises(ValueError, match="invalid date"):
