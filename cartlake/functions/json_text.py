@@ -17,7 +17,7 @@ _WHITE_SPACE = " \t\r\n"
 
 def is_blank(text: Column) -> Column:
     """True for null, empty text and JSON white space."""
-    return text.isNull() | (F.ltrim(text, F.lit(_WHITE_SPACE)) == "")
+    return text.isNull() | (F.btrim(text, F.lit(_WHITE_SPACE)) == "")
 
 
 def is_one_value(text: Column) -> Column:
@@ -49,7 +49,7 @@ def single_object(text: Column, schema: StructType) -> Column:
 
 def _decode(text: Column, schema: StructType, opening: str) -> Column:
     return F.when(
-        F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(opening) & is_one_value(text),
+        F.btrim(text, F.lit(_WHITE_SPACE)).startswith(opening) & is_one_value(text),
         F.from_json(text, ArrayType(schema), _STANDARD_JSON),
     )
 

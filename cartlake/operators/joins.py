@@ -79,9 +79,19 @@ def lookup(
     return _salted_join(facts, dimension, keys, _one_of(how, _LOOKUP_KINDS), left_hot=hot)
 
 
-def fan_out(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``parents``, which have few rows per key, to ``children``, where any may be hot."""
-    return _salted_join(parents, children, keys, "left", right_hot=hot_keys(children, keys))
+def fan_out(
+    parents: DataFrame,
+    children: DataFrame,
+    keys: Sequence[str],
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join ``parents``, which have few rows per key, to ``children``, where any may be hot.
+
+    ``keys_like`` is sampled in place of ``children``, in which all of its keys must occur.
+    """
+    hot = hot_keys(children if keys_like is None else keys_like, keys)
+    return _salted_join(parents, children, keys, "left", right_hot=hot)
 
 
 def skew_join(

@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.dates import DateLike, as_date
+from cartlake.intake.exports import read_export
 from cartlake.intake.feed import bad_responses, nested_records
 from cartlake.plans.lake import Lake
 from cartlake.schemas import FEED_SCHEMA, FEED_TABLE
 from cartlake.session import side_by_side
-from cartlake.sources.exports import read_export
 from cartlake.sources.formats import JSON_LINES
 from cartlake.sources.loads import Load, load_dates
 from cartlake.sources.scratch import scratch_path

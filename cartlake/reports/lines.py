@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.values import amount
-from cartlake.operators.joins import lookup, skew_join
+from cartlake.operators.joins import hot_keys, lookup, skew_join
 from cartlake.operators.weights import COPIES, attach, copies_of, tally
 from cartlake.sources.loads import Load
 
 DELIVERED = "delivered"
 
+_MONEY = {"revenue": "price", "freight": "freight_value"}
+
 
 def is_delivered() -> Column:
     """Whether the status is exactly ``delivered``; false, not null, for a missing status."""
@@ -30,15 +32,23 @@ def delivered(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status") == DELIVERED)
 
 
+def load_columns(rows: DataFrame) -> list[str]:
+    """``load_date`` for a frame that holds several loads, which must never mix; else nothing."""
+    return ["load_date"] if "load_date" in rows.columns else []
+
+
 def join_keys(rows: DataFrame, key: str) -> list[str]:
-    """The columns to match on. Frames that hold several loads match only within a load."""
-    return ["load_date", key] if "load_date" in rows.columns else [key]
+    return [*load_columns(rows), key]
 
 
 def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return attach(orders, customers, join_keys(orders, "customer_id"), "customer_state")
 
 
+def categories(products: DataFrame) -> DataFrame:
+    return products.select("product_id", "product_category_name")
+
+
 def with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     return attach(items, products, join_keys(items, "product_id"), "product_category_name")
 
@@ -47,39 +57,43 @@ def line_totals(
     orders: DataFrame,
     items: DataFrame,
     order_columns: Sequence[str],
-    item_columns: Sequence[str] = (),
+    item_attribute: DataFrame | None = None,
     keep_empty_orders: bool = True,
 ) -> DataFrame:
-    """Total the lines of ``orders`` and ``items`` by columns of either that have few values.
+    """Total the lines of ``orders`` and ``items`` by attributes that have few distinct values.
 
-    Returns the unrounded ``revenue`` and ``freight`` (null without amounts), and the numbers of
-    lines with an item (``item_count``), with a price text (``items_sold``) and with a readable
-    price (``priced_count``). Measures that the caller does not select are never computed.
+    Args:
+        order_columns: The columns of ``orders`` to group by.
+        item_attribute: Two columns: a key that items refer to, and a further attribute to group by.
+        keep_empty_orders: Whether an order without items still yields its group.
 
-    Both sides are reduced to a few rows per order before they meet, so neither a huge order nor a
-    heavily repeated one makes a large task.
+    Returns:
+        The groups with their unrounded ``revenue`` and ``freight`` (null without amounts), and the
+        numbers of lines with an item (``item_count``) and with a price text (``items_sold``).
+        Measures that the caller does not select are never computed.
     """
     keys = join_keys(orders, "order_id")
-    item_copies = copies_of(items)
-    money = {"revenue": amount("price")}
-    if "freight_value" in items.columns:
-        money["freight"] = amount("freight_value")
-    counted = {
-        "item_count": F.lit(True),
-        "items_sold": F.col("price").isNotNull(),
-        "priced_count": amount("price").isNotNull(),
-    }
-    per_order = items.groupBy(*keys, *item_columns).agg(
-        *(F.sum(value * item_copies).alias(name) for name, value in money.items()),
-        *(F.sum(F.when(holds, item_copies)).alias(name) for name, holds in counted.items()),
-    )
+    lines, item_columns = items, []
+    if item_attribute is not None:
+        key, *item_columns = item_attribute.columns
+        lines = attach(items, item_attribute, [key], *item_columns)
+
+    copies = copies_of(lines)
+    money = {name: amount(text) * copies for name, text in _MONEY.items() if text in items.columns}
+    counts = {"item_count": copies, "items_sold": F.when(F.col("price").isNotNull(), copies)}
+    lines = lines.withColumns(money | counts)
+    # Orders are always reduced to a few rows each, so repeats on both sides are not paired up. For
+    # items that is free if they are grouped by order alone, and otherwise only pays for a huge one.
+    if not item_columns or hot_keys(items, keys) is not None:
+        sums = [F.sum(name).alias(name) for name in money | counts]
+        lines = lines.groupBy(*keys, *item_columns).agg(*sums)
     return (
         tally(orders, *keys, *order_columns)
-        .join(per_order, keys, "left" if keep_empty_orders else "inner")
-        .groupBy(*keys[:-1], *order_columns, *item_columns)
+        .join(lines.drop(COPIES), keys, "left" if keep_empty_orders else "inner")
+        .groupBy(*load_columns(orders), *order_columns, *item_columns)
         .agg(
             *(F.try_sum(F.col(name) * F.col(COPIES)).alias(name) for name in money),
-            *(F.zeroifnull(F.sum(F.col(name) * F.col(COPIES))).alias(name) for name in counted),
+            *(F.zeroifnull(F.sum(F.col(name) * F.col(COPIES))).alias(name) for name in counts),
         )
     )
 
@@ -101,8 +115,7 @@ def sales_lines(
     orders = delivered(orders).select("order_id", "customer_id")
     items = items.select("order_id", "order_item_id", "product_id", amount("price").alias("price"))
     located = skew_join(orders, customers.select("customer_id", "customer_state"), ["customer_id"])
-    categories = products.select("product_id", "product_category_name")
-    described = skew_join(items, categories, ["product_id"])
+    described = skew_join(items, categories(products), ["product_id"])
     return skew_join(located, described, ["order_id"], keys_like=(orders, items)).select(
         "order_id",
         "customer_id",

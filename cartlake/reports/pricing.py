@@ -199,9 +199,9 @@ def revenue_by_state_and_tier(
     """Delivered revenue per customer state and exact price tier of the product."""
     return line_totals(
         with_customer_state(delivered(orders), customers),
-        lookup(items, exact_tiers(items), ["product_id"]),
+        items,
         order_columns=["customer_state"],
-        item_columns=["price_category"],
+        item_attribute=exact_tiers(items).select("product_id", "price_category"),
     ).select("customer_state", "price_category", to_cents("revenue").alias("sales_total"))
 
 

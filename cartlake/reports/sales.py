@@ -17,10 +17,11 @@ from cartlake.functions.values import amount, empty_to_null
 from cartlake.operators.joins import fan_out, lookup
 from cartlake.operators.rows import one_row_per_key
 from cartlake.reports.lines import (
+    categories,
     delivered,
     join_keys,
     line_totals,
-    with_category,
+    load_columns,
     with_customer_state,
 )
 from cartlake.schemas import SHOP_TABLES
@@ -30,6 +31,9 @@ from cartlake.sources.loads import Load
 # The arguments of ``revenue_by_state``, in order.
 STATE_REPORT_TABLES = ("shop_orders", "order_items", "customers")
 
+# The consolidated report's groups, and the names under which it publishes them.
+_GROUP = {"customer_state": "sales_state", "product_category_name": "sales_product_category"}
+
 
 def revenue_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """The state report; one per ``load_date`` if the tables hold several loads.
@@ -43,7 +47,7 @@ def revenue_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame)
     per_customer = lookup(delivered(orders), per_order, order).groupBy(*customer).agg(revenue)
     return (
         fan_out(per_customer, customers, customer)
-        .groupBy(*join_keys(orders, "customer_state"))
+        .groupBy(*load_columns(orders), "customer_state")
         .agg(money_total("revenue").alias("sales_total"))
         .withColumnRenamed("customer_state", "sales_customer_state")
     )
@@ -67,7 +71,11 @@ def revenue_by_state_and_category(
     orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """The consolidated report. An item counts as sold if it has a price, readable or not."""
-    return _consolidated(_group_totals(orders, items, products, customers), "items_sold")
+    return _group_totals(orders, items, products, customers).select(
+        *_GROUP.values(),
+        to_cents("revenue").alias("sales_total"),
+        F.col("items_sold").alias("sales_qty_items_sold"),
+    )
 
 
 def sales_consolidated(
@@ -91,15 +99,13 @@ def revenue_with_subtotals(
     grains = F.lit(["state_category", "state", "category", "all"])
     return (
         _group_totals(orders, items, products, customers)
-        .cube("sales_state", "sales_product_category")
+        .cube(*_GROUP.values())
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
             money_total("revenue").alias("sales_total"),
             F.sum("items_sold").alias("sales_qty_items_sold"),
         )
-        .select(
-            "grain", "sales_state", "sales_product_category", "sales_total", "sales_qty_items_sold"
-        )
+        .select("grain", *_GROUP.values(), "sales_total", "sales_qty_items_sold")
     )
 
 
@@ -116,19 +122,35 @@ def revenue_from_cleaned_tables(
 ) -> DataFrame:
     """The consolidated report after unifying spellings and keeping one row per key.
 
-    Only readable prices count as items sold. Rows compare in table order, so columns behind the
-    last one that the report uses cannot change it and are left out of the comparison.
+    Only readable prices count as items sold. Rows compare in table order, so the later columns of
+    orders and products cannot change the report and are left out of the comparison.
     """
+    item_key = SHOP_TABLES["order_items"].key
+    items = items.dropna(subset=item_key)
     orders = orders.select("order_id", "customer_id", _tidy(F.lower, "order_status"))
     products = products.select("product_id", _tidy(F.lower, "product_category_name"))
     customers = customers.withColumn("customer_state", _tidy(F.upper, "customer_state"))
-    totals = _group_totals(
-        one_row_per_key(orders, SHOP_TABLES["shop_orders"].key),
-        one_row_per_key(items, SHOP_TABLES["order_items"].key),
-        one_row_per_key(products, SHOP_TABLES["products"].key),
-        one_row_per_key(customers, SHOP_TABLES["customers"].key),
+    located = lookup(
+        delivered(one_row_per_key(orders, ["order_id"])),
+        one_row_per_key(customers, ["customer_id"]),
+        ["customer_id"],
+        keys_like=orders,
+    )
+    described = lookup(
+        one_row_per_key(items, item_key),
+        one_row_per_key(products, ["product_id"]),
+        ["product_id"],
+        keys_like=items,
+    )
+    return (
+        fan_out(located, described, ["order_id"], keys_like=items)
+        .groupBy(*_GROUP)
+        .agg(
+            money_total(amount("price")).alias("sales_total"),
+            F.count(amount("price")).alias("sales_qty_items_sold"),
+        )
+        .withColumnsRenamed(_GROUP)
     )
-    return _consolidated(totals, "priced_count")
 
 
 def sales_deduplicated(
@@ -142,24 +164,9 @@ def sales_deduplicated(
 def _group_totals(
     orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    totals = line_totals(
-        with_customer_state(delivered(orders), customers),
-        with_category(items, products),
-        order_columns=["customer_state"],
-        item_columns=["product_category_name"],
-    )
-    return totals.withColumnsRenamed(
-        {"customer_state": "sales_state", "product_category_name": "sales_product_category"}
-    )
-
-
-def _consolidated(totals: DataFrame, quantity: str) -> DataFrame:
-    return totals.select(
-        "sales_state",
-        "sales_product_category",
-        to_cents("revenue").alias("sales_total"),
-        F.col(quantity).alias("sales_qty_items_sold"),
-    )
+    located = with_customer_state(delivered(orders), customers)
+    totals = line_totals(located, items, ["customer_state"], categories(products))
+    return totals.withColumnsRenamed(_GROUP)
 
 
 def _tidy(change_case: Callable[[str], Column], name: str) -> Column:

@@ -9,7 +9,6 @@ from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.money import money_total, to_cents
 from cartlake.functions.values import amount, seconds_between, utc_time
 from cartlake.operators.joins import lookup
-from cartlake.operators.weights import attach
 from cartlake.reports.lines import delivered, line_totals, sold_items, with_customer_state
 from cartlake.sources.curated import publish
 from cartlake.sources.loads import Load
@@ -87,9 +86,9 @@ def flows_between_states(
     """Delivered lines, revenue and freight per seller state and customer state."""
     return line_totals(
         with_customer_state(delivered(orders), customers),
-        attach(items, sellers, ["seller_id"], "seller_state"),
+        items,
         order_columns=["customer_state"],
-        item_columns=["seller_state"],
+        item_attribute=sellers.select("seller_id", "seller_state"),
         keep_empty_orders=False,
     ).select(
         "seller_state",

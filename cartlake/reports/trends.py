@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.money import to_cents
 from cartlake.functions.values import utc_date, utc_month
-from cartlake.reports.lines import delivered, line_totals, with_category, with_customer_state
+from cartlake.reports.lines import categories, delivered, line_totals, with_customer_state
 from cartlake.sources.loads import Load
 
 
@@ -20,9 +20,9 @@ def growth_by_month(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     dated = delivered(orders).withColumn("purchase_month", utc_month("order_purchase_timestamp"))
     totals = line_totals(
         dated.where(F.col("purchase_month").isNotNull()),
-        with_category(items, products),
+        items,
         order_columns=["purchase_month"],
-        item_columns=["product_category_name"],
+        item_attribute=categories(products),
     ).select("product_category_name", "purchase_month", to_cents("revenue").alias("sales_total"))
 
     months = Window.partitionBy("product_category_name").orderBy("purchase_month")

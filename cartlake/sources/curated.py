@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from cartlake.sources import files
 from cartlake.sources.scratch import materialize, scratch_path
 
+# Folders of files without a log, unlike table formats such as Delta.
+_PLAIN_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+
 
 def publish(
     report: DataFrame,
@@ -22,8 +25,8 @@ def publish(
     Args:
         target: Folder of the table. Without one, a named table is managed by the catalog and an
             unnamed one goes to scratch space.
-        file_format: Any self-describing data source on the cluster, such as ``parquet``, ``orc``
-            or ``delta``. One that is not installed is an error.
+        file_format: Any data source on the cluster, such as ``parquet``, ``orc`` or ``delta``. One
+            that is not installed is an error.
         table: Name under which the table is registered in the session's catalog.
         mode: One of Spark's save modes.
         dry_run: Return the report without writing anything.
@@ -34,9 +37,10 @@ def publish(
     if dry_run:
         return report
     spark = report.sparkSession
+    is_plain = file_format.lower() in _PLAIN_FORMATS
     replaces_table = table is not None and spark.catalog.tableExists(table)
     replaces_folder = target is not None and files.exists(spark, target)
-    if mode == "overwrite" and (replaces_table or replaces_folder):
+    if is_plain and mode == "overwrite" and (replaces_table or replaces_folder):
         report = materialize(report)
 
     writer = report.write.format(file_format).mode(mode)
@@ -45,4 +49,4 @@ def publish(
         return spark.table(table)
     target = target or scratch_path(spark, "report")
     writer.save(target)
-    return spark.read.format(file_format).load(target)
+    return spark.read.load(target, file_format, schema=report.schema if is_plain else None)

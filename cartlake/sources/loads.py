@@ -38,7 +38,7 @@ def read_loads(spark: SparkSession, source: str, table: str) -> DataFrame:
     if _is_archived(spark, source, table):
         return spark.read.schema(archive_schema(table)).parquet(archive_path(source, table))
     if snapshots := _snapshots(spark, source, table):
-        return columns_to_load_date(snapshots.read_all())
+        return columns_to_load_date(snapshots.read_all(_raw_schema(table)))
     return columns_to_load_date(spark.read.parquet(f"{source}/{table}"))
 
 
@@ -64,7 +64,7 @@ class Load:
 
     def table(self, name: str) -> DataFrame:
         if snapshots := _snapshots(self.spark, self.source, name):
-            return snapshots.read(self.date).drop(*DATE_COLUMNS)
+            return snapshots.read(self.date, _raw_schema(name)).drop(*DATE_COLUMNS)
         rows = read_loads(self.spark, self.source, name)
         return rows.where(F.col("load_date") == self.date).drop("load_date")
 
@@ -93,6 +93,11 @@ class Load:
         return self.table("customers")
 
 
+def _raw_schema(table: str) -> str | None:
+    """A declared schema spares reading footers, and hides a column that only some loads have."""
+    return ddl(SHOP_TABLES[table].types) if table in SHOP_TABLES else None
+
+
 def _is_archived(spark: SparkSession, source: str, table: str) -> bool:
     return files.exists(spark, archive_path(source, table))
 

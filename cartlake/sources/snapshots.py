@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.dates import DateLike, as_date
 from cartlake.sources import files
-from cartlake.sources.formats import PARQUET, SUCCESS_MARKER, FileFormat
+from cartlake.sources.formats import PARQUET, SUCCESS_MARKER, FileFormat, no_rows
 from cartlake.sources.scratch import discard_if_own
 
 DATE_COLUMNS = ("YEAR", "MONTH", "DAY")
@@ -117,7 +117,7 @@ class SnapshotTable:
             return self._scan(days, schema, options)
         if schema is None:
             raise MissingSnapshotError(f"{self.root} has no complete snapshot")
-        return stamp(self.spark.createDataFrame([], schema), F.lit(None).cast("date"))
+        return stamp(no_rows(self.spark, schema), F.lit(None).cast("date"))
 
     def expire(self, day: DateLike) -> None:
         """Withdraw a snapshot from all readers.

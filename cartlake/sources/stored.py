@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlake.sources import files
+from cartlake.sources.formats import no_rows
 
 _MARKER = "_COMMIT"
 
@@ -59,7 +60,7 @@ class StoredTable:
             return self.spark.read.load(current.folder, format="parquet", schema=schema)
         if schema is None:
             raise FileNotFoundError(f"no table has been committed under {self.root}")
-        return self.spark.createDataFrame([], schema).limit(0)
+        return no_rows(self.spark, schema)
 
     def replace(self, rows: DataFrame, note: str = "") -> None:
         """Make ``rows`` the table. ``note`` is a short label, such as a date, committed with it."""

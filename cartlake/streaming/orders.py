@@ -62,17 +62,25 @@ def start_hourly_orders(
 ) -> StreamingQuery:
     """Count each order once per purchase hour, however many snapshots repeat it.
 
-    The state remembers every order seen. It is spread by order, and the counts are added up within
-    each task first, so a busy hour is no burden on one task.
+    The state remembers in which batch each order and hour was first seen. That is an aggregation
+    rather than ``dropDuplicates``, which would send all copies of one order to the same task.
     """
     hour = F.window(instant("order_purchase_timestamp"), "1 hour")["start"]
-    purchases = orders.select("order_id", hour.alias("hour_start")).dropna()
+    # In a stream this is the time of the batch, which a repeated batch keeps.
+    arrival = F.current_timestamp()
+    first_seen = (
+        orders.select("order_id", hour.alias("hour_start"), arrival.alias("arrival"))
+        .dropna()
+        .groupBy("order_id", "hour_start")
+        .agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
+        .where("is_new")
+    )
     table = _hours_table(orders.sparkSession, target)
 
-    def apply(first_seen: DataFrame, batch_id: int) -> None:
-        table.upsert(_add_counts(first_seen.withColumn("order_count", F.lit(1))), batch_id)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(_add_counts(batch.withColumn("order_count", F.lit(1))), batch_id)
 
-    return start_updates(purchases.dropDuplicates(), apply, target, interval)
+    return start_updates(first_seen, apply, target, interval)
 
 
 def read_hourly_orders(spark: SparkSession, target: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from cartlake.sources.exports import WHOLE_FILE_SETTING, read_export
+from cartlake.intake.exports import WHOLE_FILE_SETTING, read_export
 from tests.made_up import AWKWARD_TEXTS
 from tests.support import bag, physical_plan, settings
 

@@ -1,5 +1,6 @@
 """Every job that plain SQL can state gives the same rows as that SQL does in DuckDB."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from cartlake.plans.backfill import sales_history_backfill
 from cartlake.plans.catalog import publish_to_catalog
 from cartlake.plans.jobs import TABLE_JOBS
 from cartlake.plans.landing import land_feed
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 JOBS = {
     **TABLE_JOBS,
@@ -25,14 +26,16 @@ pytestmark = pytest.mark.parametrize("definition", DEFINITIONS, ids=lambda path:
 def check(spark, definition, source):
     result = JOBS[definition.stem](spark, source)
     assert_matches_sql(result, definition.read_text(encoding="utf-8"), source)
+    return result
 
 
 def test_on_the_sample(spark, definition, sample):
     check(spark, definition, sample)
 
 
-def test_on_skewed_and_faulty_tables(spark, definition, unruly, as_if_large):
-    check(spark, definition, unruly)
+def test_on_skewed_and_faulty_tables(spark, definition, unruly, as_if_large, capsys):
+    plan = physical_plan(check(spark, definition, unruly), capsys)
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
 def test_on_empty_tables(spark, definition, empty):
