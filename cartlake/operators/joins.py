@@ -22,8 +22,10 @@ from cartlake.sources.scratch import materialize
 TASK_ROWS_SETTING = "spark.cartlake.taskRows"
 
 _DEFAULT_TASK_ROWS = 250_000
-_STORED_BYTES_PER_ROW = 64
+_STORED_BYTES_PER_ROW = 32
 _SAMPLED_ROWS_PER_TASK = 100
+# Salts are hashed to tasks and some share one, so each carries only a part of a task's rows.
+_SALTS_PER_TASK = 4
 # Bounds the broadcast. A key outside the heaviest 10,000 holds less than 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 _UNSALTED = 0
@@ -48,12 +50,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
     limit = task_rows(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
+    tasks = F.count("*") / (fraction * limit)
     hot = materialize(
         rows.select(*keys)
         .sample(fraction, seed=1)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_ways"))
-        .where(F.col("_ways") > 1)
+        .agg(F.ceil(tasks * _SALTS_PER_TASK).cast("int").alias("_ways"))
+        .where(F.col("_ways") > _SALTS_PER_TASK)
         .orderBy(F.desc("_ways"))
         .limit(_MAX_HOT_KEYS)
     )

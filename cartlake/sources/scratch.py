@@ -46,6 +46,12 @@ def discard_if_own(spark: SparkSession, path: str) -> bool:
     return is_own and file_system.delete(hadoop_path, True)
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Empty this run's scratch space early. Frames that jobs have returned become unreadable."""
+    for path in files.glob(spark, f"{_own_root(spark)}/*"):
+        discard_if_own(spark, path)
+
+
 def _own_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

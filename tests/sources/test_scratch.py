@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.sources import files
-from cartlake.sources.scratch import discard_if_own, materialize, scratch_path
+from cartlake.sources.scratch import discard_if_own, materialize, release_scratch, scratch_path
 
 
 def session_like(spark, master, checkpoint_dir):
@@ -47,3 +47,15 @@ def test_only_the_runs_own_scratch_space_is_ever_removed(spark, tmp_path):
     assert tmp_path.exists()
     assert discard_if_own(spark, own)
     assert not files.exists(spark, own)
+
+
+def test_releasing_scratch_space_spares_what_else_is_in_the_shared_folder(spark, tmp_path):
+    cluster = session_like(spark, "yarn", str(tmp_path))
+    own = scratch_path(cluster, "own")
+    files.touch(spark, f"{own}/file")
+    (tmp_path / "of another job").touch()
+
+    release_scratch(cluster)
+
+    assert not files.exists(spark, own)
+    assert (tmp_path / "of another job").exists()
