@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,15 +33,15 @@ def start_sales_per_state(
     Orders get their states once, not once per batch, and a batch reads only its own loads of them.
     """
     table = _table(items.sparkSession, target)
-    located = materialize(
-        with_customer_state(delivered(orders), customers).select(
-            "order_id", "customer_state", COPIES, "load_date"
-        ),
-        partition_by=["load_date"],
-    )
+
+    @cache
+    def located_orders() -> DataFrame:
+        located = with_customer_state(delivered(orders), customers)
+        columns = ["order_id", "customer_state", COPIES, "load_date"]
+        return materialize(located.select(*columns), partition_by=["load_date"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        of_batch = located.where(F.col("load_date").isin(distinct_load_dates(batch)))
+        of_batch = located_orders().where(F.col("load_date").isin(distinct_load_dates(batch)))
         totals = line_totals(of_batch, batch, ["customer_state"], keep_empty_orders=False)
         table.upsert(_add_up(totals), batch_id)
 
