@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from cartlake.dates import as_date
@@ -13,9 +12,3 @@ def newest_merged(table: StoredTable) -> date:
     """The newest load in the table; the earliest date there is, if it was never written."""
     stored = table.current()
     return date.min if stored is None else as_date(stored.note)
-
-
-def loads_to_merge(table: StoredTable, days: Iterable[date]) -> list[date]:
-    """The ``days`` from the table's newest load on, which may since have been corrected."""
-    newest = newest_merged(table)
-    return [day for day in days if day >= newest]

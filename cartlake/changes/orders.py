@@ -9,13 +9,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.changes.merging import loads_to_merge, newest_merged
+from cartlake.changes.merging import newest_merged
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, days_before
 from cartlake.functions.values import utc_date
 from cartlake.operators.compare import compare_value_sets, keys_with_different_rows
 from cartlake.operators.joins import lookup
 from cartlake.operators.rows import nulls_last
 from cartlake.schemas import ddl
+from cartlake.sources import files
 from cartlake.sources.loads import Load, load_dates, read_loads
 from cartlake.sources.scratch import materialize, scratch_path
 from cartlake.sources.stored import StoredTable
@@ -75,11 +76,14 @@ def merge_order_load(table: StoredTable, orders: DataFrame, load_date: DateLike)
 def orders_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the order snapshots into one current table that also remembers vanished orders.
 
-    An existing table takes only the loads from its newest one on.
+    An existing table takes only the loads that it has not had yet, however old they are.
     """
     table = StoredTable(spark, target or scratch_path(spark, "current-orders"))
-    for day in loads_to_merge(table, load_dates(spark, source, "shop_orders")):
-        merge_order_load(table, Load(spark, source, day).orders, day)
+    for day in load_dates(spark, source, "shop_orders"):
+        receipt = f"{table.root}/_merged/{day}"
+        if not files.exists(spark, receipt):
+            merge_order_load(table, Load(spark, source, day).orders, day)
+            files.touch(spark, receipt)
     columns = dict(read_loads(spark, source, "shop_orders").drop("load_date").dtypes)
     return table.read(ddl({**columns, **_BOOKKEEPING}))
 

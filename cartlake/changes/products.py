@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.changes.merging import loads_to_merge, newest_merged
+from cartlake.changes.merging import newest_merged
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, days_before
 from cartlake.operators.rows import one_row_per_key
 from cartlake.reports.pricing import exact_tiers
@@ -65,10 +65,15 @@ def merge_product_load(table: StoredTable, products: DataFrame, load_date: DateL
 
 
 def product_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Condense the daily product snapshots into one row per version with its validity period."""
+    """Condense the daily product snapshots into one row per version with its validity period.
+
+    An existing history takes the loads from its newest one on, which may since have been corrected.
+    """
     table = StoredTable(spark, target or scratch_path(spark, "product-history"))
-    for day in loads_to_merge(table, load_dates(spark, source, "products")):
-        merge_product_load(table, Load(spark, source, day).products, day)
+    resume_from = newest_merged(table)
+    for day in load_dates(spark, source, "products"):
+        if day >= resume_from:
+            merge_product_load(table, Load(spark, source, day).products, day)
     return read_history(table, read_loads(spark, source, "products").drop("load_date"))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cartlake.functions import csv_text
 from cartlake.functions.values import empty_to_null
 from cartlake.operators.ranking import running_sums
-from cartlake.sources import files
 from cartlake.sources.formats import CSV, TEXT_LINES
 from cartlake.sources.scratch import materialize
 
@@ -24,7 +23,8 @@ logger = logging.getLogger(__name__)
 # Session setting: the largest CSV file that is left to a single task.
 WHOLE_FILE_SETTING = "spark.cartlake.wholeFileBytes"
 
-_DEFAULT_WHOLE_FILE_BYTES = 1 << 30
+# Putting records together takes about fifteen times the work, which only many tasks make up for.
+_DEFAULT_WHOLE_FILE_BYTES = 8 << 30
 _PLACE = ["block", "line"]
 
 
@@ -36,7 +36,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     """
     by_file = CSV.reader(spark).load(path)
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
-    if all(size <= limit for size in files.input_sizes(by_file)):
+    listing = spark.read.format("binaryFile").load(path)
+    if listing.where(F.col("_metadata.file_size") > limit).isEmpty():
         return by_file
 
     lines = _placed_lines(spark, path)

@@ -59,7 +59,7 @@ def train(cases: DataFrame, model_path: str | None = None) -> PipelineModel:
     stages = [
         mean_encoder(_PLACES, "log_days_taken", smoothing=2.0),
         VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=1e-4, maxIter=50, tol=1e-7),
     ]
     labelled = cases.withColumn("label", F.col("is_late").cast("double"))
     return fit_and_reload(Pipeline(stages=stages), labelled, model_path)

@@ -20,7 +20,7 @@ from cartlake.plans.landing import land_responses, land_tables
 from cartlake.plans.raw import promote_feed, promote_tables
 from cartlake.reports.pricing import product_price_tiers
 from cartlake.reports.sales import sales_consolidated, sales_per_state
-from cartlake.schemas import FEED_TABLE, SHOP_TABLES
+from cartlake.schemas import FEED_TABLE, LAKE_TABLES
 from cartlake.session import side_by_side
 from cartlake.sources import files
 from cartlake.sources.formats import SUCCESS_MARKER
@@ -29,7 +29,6 @@ from cartlake.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-DAILY_TABLES = (*SHOP_TABLES, FEED_TABLE)
 DAILY_REPORTS = (sales_per_state, sales_consolidated, product_price_tiers)
 
 
@@ -57,7 +56,7 @@ def refresh_load(
     lake: Lake,
     load_date: DateLike,
     *,
-    tables: Iterable[str] = DAILY_TABLES,
+    tables: Iterable[str] = LAKE_TABLES,
     reports: Iterable[Callable[..., DataFrame]] = DAILY_REPORTS,
     file_format: str = "parquet",
     database: str | None = None,

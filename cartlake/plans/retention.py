@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +12,18 @@ from pyspark.sql import functions as F
 from cartlake.dates import DateLike, as_date, days_before
 from cartlake.operators.rows import stack
 from cartlake.plans.lake import Lake
-from cartlake.schemas import FEED_TABLE, SHOP_TABLES
+from cartlake.schemas import FEED_TABLE, LAKE_TABLES
 from cartlake.session import side_by_side
-from cartlake.sources.formats import CSV, TEXT_LINES
+from cartlake.sources.formats import CSV, TEXT_LINES, no_rows
 from cartlake.sources.snapshots import SnapshotTable, stamped_date
 
 RETENTION_DAYS = 7
-LANDED_TABLES = (*SHOP_TABLES, FEED_TABLE)
 
 
 def expire_landing(
     lake: Lake,
     today: DateLike,
-    tables: Iterable[str] = LANDED_TABLES,
+    tables: Iterable[str] = LAKE_TABLES,
     retention_days: int = RETENTION_DAYS,
 ) -> list[tuple[str, date]]:
     """Expire the landed dates more than ``retention_days`` old, and return which those were.
@@ -42,29 +42,33 @@ def expire_landing(
 def retention_report(
     lake: Lake,
     today: DateLike,
-    tables: Iterable[str] = LANDED_TABLES,
+    tables: Iterable[str] = LAKE_TABLES,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Per table and load: its age, whether that is over the limit, and its rows in both layers."""
+    layers = {
+        "landing": lambda table: lake.landing(table, TEXT_LINES if table == FEED_TABLE else CSV),
+        "raw": lake.raw,
+    }
 
-    def stored_rows(table: str) -> DataFrame:
-        landed = lake.landing(table, TEXT_LINES if table == FEED_TABLE else CSV)
-        layers = [_row_dates(landed, "landing"), _row_dates(lake.raw(table), "raw")]
-        return stack(layers).withColumn("table_name", F.lit(table))
+    def stored_rows(place: tuple[str, str]) -> DataFrame:
+        table, layer = place
+        rows = _date_of_each_row(layers[layer](table))
+        return rows.withColumns({"table_name": F.lit(table), "layer": F.lit(layer)})
 
     age = F.datediff(F.lit(as_date(today)), "load_date")
     return (
-        stack(side_by_side(lake.spark, stored_rows, tables))
+        stack(side_by_side(lake.spark, stored_rows, product(tables, layers)))
         .groupBy("table_name", "load_date")
         .agg(
             age.alias("age_days"),
             (age > retention_days).alias("expired"),
-            F.count_if(F.col("layer") == "landing").alias("landing_rows"),
-            F.count_if(F.col("layer") == "raw").alias("raw_rows"),
+            *(F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers),
         )
     )
 
 
-def _row_dates(table: SnapshotTable, layer: str) -> DataFrame:
-    rows = table.read_all(None if table.dates() else "nothing string")
-    return rows.select(stamped_date().alias("load_date"), F.lit(layer).alias("layer"))
+def _date_of_each_row(table: SnapshotTable) -> DataFrame:
+    if not table.dates():
+        return no_rows(table.spark, "load_date date")
+    return table.read_all().select(stamped_date().alias("load_date"))

@@ -2,7 +2,7 @@
 
 A *line* is a delivered order row matched to an item row. Nothing is cleaned: text compares exactly,
 null keys never match, and a repeated key multiplies its lines. Most reports only need totals over
-lines, which are computed here without ever producing the lines.
+lines, for which the repeats are counted rather than multiplied out.
 """
 
 from __future__ import annotations

@@ -107,6 +107,8 @@ FEED_ANCESTORS = ("grupo", "divisao", "secao")
 FEED_LEAVES = ("id", "descricao", "observacoes")
 FEED_SCHEMA = nested_schema(FEED_ANCESTORS, FEED_LEAVES)
 
+LAKE_TABLES = (*SHOP_TABLES, FEED_TABLE)
+
 # The archive keeps what was received. Its shop tables are text, except for the product measures.
 ARCHIVE_TYPES = {
     **{

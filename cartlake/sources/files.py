@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,18 +29,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
-def input_sizes(rows: DataFrame) -> Iterator[int]:
-    """The size in bytes of each file that ``rows`` is read from, looked up only when asked for."""
-    spark = rows.sparkSession
-    for uri in rows.inputFiles():
-        file_system, hadoop_path = locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-        yield file_system.getFileStatus(hadoop_path).getLen()
-
-
 def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
     """Tell whether ``rows`` is read from files, and those hold at most ``max_bytes`` together."""
-    total = None
-    for total in accumulate(input_sizes(rows)):
+    spark, uris, total = rows.sparkSession, rows.inputFiles(), 0
+    for uri in uris:
+        file_system, hadoop_path = locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+        total += file_system.getFileStatus(hadoop_path).getLen()
         if total > max_bytes:
             return False
-    return total is not None
+    return bool(uris)

@@ -9,7 +9,16 @@ from cartlake.changes.sales import apply_changes, sales_incremental_update
 from cartlake.reports.sales import sales_consolidated
 from cartlake.sources.loads import Load
 from cartlake.sources.stored import StoredTable
-from tests.support import DAY, DAY_AFTER, DAY_BEFORE, MONTH_BEFORE, bag
+from tests.support import (
+    DAY,
+    DAY_AFTER,
+    DAY_BEFORE,
+    MONTH_BEFORE,
+    add_file,
+    bag,
+    table_of,
+    write_archive,
+)
 
 
 @pytest.fixture
@@ -42,11 +51,21 @@ def test_a_merge_that_stops_leaves_the_previous_orders(spark, unruly, table):
     assert bag(table.read()) == before
 
 
-@pytest.mark.parametrize("job", [orders_upsert, product_history])
-def test_a_second_run_merges_only_the_newest_load_and_changes_nothing(spark, unruly, table, job):
-    first = bag(job(spark, unruly, table.root))
+def test_a_later_run_merges_only_the_order_loads_that_are_new_even_if_old(spark, table, tmp_path):
+    source = write_archive(tmp_path / "archive", {"shop_orders": table_of("order_id", ("o",))})
+    orders_upsert(spark, source, table.root)
+    add_file(source, "shop_orders", table_of("order_id load_date", ("o", MONTH_BEFORE)))
+
+    current = orders_upsert(spark, source, table.root)
+
+    assert current.select("first_load_date", "last_load_date").collect() == [(MONTH_BEFORE, DAY)]
+    assert table.current().number == 1
+
+
+def test_a_second_run_merges_only_the_newest_product_load_to_no_effect(spark, unruly, table):
+    first = bag(product_history(spark, unruly, table.root))
     merges = table.current().number
-    assert bag(job(spark, unruly, table.root)) == first
+    assert bag(product_history(spark, unruly, table.root)) == first
     assert table.current().number == merges + 1
 
 
