@@ -47,11 +47,14 @@ def single_object(text: Column, schema: StructType) -> Column:
     return _decode(text, schema, opening="{")
 
 
+def decode_unchecked(text: Column, schema: StructType) -> Column:
+    """The records of text that is already known to be an object or an array of objects."""
+    return F.from_json(text, ArrayType(schema), _STANDARD_JSON)
+
+
 def _decode(text: Column, schema: StructType, opening: str) -> Column:
-    return F.when(
-        F.btrim(text, F.lit(_WHITE_SPACE)).startswith(opening) & is_one_value(text),
-        F.from_json(text, ArrayType(schema), _STANDARD_JSON),
-    )
+    opens_right = F.btrim(text, F.lit(_WHITE_SPACE)).startswith(opening)
+    return F.when(opens_right & is_one_value(text), decode_unchecked(text, schema))
 
 
 def unescape_surrogates(leaf: Column) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions import json_text
-from cartlake.functions.nested import flatten, map_text_leaves, nested_schema
-from cartlake.schemas import FEED_ANCESTORS, FEED_SCHEMA
+from cartlake.functions.nested import flatten, map_text_leaves
+from cartlake.schemas import FEED_OUTLINE_SCHEMA, FEED_SCHEMA
 from cartlake.sources.loads import read_loads
 from cartlake.sources.scratch import materialize, scratch_path
 from cartlake.sources.snapshots import distinct_load_dates
@@ -45,14 +45,17 @@ def bad_responses(responses: DataFrame) -> DataFrame:
     return bad.drop("record_count").withColumnRenamed("verdict", "reason")
 
 
-def nested_records(responses: DataFrame) -> DataFrame:
-    """One row per record of a good response, nested as it was sent."""
-    return _unescaped(responses.select(F.inline(_good_records(FEED_SCHEMA))))
+def nested_records(good_responses: DataFrame) -> DataFrame:
+    """One row per record, nested as it was sent, of responses that have all been judged good."""
+    records = json_text.decode_unchecked(F.col("response_body"), FEED_SCHEMA)
+    return _unescaped(good_responses.select(F.inline(records)))
 
 
-def response_records(responses: DataFrame, *keep: str) -> DataFrame:
+def response_records(
+    responses: DataFrame, *keep: str, schema: StructType = FEED_SCHEMA
+) -> DataFrame:
     """One flat row per record of a good response, led by its id, ``record_no`` and ``keep``."""
-    records = F.posexplode(_good_records(FEED_SCHEMA)).alias("position", "record")
+    records = F.posexplode(_good_records(schema)).alias("position", "record")
     numbered = responses.select("response_id", *keep, records).select(
         "response_id", (F.col("position") + 1).alias("record_no"), *keep, "record.*"
     )
@@ -76,8 +79,7 @@ def line_records(lines: DataFrame, *keep: str) -> DataFrame:
 
 def class_outlines(lines: DataFrame, *keep: str) -> DataFrame:
     """Like ``line_records`` without the long notes, and only for lines that are one JSON object."""
-    schema = nested_schema(FEED_ANCESTORS, ["id", "descricao"])
-    records = json_text.single_object(F.col("json_line"), schema)
+    records = json_text.single_object(F.col("json_line"), FEED_OUTLINE_SCHEMA)
     return _unescaped(flatten(lines.select(F.inline(records), *keep)))
 
 

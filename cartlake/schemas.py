@@ -106,6 +106,8 @@ FEED_TABLE = "activities"
 FEED_ANCESTORS = ("grupo", "divisao", "secao")
 FEED_LEAVES = ("id", "descricao", "observacoes")
 FEED_SCHEMA = nested_schema(FEED_ANCESTORS, FEED_LEAVES)
+# The notes are most of a record's text. Decoding by this schema skips them.
+FEED_OUTLINE_SCHEMA = nested_schema(FEED_ANCESTORS, ("id", "descricao"))
 
 LAKE_TABLES = (*SHOP_TABLES, FEED_TABLE)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.intake.feed import bad_responses, response_records
-from cartlake.schemas import ddl
+from cartlake.schemas import FEED_OUTLINE_SCHEMA, ddl
 from cartlake.sources.scratch import scratch_path
 from cartlake.streaming.runtime import read_stream, start_updates
 from cartlake.streaming.upserts import UpsertTable
@@ -32,7 +32,7 @@ def start_current_classes(
     def apply(batch: DataFrame, batch_id: int) -> None:
         quarantine = f"{target}/quarantine/batch={batch_id}"
         bad_responses(batch).write.mode("overwrite").parquet(quarantine)
-        records = response_records(batch, "load_date", "fetched_at")
+        records = response_records(batch, "load_date", "fetched_at", schema=FEED_OUTLINE_SCHEMA)
         table.upsert(_newest_per_class(records.where(F.col("id").isNotNull())), batch_id)
 
     return start_updates(responses, apply, target, interval)
