@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.plans.jobs import TABLE_JOBS
 from cartlake.reports.bestsellers import top_products_per_state
-from cartlake.reports.sales import revenue_by_state, sales_per_state
+from cartlake.reports.sales import revenue_by_state, sales_consolidated, sales_per_state
 from cartlake.schemas import ARCHIVE_TYPES, SHOP_TABLES
 from cartlake.sources.loads import Load, archive_path
 from tests.support import DAY, physical_plan
@@ -33,6 +33,8 @@ def one_key(spark, tmp_path_factory):
 
 def test_repeated_keys_multiply_the_figures_but_not_the_work(spark, one_key):
     assert sales_per_state(spark, one_key).collect() == [("1", REPEATS**3)]
+    # With the products as a fourth factor, the total is too large to publish.
+    assert sales_consolidated(spark, one_key).collect() == [("1", "1", None, REPEATS**4)]
 
 
 @pytest.mark.parametrize(
