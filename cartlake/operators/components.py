@@ -3,6 +3,9 @@
 In each pass every node moves to the neighbour with the lowest hash, or stays if its own is lower,
 and the edges are renamed accordingly. The graph shrinks by a constant factor per pass, so chains of
 any length take a logarithmic number of passes, each cheaper than the one before.
+
+Every join here has stored tables on both sides and its repeated keys on the left. Adaptive
+execution can then split the partition of a hub among several tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
 
 
@@ -21,25 +23,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nodes: One column of distinct, non-null nodes. A node without edges is its own component.
         edges: Two columns of such nodes. Direction, repeats and loops do not matter.
     """
+    members = component_roots(edges)
+    summary = materialize(
+        members.groupBy("root").agg(
+            F.min("node").alias("component"), F.count("*").alias("component_size")
+        )
+    )
+    return (
+        nodes.toDF("node")
+        .join(members.join(summary, "root"), "node", "left")
+        .select(
+            "node",
+            F.coalesce("component", "node").alias("component"),
+            F.coalesce("component_size", F.lit(1)).alias("component_size"),
+        )
+    )
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that has a neighbour the ``root`` of its component, which is any member."""
     moves = []
     remaining = _simple_graph(edges.toDF("a", "b"))
     while not remaining.isEmpty():
         moves.append(_choose_targets(remaining, seed=len(moves)))
         remaining = _simple_graph(_move_ends(remaining, moves[-1]))
-
-    nodes = nodes.toDF("node")
-    alone = F.lit(1).cast("bigint")
-    if not moves:
-        return nodes.withColumns({"component": F.col("node"), "component_size": alone})
-    members = materialize(_follow(moves))
-    summary = members.groupBy("target").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return nodes.join(lookup(members, summary, ["target"]), "node", "left").select(
-        "node",
-        F.coalesce("component", "node").alias("component"),
-        F.coalesce("component_size", alone).alias("component_size"),
-    )
+    return (materialize(_follow(moves)) if moves else remaining).toDF("node", "root")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -59,9 +67,7 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _move_ends(edges: DataFrame, move: DataFrame) -> DataFrame:
-    moved = edges
-    for end in ("a", "b"):
-        moved = lookup(moved, move.toDF(end, f"new_{end}"), [end], "inner", keys_like=edges)
+    moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
     return moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
 
 
@@ -69,6 +75,6 @@ def _follow(moves: list[DataFrame]) -> DataFrame:
     """Each original node's final ``target``. Going backwards joins every pass's table only once."""
     final = moves[-1]
     for move in reversed(moves[:-1]):
-        followed = lookup(move, final.toDF("target", "further"), ["target"])
+        followed = move.join(final.toDF("target", "further"), "target", "left")
         final = followed.select("node", F.coalesce("further", "target").alias("target"))
     return final

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with its scheme and authority, as executors need it."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
     """Tell whether ``rows`` is read from files, and those hold at most ``max_bytes`` together."""
     spark, uris, total = rows.sparkSession, rows.inputFiles(), 0

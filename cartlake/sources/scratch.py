@@ -23,7 +23,12 @@ _lock = threading.Lock()
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path that every executor can reach, valid until the application ends."""
-    return f"{_own_root(spark)}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_own_root(spark)}/work/{purpose}-{uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """Return a shared path that ``release_scratch`` spares, for files that executors start from."""
+    return f"{_own_root(spark)}/lasting/{name}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +53,7 @@ def discard_if_own(spark: SparkSession, path: str) -> bool:
 
 def release_scratch(spark: SparkSession) -> None:
     """Empty this run's scratch space early. Frames that jobs have returned become unreadable."""
-    for path in files.glob(spark, f"{_own_root(spark)}/*"):
+    for path in files.glob(spark, f"{_own_root(spark)}/work/*"):
         discard_if_own(spark, path)
 
 
