@@ -41,7 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that has a neighbour the ``root`` of its component, which is any member."""
+    """Give each ``node`` that has a neighbour its component's ``root``, which is any member."""
     moves = []
     remaining = _simple_graph(edges.toDF("a", "b"))
     while not remaining.isEmpty():
