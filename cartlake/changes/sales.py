@@ -58,6 +58,7 @@ def sales_incremental_update(
     """
     table = StoredTable(spark, target or scratch_path(spark, "consolidated-sales"))
     load = Load(spark, source, load_date)
+    load.protect(target)
     if table.current() is None:
         previous = Load(spark, source, days_before(load_date))
         table.replace(_report_of(previous), note=previous.date.isoformat())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -44,6 +45,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short digest of the names, sizes and times of all files at or under ``paths``."""
+    listed = []
+    for path in paths:
+        file_system, hadoop_path = locate(spark, path)
+        if file_system.exists(hadoop_path):
+            entries = file_system.listFiles(hadoop_path, True)
+            while entries.hasNext():
+                file = entries.next()
+                listed.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(listed)).encode()).hexdigest()[:16]
+
+
 def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
     """Tell whether ``rows`` is read from files, and those hold at most ``max_bytes`` together."""
     spark, uris, total = rows.sparkSession, rows.inputFiles(), 0

@@ -34,12 +34,13 @@ class FileFormat:
 
 
 # RFC 4180 doubles a quote and gives the backslash no meaning; Spark's default does the opposite.
-_RFC_4180 = {"header": True, "escape": '"'}
+_RFC_4180 = {"header": True, "escape": '"', "lineSep": "\n"}
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The CSV that the lake writes itself, with LF line ends. Exports are read by ``intake.exports``.
 CSV = FileFormat(
     "csv",
     # Without enforceSchema, a file whose header differs from the others fails instead of shifting

@@ -2,14 +2,14 @@
 
 ::
 
-    <inbox>/2025-05-22/customers.csv                 a file, or a folder of files with one header
-    <inbox>/2025-05-22/activities/                   one saved response body per file, or
-    <inbox>/2025-05-22/activity_responses.parquet    response_id, http_status, response_body
+    <inbox>/YYYY-MM-DD/customers.csv                 a file, or a folder of files with one header
+    <inbox>/YYYY-MM-DD/activities/                   one saved response body per file, or
+    <inbox>/YYYY-MM-DD/activity_responses.parquet    response_id, http_status, response_body
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,18 @@ from cartlake.sources import files
 
 
 def csv_manifest(
-    inbox: str, load_date: DateLike, tables: Iterable[str] = SHOP_TABLES
+    inbox: str,
+    load_date: DateLike,
+    tables: Iterable[str] = SHOP_TABLES,
+    file_names: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
-    """Map each table's name to the path of its CSV export."""
-    return {table: f"{inbox}/{as_date(load_date)}/{table}.csv" for table in tables}
+    """Map each table to the path of its export, which is ``<table>.csv`` unless named otherwise."""
+    folder, names = f"{inbox}/{as_date(load_date)}", file_names or {}
+    return {table: f"{folder}/{names.get(table, f'{table}.csv')}" for table in tables}
+
+
+def response_folder(inbox: str, load_date: DateLike) -> str:
+    return f"{inbox}/{as_date(load_date)}/{FEED_TABLE}"
 
 
 def response_log_path(inbox: str, load_date: DateLike) -> str:
@@ -38,7 +46,7 @@ def read_responses(spark: SparkSession, inbox: str, load_date: DateLike) -> Data
     log = response_log_path(inbox, load_date)
     if files.exists(spark, log):
         return spark.read.parquet(log)
-    folder = f"{inbox}/{as_date(load_date)}/{FEED_TABLE}"
+    folder = response_folder(inbox, load_date)
     bodies = spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_name").alias("response_id"), F.col("value").alias("response_body")
     )

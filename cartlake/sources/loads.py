@@ -19,6 +19,7 @@ from cartlake.schemas import ARCHIVE_TYPES, SHOP_TABLES, ddl
 from cartlake.sources import files
 from cartlake.sources.snapshots import (
     DATE_COLUMNS,
+    MissingSnapshotError,
     SnapshotTable,
     columns_to_load_date,
     distinct_load_dates,
@@ -54,6 +55,18 @@ def load_dates(spark: SparkSession, source: str, table: str) -> list[date]:
     return distinct_load_dates(read_loads(spark, source, table))
 
 
+def load_versions(spark: SparkSession, source: str, table: str) -> dict[date, str]:
+    """Give each load, in order, a label that changes when its rows do.
+
+    Snapshots are labelled by their files. Other tables mix loads in a file, and are scanned once.
+    """
+    if snapshots := _snapshots(spark, source, table):
+        return {day: files.fingerprint(spark, snapshots.folder(day)) for day in snapshots.dates()}
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))
+    labels = read_loads(spark, source, table).groupBy("load_date").agg(checksum.cast("string"))
+    return dict(sorted(labels.collect()))
+
+
 class Load:
     """The tables of one load date. The date is pushed into every scan and is not a column."""
 
@@ -68,6 +81,25 @@ class Load:
         rows = read_loads(self.spark, self.source, name)
         return rows.where(F.col("load_date") == self.date).drop("load_date")
 
+    def protect(self, target: str | None, table: str | None = None) -> None:
+        """Refuse to replace the folder or catalog table if the source has nothing of this date.
+
+        An archive cannot tell an absent load from an empty one, so a mistyped date would otherwise
+        publish an empty report over a good one.
+        """
+        at_stake = (target is not None and files.exists(self.spark, target)) or (
+            table is not None and self.spark.catalog.tableExists(table)
+        )
+        if at_stake and not any(map(self._has, ARCHIVE_TYPES)):
+            raise MissingSnapshotError(f"{self.source} has no load of {self.date}")
+
+    def _has(self, name: str) -> bool:
+        try:
+            snapshots = _snapshots(self.spark, self.source, name)
+        except FileNotFoundError:
+            return False
+        return snapshots.has(self.date) if snapshots else not self.table(name).isEmpty()
+
     @property
     def orders(self) -> DataFrame:
         return self.table("shop_orders")

@@ -31,12 +31,14 @@ def lasting_path(spark: SparkSession, name: str) -> str:
     return f"{_own_root(spark)}/lasting/{name}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to scratch space and read them back.
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
+) -> DataFrame:
+    """Write ``rows`` to scratch space and read them back, in their own or another ``session``.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner a true size.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)

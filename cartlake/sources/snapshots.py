@@ -29,7 +29,7 @@ class MissingSnapshotError(LookupError):
 
 def stamp(rows: DataFrame, day: DateLike | Column) -> DataFrame:
     """Add a date, or each row's own date, as the zero-padded texts ``YEAR``, ``MONTH``, ``DAY``."""
-    _refuse_date_columns(rows)
+    refuse_date_columns(rows)
     day = day if isinstance(day, Column) else F.lit(as_date(day))
     return _with_padded(rows, F.year(day), F.month(day), F.dayofmonth(day))
 
@@ -44,11 +44,6 @@ def columns_to_load_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load_date", stamped_date()).drop(*DATE_COLUMNS)
 
 
-def at_date(rows: DataFrame, day: DateLike) -> DataFrame:
-    """Keep the stamped rows of one date, whether the date columns hold text or numbers."""
-    return rows.where(stamped_date() == as_date(day))
-
-
 def distinct_load_dates(rows: DataFrame) -> list[date]:
     """Return the values of ``load_date`` in order; the calendar bounds their number."""
     return sorted(row.load_date for row in rows.select("load_date").distinct().collect())
@@ -85,9 +80,20 @@ class SnapshotTable:
         return sorted(self._marked(SUCCESS_MARKER) - self._marked(_EXPIRED_MARKER))
 
     def write(self, rows: DataFrame, day: DateLike) -> None:
-        """Make ``rows`` the snapshot of ``day``, even if there are none. Needs no shuffle."""
-        _refuse_date_columns(rows)
-        self._writer(rows).save(self.folder(day))
+        """Make ``rows`` the snapshot of ``day``, even if there are none. Needs no shuffle.
+
+        An existing snapshot stays readable until all new rows are written, and if that fails.
+        """
+        refuse_date_columns(rows)
+        if not self.has(day):
+            self._writer(rows).save(self.folder(day))
+            return
+        self._swap_in(stamp(rows, day))
+        # The old folder and its marker are only still there if there was no row to replace them.
+        if self.has(day):
+            self._writer(no_rows(self.spark, rows.schema)).save(self.folder(day))
+        else:
+            files.touch(self.spark, f"{self.folder(day)}/{SUCCESS_MARKER}")
 
     def write_loads(self, rows: DataFrame, expected: Iterable[DateLike] = ()) -> None:
         """Replace the snapshot of every ``load_date`` in ``rows``, all in one pass.
@@ -95,8 +101,7 @@ class SnapshotTable:
         A date that is ``expected`` but has no rows gets an empty snapshot.
         """
         days = distinct_load_dates(rows)
-        writer = self._writer(load_date_to_columns(rows)).partitionBy(*DATE_COLUMNS)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
+        self._swap_in(load_date_to_columns(rows))
         for day in days:
             files.touch(self.spark, f"{self.folder(day)}/{SUCCESS_MARKER}")
         for day in set(map(as_date, expected)).difference(days):
@@ -128,6 +133,11 @@ class SnapshotTable:
         files.touch(self.spark, f"{self.folder(day)}/{_EXPIRED_MARKER}")
         discard_if_own(self.spark, self.folder(day))
 
+    def _swap_in(self, stamped: DataFrame) -> None:
+        """Write the rows aside, and only then put their dates' folders in place of the old ones."""
+        writer = self._writer(stamped).partitionBy(*DATE_COLUMNS)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.is_streamed():
             raise ValueError(f"{self.root} is written by a stream and cannot take snapshots")
@@ -160,7 +170,7 @@ def stamped_date() -> Column:
     return F.make_date(*(F.col(name).cast("int") for name in DATE_COLUMNS))
 
 
-def _refuse_date_columns(rows: DataFrame) -> None:
+def refuse_date_columns(rows: DataFrame) -> None:
     clashes = [name for name in rows.columns if name.upper() in DATE_COLUMNS]
     if clashes:
         raise ValueError(f"the columns {clashes} would be overwritten by the snapshot's date")

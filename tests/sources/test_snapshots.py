@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.sources.formats import CSV, JSON_LINES, PARQUET
-from cartlake.sources.snapshots import MissingSnapshotError, SnapshotTable, at_date, stamp
+from cartlake.sources.snapshots import MissingSnapshotError, SnapshotTable, stamp, stamped_date
 from tests.support import bag, files_under, physical_plan
 
 LEAP_DAY, NEXT_DAY = date(2024, 2, 29), date(2024, 3, 1)
@@ -87,6 +87,16 @@ def test_a_failed_write_is_not_taken_for_a_snapshot(spark, tmp_path):
         table.read(NEXT_DAY)
 
 
+@every_format
+def test_a_failed_rerun_leaves_the_old_snapshot_readable(spark, tmp_path, file_format):
+    table = SnapshotTable(spark, str(tmp_path), file_format)
+    table.write(spark.range(1), LEAP_DAY)
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.write(failing, LEAP_DAY)
+    assert table.read(LEAP_DAY, SCHEMA).collect() == [(0, "2024", "02", "29")]
+
+
 def test_a_table_without_snapshots_needs_a_schema_to_be_read(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "never written"))
     assert table.read_all(SCHEMA).columns == ["id", "YEAR", "MONTH", "DAY"]
@@ -99,7 +109,7 @@ def test_any_parquet_reader_can_prune_the_folders(spark, tmp_path, capsys):
     table.write(spark.range(1), LEAP_DAY)
     table.write(spark.range(2), NEXT_DAY)
 
-    one_day = at_date(spark.read.parquet(table.root), NEXT_DAY)
+    one_day = spark.read.parquet(table.root).where(stamped_date() == NEXT_DAY)
 
     assert one_day.count() == 2
     assert "PartitionFilters" in physical_plan(one_day, capsys)
