@@ -35,9 +35,16 @@ def fields(record: Column) -> Column:
     )
 
 
+def width(record: Column) -> Column:
+    """The number of fields in one record."""
+    unquoted = F.regexp_replace(record, rf"(?<![^,]){_QUOTED}", "")
+    plain = F.when(record.contains('"'), unquoted).otherwise(record)
+    return F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(","))) + 1
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line, read as the start of a record, stops in the middle of a quoted value."""
-    return line.rlike(rf'^(?:(?:{_QUOTED}|[^",]*+),)*+"(?:[^"]++|"")*+\z')
+    return line.rlike(rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
 
 
 def _unquote(field: Column) -> Column:

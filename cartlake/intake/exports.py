@@ -1,107 +1,202 @@
-"""Read a CSV export as text, with many tasks even if it is one huge file.
+"""Read a CSV export as text, by one grammar and with many tasks, whatever its size.
 
-Spark gives a file that may hold quoted line breaks to a single task, because a task that starts in
-the middle cannot know whether it is inside quotes. Counting tells: quotes come in pairs, so only an
-*edge*, a line with an odd number of them, opens or closes a record that spans lines.
+A field that starts with a quote is quoted, and may hold commas, doubled quotes and line breaks. In
+other fields a quote is plain text. Records end in LF or CRLF, freely mixed, and empty lines between
+them are ignored. Spark's own reader cannot split such a file, and alters mixed line ends.
+
+A task that starts in the middle of a file cannot know whether it is inside quotes. So a first pass
+works out how each *block*, the part that one task reads, would end in either case. Chaining these
+answers gives the true state at every block's start, and in a second pass each task joins its own
+lines into records. Only the records that cross from one block into another are shuffled.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions import csv_text
 from cartlake.functions.values import empty_to_null
-from cartlake.operators.ranking import running_sums
-from cartlake.sources.formats import CSV, TEXT_LINES
+from cartlake.sources.formats import TEXT_LINES
 from cartlake.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
+_MIN_PARTITIONS_SETTING = "spark.sql.files.minPartitionNum"
+_PIECE = "text string, is_header boolean, begins boolean, ends boolean, file bigint, block bigint"
+
+
+class Export(NamedTuple):
+    """The records of an export.
+
+    Attributes:
+        rows: Those that fit the header, as text columns. Empty and missing fields are null.
+        surplus: The ``record_text`` of those with more fields, or ``None`` if there are none.
+    """
+
+    rows: DataFrame
+    surplus: DataFrame | None
 
-# Session setting: the largest CSV file that is left to a single task.
-WHOLE_FILE_SETTING = "spark.cartlake.wholeFileBytes"
 
-# Putting records together takes about fifteen times the work, which only many tasks make up for.
-_DEFAULT_WHOLE_FILE_BYTES = 8 << 30
-_PLACE = ["block", "line"]
+class _Block(NamedTuple):
+    first_line: int
+    last_line: int
+    header_line: int
+    starts_inside: bool
+    file: int
+    offset: int
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, or a folder of files with the same header, into text columns.
+def read_export(spark: SparkSession, path: str) -> Export:
+    """Read a file, or a folder of files with the same header.
 
-    If a file is too large for one task, a first pass looks for quoted line breaks. Without any,
-    Spark's reader can split the file itself; otherwise records are put together from their lines.
+    An export without a header, with two different ones, or with an unclosed quote is refused.
     """
-    by_file = CSV.reader(spark).load(path)
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
-    listing = spark.read.format("binaryFile").load(path)
-    if listing.where(F.col("_metadata.file_size") > limit).isEmpty():
-        return by_file
+    records = _records(spark, path)
+    fields = csv_text.fields(F.col("text"))
+    headers, widest = records.agg(
+        F.collect_set(F.when(F.col("is_header"), fields)), F.max(csv_text.width(F.col("text")))
+    ).first()
+    if len({tuple(name.lower() for name in header) for header in headers}) > 1:
+        raise ValueError(f"{path} has a second header: {sorted(headers)[:2]}")
+
+    names = [name or f"_c{position}" for position, name in enumerate(min(headers))]
+    data, surplus = records.where(~F.col("is_header")), None
+    if widest > len(names):
+        fits = csv_text.width(F.col("text")) <= len(names)
+        data, surplus = data.where(fits), data.where(~fits).select("text").toDF("record_text")
+    return Export(as_columns(data.select("text"), names), surplus)
+
 
-    lines = _placed_lines(spark, path)
+def as_columns(records: DataFrame, names: list[str]) -> DataFrame:
+    """Replace a frame's first column, of record texts, by their first fields under ``names``."""
+    text, *others = records.columns
+    values = (empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(names))
+    split = records.select(csv_text.fields(F.col(text)).alias("fields"), *others)
+    return split.select(*values, *others)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's ``text`` without its line end, and whether it ``is_header`` of its file."""
+    lines = _lines(spark, path)
+    blocks = list(_blocks(lines))
+    if all(block.header_line < 0 for block in blocks):
+        raise ValueError(f"{path} has no header")
+    joined = lines.drop("file", "offset").mapInArrow(_line_joiner(blocks), _PIECE)
+    pieces = materialize(joined, session=spark)
+
+    is_whole = F.col("begins") & F.col("ends")
+    records = pieces.where(is_whole).select("text", "is_header")
+    if any(block.starts_inside for block in blocks):
+        records = records.union(_across_blocks(pieces.where(~is_whole)))
     text = F.col("text")
-    breaks = materialize(
-        lines.where(F.col("is_edge") | text.rlike(r"\r(?!\z)"))
-        .withColumn("can_open", csv_text.ends_inside_quotes(text))
-        .drop("text")
-    )
-    if breaks.isEmpty():
-        return CSV.reader(spark, multiLine=False).schema(by_file.schema).load(path)
-    if _has_stray_quotes(breaks.where("is_edge")):
-        logger.warning("%s has stray quotes, so each of its files is read by a single task", path)
-        return by_file
-    return _as_columns(_records(lines), by_file.columns)
+    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.where(_is_filled(text)).withColumn("text", unended)
+
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, and whether it ends inside quotes if it is entered from outside or from inside.
 
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its place. A ``block`` is a part of a file that one task reads in order."""
+    Both passes must see the same blocks and line numbers. Spark sizes blocks by the executors that
+    it has at the time, so the file is read in a copy of the session in which that figure is fixed.
+    """
+    pinned = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    if pinned.conf.get(_MIN_PARTITIONS_SETTING, None) is None:
+        pinned.conf.set(_MIN_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
     text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = TEXT_LINES.reader(spark).load(path)
+    has_quote = text.contains('"')
+    reopened = F.concat(F.lit('"'), text)
+    lines = TEXT_LINES.reader(pinned).load(path)
     return lines.select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
-        (quotes % 2 == 1).alias("is_edge"),
+        (has_quote & csv_text.ends_inside_quotes(text)).alias("from_outside"),
+        (~has_quote | csv_text.ends_inside_quotes(reopened)).alias("from_inside"),
     )
 
 
-def _has_stray_quotes(edges: DataFrame) -> bool:
-    """Whether counting would mislead, as it does for an inch mark in an unquoted value."""
-    ranked = running_sums(edges, ["file"], _PLACE, {"edges": F.lit(1)})
-    is_closed = F.col("edges") < F.col("edges_total")
-    return not ranked.where((F.col("edges") % 2 == 1) & ~(F.col("can_open") & is_closed)).isEmpty()
+def _blocks(lines: DataFrame) -> Iterator[_Block]:
+    """Sum up every block, and follow the state through each file. One row per block is collected.
 
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Each record's ``text`` without its line end, and whether it ``is_header`` of its file."""
-    is_filled = ~F.col("text").isin("", "\r")
-    counts = {"edges": F.col("is_edge").cast("int"), "filled": is_filled.cast("int")}
-    lines = running_sums(lines, ["file"], _PLACE, counts)
-    is_header = F.col("filled") == 1
-    is_part = F.col("is_edge") | (F.col("edges") % 2 == 1)
-
-    single = lines.where(is_filled & ~is_part).select("text", is_header.alias("is_header"))
-    parts = F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))["text"]
-    joined = (
-        lines.where(is_part)
-        .groupBy("file", F.ceil(F.col("edges") / 2))
-        .agg(F.array_join(parts, "\n").alias("text"), F.bool_or(is_header).alias("is_header"))
+    A line keeps the state, flips it, or settles it whatever it was. So a block ends in the state
+    that its last settling line leaves, flipped once for each flipping line after that.
+    """
+    line, outside, inside = F.col("line"), F.col("from_outside"), F.col("from_inside")
+    settled_at = F.coalesce(F.max(F.when(outside == inside, line)), F.lit(-1))
+    flips = F.filter(F.collect_list(F.when(outside & ~inside, line)), lambda at: at > settled_at)
+    summaries = lines.groupBy("file", "offset").agg(
+        F.min(line).alias("first"),
+        F.max(line).alias("last"),
+        F.coalesce(F.min(F.when(_is_filled(F.col("text")), line)), F.lit(-1)).alias("first_filled"),
+        F.max_by(outside, F.when(outside == inside, line)).alias("settled"),
+        (F.size(flips) % 2 == 1).alias("flipped"),
     )
-    records = single.unionByName(joined.select(*single.columns))
-    return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    by_file = groupby(sorted(summaries.collect()), key=lambda summary: summary.file)
+    for number, (file, of_file) in enumerate(by_file):
+        is_inside, header_line = False, -1
+        for block in of_file:
+            header_line = block.first_filled if header_line < 0 else header_line
+            yield _Block(block.first, block.last, header_line, is_inside, number, block.offset)
+            is_inside = (is_inside if block.settled is None else block.settled) ^ block.flipped
+        if is_inside:
+            raise ValueError(f"{file} ends inside a quoted value; it may have been cut off")
 
 
-def _as_columns(records: DataFrame, columns: list[str]) -> DataFrame:
-    fields = csv_text.fields(F.col("text"))
-    other_header = F.raise_error(F.concat(F.lit("the export has a second header: "), "text"))
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(F.transform(fields, F.lower) == F.lit([name.lower() for name in columns]), False)
-        .otherwise(other_header)
+def _line_joiner(blocks: list[_Block]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """The task that joins lines into pieces: records, or the parts of them that lie in one block.
+
+    It refers to nothing in this library, so executors need not have that installed.
+    """
+    first_line, last_line, header_line, starts_inside, file, offset = np.array(sorted(blocks)).T
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            line, outside, inside = map(np.asarray, batch.drop_columns("text").columns)
+            block = np.searchsorted(first_line, line, "right") - 1
+            opens_block = line == first_line[block]
+            continues = opens_block & (starts_inside[block] == 1)
+
+            settles = opens_block | (outside == inside)
+            settled_at = np.maximum.accumulate(np.arange(len(line)) * settles)
+            flipped = np.logical_xor.accumulate(outside & ~settles)
+            ends_inside = (np.where(continues, inside, outside) ^ flipped)[settled_at] ^ flipped
+
+            bounds = np.append(0, np.flatnonzero(~ends_inside | (line == last_line[block])) + 1)
+            firsts, lasts, unfinished = bounds[:-1], bounds[1:] - 1, [batch[bounds[-1] :]]
+            grouped = pa.LargeListArray.from_arrays(bounds, batch["text"].cast(pa.string()))
+            pieces = {
+                "text": pc.binary_join(grouped, "\n"),
+                "is_header": line[firsts] == header_line[block[firsts]],
+                "begins": ~continues[firsts],
+                "ends": ~ends_inside[lasts],
+                "file": file[block[firsts]],
+                "block": offset[block[firsts]],
+            }
+            yield pa.record_batch(pieces)
+
+    return join_lines
+
+
+def _across_blocks(parts: DataFrame) -> DataFrame:
+    """Put together the records that cross blocks. Each block has at most two such parts."""
+    in_file = Window.partitionBy("file").orderBy("block", "begins")
+    texts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
+    return (
+        parts.withColumn("record", F.count_if("begins").over(in_file))
+        .groupBy("file", "record")
+        .agg(F.array_join(texts, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
+        .select("text", "is_header")
     )
-    values = [empty_to_null(F.get("fields", position)) for position in range(len(columns))]
-    return records.where(is_data).select(fields.alias("fields")).select(values).toDF(*columns)
+
+
+def _is_filled(text: Column) -> Column:
+    return ~text.isin("", "\r")

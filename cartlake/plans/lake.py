@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from cartlake.dates import DateLike
+from cartlake.schemas import FEED_TABLE, SHOP_TABLES
 from cartlake.sources.formats import CSV, FileFormat
+from cartlake.sources.inbox import csv_manifest
 from cartlake.sources.snapshots import SnapshotTable
 
 
@@ -18,6 +22,8 @@ class Lake:
     * *landing* holds what was received, in its own format, for a week;
     * *raw* holds the same as typed, flat Parquet, forever;
     * *curated* holds the reports.
+
+    The ``manifest`` names the export of each table that is not delivered as ``<table>.csv``.
     """
 
     spark: SparkSession
@@ -25,16 +31,45 @@ class Lake:
     landing_root: str
     raw_root: str
     curated_root: str
+    manifest: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, inbox: str | None = None) -> Lake:
-        """A lake in the folders ``inbox``, ``landing``, ``raw`` and ``curated`` of ``root``."""
-        inbox = inbox or f"{root}/inbox"
-        return cls(spark, inbox, f"{root}/landing", f"{root}/raw", f"{root}/curated")
+    def under(
+        cls,
+        spark: SparkSession,
+        root: str | None,
+        inbox: str | None = None,
+        landing_root: str | None = None,
+        raw_root: str | None = None,
+        curated_root: str | None = None,
+        manifest: Mapping[str, str] | None = None,
+    ) -> Lake:
+        """A lake whose layers are folders of ``root``, except those that are given their own."""
+        own = {"inbox": inbox, "landing": landing_root, "raw": raw_root, "curated": curated_root}
+        if root is None and not all(own.values()):
+            raise ValueError("name the lake's root, or one for the inbox and for every layer")
+        return cls(spark, *(path or f"{root}/{name}" for name, path in own.items()), manifest or {})
+
+    @property
+    def csv_tables(self) -> list[str]:
+        """The shop's tables, and any others that the manifest names."""
+        return list({**SHOP_TABLES, **self.manifest})
+
+    @property
+    def tables(self) -> list[str]:
+        return [*self.csv_tables, FEED_TABLE]
+
+    def exports(self, load_date: DateLike, tables: Iterable[str] | None = None) -> dict[str, str]:
+        """Map each CSV table to the path of its export of one date."""
+        return csv_manifest(self.inbox, load_date, tables or self.csv_tables, self.manifest)
 
     def landing(self, table: str, file_format: FileFormat = CSV) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.landing_root}/{table}", file_format)
 
+    def quarantine(self, table: str) -> SnapshotTable:
+        """The ``record_text`` of the records that were not landed, for having too many fields."""
+        return SnapshotTable(self.spark, f"{self.landing_root}/{table}_quarantine")
+
     def raw(self, table: str) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.raw_root}/{table}")
 

@@ -7,19 +7,25 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.dates import DateLike, as_date
-from cartlake.intake.exports import read_export
+from cartlake.functions.nested import exact_column
+from cartlake.intake.exports import as_columns, read_export
 from cartlake.intake.feed import bad_responses, nested_records
+from cartlake.operators.rows import stack
 from cartlake.plans.lake import Lake
 from cartlake.schemas import FEED_SCHEMA, FEED_TABLE
 from cartlake.session import side_by_side
-from cartlake.sources.formats import JSON_LINES
+from cartlake.sources.formats import JSON_LINES, no_rows
 from cartlake.sources.loads import Load, load_dates
 from cartlake.sources.scratch import scratch_path
+from cartlake.sources.snapshots import DATE_COLUMNS, refuse_date_columns
 
 logger = logging.getLogger(__name__)
 
+QUARANTINE_SCHEMA = "record_text string"
+
 
 class FeedRefusedError(ValueError):
     """A date's feed was not landed, because a part of it is missing or damaged."""
@@ -32,17 +38,44 @@ class FeedRefusedError(ValueError):
 
 
 def land_tables(lake: Lake, manifest: Mapping[str, str], load_date: DateLike) -> None:
-    """Land the CSV export of each table in ``manifest`` as text, so that nothing is altered.
+    """Land each table of ``manifest`` from the path that it gives, as ``land_export`` does."""
+    day = as_date(load_date)
+    side_by_side(lake.spark, lambda table: land_export(lake, table, manifest[table], day), manifest)
 
-    Only empty text becomes null, and in a file whose records end in CRLF, Spark's reader turns a
-    CRLF inside a quoted value into LF.
-    """
-    load_date = as_date(load_date)
 
-    def land(table: str) -> None:
-        lake.landing(table).write(read_export(lake.spark, manifest[table]), load_date)
+def land_export(lake: Lake, table: str, path: str, load_date: DateLike) -> None:
+    """Land one CSV export of any size as text. Nothing is altered, but empty text becomes null.
 
-    side_by_side(lake.spark, land, manifest)
+    A record with more fields than the header cannot be placed in the columns. It goes whole into
+    the table's quarantine, which is written before the date is marked complete.
+    """
+    rows, surplus = read_export(lake.spark, path)
+    refuse_date_columns(rows)
+    quarantine = lake.quarantine(table)
+    if surplus is not None:
+        quarantine.write(surplus, load_date)
+        logger.warning("Records with surplus fields are in %s", quarantine.folder(load_date))
+    elif quarantine.has(load_date):
+        quarantine.write(no_rows(lake.spark, QUARANTINE_SCHEMA), load_date)
+    # A lone null would be written as an empty line, which readers skip. Empty text reads as null.
+    lake.landing(table).write(rows.fillna("") if len(rows.columns) == 1 else rows, load_date)
+
+
+def landing_verdicts(lake: Lake, table: str, load_date: DateLike) -> DataFrame:
+    """Read back all records of a landed export, with the ``verdict`` ``landed`` or ``quarantined``.
+
+    A quarantined record shows as many fields as the header has.
+    """
+    landed = lake.landing(table).read(load_date)
+    parts = {"landed": landed}
+    names = landed.columns[: -len(DATE_COLUMNS)]
+    if lake.quarantine(table).has(load_date):
+        texts = lake.quarantine(table).read(load_date, QUARANTINE_SCHEMA)
+        parts["quarantined"] = as_columns(texts, names)
+    return stack(
+        rows.select(*map(exact_column, names), F.lit(verdict).alias("verdict"), *DATE_COLUMNS)
+        for verdict, rows in parts.items()
+    )
 
 
 def land_responses(lake: Lake, responses: DataFrame, load_date: DateLike) -> None:

@@ -1,60 +1,105 @@
-"""A CSV file too large for one task reads the same as it was written."""
+"""A CSV export reads the same as it was written, however it is split among tasks."""
 
 import csv
+import io
 import random
 
 import pytest
 
-from cartlake.intake.exports import WHOLE_FILE_SETTING, read_export
+from cartlake.intake.exports import read_export
 from tests.made_up import AWKWARD_TEXTS
 from tests.support import bag, physical_plan, settings
 
 
-@pytest.fixture(autouse=True)
-def tiny_blocks(spark, as_if_large):
-    with settings(spark, {WHOLE_FILE_SETTING: "10", "spark.sql.files.maxPartitionBytes": "2000"}):
-        yield
-
-
-def write_csv(path, header, records, **dialect):
-    with open(path, "w", newline="", encoding="utf-8-sig") as export:
-        csv.writer(export, **dialect).writerows([header, *records])
-    return str(path)
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, line_end):
+@pytest.fixture(params=["one block", "many blocks"])
+def read(request, spark, tmp_path):
+    """A function that reads the given files as one export, in tiny batches if in many blocks."""
+
+    def read_files(*contents):
+        for number, content in enumerate(contents):
+            (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        split = {
+            "spark.sql.files.maxPartitionBytes": str(len("".join(contents)) // 23 + 2),
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+        with settings(spark, split if request.param == "many blocks" else {}):
+            return read_export(spark, str(tmp_path))
+
+    return read_files
+
+
+def written(records, **dialect):
+    text = io.StringIO()
+    csv.writer(text, **dialect).writerows(records)
+    return text.getvalue()
+
+
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        ("a,b\r\n" + "1,x\n" * 1000, [("1", "x")] * 1000),
+        ("a,b\n1,x\r\n2,y\r\n", [("1", "x"), ("2", "y")]),
+        ('a,b\r\n1,"two\r\nlines"\r\n', [("1", "two\r\nlines")]),
+        ("\n\r\n\n\na,b\n  \n\r\n,\n1", [("  ", None), (None, None), ("1", None)]),
+        ('a,b\n1,5" disk\n2",",\n"\n3,7"\n', [("1", '5" disk'), ('2"', ",\n"), ("3", '7"')]),
+        ('\ufeff"a",b', []),
+    ],
+    ids=["LF after CRLF", "CRLF after LF", "quoted CRLF", "blanks", "inch marks", "header only"],
+)
+def test_line_ends_blanks_and_stray_quotes(read, content, expected):
+    rows, surplus = read(content)
+    assert (rows.columns, bag(rows), surplus) == (["a", "b"], bag(expected), None)
+
+
+def test_records_that_span_lines_blocks_and_files_are_put_together(read):
     chance = random.Random(1)
-    texts = [*AWKWARD_TEXTS, "\n", '\n"\n', 'many\n\n"quoted"\nlines\n' * 150]
-    records = [tuple(chance.choices(texts, k=3)) for _ in range(150)] + [("a", "b", "c")]
-    write_csv(tmp_path / "1.csv", "abc", [*records[:100], ()], lineterminator=line_end)
-    write_csv(tmp_path / "2.csv", "abc", records[100:], lineterminator=line_end)
-
-    export = read_export(spark, str(tmp_path))
-
-    assert export.columns == ["a", "b", "c"]
-    assert bag(export) == bag([value or None for value in record] for record in records)
-
-
-def test_a_file_without_quoted_line_breaks_is_split_without_a_shuffle(spark, tmp_path, capsys):
-    records = [(str(number), 'say "hi", twice') for number in range(1000)]
-
-    export = read_export(spark, write_csv(tmp_path / "export.csv", "ab", records))
-
-    assert bag(export) == bag(records)
-    assert export.selectExpr("spark_partition_id()").distinct().count() > 10
-    assert "Exchange" not in physical_plan(export, capsys)
-
-
-def test_stray_quotes_do_not_glue_records_together(spark, tmp_path, caplog):
-    (tmp_path / "export.csv").write_text('a,b\n1,5" disk\n2,plain\n3,7" disk\n')
-    export = read_export(spark, str(tmp_path))
-    assert bag(export) == bag([("1", '5" disk'), ("2", "plain"), ("3", '7" disk')])
-    assert "stray quotes" in caplog.text
-
-
-def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
-    write_csv(tmp_path / "1.csv", "ab", [("two\nlines", "1")])
-    write_csv(tmp_path / "2.csv", "ba", [("1", "two\nlines")])
-    with pytest.raises(Exception, match="second header"):
-        read_export(spark, str(tmp_path)).collect()
+    texts = [*AWKWARD_TEXTS, "\n", '\n"\n', "a,b,c\n" * 2000, 'many\n\n"quoted"\nlines\n' * 50]
+    records = [tuple(chance.choices(texts, k=3)) for _ in range(60)] + [("a", "b", "c")]
+    first = written(["abc", *records[:40]], lineterminator="\n")
+    rows, _ = read(first, written(["abc", *records[40:]], lineterminator="\r\n"))
+    assert bag(rows) == bag([value or None for value in record] for record in records)
+
+
+def test_random_files_read_as_pythons_csv_module_reads_them(read):
+    chance = random.Random(2)
+    fields = ["", "x", ' "', 'x"', 'x""', '""', '""""', '"\n"', '",\r\n,"', '"""\n"""', '"\n,""x"']
+    records = (",".join(chance.choices(fields, k=chance.randint(1, 4))) for _ in range(1500))
+    content = "a,b,c\n" + "".join(record + chance.choice(["\n", "\r\n"]) for record in records)
+    expected = [record for record in csv.reader(io.StringIO(content, newline="")) if record][1:]
+
+    rows, surplus = read(content)
+
+    fitting = ([*record, "", ""][:3] for record in expected if len(record) <= 3)
+    assert bag(rows) == bag([value or None for value in record] for record in fitting)
+    too_wide = csv.reader(row.record_text for row in surplus.collect())
+    assert bag(too_wide) == bag(record for record in expected if len(record) > 3)
+
+
+@pytest.mark.parametrize(
+    ("contents", "complaint"),
+    [
+        (['a,b\n"two\nlines",1\n', "b,a\n1,2\n"], "second header"),
+        (['a,b\n1,"cut\noff'], "ends inside a quoted value"),
+        (["\n\r\n"], "no header"),
+    ],
+)
+def test_an_export_that_cannot_be_trusted_is_refused(read, contents, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        read(*contents)
+
+
+def test_one_file_is_read_by_many_tasks_that_shuffle_only_what_crosses_blocks(
+    spark, tmp_path, capsys
+):
+    records = [(str(number), 'say "hi",\ntwice') for number in range(1000)]
+    (tmp_path / "export.csv").write_text(written(["ab", *records], lineterminator="\n"))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_export(spark, str(tmp_path / "export.csv")).rows
+        plan = physical_plan(rows, capsys)
+        per_task = bag(rows.selectExpr("spark_partition_id()"))
+
+    assert bag(rows) == bag(records)
+    assert max(per_task.values()) < 100
+    assert plan.count(") Exchange") == 1 and "NOT begins" in plan

@@ -3,7 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from cartlake.plans.landing import FeedRefusedError, land_feed, land_responses, land_tables
+from cartlake.plans.landing import (
+    FeedRefusedError,
+    land_export,
+    land_feed,
+    land_responses,
+    land_tables,
+    landing_verdicts,
+)
 from cartlake.schemas import FEED_SCHEMA, FEED_TABLE
 from cartlake.sources.formats import JSON_LINES
 from cartlake.sources.inbox import read_responses
@@ -19,20 +26,9 @@ def land_and_read(lake, tmp_path, records, **dialect):
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-@pytest.mark.parametrize(
-    ("line_end", "texts"),
-    [
-        ("\n", AWKWARD_TEXTS),
-        ("\r\n", [text for text in AWKWARD_TEXTS if "\r\n" not in text]),
-        pytest.param(
-            "\r\n",
-            ["two\r\nlines"],
-            marks=pytest.mark.xfail(strict=True, reason="Spark's reader makes this an LF"),
-        ),
-    ],
-)
-def test_every_value_is_landed_as_received(lake, tmp_path, line_end, texts, quoting):
-    records = [(text, "middle", text) for text in texts] + [("", "", "")] * 2
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_value_is_landed_as_received(lake, tmp_path, line_end, quoting):
+    records = [(text, "middle", text) for text in AWKWARD_TEXTS] + [("", "", "")] * 2
 
     landed = land_and_read(lake, tmp_path, records, lineterminator=line_end, quoting=quoting)
 
@@ -42,6 +38,28 @@ def test_every_value_is_landed_as_received(lake, tmp_path, line_end, texts, quot
     )
 
 
+def test_surplus_fields_are_quarantined_whole_until_a_rerun_mends_them(lake, tmp_path, caplog):
+    export = tmp_path / "export.csv"
+    export.write_bytes(b'a,b\n1,"x\r\ny",extra\r\n2\n')
+    land_export(lake, "notes", str(export), DAY)
+
+    assert lake.quarantine("notes").read(DAY).first().record_text == '1,"x\r\ny",extra'
+    assert bag(landing_verdicts(lake, "notes", DAY).select("a", "b", "verdict")) == bag(
+        [("1", "x\r\ny", "quarantined"), ("2", None, "landed")]
+    )
+    assert "surplus fields" in caplog.text
+
+    export.write_text("a,b\n1,x\n")
+    land_export(lake, "notes", str(export), DAY)
+    assert bag(landing_verdicts(lake, "notes", DAY).select("verdict")) == {("landed",): 1}
+
+
+def test_a_single_column_keeps_its_null_and_blank_records(lake, tmp_path):
+    (tmp_path / "export.csv").write_text('a\n""\n  \n\nx\n')
+    land_export(lake, "notes", str(tmp_path / "export.csv"), DAY)
+    assert bag(lake.landing("notes").read(DAY).select("a")) == bag([(None,), ("  ",), ("x",)])
+
+
 def test_an_export_with_a_date_column_is_refused(lake, tmp_path):
     (tmp_path / "export.csv").write_text("id,Year\n1,2024\n")
     with pytest.raises(ValueError, match="Year"):
@@ -53,7 +71,7 @@ def test_parts_of_an_export_with_different_headers_are_not_mixed(lake, tmp_path)
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "export" / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="second header"):
         land_tables(lake, {"parts": str(tmp_path / "export")}, DAY)
     assert lake.landing("parts").dates() == []
 
