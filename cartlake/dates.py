@@ -34,6 +34,18 @@ def days_before(day: DateLike, days: int = 1) -> date:
     return as_date(day) - timedelta(days=days)
 
 
+def month_start(day: DateLike, months_before: int = 0) -> date:
+    """Return the first day of the month of ``day``, or of an earlier month."""
+    day = as_date(day)
+    year, month = divmod(day.year * 12 + day.month - 1 - months_before, 12)
+    return date(year, month + 1, 1)
+
+
+def week_start(day: DateLike, weeks_before: int = 0) -> date:
+    """Return the Monday of the week of ``day``, or of an earlier week."""
+    return days_before(day, as_date(day).weekday() + 7 * weeks_before)
+
+
 def date_range(first: DateLike, last: DateLike) -> list[date]:
     """Return every day from ``first`` to ``last``, both included."""
     first, last = as_date(first), as_date(last)

@@ -6,19 +6,18 @@ sales event, are pulled in before the second. Each state is by then only one row
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date
+from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, week_start
 from cartlake.functions.values import utc_date
 from cartlake.reports.lines import with_customer_state
 from cartlake.sources.loads import Load
 
-FIRST_MONDAY = date(2024, 1, 1)
 TRAINING_WEEKS = 65
 HORIZON_WEEKS = 4
+# Orders can reach the exports late, so the newest weeks are not yet fit for comparison.
+SETTLING_WEEKS = 3
 
 _MAX_DEVIATIONS = 2
 
@@ -72,15 +71,19 @@ def state_demand_forecast(
     spark: SparkSession,
     source: str,
     load_date: DateLike = DEFAULT_LOAD_DATE,
-    first_monday: DateLike = FIRST_MONDAY,
+    first_monday: DateLike | None = None,
     training_weeks: int = TRAINING_WEEKS,
     horizon_weeks: int = HORIZON_WEEKS,
 ) -> DataFrame:
-    """Forecast each state's orders for the weeks after training, beside what really happened."""
+    """Forecast each state's orders for the weeks after training, beside what really happened.
+
+    By default, training begins so that the forecast ends with the load's last settled week.
+    """
     load = Load(spark, source, load_date)
     weeks = training_weeks + horizon_weeks
+    first_monday = first_monday or week_start(load.date, weeks + SETTLING_WEEKS)
     weekly = weekly_orders(load.orders, load.customers, first_monday, weeks)
-    week_start = F.date_add(F.lit(as_date(first_monday)), F.col("week") * 7)
+    monday = F.date_add(F.lit(as_date(first_monday)), F.col("week") * 7)
     return forecast_weeks(weekly, training_weeks).select(
-        "customer_state", week_start.alias("week_start"), "actual_orders", "forecast_orders"
+        "customer_state", monday.alias("week_start"), "actual_orders", "forecast_orders"
     )

@@ -6,15 +6,13 @@ fitted linearly. That also keeps a mistyped amount from dominating, and takes a
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date
+from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, month_start
 from cartlake.functions.values import amount, utc_date, whole_number
 from cartlake.models.training import code_of, fit_and_reload, mean_encoder, positive_log
 from cartlake.operators.joins import lookup
@@ -22,7 +20,8 @@ from cartlake.operators.rows import one_row_per_key, unrepeated_rows
 from cartlake.sources.loads import Load
 from cartlake.sources.scratch import materialize
 
-TRAIN_BEFORE = date(2025, 3, 1)
+# By default, the load's own month and this many before it are kept out of training.
+HELD_OUT_MONTHS = 2
 
 _PLACES = ("origin", "destination")
 _MEASURES = ("weight", "volume", "price", "postal_distance")
@@ -53,7 +52,6 @@ def freight_cases(
         one_row_per_key(orders.select("order_id", "customer_id"), ["order_id"]),
         _addresses(customers, "customer"),
         ["customer_id"],
-        keys_like=orders,
     )
     cases = unrepeated_rows(items, ["order_id", "order_item_id"])
     for key, dimension in (
@@ -61,7 +59,7 @@ def freight_cases(
         ("product_id", one_row_per_key(parcels, ["product_id"])),
         ("seller_id", _addresses(sellers, "seller")),
     ):
-        cases = lookup(cases, dimension, [key], keys_like=items)
+        cases = lookup(cases, dimension, [key])
 
     logs = {
         "weight": positive_log("weight"),
@@ -105,7 +103,7 @@ def freight_model(
     source: str,
     load_date: DateLike = DEFAULT_LOAD_DATE,
     model_path: str | None = None,
-    train_before: DateLike = TRAIN_BEFORE,
+    train_before: DateLike | None = None,
 ) -> DataFrame:
     """Train on earlier shipments, and set the later ones' estimates beside their real freight.
 
@@ -114,6 +112,7 @@ def freight_model(
     load = Load(spark, source, load_date)
     cases = freight_cases(load.items, load.products, load.orders, load.customers, load.sellers)
     cases = materialize(cases.where(F.col("freight_value") > 0))
+    train_before = train_before or month_start(load.date, HELD_OUT_MONTHS)
     is_earlier = F.col("shipping_date") < as_date(train_before)
     earlier, later = cases.where(is_earlier), cases.where(~is_earlier)
     if earlier.isEmpty():

@@ -7,8 +7,6 @@ rare delays alone, and then weighs that against the time promised in a logistic
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -16,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date
+from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, month_start
 from cartlake.functions.values import seconds_between, utc_date, utc_time
 from cartlake.models.training import code_of, fit_and_reload, mean_encoder
 from cartlake.operators.joins import lookup
@@ -25,7 +23,8 @@ from cartlake.reports.logistics import SECONDS_PER_DAY, is_late
 from cartlake.sources.loads import Load
 from cartlake.sources.scratch import materialize
 
-TRAIN_BEFORE = date(2025, 2, 1)
+# By default, the load's own month and this many before it are kept out of training.
+HELD_OUT_MONTHS = 3
 
 # Durations are held within these days, so that a mistyped year cannot dominate the fit.
 _SHORTEST_DAYS, _LONGEST_DAYS = 1.0, 365.0
@@ -42,7 +41,7 @@ def delivery_cases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     deadline = F.date_add(utc_date("order_estimated_delivery_date"), 1).cast("timestamp_ntz")
     arrived = utc_time("order_delivered_customer_date")
     cases = unrepeated_rows(orders, ["order_id"]).where(bought.isNotNull() & deadline.isNotNull())
-    return lookup(cases, addresses, ["customer_id"], keys_like=orders).select(
+    return lookup(cases, addresses, ["customer_id"]).select(
         "order_id",
         bought.cast("date").alias("purchase_date"),
         code_of("customer_state").alias("state"),
@@ -76,7 +75,7 @@ def late_delivery_model(
     source: str,
     load_date: DateLike = DEFAULT_LOAD_DATE,
     model_path: str | None = None,
-    train_before: DateLike = TRAIN_BEFORE,
+    train_before: DateLike | None = None,
 ) -> DataFrame:
     """Train on earlier purchases, and set the later ones' probabilities beside their outcomes.
 
@@ -84,6 +83,7 @@ def late_delivery_model(
     """
     load = Load(spark, source, load_date)
     cases = materialize(delivery_cases(load.orders, load.customers).dropna(subset=["is_late"]))
+    train_before = train_before or month_start(load.date, HELD_OUT_MONTHS)
     is_earlier = F.col("purchase_date") < as_date(train_before)
     earlier, later = cases.where(is_earlier), cases.where(~is_earlier)
     if earlier.isEmpty():

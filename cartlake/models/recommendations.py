@@ -1,9 +1,9 @@
-"""Recommend to each buyer what others bought just before or after the same products.
+"""Recommend to each buyer what the other buyers of the same products have bought.
 
-The model is a table of rules "*anchor* goes with *product*", learnt from purchases that are close
-in a buyer's history and scored by the share of the anchor's buyers who follow the rule. Its cost is
-linear in the purchases, however many one buyer has. Overall popularity is one more set of rules,
-whose anchor everybody has. A product's score is that of the best rule that applies.
+The model is a table of rules "*anchor* goes with *product*", learnt from the whole of every order
+of a buyer, and scored by the share of the anchor's buyers who follow the rule. It takes two such
+followers to make a rule. Overall popularity is one more set of rules, whose anchor everybody has. A
+product's score is that of the best rule that applies.
 
 A buyer is never compared with the whole catalog. With ``m`` products of their own, their best ``k``
 must be among the first ``k + m`` rules of some anchor, so only those are fetched and the result is
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.values import utc_time, whole_number
-from cartlake.operators.joins import lookup, skew_join
+from cartlake.operators.joins import HotKeys, lookup, skew_join
+from cartlake.operators.pairs import repeated_pairs, stand_ins, twin_items
 from cartlake.operators.ranking import running_sums, top_k
 from cartlake.operators.rows import nulls_last, stack
 from cartlake.reports.buyers import BUYER, known_buyers
@@ -28,9 +29,6 @@ from cartlake.session import side_by_side
 from cartlake.sources.loads import Load
 from cartlake.sources.scratch import materialize
 
-# Purchases are close if they are at most this many steps apart.
-REACH = 2
-MIN_FOLLOWERS = 2
 # An anchor counts as having this many more buyers, so that two out of two is no certainty.
 PRIOR_BUYERS = 20
 
@@ -38,56 +36,61 @@ PRIOR_BUYERS = 20
 def purchase_sequences(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Each buyer's delivered products, numbered from ``step`` 1 to ``step_total`` as first bought.
 
-    Purchases follow their order's time, and within an order the position of the item.
+    Purchases follow their order's time, and within an order the position of the item. Each side is
+    reduced before it is joined, so neither repeats nor many orders multiply a record's buyers.
     """
-    bought_at = utc_time("order_purchase_timestamp").alias("bought_at")
-    orders = delivered(orders).select("order_id", "customer_id", bought_at)
-    records = known_buyers(customers).select("customer_id", BUYER)
-    placed = (
-        skew_join(orders, records.distinct(), ["customer_id"], "inner", keys_like=(orders, records))
-        .groupBy("order_id", BUYER)
-        .agg(F.min("bought_at").alias("bought_at"))
-    )
+    orders, records = delivered(orders), known_buyers(customers).select("customer_id", BUYER)
     items = items.where(F.col("product_id").isNotNull())
+    order, customer = ["order_id"], ["customer_id"]
+    placed = orders.groupBy("order_id", "customer_id").agg(
+        F.min(utc_time("order_purchase_timestamp")).alias("bought_at")
+    )
     contents = items.groupBy("order_id", "product_id").agg(
         F.min(whole_number("order_item_id")).alias("position")
     )
+    hot = [HotKeys(table, order) for table in (orders, items)]
+    per_record = materialize(
+        skew_join(placed, contents, order, "inner", hot=hot)
+        .groupBy("customer_id", "product_id")
+        .agg(F.min(nulls_last(["bought_at", "order_id", "position"])).alias("moment"))
+    )
+    hot = [HotKeys(table, customer) for table in (per_record, records)]
     firsts = (
-        skew_join(placed, contents, ["order_id"], "inner", keys_like=(orders, items))
+        skew_join(per_record, records.distinct(), customer, "inner", hot=hot)
         .groupBy(BUYER, "product_id")
-        .agg(F.min(nulls_last(["bought_at", "order_id", "position"])).alias("moment"))
+        .agg(F.min("moment").alias("moment"))
     )
     steps = running_sums(firsts, [BUYER], ["moment", "product_id"], {"step": F.lit(1)})
     return materialize(steps.drop("moment"))
 
 
-def learn_rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def learn_rules(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """Rules of ``anchor``, ``product_id`` and ``score`` for the products that the catalog lists.
 
-    The rules of plain popularity have a null anchor.
+    The rules of plain popularity have a null anchor. Products with just the same buyers are twins:
+    a buyer has all of them or none, and they score alike. So one of them serves as their anchor,
+    and only their first ``k`` can be among anybody's best ``k``.
     """
-    next_steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + REACH)).alias("step")
+    owned = purchases.select(BUYER, "product_id")
+    listed = products.select("product_id").distinct()
+    twins = twin_items(owned)
     both_ways = [
-        F.struct(F.col(anchor).alias("anchor"), F.col(product).alias("product_id"))
-        for anchor, product in permutations(["earlier", "product_id"])
+        F.struct(
+            F.col(f"item_{anchor}").alias("anchor"),
+            F.col(f"item_{other}").alias("twin"),
+            (F.col("shared") / (F.col(f"baskets_{anchor}") + PRIOR_BUYERS)).alias("score"),
+        )
+        for anchor, other in permutations("ab")
     ]
-    followed = materialize(
-        purchases.select(BUYER, F.col("product_id").alias("earlier"), next_steps)
-        .join(purchases, [BUYER, "step"])
-        .select(F.inline(F.array(*both_ways)))
-        .groupBy("anchor", "product_id")
-        .agg(F.count("*").alias("followers"))
-        .where(F.col("followers") >= MIN_FOLLOWERS)
-    )
-    owners = purchases.groupBy("product_id").count()
-    related = lookup(followed, owners.toDF("anchor", "buyers"), ["anchor"], "inner")
-    everybody = purchases.where(F.col("step") == 1).count()
-    popular = owners.toDF("product_id", "followers").withColumn("buyers", F.lit(everybody))
+    followed = repeated_pairs(stand_ins(owned, twins)).select(F.inline(F.array(*both_ways)))
+    listed_twins = twins.toDF("product_id", "twin").join(listed, "product_id", "left_semi")
+    offers = top_k(listed_twins, ["twin"], ["product_id"], k, rank="place")
+    related = lookup(followed, offers, ["twin"], "inner").select("anchor", "product_id", "score")
 
-    score = (F.col("followers") / (F.col("buyers") + PRIOR_BUYERS)).alias("score")
-    rules = stack([related, popular]).select("anchor", "product_id", score)
-    listed = products.select("product_id").distinct()
-    return lookup(rules, listed, ["product_id"], "left_semi", keys_like=followed)
+    everybody = purchases.where(F.col("step") == 1).count()
+    popularity = (F.count("*") / (everybody + PRIOR_BUYERS)).alias("score")
+    popular = owned.groupBy("product_id").agg(popularity).join(listed, "product_id", "left_semi")
+    return stack([related, popular])
 
 
 def recommend(purchases: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
@@ -125,7 +128,7 @@ def product_recommendations(
     """Recommend listed products to every buyer with a delivered purchase."""
     load = Load(spark, source, load_date)
     purchases = purchase_sequences(load.orders, load.items, load.customers)
-    return recommend(purchases, learn_rules(purchases, load.products), k)
+    return recommend(purchases, learn_rules(purchases, load.products, k), k)
 
 
 def hit_rates(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -136,7 +139,7 @@ def hit_rates(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataFram
     step, steps = F.col("step"), F.col("step_total")
     is_hidden = (step == steps) & (steps > 1)
     hidden, history = purchases.where(is_hidden), purchases.where(step < steps)
-    rules = materialize(learn_rules(purchases.where(~is_hidden), products))
+    rules = materialize(learn_rules(purchases.where(~is_hidden), products, k))
     methods = {"rules": rules, "popularity": rules.where(F.col("anchor").isNull())}
 
     def outcomes(method: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Equi-joins that split hot keys over many tasks.
+"""Equi-joins that split hot keys over many tasks, whatever the size or layout of their inputs.
 
 Adaptive execution does not split a skewed join if one side comes straight from an aggregation on
 the key, or if the skew is on the right of a left join. Both are common here, so hot keys are found
@@ -10,57 +10,63 @@ without hot keys the plan is the plain join too.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.sources import files
-from cartlake.sources.scratch import materialize
+from cartlake.functions.nested import exact_column
+from cartlake.session import side_by_side
 
 # Session setting: the most rows of one key that a single task should have to handle.
 TASK_ROWS_SETTING = "spark.cartlake.taskRows"
 
 _DEFAULT_TASK_ROWS = 250_000
-_STORED_BYTES_PER_ROW = 32
 _SAMPLED_ROWS_PER_TASK = 100
 # Salts are hashed to tasks and some share one, so each carries only a part of a task's rows.
 _SALTS_PER_TASK = 4
-# Bounds the broadcast. A key outside the heaviest 10,000 holds less than 0.01% of the rows.
+# Bounds what is collected and broadcast. Any other key holds less than 0.01% of the sampled keys.
 _MAX_HOT_KEYS = 10_000
 _UNSALTED = 0
 _LOOKUP_KINDS = ("left", "inner", "left_semi", "left_anti")
+_SCAN_STEPS = {"Relation", "Range", "LocalRelation", "LogicalRDD", "Filter", "Project"}
 
 
-def task_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+class HotKeys:
+    """The keys of a table that have too many rows for one task, for one or several of its joins.
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Tell from file sizes alone whether all of ``rows`` is no more than one task's work."""
-    return files.reads_at_most(rows, task_rows(rows) * _STORED_BYTES_PER_ROW)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Find the keys with too many rows for one task, and the ``_ways`` to split each.
-
-    Returns ``None`` if there are none. Costs one scan of the key columns, unless ``rows`` is small.
+    However many lists of key columns are given, this costs one scan of those columns.
     """
-    if is_small(rows):
-        return None
-    limit = task_rows(rows)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
-    tasks = F.count("*") / (fraction * limit)
-    hot = materialize(
-        rows.select(*keys)
-        .sample(fraction, seed=1)
-        .groupBy(*keys)
-        .agg(F.ceil(tasks * _SALTS_PER_TASK).cast("int").alias("_ways"))
-        .where(F.col("_ways") > _SALTS_PER_TASK)
-        .orderBy(F.desc("_ways"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    return None if hot.isEmpty() else hot
+
+    def __init__(self, rows: DataFrame, *key_lists: Sequence[str]) -> None:
+        limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
+        tasks = F.count("*") / (fraction * limit)
+        self._rows = rows
+        self._key_lists = [list(keys) for keys in key_lists]
+        one_list_each = [
+            F.when(F.col("_list") == number, F.struct(*keys)).alias(f"_key_{number}")
+            for number, keys in enumerate(key_lists)
+        ]
+        self._found = (
+            rows.sample(fraction, seed=1)
+            .withColumn("_list", F.explode(F.lit(list(range(len(key_lists))))))
+            .groupBy(*one_list_each)
+            .agg(F.ceil(tasks * _SALTS_PER_TASK).alias("ways"))
+            .where(F.col("ways") > _SALTS_PER_TASK)
+            .orderBy(F.desc("ways"))
+            .take(_MAX_HOT_KEYS)
+        )
+
+    def of(self, keys: Sequence[str]) -> DataFrame | None:
+        """The hot values of ``keys`` and the ``_ways`` to split each; ``None`` without any."""
+        number = self._key_lists.index(list(keys))
+        hot = [(*row[number], row.ways) for row in self._found if row[number] is not None]
+        if not hot:
+            return None
+        schema = self._rows.select(*keys, F.lit(1).alias("_ways")).schema
+        return self._rows.sparkSession.createDataFrame(hot, schema)
 
 
 def lookup(
@@ -69,32 +75,32 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
-    keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts``, where any key may be hot, to a ``dimension`` that has few rows per key.
 
+    Facts that come straight from a table are sampled. Sampling others would compute them twice, so
+    their join is instead given the shape that adaptive execution can split.
+
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        keys_like: A frame with the same keys as ``facts`` that is cheaper to scan, usually the
-            table it derives from. It is sampled in place of ``facts``.
+        hot: A sample that was already taken, of ``facts`` or of the table they derive from.
     """
-    hot = hot_keys(facts if keys_like is None else keys_like, keys)
-    return _salted_join(facts, dimension, keys, _one_of(how, _LOOKUP_KINDS), left_hot=hot)
+    _require_one_of(how, _LOOKUP_KINDS)
+    if hot is None and not _is_scan(facts):
+        return _adaptive_join(facts, dimension, keys, how)
+    return _salted_join(facts, dimension, keys, how, (hot or HotKeys(facts, keys)).of(keys))
 
 
 def fan_out(
-    parents: DataFrame,
-    children: DataFrame,
-    keys: Sequence[str],
-    *,
-    keys_like: DataFrame | None = None,
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], *, hot: HotKeys | None = None
 ) -> DataFrame:
     """Left-join ``parents``, which have few rows per key, to ``children``, where any may be hot.
 
-    ``keys_like`` is sampled in place of ``children``, in which all of its keys must occur.
+    ``hot`` spares sampling ``children``, in which all of its keys must occur.
     """
-    hot = hot_keys(children if keys_like is None else keys_like, keys)
-    return _salted_join(parents, children, keys, "left", right_hot=hot)
+    right_hot = (hot or HotKeys(children, keys)).of(keys)
+    return _salted_join(parents, children, keys, "left", right_hot=right_hot)
 
 
 def skew_join(
@@ -103,21 +109,36 @@ def skew_join(
     keys: Sequence[str],
     how: str = "left",
     *,
-    keys_like: tuple[DataFrame, DataFrame] | None = None,
+    hot: Sequence[HotKeys] | None = None,
 ) -> DataFrame:
     """Join two frames that may both have hot keys; ``how`` is ``left`` or ``inner``.
 
-    ``keys_like`` names cheaper frames to sample, as in ``lookup``. Every key of its second frame
-    must occur in ``right``.
+    ``hot`` spares sampling the two sides. In a left join, its right keys must occur in ``right``.
     """
-    left_hot, right_hot = (hot_keys(side, keys) for side in keys_like or (left, right))
-    return _salted_join(left, right, keys, _one_of(how, ("left", "inner")), left_hot, right_hot)
+    _require_one_of(how, ("left", "inner"))
+    hot = hot or side_by_side(left.sparkSession, lambda side: HotKeys(side, keys), [left, right])
+    return _salted_join(left, right, keys, how, *(side.of(keys) for side in hot))
 
 
-def _one_of(how: str, kinds: Sequence[str]) -> str:
+def _require_one_of(how: str, kinds: Sequence[str]) -> None:
     if how not in kinds:
         raise ValueError(f"salting would falsify a {how!r} join; use one of {kinds}")
-    return how
+
+
+def _is_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only filters and projects a table, and so always comes in the same order."""
+    plan = rows._jdf.queryExecution().analyzed().treeString()
+    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _SCAN_STEPS
+
+
+def _adaptive_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on a further, redundant key, so that both sides get a shuffle of their own.
+
+    No step before or after then shares the join's partitioning, which leaves it free to be split.
+    """
+    echo = F.hash(F.col(keys[0]).cast(left.schema[keys[0]].dataType.simpleString()))
+    left, right = left.withColumn("_echo", echo), right.withColumn("_echo", echo)
+    return left.join(right, [*keys, "_echo"], how).drop("_echo")
 
 
 def _salted_join(
@@ -128,8 +149,10 @@ def _salted_join(
     left_hot: DataFrame | None = None,
     right_hot: DataFrame | None = None,
 ) -> DataFrame:
-    salts = []
     right = right.dropna(subset=list(keys))
+    if right_hot is not None:
+        right = _scatter(right, keys, right_hot, "_right_salt")
+    salts = []
     if left_hot is not None:
         salts.append("_left_salt")
         left = _scatter(left, keys, left_hot, "_left_salt")
@@ -139,7 +162,6 @@ def _salted_join(
 
     salts.append("_right_salt")
     left = _copy_to_salts(left, keys, right_hot, "_right_salt")
-    right = _scatter(right, keys, right_hot, "_right_salt")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
     # A copied row has partners under some salt, so a copy without any is not an unmatched row.
     is_real = F.col("_matched") | (F.col("_right_salt") == _UNSALTED)
@@ -147,17 +169,25 @@ def _salted_join(
 
 
 def _scatter(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    """Give each row of a hot key, null included, one of the key's salts.
-
-    The salt comes from the row's input partition. Unlike a hash of its values this also spreads
-    exact copies, and unlike a random number it is the same when a lost task is computed again.
-    """
+    """Give each row of a hot key, null included, one of the key's salts."""
     ways = hot.select(F.struct(*keys).alias("_hot_key"), "_ways")
-    marked = rows.join(F.broadcast(ways), F.struct(*keys) == F.col("_hot_key"), "left")
-    chosen = F.coalesce(F.spark_partition_id() % F.col("_ways") + 1, F.lit(_UNSALTED))
+    numbered = rows.withColumn(salt, _repeatable_number(rows))
+    marked = numbered.join(F.broadcast(ways), F.struct(*keys) == F.col("_hot_key"), "left")
+    chosen = F.coalesce(F.pmod(salt, "_ways") + 1, F.lit(_UNSALTED))
     return marked.withColumn(salt, chosen).drop("_hot_key", "_ways")
 
 
+def _repeatable_number(rows: DataFrame) -> Column:
+    """A number that varies from row to row, and is the same when a lost task is computed again.
+
+    A row's position in a scan is, and it also tells exact copies apart. After a shuffle, rows come
+    in any order, so their values and their partition stand in for it.
+    """
+    if _is_scan(rows):
+        return F.hash(F.monotonically_increasing_id())
+    return F.hash(F.spark_partition_id(), *map(exact_column, rows.columns))
+
+
 def _copy_to_salts(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
     """Repeat each row of a hot key once for each of the key's salts."""
     marked = rows.join(F.broadcast(hot), list(keys), "left")

@@ -9,7 +9,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import is_small
 from cartlake.operators.weights import COPIES, tally
 from cartlake.sources.scratch import materialize
 
@@ -28,17 +27,8 @@ def running_sums(
 
     A window would sort each group in one task. Instead the rows are cut into equally large
     consecutive slices, whatever the groups' sizes; each slice is summed up by itself and is then
-    offset by the totals of the slices before it. Only small grouped input skips the slicing.
+    offset by the totals of the slices before it.
     """
-    if groups and is_small(rows):
-        whole = Window.partitionBy(*groups)
-        so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.select(
-            "*",
-            *(F.sum(measure).over(so_far).alias(name) for name, measure in measures.items()),
-            *(F.sum(measure).over(whole).alias(f"{n}_total") for n, measure in measures.items()),
-        )
-
     # Range boundaries come from a sample, so the slices are fixed before they are read twice.
     sliced = materialize(
         rows.repartitionByRange(*groups, *order).withColumns(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import HotKeys, lookup
 
 COPIES = "copies"
 
@@ -28,7 +28,11 @@ def tally(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def attach(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *attributes: str
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    *attributes: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Left-join ``attributes`` that have few distinct values, such as a state or a category.
 
@@ -36,4 +40,4 @@ def attach(
     """
     values = tally(dimension, *keys, *attributes).withColumnRenamed(COPIES, "_matches")
     copies = copies_of(facts) * F.coalesce("_matches", F.lit(1))
-    return lookup(facts, values, keys).withColumn(COPIES, copies).drop("_matches")
+    return lookup(facts, values, keys, hot=hot).withColumn(COPIES, copies).drop("_matches")

@@ -26,7 +26,7 @@ def outlying_prices(items: DataFrame, factor: int = 5, min_prices: int = 5) -> D
     )
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        lookup(priced, medians, ["product_id"], "inner", keys_like=items)
+        lookup(priced, medians, ["product_id"], "inner")
         .select(*priced.columns, median, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.operators.components import connected_components
-from cartlake.operators.pairs import repeated_pairs
+from cartlake.operators.pairs import repeated_pairs, stand_ins, twin_items
 from cartlake.sources.loads import Load
+from cartlake.sources.scratch import materialize
 
 FAMILY_MIN_SHARE = 0.05
 
@@ -35,10 +36,13 @@ def product_families(items: DataFrame, min_share: float = FAMILY_MIN_SHARE) -> D
     """Chain products into families, each named by its smallest product id.
 
     Two products are linked if at least two baskets, and ``min_share`` of the baskets of each, hold
-    both. The share keeps a bestseller from linking everything to everything.
+    both. The share keeps a bestseller from linking everything to everything. Products that are in
+    just the same baskets are linked to one of them, and only that one is paired with others.
     """
-    baskets = _baskets(items)
-    links = repeated_pairs(baskets, min_share).select("item_a", "item_b")
+    baskets = materialize(_baskets(items).distinct())
+    twins = twin_items(baskets)
+    pairs = repeated_pairs(stand_ins(baskets, twins), min_share)
+    links = pairs.select("item_a", "item_b").union(twins)
     families = connected_components(baskets.select("product_id").distinct(), links)
     return families.toDF("product_id", "family_id", "family_size")
 

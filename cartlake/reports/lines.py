@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.values import amount
-from cartlake.operators.joins import hot_keys, lookup, skew_join
+from cartlake.operators.joins import HotKeys, lookup, skew_join
 from cartlake.operators.weights import COPIES, attach, copies_of, tally
+from cartlake.session import side_by_side
 from cartlake.sources.loads import Load
 
 DELIVERED = "delivered"
@@ -76,7 +77,8 @@ def line_totals(
     lines, item_columns = items, []
     if item_attribute is not None:
         key, *item_columns = item_attribute.columns
-        lines = attach(items, item_attribute, [key], *item_columns)
+        hot = HotKeys(items, [key], keys)
+        lines = attach(items, item_attribute, [key], *item_columns, hot=hot)
 
     copies = copies_of(lines)
     money = {name: amount(text) * copies for name, text in _MONEY.items() if text in items.columns}
@@ -84,7 +86,7 @@ def line_totals(
     lines = lines.withColumns(money | counts)
     # Orders are always reduced to a few rows each, so repeats on both sides are not paired up. For
     # items that is free if they are grouped by order alone, and otherwise only pays for a huge one.
-    if not item_columns or hot_keys(items, keys) is not None:
+    if not item_columns or hot.of(keys) is not None:
         sums = [F.sum(name).alias(name) for name in money | counts]
         lines = lines.groupBy(*keys, *item_columns).agg(*sums)
     return (
@@ -114,9 +116,17 @@ def sales_lines(
     """
     orders = delivered(orders).select("order_id", "customer_id")
     items = items.select("order_id", "order_item_id", "product_id", amount("price").alias("price"))
-    located = skew_join(orders, customers.select("customer_id", "customer_state"), ["customer_id"])
-    described = skew_join(items, categories(products), ["product_id"])
-    return skew_join(located, described, ["order_id"], keys_like=(orders, items)).select(
+    customers, products = customers.select("customer_id", "customer_state"), categories(products)
+    order, customer, product = ["order_id"], ["customer_id"], ["product_id"]
+    facts = [(orders, customer, order), (items, product, order)]
+    in_orders, in_items, in_customers, in_products = side_by_side(
+        orders.sparkSession,
+        lambda table_and_keys: HotKeys(*table_and_keys),
+        [*facts, (customers, customer), (products, product)],
+    )
+    located = skew_join(orders, customers, customer, hot=(in_orders, in_customers))
+    described = skew_join(items, products, product, hot=(in_items, in_products))
+    return skew_join(located, described, order, hot=(in_orders, in_items)).select(
         "order_id",
         "customer_id",
         "order_item_id",

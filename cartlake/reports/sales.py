@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.money import money_total, to_cents
 from cartlake.functions.values import amount, empty_to_null
-from cartlake.operators.joins import fan_out, lookup
+from cartlake.operators.joins import HotKeys, fan_out, lookup
 from cartlake.operators.rows import one_row_per_key
 from cartlake.reports.lines import (
     categories,
@@ -63,6 +63,7 @@ def sales_per_state(
 ) -> DataFrame:
     """Publish the revenue of delivered orders by customer state."""
     load = Load(spark, source, load_date)
+    load.protect(target, table)
     report = revenue_by_state(load.orders, load.items, load.customers)
     return publish(report, target, file_format, table)
 
@@ -88,6 +89,7 @@ def sales_consolidated(
 ) -> DataFrame:
     """Publish delivered revenue and items sold by customer state and product category."""
     load = Load(spark, source, load_date)
+    load.protect(target, table)
     report = revenue_by_state_and_category(load.orders, load.items, load.products, load.customers)
     return publish(report, target, file_format, table)
 
@@ -134,16 +136,14 @@ def revenue_from_cleaned_tables(
         delivered(one_row_per_key(orders, ["order_id"])),
         one_row_per_key(customers, ["customer_id"]),
         ["customer_id"],
-        keys_like=orders,
     )
     described = lookup(
-        one_row_per_key(items, item_key),
+        one_row_per_key(items, item_key).select("order_id", "order_item_id", "product_id", "price"),
         one_row_per_key(products, ["product_id"]),
         ["product_id"],
-        keys_like=items,
     )
     return (
-        fan_out(located, described, ["order_id"], keys_like=items)
+        fan_out(located, described, ["order_id"], hot=HotKeys(items, ["order_id"]))
         .groupBy(*_GROUP)
         .agg(
             money_total(amount("price")).alias("sales_total"),

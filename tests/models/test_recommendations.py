@@ -4,9 +4,7 @@ from itertools import permutations
 import pytest
 
 from cartlake.models.recommendations import (
-    MIN_FOLLOWERS,
     PRIOR_BUYERS,
-    REACH,
     product_recommendations,
     recommendation_backtest,
 )
@@ -32,18 +30,13 @@ def score_the_whole_catalog(source, k):
     bought = {buyer: list(dict.fromkeys(ids)) for buyer, ids in tables.sql(SEQUENCES).fetchall()}
     listed = {row[0] for row in tables.sql(f"FROM products WHERE load_date = '{DAY}'").fetchall()}
     buyers = Counter(product for sequence in bought.values() for product in sequence)
-    followers = Counter(
-        (anchor, product)
-        for sequence in bought.values()
-        for (here, anchor), (there, product) in permutations(enumerate(sequence), 2)
-        if abs(here - there) <= REACH
-    )
+    followers = Counter(pair for owned in bought.values() for pair in permutations(owned, 2))
 
     def score(product, anchors):
         by_rules = [
             followers[anchor, product] / (buyers[anchor] + PRIOR_BUYERS)
             for anchor in anchors
-            if followers[anchor, product] >= MIN_FOLLOWERS
+            if followers[anchor, product] >= 2
         ]
         return max([buyers[product] / (len(bought) + PRIOR_BUYERS), *by_rules])
 

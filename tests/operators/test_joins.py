@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import TASK_ROWS_SETTING, fan_out, hot_keys, lookup, skew_join
+from cartlake.operators.joins import TASK_ROWS_SETTING, HotKeys, fan_out, lookup, skew_join
 from cartlake.operators.weights import attach, tally
 from cartlake.sources.scratch import materialize
 from tests.support import bag, physical_plan, settings
@@ -49,12 +49,12 @@ def test_attached_counts_equal_the_rows_of_the_plain_join(left, right, as_if_lar
 
 @pytest.mark.parametrize("hot_key", [0, None])
 @pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_a_third_of_the_rows_as_exact_copies_is_spread_over_the_tasks(
+def test_a_third_of_the_rows_as_exact_copies_in_one_small_file_is_spread_over_the_tasks(
     spark, hot_key, hot_side, as_if_large
 ):
     rows = 60_000
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
-    skewed = spark.range(rows, numPartitions=64).select(key.alias("key"))
+    skewed = materialize(spark.range(rows, numPartitions=1).select(key.alias("key")))
     even = spark.range(rows).toDF("key")
     with settings(spark, {TASK_ROWS_SETTING: "300", "spark.sql.shuffle.partitions": "16"}):
         if hot_side == "left":
@@ -67,12 +67,23 @@ def test_a_third_of_the_rows_as_exact_copies_is_spread_over_the_tasks(
 
 def test_without_hot_keys_the_plan_is_the_plain_join(spark, as_if_large, capsys):
     even = spark.range(100).toDF("key")
-    assert hot_keys(even, ["key"]) is None
+    assert HotKeys(even, ["key"]).of(["key"]) is None
     assert "salt" not in physical_plan(skew_join(even, even, ["key"]), capsys)
 
 
-def test_small_files_are_not_even_sampled(spark, left):
-    assert hot_keys(materialize(left), KEYS) is None
+def test_derived_facts_are_not_sampled_but_split_by_adaptive_execution(spark, as_if_large, capsys):
+    keyed_rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    facts, totals = keyed_rows.distinct().repartition(16), keyed_rows.groupBy("key").count()
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, small_tasks):
+        joined = lookup(facts, totals, ["key"]).groupBy("key").agg(F.sum("count"), F.max("id"))
+        assert (0, 20_000**2, 59_997) in joined.collect()
+    plan = physical_plan(joined, capsys)
+    assert "skew=true" in plan and "salt" not in plan
 
 
 @pytest.mark.parametrize("join", [lookup, skew_join])

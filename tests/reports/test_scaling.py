@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.models.recommendations import learn_rules
 from cartlake.plans.jobs import TABLE_JOBS
+from cartlake.reports.baskets import product_families
 from cartlake.reports.bestsellers import top_products_per_state
+from cartlake.reports.buyers import totals_per_buyer
 from cartlake.reports.sales import revenue_by_state, sales_consolidated, sales_per_state
 from cartlake.schemas import ARCHIVE_TYPES, SHOP_TABLES
 from cartlake.sources.loads import Load, archive_path
-from tests.support import DAY, physical_plan
+from tests.support import DAY, bag, physical_plan
 
 REPEATS = 50_000
 
@@ -56,6 +59,27 @@ def test_a_job_does_not_pair_up_the_rows_of_a_key(spark, one_key, job):
     assert TABLE_JOBS[job](spark, one_key).collect()
 
 
+@pytest.mark.parametrize("job", ["product_recommendations", "recommendation_backtest"])
+def test_recommending_does_not_pair_up_the_rows_of_a_key(spark, one_key, job):
+    """Every buyer already has the only product, so there is nothing to recommend or to hide."""
+    assert TABLE_JOBS[job](spark, one_key).collect() == []
+
+
+def test_contested_orders_are_not_paired_with_the_buyers_of_a_crowded_record(spark):
+    record = "explode(array('crowded', string(id))) AS customer_id"
+    orders = spark.range(REPEATS).selectExpr("string(id) AS order_id", record)
+    customers = spark.range(REPEATS).selectExpr("string(id) AS customer_unique_id", record)
+    assert bag(totals_per_buyer(orders, customers).select("order_count")) == {(REPEATS,): REPEATS}
+
+
+def test_the_products_of_two_identical_orders_are_not_paired_up(spark):
+    items = spark.range(2 * REPEATS).selectExpr("id % 2 AS order_id", "id div 2 AS product_id")
+    assert bag(product_families(items).drop("product_id")) == {(0, REPEATS): REPEATS}
+
+    purchases = items.selectExpr("order_id customer_unique_id", "product_id", "product_id + 1 step")
+    assert learn_rules(purchases, items).count() == REPEATS
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_filters_and_column_lists_reach_the_scans(spark, unruly, capsys, request, large):
     if large:

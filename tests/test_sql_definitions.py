@@ -1,11 +1,15 @@
 """Every job that plain SQL can state gives the same rows as that SQL does in DuckDB."""
 
 import re
+from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import cartlake
+from cartlake.operators.joins import HotKeys
 from cartlake.plans.backfill import sales_history_backfill
 from cartlake.plans.catalog import publish_to_catalog
 from cartlake.plans.jobs import TABLE_JOBS
@@ -18,7 +22,8 @@ JOBS = {
     "publish_to_catalog": publish_to_catalog,
     "sales_history_backfill": sales_history_backfill,
 }
-DEFINITIONS = sorted(Path(cartlake.__file__).parent.glob("*/sql/*.sql"))
+SQL_FILES = Path(cartlake.__file__).parent.glob("*/sql/*.sql")
+DEFINITIONS = sorted(path for path in SQL_FILES if path.stem in JOBS)
 
 pytestmark = pytest.mark.parametrize("definition", DEFINITIONS, ids=lambda path: path.stem)
 
@@ -33,9 +38,38 @@ def test_on_the_sample(spark, definition, sample):
     check(spark, definition, sample)
 
 
-def test_on_skewed_and_faulty_tables(spark, definition, unruly, as_if_large, capsys):
-    plan = physical_plan(check(spark, definition, unruly), capsys)
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+@pytest.fixture
+def seen(monkeypatch):
+    """The frames that a job writes on the way to its result, and those that it samples."""
+    frames = SimpleNamespace(written=[], sampled=[])
+
+    def record(kind, into):
+        original = kind.__init__
+
+        def recording(self, rows, *rest):
+            into.append(rows)
+            original(self, rows, *rest)
+
+        monkeypatch.setattr(kind, "__init__", recording)
+
+    record(DataFrameWriter, frames.written)
+    record(HotKeys, frames.sampled)
+    return frames
+
+
+def test_on_skewed_and_faulty_tables(spark, definition, unruly, as_if_large, seen, capsys):
+    result = check(spark, definition, unruly)
+
+    for rows in [*seen.written, result]:
+        plan = physical_plan(rows, capsys)
+        assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+    samples_per_table_and_load = Counter(
+        (file, *re.findall(r"EqualTo\(load_date,(.*?)\)", physical_plan(rows, capsys)))
+        for rows in seen.sampled
+        for file in rows.inputFiles()
+        if unruly in file
+    )
+    assert max(samples_per_table_and_load.values(), default=0) <= 1
 
 
 def test_on_empty_tables(spark, definition, empty):
