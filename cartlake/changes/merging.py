@@ -1,10 +1,15 @@
-"""How far a stored table has come. Its commit note is the newest load date merged into it."""
+"""How far a stored table has come, and which version of each load went into it.
+
+Its commit note is the newest load date merged. A *receipt* is an empty file, left after a merge,
+whose name holds the load's date and version. A run that stops before leaving it merges again.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from cartlake.dates import as_date
+from cartlake.sources import files
 from cartlake.sources.stored import StoredTable
 
 
@@ -12,3 +17,13 @@ def newest_merged(table: StoredTable) -> date:
     """The newest load in the table; the earliest date there is, if it was never written."""
     stored = table.current()
     return date.min if stored is None else as_date(stored.note)
+
+
+def leave_receipt(table: StoredTable, day: date, version: str) -> None:
+    files.touch(table.spark, f"{table.root}/_merged/{table.current().number:010}_{day}_{version}")
+
+
+def merged_versions(table: StoredTable) -> dict[date, str]:
+    """The version in which each load was last merged."""
+    receipts = files.glob(table.spark, f"{table.root}/_merged/*_*_*")
+    return {as_date(day): version for _, day, version in (r.rsplit("_", 2) for r in receipts)}

@@ -9,15 +9,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.changes.merging import newest_merged
+from cartlake.changes.merging import leave_receipt, merged_versions, newest_merged
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, days_before
 from cartlake.functions.values import utc_date
 from cartlake.operators.compare import compare_value_sets, keys_with_different_rows
 from cartlake.operators.joins import lookup
-from cartlake.operators.rows import nulls_last
+from cartlake.operators.rows import nulls_last, stack
 from cartlake.schemas import ddl
-from cartlake.sources import files
-from cartlake.sources.loads import Load, load_dates, read_loads
+from cartlake.sources.loads import Load, load_dates, load_versions, read_loads
 from cartlake.sources.scratch import materialize, scratch_path
 from cartlake.sources.stored import StoredTable
 
@@ -48,22 +47,36 @@ def order_snapshot_diff(
     return order_changes(old.orders, Load(spark, source, load_date).orders)
 
 
-def merge_order_load(table: StoredTable, orders: DataFrame, load_date: DateLike) -> None:
-    """Merge one snapshot into the table of current orders, with a single shuffle.
+def merge_order_load(
+    table: StoredTable, orders: DataFrame, load_date: DateLike, other_loads: DataFrame | None = None
+) -> None:
+    """Merge one snapshot into the table of current orders.
 
     An order keeps its smallest row of the newest load that held it, and is flagged ``is_deleted``
-    while a newer load lacks it. Loads can be merged in any order and any number of times.
+    while a newer load lacks it. Loads can be merged in any order and any number of times, and a
+    corrected load overrules what was merged for its date before.
+
+    Args:
+        other_loads: The other merged loads, with their ``load_date``. Orders that a correction has
+            taken out of this load are restored from them.
     """
     load_date = as_date(load_date)
     attributes = [name for name in orders.columns if name != "order_id"]
-    rows = orders.where(F.col("order_id").isNotNull()).withColumns(
-        {"first_load_date": F.lit(load_date), "last_load_date": F.lit(load_date)}
-    )
-    rows = rows.unionByName(table.read(rows.schema))
+    rows = _sightings(orders.withColumn("load_date", F.lit(load_date)))
+    stored = table.read(rows.schema)
+    if other_loads is not None:
+        rests_on_load = F.lit(load_date).isin(F.col("first_load_date"), F.col("last_load_date"))
+        unconfirmed = stored.where(rests_on_load).select("order_id")
+        withdrawn = materialize(unconfirmed.subtract(orders.select("order_id").distinct()))
+        if not withdrawn.isEmpty():
+            stored = stored.join(withdrawn, "order_id", "left_anti")
+            restored = lookup(other_loads, withdrawn, ["order_id"], "left_semi")
+            rows = rows.unionByName(_sightings(restored))
+    rows = stack([rows, stored.withColumn("is_stored", F.lit(True))])
     newest_load = max(load_date, newest_merged(table))
 
     newest_first = -F.unix_date("last_load_date")
-    winner = F.min(F.struct(newest_first, nulls_last(attributes).alias("row")))["row"]
+    winner = F.min(F.struct(newest_first, "is_stored", nulls_last(attributes).alias("row")))["row"]
     merged = rows.groupBy("order_id").agg(
         *(winner[name].alias(name) for name in attributes),
         F.min("first_load_date").alias("first_load_date"),
@@ -73,18 +86,26 @@ def merge_order_load(table: StoredTable, orders: DataFrame, load_date: DateLike)
     table.replace(merged, note=newest_load.isoformat())
 
 
+def _sightings(orders: DataFrame) -> DataFrame:
+    days = dict.fromkeys(["first_load_date", "last_load_date"], F.col("load_date"))
+    return orders.where(F.col("order_id").isNotNull()).withColumns(days).drop("load_date")
+
+
 def orders_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the order snapshots into one current table that also remembers vanished orders.
 
-    An existing table takes only the loads that it has not had yet, however old they are.
+    An existing table takes only the loads that are new or have changed, however old they are.
     """
     table = StoredTable(spark, target or scratch_path(spark, "current-orders"))
-    for day in load_dates(spark, source, "shop_orders"):
-        receipt = f"{table.root}/_merged/{day}"
-        if not files.exists(spark, receipt):
-            merge_order_load(table, Load(spark, source, day).orders, day)
-            files.touch(spark, receipt)
-    columns = dict(read_loads(spark, source, "shop_orders").drop("load_date").dtypes)
+    merged, loads = merged_versions(table), read_loads(spark, source, "shop_orders")
+    for day, version in load_versions(spark, source, "shop_orders").items():
+        if merged.get(day) != version:
+            other_loads = None
+            if day <= (newest := newest_merged(table)):
+                other_loads = loads.where((loads.load_date != day) & (loads.load_date <= newest))
+            merge_order_load(table, Load(spark, source, day).orders, day, other_loads)
+            leave_receipt(table, day, version)
+    columns = dict(loads.drop("load_date").dtypes)
     return table.read(ddl({**columns, **_BOOKKEEPING}))
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.changes.merging import newest_merged
+from cartlake.changes.merging import leave_receipt, merged_versions, newest_merged
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, days_before
 from cartlake.operators.rows import one_row_per_key
 from cartlake.reports.pricing import exact_tiers
 from cartlake.session import side_by_side
-from cartlake.sources.loads import Load, load_dates, read_loads
+from cartlake.sources.loads import Load, load_versions, read_loads
 from cartlake.sources.scratch import scratch_path
 from cartlake.sources.stored import StoredTable
 
@@ -19,12 +22,12 @@ def extend_history(history: DataFrame, products: DataFrame, load_date: DateLike)
     """Add the newest snapshot to a table of product versions with ``valid_from`` and ``valid_to``.
 
     A version that the snapshot lacks or contradicts ends on ``load_date``, exclusive, and what the
-    snapshot says instead begins then. An earlier merge of the same date is taken back first, so a
-    load can be merged again, also after it was corrected.
+    snapshot says instead begins then. Whatever was merged for that date or later ones is taken back
+    first, so a load can be merged again, also after it was corrected.
     """
     day = F.lit(as_date(load_date))
     history = history.where(F.col("valid_from") < day).withColumn(
-        "valid_to", F.nullif("valid_to", day)
+        "valid_to", F.when(F.col("valid_to") < day, F.col("valid_to"))
     )
     version = F.struct(*products.columns)
     is_open = F.col("valid_to").isNull()
@@ -55,10 +58,15 @@ def read_history(table: StoredTable, products: DataFrame) -> DataFrame:
     return table.read(products.withColumns({"valid_from": no_date, "valid_to": no_date}).schema)
 
 
-def merge_product_load(table: StoredTable, products: DataFrame, load_date: DateLike) -> None:
-    """Merge one snapshot into the stored history. Loads must come in order."""
+def merge_product_load(
+    table: StoredTable, products: DataFrame, load_date: DateLike, roll_back: bool = False
+) -> None:
+    """Merge one snapshot into the stored history.
+
+    Loads must come in order, unless the history may ``roll_back`` and forget the later ones.
+    """
     load_date = as_date(load_date)
-    if load_date < newest_merged(table):
+    if load_date < newest_merged(table) and not roll_back:
         raise ValueError(f"the history under {table.root} already goes beyond {load_date}")
     extended = extend_history(read_history(table, products), products, load_date)
     table.replace(extended, note=load_date.isoformat())
@@ -67,13 +75,19 @@ def merge_product_load(table: StoredTable, products: DataFrame, load_date: DateL
 def product_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Condense the daily product snapshots into one row per version with its validity period.
 
-    An existing history takes the loads from its newest one on, which may since have been corrected.
+    An existing history is rolled back to the earliest load that is new or has changed, and takes
+    all loads from there on.
     """
     table = StoredTable(spark, target or scratch_path(spark, "product-history"))
-    resume_from = newest_merged(table)
-    for day in load_dates(spark, source, "products"):
-        if day >= resume_from:
-            merge_product_load(table, Load(spark, source, day).products, day)
+    versions = load_versions(spark, source, "products")
+    merged, newest = merged_versions(table), newest_merged(table)
+
+    def is_current(day: date) -> bool:
+        return day <= newest and merged.get(day) == versions[day]
+
+    for day in dropwhile(is_current, versions):
+        merge_product_load(table, Load(spark, source, day).products, day, roll_back=True)
+        leave_receipt(table, day, versions[day])
     return read_history(table, read_loads(spark, source, "products").drop("load_date"))
 
 

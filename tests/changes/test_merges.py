@@ -1,20 +1,25 @@
 """Stored tables end the same however often, and in whatever order, loads are merged into them."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake import changes
 from cartlake.changes.orders import merge_order_load, order_changes, orders_upsert
 from cartlake.changes.products import merge_product_load, product_history
 from cartlake.changes.sales import apply_changes, sales_incremental_update
 from cartlake.reports.sales import sales_consolidated
 from cartlake.sources.loads import Load
 from cartlake.sources.stored import StoredTable
+from tests.made_up import unruly_tables
 from tests.support import (
     DAY,
     DAY_AFTER,
     DAY_BEFORE,
     MONTH_BEFORE,
     add_file,
+    assert_matches_sql,
     bag,
     table_of,
     write_archive,
@@ -62,11 +67,27 @@ def test_a_later_run_merges_only_the_order_loads_that_are_new_even_if_old(spark,
     assert table.current().number == 1
 
 
-def test_a_second_run_merges_only_the_newest_product_load_to_no_effect(spark, unruly, table):
+def test_a_second_run_merges_no_product_load(spark, unruly, table):
     first = bag(product_history(spark, unruly, table.root))
     merges = table.current().number
     assert bag(product_history(spark, unruly, table.root)) == first
-    assert table.current().number == merges + 1
+    assert table.current().number == merges
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(orders_upsert, "shop_orders"), (product_history, "products")]
+)
+def test_late_loads_late_rows_and_corrections_end_as_a_rebuild(spark, tmp_path, job, name):
+    rows, target = unruly_tables(seed=5)[name], str(tmp_path / "stored")
+    deliveries = {
+        "a load and some rows missing": [row for row in rows[::2] if row["load_date"] != DAY],
+        "complete": rows,
+        "rows withdrawn": [r for at, r in enumerate(rows) if at % 3 == 0 or r["load_date"] == DAY],
+    }
+    for state, delivered in deliveries.items():
+        source = write_archive(tmp_path / state, {name: delivered})
+        definition = Path(changes.__file__).with_name("sql") / f"{job.__name__}.sql"
+        assert_matches_sql(job(spark, source, target), definition.read_text("utf-8"), source)
 
 
 def test_a_corrected_product_load_replaces_its_earlier_merge(spark, table):
