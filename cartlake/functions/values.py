@@ -1,7 +1,8 @@
 """Read numbers and times out of exported text. What cannot be read is null, never an error.
 
-The functions also accept columns that already have the right type, so a report runs unchanged on
-text exports and on the typed raw layer.
+The functions also accept columns that already have the right type, so a report runs on text exports
+and on the typed raw layer alike. Only text shows whether a value was missing or unreadable, so a
+count of the values that are present, such as the items sold, can be lower on the raw layer.
 """
 
 from __future__ import annotations

@@ -48,28 +48,36 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
     return profile_by_load(read_shop_tables(spark, source))
 
 
-def volume_changes(tables: Mapping[str, DataFrame], max_daily_change: float = 0.05) -> DataFrame:
-    """Per table and load: its rows against the load before, and a ``verdict`` on the difference.
-
-    Snapshots are full, so they change slowly. One that ``shrank`` or ``jumped`` by more than
-    ``max_daily_change`` per day in between was probably cut off or sent twice.
+def volume_changes(
+    tables: Mapping[str, DataFrame], max_daily_percent: int = 5, max_percent: int = 40
+) -> DataFrame:
+    """For every table and every load of any: its rows against the load before, and a ``verdict``.
+
+    Snapshots are full, so they change slowly. One that is ``absent``, or that ``shrank`` or
+    ``jumped`` by more than ``max_daily_percent`` per day in between, was probably cut off or sent
+    twice. However long the gap, a change of more than ``max_percent`` is never ``steady``.
     """
     loads = stack(
         rows.select(F.lit(name).alias("table_name"), "load_date") for name, rows in tables.items()
     )
+    counts = [F.count_if(F.col("table_name") == name) for name in tables]
     history = Window.partitionBy("table_name").orderBy("load_date")
     previous = F.lag("row_count").over(history)
-    change = F.col("row_count") - previous
-    leeway = previous * F.datediff("load_date", F.lag("load_date").over(history)) * max_daily_change
+    change = 100 * (F.col("row_count") - previous)
+    days_between = F.datediff("load_date", F.lag("load_date").over(history))
+    leeway = previous * F.least(days_between * max_daily_percent, F.lit(max_percent))
     verdict = (
-        F.when(previous.isNull(), "first")
+        F.when(F.col("row_count") == 0, "absent")
+        .when(previous.isNull(), "first")
         .when(change < -leeway, "shrank")
         .when(change > leeway, "jumped")
         .otherwise("steady")
     )
     return (
-        loads.groupBy("table_name", "load_date")
-        .agg(F.count("*").alias("row_count"))
+        loads.groupBy("load_date")
+        .agg(F.map_from_arrays(F.lit(list(tables)), F.array(*counts)).alias("counts"))
+        .select("load_date", F.explode("counts").alias("table_name", "row_count"))
+        .select("table_name", "load_date", "row_count")
         .withColumns({"previous_count": previous, "verdict": verdict})
     )
 

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
-from cartlake.functions.values import utc_time
+from cartlake.functions.values import TEXT, utc_time
 from cartlake.reports.lines import is_delivered
+from cartlake.sources.formats import CSV
 from cartlake.sources.loads import Load
 from cartlake.sources.quarantine import write_with_quarantine
 from cartlake.sources.scratch import scratch_path
+from cartlake.sources.snapshots import SnapshotTable
 
 # In the order in which they happen.
 MILESTONES = (
@@ -46,9 +48,22 @@ def order_timeline_validation(
     source: str,
     load_date: DateLike = DEFAULT_LOAD_DATE,
     target: str | None = None,
+    landing_root: str | None = None,
 ) -> DataFrame:
-    """Store the valid orders, quarantine the others whole, and return what was quarantined."""
-    checked = with_fault(Load(spark, source, load_date).orders)
+    """Store the valid orders, quarantine the others whole, and return what was quarantined.
+
+    The orders are judged as they were received, since typing has made unreadable times null. For a
+    raw layer as ``source`` they are therefore read from its lake's ``landing_root``.
+    """
+    load = Load(spark, source, load_date)
+    load.protect(target)
+    orders = load.orders
+    if any(kind != TEXT for name, kind in orders.dtypes if name in TIMES):
+        if landing_root is None:
+            raise ValueError(f"{source} is typed and hides unreadable times; give a landing_root")
+        landed = SnapshotTable(spark, f"{landing_root}/shop_orders", CSV)
+        orders = landed.read(load.date).select(*orders.columns)
+    checked = with_fault(orders)
     target = target or scratch_path(spark, "validated-orders")
     stored = write_with_quarantine(checked, F.col("fault").isNotNull(), target)
     return stored.quarantined.select("order_id", "order_status", "fault")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, as_date, date_range
+from cartlake.dates import DEFAULT_LOAD_DATE, DateLike, date_range
 from cartlake.functions.values import seconds_between, utc_date, utc_month, utc_time
 from cartlake.operators.ranking import rank_values, value_at
 from cartlake.operators.weights import COPIES
@@ -16,7 +16,6 @@ from cartlake.sources.loads import Load
 
 SECONDS_PER_DAY = 86_400
 ABANDONED_STATUSES = ("canceled", "out_of_stock")
-BACKLOG_START = date(2024, 1, 1)
 
 
 def is_late() -> Column:
@@ -119,10 +118,14 @@ def open_order_backlog(
     spark: SparkSession,
     source: str,
     load_date: DateLike = DEFAULT_LOAD_DATE,
-    first_day: DateLike = BACKLOG_START,
+    first_day: DateLike | None = None,
 ) -> DataFrame:
-    """Reconstruct how many orders were waiting or in transit on each day up to the load date."""
-    return backlog_by_day(Load(spark, source, load_date).orders, first_day, as_date(load_date))
+    """Reconstruct how many orders were waiting or in transit on each day up to the load date.
+
+    By default, the days begin with the year before the load's.
+    """
+    load = Load(spark, source, load_date)
+    return backlog_by_day(load.orders, first_day or date(load.date.year - 1, 1, 1), load.date)
 
 
 def _changes(*changes: tuple[str, Column, int]) -> Column:

@@ -107,6 +107,7 @@ def product_price_tiers(
 ) -> DataFrame:
     """Publish the product catalog with a low, medium or high price tier."""
     load = Load(spark, source, load_date)
+    load.protect(target, table)
     catalog = catalog_with_tiers(load.products, sketched_tiers(load.items))
     return publish(stamp(catalog, load.date), target, file_format, table)
 
@@ -140,9 +141,12 @@ def price_cuts_approx(spark: SparkSession, source: str) -> DataFrame:
 
 def price_cuts_exact(spark: SparkSession, source: str) -> DataFrame:
     """Compute the exact price-tier cuts of all loads, to audit the approximate ones by."""
-    means = exact_mean_prices(read_loads(spark, source, "order_items"))
+    means = materialize(exact_mean_prices(read_loads(spark, source, "order_items")))
     cuts = exact_quantiles(means, ["load_date"], "avg_price", CUT_QUANTILES)
-    return cuts.withColumnRenamed("value_count", "product_count")
+    every_load = means.select("load_date").distinct()
+    return every_load.join(cuts, "load_date", "left").select(
+        "load_date", F.zeroifnull("value_count").alias("product_count"), *CUT_QUANTILES
+    )
 
 
 def with_group_tiers(means: DataFrame, group: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- The exact price-tier cuts of every load that has a readable price.
+-- The exact price-tier cuts of every load; null for one without a readable price.
 WITH sums AS (
     SELECT load_date,
            (sum(TRY_CAST(price AS DECIMAL(24, 6))) * 1000000)::HUGEINT AS millionths,
@@ -11,10 +11,9 @@ WITH sums AS (
            ((2 * millionths + sign(millionths) * n) // (2 * n) * 0.000001)::DECIMAL(24, 6)
                AS avg_price
     FROM sums
-    WHERE n > 0
 )
 SELECT load_date,
-       count(*) AS product_count,
+       count(avg_price) AS product_count,
        quantile_disc(avg_price, 0.33) AS low_cut,
        quantile_disc(avg_price, 0.66) AS high_cut
 FROM means

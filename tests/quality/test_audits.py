@@ -1,13 +1,18 @@
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartlake.plans.jobs import run_job
+from cartlake.plans.lake import Lake
+from cartlake.plans.raw import promote_tables
 from cartlake.quality.keys import key_health
 from cartlake.quality.profiles import control_totals, volume_changes
 from cartlake.quality.timelines import order_timeline_validation
+from cartlake.reports.pricing import price_cuts_exact
 from cartlake.sources.loads import Load
-from tests.support import DAY, DAY_AFTER, DAY_BEFORE, MONTH_BEFORE, bag
+from tests.support import DAY, DAY_AFTER, DAY_BEFORE, MONTH_BEFORE, bag, table_of, write_archive
 
 
 def test_valid_and_quarantined_orders_together_are_the_whole_load(spark, unruly, tmp_path):
@@ -58,11 +63,39 @@ def test_control_totals_add_numbers_seconds_and_lengths(spark):
     )
 
 
-def test_a_load_may_change_more_the_longer_ago_the_previous_one_is(spark):
-    sizes = {MONTH_BEFORE: 50, DAY_BEFORE: 100, DAY: 200, DAY_AFTER: 20}
+def loads_of(spark, sizes):
     rows = [(day,) for day, size in sizes.items() for _ in range(size)]
+    return spark.createDataFrame(rows, "load_date date")
 
-    changes = volume_changes({"t": spark.createDataFrame(rows, "load_date date")})
 
+def test_a_load_may_change_more_the_longer_ago_the_previous_one_is(spark):
+    sizes = {MONTH_BEFORE: 100, DAY_BEFORE: 130, DAY: 169, DAY_AFTER: 130}
+    changes = volume_changes({"t": loads_of(spark, sizes)})
     verdicts = [row.verdict for row in changes.orderBy("load_date").collect()]
     assert verdicts == ["first", "steady", "jumped", "shrank"]
+
+
+def test_absent_halved_and_doubled_loads_are_flagged_across_any_gap(spark):
+    sizes = {"absent": 0, "shrank": 50, "jumped": 200}
+    tables = {name: loads_of(spark, {MONTH_BEFORE: 100, DAY: n}) for name, n in sizes.items()}
+    later = volume_changes(tables).where(F.col("load_date") == DAY)
+    assert bag(later) == bag((name, DAY, size, 100, name) for name, size in sizes.items())
+
+
+def test_a_load_without_a_readable_price_still_has_a_row_of_cuts(spark, tmp_path):
+    source = write_archive(tmp_path, {"order_items": table_of("product_id price", ("p", "n/d"))})
+    assert price_cuts_exact(spark, source).collect() == [(DAY, 0, None, None)]
+
+
+def test_a_lake_shows_the_same_faults_as_the_archive(spark, sample, tmp_path):
+    lake = Lake.under(spark, str(tmp_path))
+    lake.landing("shop_orders").write(Load(spark, sample, DAY).orders, DAY)
+    promote_tables(lake, DAY, ["shop_orders"])
+
+    run_job(lake, "order_timeline_validation", DAY)
+
+    found = spark.read.parquet(lake.curated("order_timeline_validation")).select("fault").dropna()
+    assert bag(found) == bag(order_timeline_validation(spark, sample).select("fault"))
+    assert bag(found)["bad_time",] > 0
+    with pytest.raises(ValueError, match="hides unreadable times"):
+        order_timeline_validation(spark, lake.raw_root, DAY)
