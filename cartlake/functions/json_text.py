@@ -3,16 +3,27 @@
 Left to itself, ``from_json`` keeps the readable start of a cut-off document and ignores whatever
 follows a complete one. Both would let damaged payloads into the lake, so text is decoded only if it
 is exactly one JSON value.
+
+It also passes fractions through a double, and escapes emoji when it turns an array or object into
+text. So the text is *guarded* before it is decoded, and each leaf goes through ``exact_leaf``.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
+# Marks that no payload holds, since they are drawn anew by every process.
+_NUMBER_MARK, _BACKSLASH_MARK = f"<{uuid4().hex}>", f"<{uuid4().hex}>"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_WHOLE_NUMBER = r"(?!-0)-?[0-9]++(?![.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UP_TO_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING}|{_WHOLE_NUMBER})*+)({_NUMBER})'
 
 
 def is_blank(text: Column) -> Column:
@@ -49,7 +60,7 @@ def single_object(text: Column, schema: StructType) -> Column:
 
 def decode_unchecked(text: Column, schema: StructType) -> Column:
     """The records of text that is already known to be an object or an array of objects."""
-    return F.from_json(text, ArrayType(schema), _STANDARD_JSON)
+    return F.from_json(_guarded(text), ArrayType(schema), _STANDARD_JSON)
 
 
 def _decode(text: Column, schema: StructType, opening: str) -> Column:
@@ -57,14 +68,21 @@ def _decode(text: Column, schema: StructType, opening: str) -> Column:
     return F.when(opens_right & is_one_value(text), decode_unchecked(text, schema))
 
 
-def unescape_surrogates(leaf: Column) -> Column:
-    r"""Spell out emoji in a leaf that holds an array or object as JSON text.
+def exact_leaf(leaf: Column) -> Column:
+    r"""Finish a decoded leaf: strings and numbers as they were sent, and emoji spelled out.
 
-    Spark writes such a leaf with all characters unescaped except those beyond U+FFFF, which it
-    leaves as pairs like ``\uD83C\uDFE0``. Here the leaf is quoted as a JSON string, the quoting of
-    just those escapes is taken back, and the string is decoded again.
+    Every backslash that was sent is followed by a mark. So ``\uD83C`` can only be Spark's own
+    escape, in an array or object. Such a leaf is quoted as a JSON string, the quoting of just those
+    escapes is taken back, and the string is decoded again.
     """
-    quoted = F.regexp_replace(F.to_json(F.array(leaf)), r"(\\{4})|\\(\\uD[89A-F])", "$1$2")
-    is_json = leaf.rlike(r"^[\[{]") & F.json_array_length(F.format_string("[%s]", leaf)).isNotNull()
-    spelled_out = F.get_json_object(quoted, "$[0]")
-    return F.when(leaf.contains(r"\uD") & is_json, spelled_out).otherwise(leaf)
+    quoted = F.replace(F.to_json(F.array(leaf)), F.lit(r"\\uD"), F.lit(r"\uD"))
+    spelled_out = F.when(leaf.contains(r"\uD"), F.get_json_object(quoted, "$[0]")).otherwise(leaf)
+    marks = f'"?{_NUMBER_MARK}([-+.0-9eE]++)"?|{_BACKSLASH_MARK}'
+    needs_work = leaf.contains("\\") | leaf.contains(_NUMBER_MARK)
+    return F.when(needs_work, F.regexp_replace(spelled_out, marks, "$1")).otherwise(leaf)
+
+
+def _guarded(text: Column) -> Column:
+    """Turn each number that is not plainly whole into a marked string, and mark each backslash."""
+    numbers_kept = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.regexp_replace(numbers_kept, r"\\(?:\\|u005[cC])", f"$0{_BACKSLASH_MARK}")

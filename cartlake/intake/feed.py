@@ -48,7 +48,7 @@ def bad_responses(responses: DataFrame) -> DataFrame:
 def nested_records(good_responses: DataFrame) -> DataFrame:
     """One row per record, nested as it was sent, of responses that have all been judged good."""
     records = json_text.decode_unchecked(F.col("response_body"), FEED_SCHEMA)
-    return _unescaped(good_responses.select(F.inline(records)))
+    return _with_exact_leaves(good_responses.select(F.inline(records)))
 
 
 def response_records(
@@ -59,7 +59,7 @@ def response_records(
     numbered = responses.select("response_id", *keep, records).select(
         "response_id", (F.col("position") + 1).alias("record_no"), *keep, "record.*"
     )
-    return _unescaped(flatten(numbered))
+    return _with_exact_leaves(flatten(numbered), "response_id", *keep)
 
 
 def line_records(lines: DataFrame, *keep: str) -> DataFrame:
@@ -74,13 +74,13 @@ def line_records(lines: DataFrame, *keep: str) -> DataFrame:
         json_text.array_of_objects(line, FEED_SCHEMA),
         F.when(~json_text.is_blank(line), F.array(F.lit(None).cast(FEED_SCHEMA))),
     )
-    return _unescaped(flatten(lines.select(F.inline(records), *keep)))
+    return _with_exact_leaves(flatten(lines.select(F.inline(records), *keep)), *keep)
 
 
 def class_outlines(lines: DataFrame, *keep: str) -> DataFrame:
     """Like ``line_records`` without the long notes, and only for lines that are one JSON object."""
     records = json_text.single_object(F.col("json_line"), FEED_OUTLINE_SCHEMA)
-    return _unescaped(flatten(lines.select(F.inline(records), *keep)))
+    return _with_exact_leaves(flatten(lines.select(F.inline(records), *keep)), *keep)
 
 
 def landing_clearance(responses: DataFrame) -> DataFrame:
@@ -112,10 +112,8 @@ def _good_records(schema: StructType) -> Column:
     return F.when(F.col("http_status") < FIRST_ERROR_STATUS, records)
 
 
-def _unescaped(records: DataFrame) -> DataFrame:
-    return records.select(
-        *(
-            map_text_leaves(F.col(f.name), f.dataType, json_text.unescape_surrogates).alias(f.name)
-            for f in records.schema
-        )
+def _with_exact_leaves(records: DataFrame, *not_decoded: str) -> DataFrame:
+    decoded = records.drop(*not_decoded).schema
+    return records.withColumns(
+        {f.name: map_text_leaves(F.col(f.name), f.dataType, json_text.exact_leaf) for f in decoded}
     )

@@ -37,6 +37,7 @@ def test_a_body_cut_off_at_any_point_is_bad(spark):
 def test_a_leaf_that_is_no_string_becomes_compact_json_and_a_string_stays(spark):
     values = [7, -1.5, True, [], ["é", "🏠", "\\uD83C", '"\\🏠'], {"🏠": [1, {"a": None}]}]
     texts = ["🏠", "\\uD83C\\uDFE0", "[\\uD83C\\uDFE0]", ' a\n"b" ', "[1, 2]", "x" * 100_000]
+    texts += ['["\\uD83C\\uDFE0"]', '{"a":"\\uD83C\\uDFE0","b":1.50}', '\\" 1.50 \\']
     expected = {
         json.dumps({"observacoes": leaf}, ensure_ascii=escaped): (
             leaf if leaf in texts else json.dumps(leaf, ensure_ascii=False, separators=(",", ":"))
@@ -48,6 +49,13 @@ def test_a_leaf_that_is_no_string_becomes_compact_json_and_a_string_stays(spark)
     assert dict(notes.collect()) == expected
 
 
+def test_numbers_keep_every_digit(spark):
+    leaves = ["12345678901234567890.123", "1e400", "-0", "9" * 50, '[1.50,"2.50",{"a":-1E-400}]']
+    expected = {f'{{"id":7,"descricao":"0.10","observacoes":{leaf}}}': leaf for leaf in leaves}
+    notes = decoded(spark, list(expected)).select("json_line", "observacoes")
+    assert dict(notes.collect()) == expected
+
+
 def test_a_line_gives_no_row_its_records_or_one_row_of_nulls(spark):
     expected = {
         None: [],
