@@ -3,20 +3,26 @@
 An outer join of two streams needs a watermark, and would drop what arrives behind it. Here both
 streams instead set flags on a shared key of order and date. An order is listed as soon as it is
 unmatched and is taken off the list whenever its payment turns up, however late that is.
+
+The stream itself has no state. The flags are stored per date, and a batch reads and rewrites only
+the dates that it has events for. Setting a flag twice changes nothing, so a batch may be repeated.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.session import side_by_side
 from cartlake.sources.scratch import scratch_path
-from cartlake.streaming.runtime import read_stream, start_updates
-from cartlake.streaming.upserts import UpsertTable
+from cartlake.sources.snapshots import SnapshotTable, columns_to_load_date, distinct_load_dates
+from cartlake.sources.stored import StoredTable
+from cartlake.streaming.runtime import read_stream, start
 
 _ORDERED, _PAID, _PAID_NEXT_DAY = 1, 2, 4
-_SCHEMA = "order_id string, load_date date, flags int"
 
 
 def start_payment_match(
@@ -30,14 +36,14 @@ def start_payment_match(
     )
     paid = payments.select("order_id", F.inline(F.array(same_day, day_before)))
     events = ordered.unionByName(paid).where(F.col("order_id").isNotNull())
-    updates = _combine_flags(events).where(_has(_ORDERED))
-    return start_updates(updates, _table(orders.sparkSession, target).upsert, target, interval)
+    writer = events.writeStream.foreachBatch(lambda batch, _: _apply(batch, target))
+    return start(writer, target, interval)
 
 
 def read_unmatched_orders(spark: SparkSession, target: str) -> DataFrame:
     """Each order and load without a payment, and whether one came on the ``next_day``."""
-    outcome = F.when(_has(_PAID_NEXT_DAY), "next_day").otherwise("missing")
-    return _table(spark, target).read().select("order_id", "load_date", outcome.alias("outcome"))
+    stored = _unmatched(spark, target).read_all("order_id string, outcome string")
+    return columns_to_load_date(stored).select("order_id", "load_date", "outcome")
 
 
 def stream_order_payment_match(
@@ -51,17 +57,27 @@ def stream_order_payment_match(
     return read_unmatched_orders(spark, target)
 
 
-def _table(spark: SparkSession, target: str) -> UpsertTable:
-    return UpsertTable(spark, target, _SCHEMA, _still_unpaid)
+def _apply(events: DataFrame, target: str) -> None:
+    spark = events.sparkSession
+    outcome = F.when(_has(_PAID_NEXT_DAY), "next_day").otherwise("missing").alias("outcome")
 
+    def update(day: date) -> None:
+        flags = StoredTable(spark, f"{target}/flags/{day}")
+        new = events.where(F.col("load_date") == day).drop("load_date")
+        known = new.unionByName(flags.read(new.schema))
+        flags.replace(known.groupBy("order_id").agg(F.bit_or("flags").alias("flags")))
+        unpaid = flags.read(new.schema).where(_has(_ORDERED) & ~_has(_PAID))
+        _unmatched(spark, target).write(unpaid.select("order_id", outcome), day)
 
-def _still_unpaid(updates: DataFrame) -> DataFrame:
-    """The stream's state remembers the matched orders, so the table can forget them."""
-    return _combine_flags(updates).where(~_has(_PAID))
+    events.persist()
+    try:
+        side_by_side(spark, update, distinct_load_dates(events))
+    finally:
+        events.unpersist()
 
 
-def _combine_flags(events: DataFrame) -> DataFrame:
-    return events.groupBy("order_id", "load_date").agg(F.bit_or("flags").alias("flags"))
+def _unmatched(spark: SparkSession, target: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{target}/unmatched")
 
 
 def _has(flag: int) -> Column:

@@ -20,9 +20,11 @@ from tests.support import (
     DAY,
     DAY_AFTER,
     DAY_BEFORE,
+    MONTH_BEFORE,
     add_file,
     assert_matches_sql,
     bag,
+    files_under,
     table_of,
     write_archive,
 )
@@ -74,6 +76,25 @@ def test_an_order_leaves_the_unmatched_list_whenever_its_payment_turns_up(spark,
     assert outcomes() == [("o", DAY, "next_day")]
     add_file(source, "order_payments", table_of("order_id load_date", ("o", DAY)))
     assert outcomes() == []
+
+
+def test_a_batch_of_payments_touches_only_its_own_dates_and_keeps_no_state(spark, tmp_path):
+    orders = table_of("order_id load_date", ("o", MONTH_BEFORE), ("o", DAY))
+    source, target = write_archive(tmp_path, {"shop_orders": orders}), tmp_path / "target"
+    stream_order_payment_match(spark, source, str(target))
+    old_folders = [target / "flags" / str(MONTH_BEFORE), target / "unmatched/YEAR=2025/MONTH=04"]
+    before = list(map(files_under, old_folders))
+
+    add_file(source, "order_payments", table_of("order_id", ("o",)))
+
+    unmatched = stream_order_payment_match(spark, source, str(target))
+    assert unmatched.collect() == [("o", MONTH_BEFORE, "missing")]
+    assert all(before) and list(map(files_under, old_folders)) == before
+    assert not (target / "_checkpoint" / "state").exists()
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, empty, tmp_path):
+    TABLE_JOBS["stream_order_status"](spark, empty, str(tmp_path / "target"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert "RocksDB" in (tmp_path / "target" / "_checkpoint" / "offsets" / "0").read_text()
 
