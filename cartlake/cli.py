@@ -12,19 +12,33 @@ from cartlake.plans.jobs import describe_jobs, run_job
 from cartlake.plans.lake import Lake
 from cartlake.session import get_session
 
+_LAYERS = ("inbox", "landing", "raw", "curated")
+# Dates that some jobs take besides the date of the load, from which they are otherwise derived.
+_JOB_DATES = {
+    "train_before": "first day that the freight and delay models do not learn from",
+    "first_monday": "first day that the demand forecast learns from",
+    "first_day": "first day of the order backlog",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Its name and date are checked before Spark is started."""
-    arguments = _parser().parse_args(argv)
+    """Run one job. Its name and dates are checked before Spark is started."""
+    parser = _parser()
+    given = vars(parser.parse_args(argv))
+    roots = [given[layer] for layer in _LAYERS]
+    if not (given["lake"] or all(roots)):
+        parser.error("give --lake, or all of --inbox, --landing, --raw and --curated")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
     run_job(
-        Lake.under(get_session(arguments.job), arguments.lake, arguments.inbox),
-        arguments.job,
-        arguments.date,
-        source=arguments.source,
-        file_format=arguments.format,
-        database=arguments.database,
+        Lake.under(get_session(given["job"]), given["lake"], *roots, dict(given["manifest"])),
+        given["job"],
+        given["date"],
+        source=given["source"],
+        file_format=given["format"],
+        database=given["database"],
+        resume=not given["start_over"],
+        **{name: given[name] for name in _JOB_DATES if given[name]},
     )
 
 
@@ -38,11 +52,23 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", type=_job, metavar="JOB", help="one of the jobs below")
     parser.add_argument("date", type=_date, metavar="DATE", help="the date to process: YYYY-MM-DD")
-    parser.add_argument("--lake", required=True, help="folder that holds the lake's layers")
-    parser.add_argument("--inbox", help="folder of the deliveries (default: LAKE/inbox)")
-    parser.add_argument("--source", help="archive or raw layer to report on (default: LAKE/raw)")
+    parser.add_argument("--lake", help="folder that holds the lake's layers")
+    for layer in _LAYERS:
+        parser.add_argument(f"--{layer}", help=f"the {layer} folder (default: LAKE/{layer})")
+    parser.add_argument(
+        "--manifest",
+        type=_export,
+        nargs="+",
+        default=[],
+        metavar="TABLE=FILE",
+        help="names of the exports in a date's inbox folder (default: TABLE.csv)",
+    )
+    parser.add_argument("--source", help="archive or raw layer to report on (default: RAW)")
     parser.add_argument("--format", default="parquet", help="format of published reports")
     parser.add_argument("--database", help="catalog database in which to register reports")
+    parser.add_argument("--start-over", action="store_true", help="do not resume a stopped refresh")
+    for name, meaning in _JOB_DATES.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=_date, metavar="DATE", help=meaning)
     return parser
 
 
@@ -57,3 +83,10 @@ def _date(text: str) -> date:
         return as_date(text)
     except ValueError as error:
         raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _export(entry: str) -> tuple[str, str]:
+    table, _, file_name = entry.partition("=")
+    if not table or not file_name:
+        raise argparse.ArgumentTypeError(f"invalid entry {entry!r}: expected TABLE=FILE")
+    return table, file_name

@@ -51,10 +51,10 @@ def records_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def csv_text_scan(spark: SparkSession, source: str, table: str = "customers") -> DataFrame:
+def csv_text_scan(spark: SparkSession, source: str, export: str = "customers") -> DataFrame:
     """Read one table's received files as text, so that quoting and leading zeros survive."""
-    columns = SHOP_TABLES[table].columns
-    return records_by_header(_files_of(spark, source, table), columns).select("file_id", *columns)
+    columns = SHOP_TABLES[export].columns
+    return records_by_header(_files_of(spark, source, export), columns).select("file_id", *columns)
 
 
 def typed_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -76,11 +76,11 @@ def typed_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def csv_typed_scan(
-    spark: SparkSession, source: str, target: str | None = None, table: str = "order_items"
+    spark: SparkSession, source: str, target: str | None = None, export: str = "order_items"
 ) -> DataFrame:
     """Store one table's received records typed, and quarantine the faulty ones with their text."""
     is_faulty = F.col("verdict") != "ok"
-    records = typed_records(_files_of(spark, source, table), SHOP_TABLES[table].types)
+    records = typed_records(_files_of(spark, source, export), SHOP_TABLES[export].types)
     accepted, quarantined = write_with_quarantine(
         records.withColumn("record_text", F.when(is_faulty, F.col("record_text"))),
         is_faulty,

@@ -17,7 +17,7 @@ from cartlake.changes import sales as sales_changes
 from cartlake.dates import DateLike, as_date, days_before
 from cartlake.intake import csv_files, feed, hierarchy
 from cartlake.models import categories, demand, freight, late_delivery, recommendations, segments
-from cartlake.plans import backfill, landing, raw, refresh, retention
+from cartlake.plans import backfill, compaction, evolution, landing, raw, refresh, retention
 from cartlake.plans.lake import Lake
 from cartlake.quality import keys, outliers, profiles, reconciliation, timelines
 from cartlake.reports import (
@@ -34,7 +34,8 @@ from cartlake.reports import (
 )
 from cartlake.schemas import FEED_TABLE
 from cartlake.sources.curated import publish
-from cartlake.sources.inbox import csv_manifest, read_responses
+from cartlake.sources.inbox import read_responses
+from cartlake.sources.loads import Load
 from cartlake.streaming import classes as class_streams
 from cartlake.streaming import orders as order_streams
 from cartlake.streaming import payments as payment_streams
@@ -54,6 +55,7 @@ class _Run:
     source: str
     file_format: str
     database: str | None
+    resume: bool
 
 
 def run_job(
@@ -64,6 +66,8 @@ def run_job(
     source: str | None = None,
     file_format: str = "parquet",
     database: str | None = None,
+    resume: bool = True,
+    **options: object,
 ) -> None:
     """Run the job called ``name`` for one date. Its output goes to the curated folder of that name.
 
@@ -71,14 +75,18 @@ def run_job(
         source: Where reports read their tables; the lake's raw layer by default.
         file_format: Format of published reports.
         database: Catalog database in which published reports are registered, if any.
+        resume: Whether a refresh continues an unfinished attempt.
+        options: Further parameters of the job's function, such as ``train_before``.
     """
-    run = _Run(lake, as_date(day), source or lake.raw_root, file_format, database)
+    run = _Run(lake, as_date(day), source or lake.raw_root, file_format, database, resume)
+    if (job := {**LAKE_JOBS, **TABLE_JOBS}.get(name)) is None:
+        raise ValueError(f"unknown job {name!r}")
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"the job {name} does not take {', '.join(sorted(unknown))}")
     if name in LAKE_JOBS:
-        LAKE_JOBS[name](run)
-    elif name in TABLE_JOBS:
-        _run_table_job(name, run)
+        job(run, **options)
     else:
-        raise ValueError(f"unknown job {name!r}")
+        _run_table_job(name, run, options)
 
 
 def describe_jobs() -> dict[str, str]:
@@ -87,7 +95,7 @@ def describe_jobs() -> dict[str, str]:
     return {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
 
 
-def _run_table_job(name: str, run: _Run) -> None:
+def _run_table_job(name: str, run: _Run, options: dict[str, object]) -> None:
     """Pass the job the settings that it takes, and publish its result if it stores none itself."""
     job = TABLE_JOBS[name]
     target = run.lake.raw(_RAW_TABLES[name]).root if name in _RAW_TABLES else run.lake.curated(name)
@@ -97,18 +105,21 @@ def _run_table_job(name: str, run: _Run) -> None:
         "target": target,
         "file_format": run.file_format,
         "table": table,
+        "landing_root": run.lake.landing_root,
         "quarantine": f"{target}_quarantine",
         "model_path": f"{target}_saved/{datetime.now(timezone.utc):%Y-%m-%dT%H%M%S}",
     }
     taken = {key: offered[key] for key in inspect.signature(job).parameters if key in offered}
-    result = job(run.lake.spark, run.source, **taken)
+    if "load_date" in taken and "target" not in taken:
+        Load(run.lake.spark, run.source, run.day).protect(target, table)
+    result = job(run.lake.spark, run.source, **taken | options)
     if "target" not in taken:
         publish(result, target, run.file_format, table)
 
 
 def _land_tables(run: _Run) -> None:
-    """Land the date's six CSV exports from the inbox, as received."""
-    landing.land_tables(run.lake, csv_manifest(run.lake.inbox, run.day), run.day)
+    """Land the date's CSV exports from the inbox, as received."""
+    landing.land_tables(run.lake, run.lake.exports(run.day), run.day)
 
 
 def _land_feed(run: _Run) -> None:
@@ -118,8 +129,8 @@ def _land_feed(run: _Run) -> None:
 
 
 def _promote_tables(run: _Run) -> None:
-    """Promote the date's six landed tables to typed Parquet."""
-    raw.promote_tables(run.lake, run.day)
+    """Promote the date's landed tables to typed Parquet."""
+    raw.promote_tables(run.lake, run.day, run.lake.csv_tables)
 
 
 def _promote_feed(run: _Run) -> None:
@@ -129,16 +140,22 @@ def _promote_feed(run: _Run) -> None:
 
 def _daily_refresh(run: _Run) -> None:
     """Carry the load of the day before the date from the inbox to the three daily reports."""
-    load_date = days_before(run.day)
-    refresh.refresh_load(run.lake, load_date, file_format=run.file_format, database=run.database)
+    settings = {"file_format": run.file_format, "database": run.database, "resume": run.resume}
+    refresh.refresh_load(run.lake, days_before(run.day), **settings)
 
 
 def _landing_expiry(run: _Run) -> None:
     """Expire what was landed more than a week before the date."""
-    for table, day in retention.expire_landing(run.lake, run.day):
+    for table, day in retention.expire_landing(run.lake, run.day, run.lake.tables):
         logger.info("Expired %s", run.lake.landing(table).folder(day))
 
 
+def _raw_compaction(run: _Run) -> None:
+    """Merge the small files of every raw table's dates up to the date."""
+    for table in run.lake.tables:
+        compaction.compact(run.lake.raw(table), run.day)
+
+
 def _sales_history_backfill(run: _Run) -> None:
     """Rebuild the history of revenue by state for the month of runs up to the date."""
     first_run = days_before(run.day, backfill.DEFAULT_SPAN_DAYS)
@@ -153,6 +170,7 @@ LAKE_JOBS: dict[str, Callable[[_Run], None]] = {
     "promote_feed": _promote_feed,
     "daily_refresh": _daily_refresh,
     "landing_expiry": _landing_expiry,
+    "raw_compaction": _raw_compaction,
     "sales_history_backfill": _sales_history_backfill,
 }
 
@@ -211,6 +229,7 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         csv_files.csv_schema_inference,
         csv_files.csv_header_drift,
         csv_files.csv_resent_files,
+        evolution.raw_schema_evolution,
         feed.feed_response_check,
         feed.feed_decode_tolerant,
         hierarchy.hierarchy_nodes,

@@ -2,13 +2,14 @@
 
 Progress is recorded as empty files in ``<curated>/_refreshes/<load date>/attempt-<n>/``: one for
 each finished table, and ``_SUCCESS`` once all reports are published. Downstream consumers can wait
-for that file. A refresh that finds the last attempt unfinished continues it.
+for that file. A refresh that finds the last attempt unfinished continues it, but redoes each table
+whose source files have changed since.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,11 +21,11 @@ from cartlake.plans.landing import land_responses, land_tables
 from cartlake.plans.raw import promote_feed, promote_tables
 from cartlake.reports.pricing import product_price_tiers
 from cartlake.reports.sales import sales_consolidated, sales_per_state
-from cartlake.schemas import FEED_TABLE, LAKE_TABLES
+from cartlake.schemas import FEED_TABLE
 from cartlake.session import side_by_side
 from cartlake.sources import files
 from cartlake.sources.formats import SUCCESS_MARKER
-from cartlake.sources.inbox import csv_manifest, read_responses
+from cartlake.sources.inbox import read_responses, response_folder, response_log_path
 from cartlake.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -34,21 +35,26 @@ DAILY_REPORTS = (sales_per_state, sales_consolidated, product_price_tiers)
 
 def daily_refresh(
     spark: SparkSession,
-    lake_root: str,
+    lake_root: str | None,
     run_date: DateLike,
     *,
-    inbox: str | None = None,
     lag_days: int = 1,
     file_format: str = "parquet",
     database: str | None = None,
+    resume: bool = True,
+    manifest: Mapping[str, str] | None = None,
+    **own_roots: str,
 ) -> date:
     """Refresh a lake with the load of the day before ``run_date``, and return that load's date.
 
-    The inbox defaults to the folder ``inbox`` of the lake.
+    Args:
+        manifest: The file name of each export that is not called ``<table>.csv``.
+        own_roots: ``inbox``, ``landing_root``, ``raw_root`` or ``curated_root``, for those that are
+            not folders of ``lake_root``.
     """
     load_date = days_before(run_date, lag_days)
-    lake = Lake.under(spark, lake_root, inbox)
-    refresh_load(lake, load_date, file_format=file_format, database=database)
+    lake = Lake.under(spark, lake_root, manifest=manifest, **own_roots)
+    refresh_load(lake, load_date, file_format=file_format, database=database, resume=resume)
     return load_date
 
 
@@ -56,29 +62,38 @@ def refresh_load(
     lake: Lake,
     load_date: DateLike,
     *,
-    tables: Iterable[str] = LAKE_TABLES,
+    tables: Iterable[str] | None = None,
     reports: Iterable[Callable[..., DataFrame]] = DAILY_REPORTS,
     file_format: str = "parquet",
     database: str | None = None,
     resume: bool = True,
 ) -> None:
-    """Land and promote ``tables``, then publish ``reports`` from the raw layer.
+    """Land and promote ``tables``, by default all, then publish ``reports`` from the raw layer.
 
     The tables of a layer run side by side, and a layer starts only if the one before it succeeded.
     Reports are always published anew, since another date may have replaced them in between.
 
     Args:
         database: Catalog database in which the reports are registered, if any.
-        resume: Keep what an unfinished attempt completed. Turn it off if the inbox has changed.
+        resume: Keep what an unfinished attempt made of sources that are still the same.
     """
-    spark, load_date, tables = lake.spark, as_date(load_date), list(tables)
+    spark, load_date = lake.spark, as_date(load_date)
+    tables = lake.tables if tables is None else list(tables)
     attempt = _Attempt.begin(lake, load_date, resume)
 
+    def delivered(table: str) -> list[str]:
+        if table == FEED_TABLE:
+            return [path(lake.inbox, load_date) for path in (response_log_path, response_folder)]
+        return list(lake.exports(load_date, [table]).values())
+
+    def landed(table: str) -> list[str]:
+        return [lake.landing(table).folder(load_date)]
+
     def land(table: str) -> None:
         if table == FEED_TABLE:
             land_responses(lake, read_responses(spark, lake.inbox, load_date), load_date)
         else:
-            land_tables(lake, csv_manifest(lake.inbox, load_date, [table]), load_date)
+            land_tables(lake, lake.exports(load_date, [table]), load_date)
 
     def promote(table: str) -> None:
         if table == FEED_TABLE:
@@ -91,8 +106,8 @@ def refresh_load(
         table = f"{database}.{name}" if database else None
         report(spark, lake.raw_root, load_date, lake.curated(name), file_format, table)
 
-    attempt.fill_layer("landing", lake.landing, land, tables)
-    attempt.fill_layer("raw", lake.raw, promote, tables)
+    attempt.fill_layer("landing", delivered, lake.landing, land, tables)
+    attempt.fill_layer("raw", landed, lake.raw, promote, tables)
     side_by_side(spark, publish, reports)
     attempt.mark(SUCCESS_MARKER)
     logger.info("Refreshed %s", load_date)
@@ -134,21 +149,28 @@ class _Attempt:
     def fill_layer(
         self,
         layer: str,
+        sources: Callable[[str], list[str]],
         open_table: Callable[[str], SnapshotTable],
         write: Callable[[str], None],
         tables: list[str],
     ) -> None:
-        """Write each table of a layer, unless this attempt did so and the result is still there."""
+        """Write each table of a layer, unless this attempt did so already.
+
+        A table's marker holds the fingerprints of its sources and its result, and so counts only
+        while both are unchanged.
+        """
+        spark = self.lake.spark
 
         def fill(table: str) -> None:
-            step = f"{layer}.{table}"
-            if self.has(step) and open_table(table).has(self.load_date):
-                logger.info("Keeping %s of %s", step, self.load_date)
+            step = f"{layer}.{table}.{files.fingerprint(spark, *sources(table))}"
+            result = open_table(table).folder(self.load_date)
+            if self.has(f"{step}.{files.fingerprint(spark, result)}"):
+                logger.info("Keeping %s", result)
                 return
             write(table)
-            self.mark(step)
+            self.mark(f"{step}.{files.fingerprint(spark, result)}")
 
-        side_by_side(self.lake.spark, fill, tables)
+        side_by_side(spark, fill, tables)
 
     def _marker(self, step: str) -> str:
         return f"{self.lake.curated_root}/_refreshes/{self.load_date}/attempt-{self.number}/{step}"

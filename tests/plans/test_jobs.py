@@ -1,12 +1,15 @@
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from cartlake.cli import main
-from cartlake.plans.jobs import describe_jobs, run_job
+from cartlake.plans.jobs import TABLE_JOBS, describe_jobs, run_job
 from cartlake.plans.refresh import is_refreshed
+from cartlake.sources.snapshots import MissingSnapshotError
 from cartlake.sources.stored import StoredTable
-from tests.support import DAY
+from tests.support import DAY, files_under
 
 
 def test_the_layers_can_be_run_one_by_one_from_the_command_line(spark, lake, deliver, tmp_path):
@@ -33,6 +36,49 @@ def test_a_week_in_the_life_of_a_lake(spark, lake, deliver):
     assert lake.landing("customers").dates() == []
 
 
+@pytest.mark.parametrize("name", TABLE_JOBS)
+def test_every_table_job_runs_by_name(lake, unruly, name):
+    run_job(lake, name, DAY, source=unruly)
+    assert files_under(lake.curated(name)) or files_under(lake.raw_root)
+
+
+def test_layers_may_have_their_own_roots_and_exports_their_own_names(lake, deliver, tmp_path):
+    deliver(DAY)
+    inbox = Path(lake.inbox, str(DAY))
+    corrected = (inbox / "order_items.csv").read_text().replace("58.90", "7")
+    (inbox / "items export.csv").write_text(corrected)
+    (inbox / "stars.csv").write_text("stars\n5\n")
+    roots = [f"--{layer}={tmp_path}/own-{layer}" for layer in ("landing", "raw", "curated")]
+    manifest = ["--manifest", "order_items=items export.csv", "reviews=stars.csv"]
+
+    main(["daily_refresh", "2025-05-23", "--inbox", lake.inbox, *roots, *manifest])
+
+    read = lake.spark.read.parquet
+    assert read(f"{tmp_path}/own-curated/sales_per_state").collect() == [("SP", 7)]
+    assert read(f"{tmp_path}/own-raw/reviews").first().stars == 5
+
+
+def test_further_dates_follow_the_loads_unless_they_are_given(spark, lake, small_sample, tmp_path):
+    def first_forecast(day, *options):
+        job = "state_demand_forecast"
+        main([job, day, "--lake", str(tmp_path), "--source", small_sample, *options])
+        return min(row.week_start for row in spark.read.parquet(lake.curated(job)).collect())
+
+    assert first_forecast("2025-04-22") == date(2025, 3, 3)
+    assert first_forecast("2025-04-22", "--first-monday", "2024-01-01") == date(2025, 3, 31)
+    with pytest.raises(ValueError, match="does not take train_before"):
+        run_job(lake, "sales_per_state", DAY, train_before=DAY)
+
+
+@pytest.mark.parametrize("name", ["sales_per_state", "payment_mix"])
+def test_a_date_that_the_archive_lacks_does_not_wipe_a_report(lake, unruly, name):
+    run_job(lake, name, DAY, source=unruly)
+    before = files_under(lake.curated(name))
+    with pytest.raises(MissingSnapshotError):
+        run_job(lake, name, "2025-05-20", source=unruly)
+    assert files_under(lake.curated(name)) == before
+
+
 @pytest.mark.parametrize(
     ("job", "day", "complaint"),
     [("sales_per_state", "2025-02-30", "invalid date"), ("sales", "2025-05-22", "unknown job")],

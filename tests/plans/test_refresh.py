@@ -68,6 +68,15 @@ def test_a_failed_layer_keeps_later_layers_from_running(lake, deliver):
     assert not is_refreshed(lake, DAY)
 
 
+def test_an_export_that_is_corrected_after_a_refused_attempt_is_landed_again(lake, deliver):
+    deliver(DAY, "58.90", response="<html>made-up error page</html>")
+    with pytest.raises(FeedRefusedError):
+        refresh_load(lake, DAY)
+    deliver(DAY, "0")
+    refresh_load(lake, DAY)
+    assert published(lake) == [("SP", 0)]
+
+
 def test_completion_is_not_signalled_if_a_report_fails(lake, deliver):
     deliver(DAY)
     with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
