@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import csv_text
 from cartlake.functions.values import empty_to_null
-from cartlake.sources.formats import TEXT_LINES
+from cartlake.sources.formats import TEXT_LINES, no_rows
 from cartlake.sources.scratch import materialize
 
 _MIN_PARTITIONS_SETTING = "spark.sql.files.minPartitionNum"
@@ -87,8 +87,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     blocks = list(_blocks(lines))
     if all(block.header_line < 0 for block in blocks):
         raise ValueError(f"{path} has no header")
-    joined = lines.drop("file", "offset").mapInArrow(_line_joiner(blocks), _PIECE)
-    pieces = materialize(joined, session=spark)
+    pieces = materialize(lines.drop("file", "offset").mapInArrow(_line_joiner(blocks), _PIECE))
 
     is_whole = F.col("begins") & F.col("ends")
     records = pieces.where(is_whole).select("text", "is_header")
@@ -111,8 +110,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("value")
     has_quote = text.contains('"')
     reopened = F.concat(F.lit('"'), text)
-    lines = TEXT_LINES.reader(pinned).load(path)
-    return lines.select(
+    scanned = TEXT_LINES.reader(pinned).load(path)
+    lines = scanned.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line"),
@@ -120,6 +119,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         (has_quote & csv_text.ends_inside_quotes(text)).alias("from_outside"),
         (~has_quote | csv_text.ends_inside_quotes(reopened)).alias("from_inside"),
     )
+    # The scan keeps the copy's settings, but runs in the caller's session, with its warm workers.
+    return no_rows(spark, lines.schema).union(lines)
 
 
 def _blocks(lines: DataFrame) -> Iterator[_Block]:

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from cartlake.intake import exports
 from cartlake.intake.exports import read_export
+from cartlake.sources.scratch import materialize
 from tests.made_up import AWKWARD_TEXTS
 from tests.support import bag, physical_plan, settings
 
@@ -20,7 +22,7 @@ def read(request, spark, tmp_path):
             (tmp_path / f"{number}.csv").write_bytes(content.encode())
         split = {
             "spark.sql.files.maxPartitionBytes": str(len("".join(contents)) // 23 + 2),
-            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.files.openCostInBytes": "1",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         }
         with settings(spark, split if request.param == "many blocks" else {}):
@@ -89,6 +91,19 @@ def test_an_export_that_cannot_be_trusted_is_refused(read, contents, complaint):
         read(*contents)
 
 
+def test_executors_that_join_between_the_passes_change_nothing(spark, tmp_path, monkeypatch):
+    records = [(str(number), "two\nlines") for number in range(1000)]
+    (tmp_path / "export.csv").write_text(written(["ab", *records], lineterminator="\n"))
+
+    def with_more_cores(rows):
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "37"}):
+            return materialize(rows)
+
+    monkeypatch.setattr(exports, "materialize", with_more_cores)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        assert bag(read_export(spark, str(tmp_path)).rows) == bag(records)
+
+
 def test_one_file_is_read_by_many_tasks_that_shuffle_only_what_crosses_blocks(
     spark, tmp_path, capsys
 ):
