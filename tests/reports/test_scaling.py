@@ -65,8 +65,9 @@ def test_recommending_does_not_pair_up_the_rows_of_a_key(spark, one_key, job):
     assert TABLE_JOBS[job](spark, one_key).collect() == []
 
 
-def test_contested_orders_are_not_paired_with_the_buyers_of_a_crowded_record(spark):
-    record = "explode(array('crowded', string(id))) AS customer_id"
+@pytest.mark.parametrize("rival", ["string(id)", "'also crowded'"])
+def test_contested_orders_are_not_paired_with_the_buyers_of_a_crowded_record(spark, rival):
+    record = f"explode(array('crowded', {rival})) AS customer_id"
     orders = spark.range(REPEATS).selectExpr("string(id) AS order_id", record)
     customers = spark.range(REPEATS).selectExpr("string(id) AS customer_unique_id", record)
     assert bag(totals_per_buyer(orders, customers).select("order_count")) == {(REPEATS,): REPEATS}
