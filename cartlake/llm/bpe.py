@@ -3,6 +3,9 @@
 The symbols of all words lie in one flat array. In each round every word merges its lowest-ranked
 pair, wherever that occurs in it, and words without such a pair leave the array. Ranks come from a
 binary search over the sorted keys of all pairs that merge.
+
+No token is long enough to join two distant places of a very long word. Each place therefore merges
+its own lowest-ranked pair, and the number of rounds hardly grows with a word's length.
 """
 
 from __future__ import annotations
@@ -15,9 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from cartlake.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+    slices_by_size,
+)
 from cartlake.llm.pieces import PieceMemo, Ragged
-from cartlake.llm.tasks import Columns, map_texts, supply_library
+from cartlake.llm.tasks import SLICE_BYTES, Columns, map_texts, supply_library
 from cartlake.llm.vocabulary import Vocabulary, byte_symbols, share_definition
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -52,7 +62,9 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = share_definition(rows.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_codec(definition.value).decode, batches)
+        for ids in batches:
+            for some in slices_by_size(ids, SLICE_BYTES):
+                yield _codec(definition.value).decode(ids[some])
 
     supply_library(rows.sparkSession)
     return rows.withColumn("decoded", F.arrow_udf(run, "string")("token_ids"))
@@ -61,8 +73,8 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 class MergeTable:
     """The merges of a vocabulary as arrays that are searched and applied in bulk."""
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
-        """Take the ids of the two parts and of the result of each merge, by ascending rank."""
+    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray, longest: int):
+        """Take each merge's parts and result by rank, and the length of the ``longest`` token."""
         ranks = np.arange(len(merged), dtype=np.int32)
         made_at = np.full(np.max([left, right, merged], initial=0) + 1, -1)
         made_at[merged] = ranks
@@ -74,6 +86,7 @@ class MergeTable:
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(ranks[order], np.int32(_NO_MERGE))
         self._merged = merged
+        self._longest = longest
 
     def apply(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge ``symbols`` within their ascending ``words``; return the tokens and their words."""
@@ -81,12 +94,12 @@ class MergeTable:
         ranks = self._ranks_at(np.arange(len(symbols)), symbols, words)
         finished = [(symbols[:0], words[:0])]
         while len(symbols):
-            starts = np.flatnonzero(np.diff(words, prepend=-1))
-            lowest = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(words)))
-            stays = lowest != _NO_MERGE
+            starts = np.flatnonzero(np.diff(words, prepend=-1) != 0)
+            lengths = np.diff(starts, append=len(words))
+            stays = (np.minimum.reduceat(ranks, starts) != _NO_MERGE).repeat(lengths)
             finished.append((symbols[~stays], words[~stays]))
 
-            merging = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            merging = _without_overlaps(self._lowest_nearby(ranks, starts, lengths), ranks)
             symbols[merging] = self._merged[ranks[merging]]
             ranks[merging] = ranks[merging - 1] = -1
             stays[merging + 1] = False
@@ -98,6 +111,19 @@ class MergeTable:
         order = np.argsort(owners, kind="stable")
         return tokens[order], owners[order]
 
+    def _lowest_nearby(
+        self, ranks: np.ndarray, word_starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """The pairs that rank lowest in their stretch of a word and in the stretches beside it."""
+        n_stretches = -(-lengths // self._longest)
+        nth = ranges(np.zeros_like(n_stretches), n_stretches)
+        starts = word_starts.repeat(n_stretches) + nth * self._longest
+        own = np.minimum.reduceat(ranks, starts)
+        lowest, later = own.clip(max=_NO_MERGE - 1), np.flatnonzero(nth)
+        lowest[later] = np.minimum(lowest[later], own[later - 1])
+        lowest[later - 1] = np.minimum(lowest[later - 1], own[later])
+        return np.flatnonzero(ranks == lowest.repeat(np.diff(starts, append=len(ranks))))
+
     def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The ranks of the pairs that begin at the given positions."""
         after = np.minimum(at + 1, len(symbols) - 1)
@@ -111,11 +137,15 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-def _without_overlaps(positions: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive positions, as in ``aaaa``, keep every other one from the left."""
+def _without_overlaps(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs at consecutive positions, as in ``aaaa``, keep every other one from the left.
+
+    They must wait if their run begins further left, among pairs whose turn has not come.
+    """
     begins_run = np.diff(positions, prepend=-2) > 1
     run_start = np.maximum.accumulate(np.where(begins_run, positions, 0))
-    return positions[(positions - run_start) % 2 == 0]
+    is_whole_run = ranks[run_start - 1] != ranks[positions]
+    return positions[is_whole_run & ((positions - run_start) % 2 == 0)]
 
 
 class Codec:
@@ -124,7 +154,8 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         ids, symbols = vocabulary.ids, byte_symbols()
         triples = [(ids[left], ids[right], ids[left + right]) for left, right in vocabulary.merges]
-        self._merges = MergeTable(*np.array(triples, np.int32).reshape(-1, 3).T)
+        longest = max(map(len, ids))
+        self._merges = MergeTable(*np.array(triples, np.int32).reshape(-1, 3).T, longest)
         self._words_of = vocabulary.words
         self._inner_ids, self._final_ids = np.zeros((2, ord(max(symbols)) + 1), np.int32)
         for symbol in symbols:

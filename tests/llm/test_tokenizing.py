@@ -23,6 +23,8 @@ TEXTS = [
     *LONG_TEXTS,
     *scrambles(1, PARTS, 3000, 25),
     *scrambles(2, "etaoinshr", 2, 20_000),
+    *scrambles(4, [*"aeolst", "o" * 401, "e" * 700, "ll"], 20, 200),
+    *scrambles(5, [*"-=.*", "-" * 333, "=" * 70], 20, 100),
     *scrambles(3, [chr(point) for point in range(0x3100)] + [" "] * 3000, 500, 60),
 ]
 
@@ -75,7 +77,7 @@ def test_the_lowest_rank_merges_first_and_equal_ranks_from_the_left():
 
 def test_merges_that_rank_before_their_parts_are_refused():
     with pytest.raises(ValueError, match="rank"):
-        bpe.MergeTable(np.array([2, 0]), np.array([0, 1]), np.array([3, 2]))
+        bpe.MergeTable(np.array([2, 0]), np.array([0, 1]), np.array([3, 2]), longest=3)
 
 
 def test_a_tokenizer_whose_words_span_white_space_is_refused(spark, tmp_path):
