@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import csv_text
 from cartlake.functions.values import empty_to_null
+from cartlake.operators.rows import stack
 from cartlake.sources.formats import TEXT_LINES, no_rows
 from cartlake.sources.scratch import materialize
 
@@ -58,17 +59,14 @@ def read_export(spark: SparkSession, path: str) -> Export:
     An export without a header, with two different ones, or with an unclosed quote is refused.
     """
     records = _records(spark, path)
-    fields = csv_text.fields(F.col("text"))
-    headers, widest = records.agg(
-        F.collect_set(F.when(F.col("is_header"), fields)), F.max(csv_text.width(F.col("text")))
-    ).first()
+    headers, widest = records.agg(F.collect_set("header"), F.max("width")).first()
     if len({tuple(name.lower() for name in header) for header in headers}) > 1:
         raise ValueError(f"{path} has a second header: {sorted(headers)[:2]}")
 
     names = [name or f"_c{position}" for position, name in enumerate(min(headers))]
-    data, surplus = records.where(~F.col("is_header")), None
+    data, surplus = records.where(F.col("header").isNull()), None
     if widest > len(names):
-        fits = csv_text.width(F.col("text")) <= len(names)
+        fits = F.col("width") <= len(names)
         data, surplus = data.where(fits), data.where(~fits).select("text").toDF("record_text")
     return Export(as_columns(data.select("text"), names), surplus)
 
@@ -82,20 +80,27 @@ def as_columns(records: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record's ``text`` without its line end, and whether it ``is_header`` of its file."""
+    """Each record's ``text`` without its line end, its ``width``, and a ``header``'s names."""
     lines = _lines(spark, path)
     blocks = list(_blocks(lines))
     if all(block.header_line < 0 for block in blocks):
         raise ValueError(f"{path} has no header")
-    pieces = materialize(lines.drop("file", "offset").mapInArrow(_line_joiner(blocks), _PIECE))
-
     is_whole = F.col("begins") & F.col("ends")
-    records = pieces.where(is_whole).select("text", "is_header")
+    joined = lines.drop("file", "offset").mapInArrow(_line_joiner(blocks), _PIECE)
+    pieces = materialize(_described(joined.where(~is_whole | _is_filled(F.col("text")))))
+
+    records = pieces.where(is_whole)
     if any(block.starts_inside for block in blocks):
-        records = records.union(_across_blocks(pieces.where(~is_whole)))
+        records = stack([records, materialize(_described(_across_blocks(pieces.where(~is_whole))))])
+    return records.select("text", "width", "header")
+
+
+def _described(pieces: DataFrame) -> DataFrame:
     text = F.col("text")
-    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.where(_is_filled(text)).withColumn("text", unended)
+    unended = F.when(F.col("ends") & text.endswith("\r"), F.left(text, F.length(text) - 1))
+    header = F.when(F.col("is_header"), csv_text.fields(text))
+    trimmed = pieces.withColumn("text", F.coalesce(unended, text))
+    return trimmed.withColumns({"width": csv_text.width(text), "header": header})
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -195,7 +200,7 @@ def _across_blocks(parts: DataFrame) -> DataFrame:
         parts.withColumn("record", F.count_if("begins").over(in_file))
         .groupBy("file", "record")
         .agg(F.array_join(texts, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
-        .select("text", "is_header")
+        .withColumn("ends", F.lit(True))
     )
 
 

@@ -105,16 +105,18 @@ def test_executors_that_join_between_the_passes_change_nothing(spark, tmp_path,
 
 
 def test_one_file_is_read_by_many_tasks_that_shuffle_only_what_crosses_blocks(
-    spark, tmp_path, capsys
+    spark, tmp_path, monkeypatch, capsys
 ):
     records = [(str(number), 'say "hi",\ntwice') for number in range(1000)]
     (tmp_path / "export.csv").write_text(written(["ab", *records], lineterminator="\n"))
+    stored = []
+    monkeypatch.setattr(exports, "materialize", lambda df: stored.append(df) or materialize(df))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_export(spark, str(tmp_path / "export.csv")).rows
-        plan = physical_plan(rows, capsys)
-        per_task = bag(rows.selectExpr("spark_partition_id()"))
 
+    pieces, crossing = stored
+    n_tasks = pieces.selectExpr("spark_partition_id()").distinct().count()
     assert bag(rows) == bag(records)
-    assert max(per_task.values()) < 100
-    assert plan.count(") Exchange") == 1 and "NOT begins" in plan
+    assert crossing.count() < n_tasks and n_tasks > 10
+    assert "Exchange" not in physical_plan(pieces, capsys) + physical_plan(rows, capsys)
