@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,9 +45,7 @@ def measurements(text: Column) -> Column:
             "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_letters": F.length(whole) - F.length(F.regexp_replace(whole, r"\p{L}+", "")),
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
-            "n_insults": F.regexp_count(
-                whole, F.lit(rf"(?<!\p{{L}})(?iu:(?:{'|'.join(INSULTS)})s?)(?!\p{{L}})")
-            ),
+            "n_insults": F.regexp_count(whole, F.lit(_any_word_of(INSULTS))),
         }
         return record(**{name: count.cast("bigint") for name, count in counts.items()})
 
@@ -57,6 +57,13 @@ def measurements(text: Column) -> Column:
     return bind(text, split)
 
 
+def _any_word_of(terms: list[str]) -> str:
+    """A pattern for the terms and their plurals, grouped by initial so that few are ever tried."""
+    groups = groupby(sorted(terms), key=lambda term: term[0])
+    choices = "|".join(f"{first}(?:{'|'.join(t[1:] for t in same)})" for first, same in groups)
+    return rf"(?<!\p{{L}})(?iu:(?:{choices})s?)(?!\p{{L}})"
+
+
 def _repeated_words(words: Column) -> Column:
     """Hashes show cheaply that most texts repeat no window. The others are compared by words."""
     n_windows = F.size(words) - (PASSAGE_WORDS - 1)
