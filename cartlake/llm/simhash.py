@@ -68,10 +68,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     It is the row with the smallest ``doc_id``; of several with that id, always the same one.
     """
     _, firsts = _first_of_components(docs, shingle_words, radius)
-    rows = docs.select(F.struct("*").alias("row"), _identity().alias("identity"))
-    kept = rows.join(firsts.where("is_root"), F.col("identity") == F.col("first"), "left_semi")
+    # With keys of just the same type, the window and the join share one shuffle of the texts.
+    # Each task drops its own repeated rows before that.
+    identity = _identity().cast(firsts.schema["first"].dataType)
+    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
     repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return kept.withColumn("nth", F.row_number().over(repeats)).where("nth = 1").select("row.*")
+    return (
+        rows.withColumn("nth", F.row_number().over(repeats))
+        .where("nth = 1")
+        .join(firsts.where("is_root"), F.col("identity") == F.col("first"))
+        .select("row.*")
+    )
 
 
 def links(

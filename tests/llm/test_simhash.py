@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from cartlake.llm import queries
 from cartlake.llm.simhash import drop_near_duplicates, fingerprints, links, near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_texts
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 ALL_BITS = (1 << 64) - 1
 
@@ -88,6 +88,11 @@ def test_exactly_one_row_of_each_group_stays(with_odd_ids, as_if_large):
     ]
 
 
+def test_the_texts_are_shuffled_only_once(with_odd_ids, as_if_large, capsys):
+    plan = physical_plan(drop_near_duplicates(with_odd_ids), capsys)
+    assert len(re.findall(r"Exchange\nInput .*row#", plan)) == 1
+
+
 def test_very_many_copies_are_never_paired(spark):
     docs = spark.range(150_000).selectExpr("id doc_id", "if(id % 3 = 1, 'same', string(id)) text")
     assert near_duplicates(docs).where("component_id = 1").count() == 50_000
