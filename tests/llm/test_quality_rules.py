@@ -14,6 +14,7 @@ from cartlake.llm.quality_rules import (
     evaluate_rules,
     write_ledger,
 )
+from cartlake.llm.text_measures import SYMBOL
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents, in_order, prose, scrambles
 from tests.support import bag, physical_plan
 
@@ -82,7 +83,7 @@ def test_ablations_tell_what_each_rule_alone_rejects(spark):
 
 def test_filtering_does_not_measure_a_second_time(spark, capsys):
     kept = apply_policy(evaluate_rules(documents(spark, [CLEAN]))).where("kept")
-    assert physical_plan(kept, capsys).count("worthless") == 1
+    assert physical_plan(kept, capsys).count(SYMBOL) == 1
 
 
 def test_two_rules_cannot_share_a_bit(spark):
