@@ -2,12 +2,16 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.models.recommendations import (
     PRIOR_BUYERS,
+    hit_rates,
     product_recommendations,
     recommendation_backtest,
 )
+from cartlake.operators.ranking import running_sums
+from cartlake.reports.buyers import BUYER
 from tests.support import DAY, bag, duck, table_of, write_archive
 
 SEQUENCES = f"""
@@ -60,6 +64,17 @@ def test_last_purchases_are_found_more_often_than_by_popularity(spark, large_sam
     assert rate["rules"] > 1.5 * rate["popularity"]
 
 
+def test_the_rules_also_beat_popularity_for_buyers_who_come_back(spark, large_sample):
+    history = spark.read.parquet(f"{large_sample}/purchase_history.parquet").dropna()
+    firsts = history.groupBy("buyer_no", "product_no").agg(F.min("purchased_at"))
+    firsts = firsts.toDF(BUYER, "product_id", "moment")
+    purchases = running_sums(firsts, [BUYER], ["moment", "product_id"], {"step": F.lit(1)})
+
+    rate = dict(hit_rates(purchases, firsts).select("method", "hit_rate").collect())
+
+    assert rate["rules"] > 1.5 * rate["popularity"]
+
+
 def test_the_backtest_finds_a_planted_sequel_and_learns_nothing_from_what_it_hides(spark, tmp_path):
     """Each book is followed by its sequel; two buyers in three then end on the same bookmark."""
     purchases = []

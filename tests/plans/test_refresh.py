@@ -1,4 +1,7 @@
+import csv
 from decimal import Decimal
+from itertools import cycle
+from pathlib import Path
 
 import pytest
 
@@ -7,8 +10,8 @@ from cartlake.plans.landing import FeedRefusedError
 from cartlake.plans.refresh import daily_refresh, is_refreshed, refresh_load
 from cartlake.reports.sales import sales_per_state
 from cartlake.schemas import FEED_TABLE
-from cartlake.sources.snapshots import MissingSnapshotError
-from tests.support import DAY, DAY_BEFORE, files_under
+from cartlake.sources.snapshots import DATE_COLUMNS, MissingSnapshotError
+from tests.support import DAY, DAY_BEFORE, bag, duck, files_under
 
 STATE_REPORT = {"tables": ["shop_orders", "order_items", "customers"], "reports": [sales_per_state]}
 
@@ -47,6 +50,25 @@ def test_a_run_carries_the_load_of_the_day_before_to_all_reports(spark, lake, de
     assert lake.raw(FEED_TABLE).read(DAY).first().secao_id == "A"
 
 
+def test_the_sample_delivered_with_mixed_line_ends_reaches_the_report_whole(spark, lake, sample):
+    delivered = {}
+    for table, path in lake.exports(DAY).items():
+        rows = duck(sample).view(table).filter(f"load_date = '{DAY}'")
+        rows = rows.select("* EXCLUDE load_date")
+        delivered[table] = rows.select("nullif(COLUMNS(*)::VARCHAR, '')").fetchall()
+        Path(path).parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "w", newline="", encoding="utf-8") as export:
+            for record, line_end in zip([rows.columns, *delivered[table]], cycle(["\r\n", "\n"])):
+                csv.writer(export, lineterminator=line_end).writerow(record)
+
+    refresh_load(lake, DAY, tables=delivered, reports=[sales_per_state])
+
+    for table, records in delivered.items():
+        assert bag(lake.landing(table).read(DAY).drop(*DATE_COLUMNS)) == bag(records)
+        assert lake.raw(table).read(DAY).count() == len(records)
+    assert bag(published(lake)) == bag(sales_per_state(spark, sample))
+
+
 def test_a_rerun_takes_a_corrected_export_and_leaves_other_dates(lake, deliver):
     for day, price in ((DAY_BEFORE, "1"), (DAY, "2")):
         deliver(day, price)

@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.sources import files
-from cartlake.sources.scratch import discard_if_own, materialize, release_scratch, scratch_path
+from cartlake.sources.scratch import (
+    discard_if_own,
+    lasting_path,
+    materialize,
+    release_scratch,
+    scratch_path,
+)
 
 
 def session_like(spark, master, checkpoint_dir):
@@ -53,9 +59,11 @@ def test_releasing_scratch_space_spares_what_else_is_in_the_shared_folder(spark,
     cluster = session_like(spark, "yarn", str(tmp_path))
     own = scratch_path(cluster, "own")
     files.touch(spark, f"{own}/file")
+    files.touch(spark, lasting := lasting_path(cluster, "modules.zip"))
     (tmp_path / "of another job").touch()
 
     release_scratch(cluster)
 
     assert not files.exists(spark, own)
+    assert files.exists(spark, lasting)
     assert (tmp_path / "of another job").exists()
