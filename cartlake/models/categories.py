@@ -21,6 +21,8 @@ from cartlake.sources.scratch import materialize
 
 # Products whose id ends in one of these are kept out of training, to measure the model on.
 HOLDOUT_ENDINGS = ("0", "1", "2")
+# The model holds every category's name and figures. More than this many means free text.
+MAX_CATEGORIES = 100_000
 
 
 def category_cases(products: DataFrame) -> DataFrame:
@@ -40,7 +42,12 @@ def category_cases(products: DataFrame) -> DataFrame:
 
 def train(cases: DataFrame, model_path: str | None = None) -> PipelineModel:
     """Fit and save a model that adds ``predicted_category``. Unknown measures count as average."""
-    means = cases.agg(*(F.zeroifnull(F.avg(name)) for name in PRODUCT_MEASURES)).first()
+    n_categories, *means = cases.agg(
+        F.approx_count_distinct("product_category_name"),
+        *(F.zeroifnull(F.avg(name)) for name in PRODUCT_MEASURES),
+    ).first()
+    if n_categories > MAX_CATEGORIES:
+        raise ValueError(f"about {n_categories} categories are too many to tell apart")
     filled = {
         f"filled_{name}": f"coalesce({name}, {mean!r}D)"
         for name, mean in zip(PRODUCT_MEASURES, means, strict=True)
