@@ -40,16 +40,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def slices_by_size(values: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut texts, or lists of numbers, into slices of at most ``max_bytes`` or of one value."""
+def slices_by_size(values: pa.Array, n_bytes: int) -> Iterator[slice]:
+    """Cut texts, or lists of numbers, into even slices of about ``n_bytes``, never inside one."""
     if pa.types.is_nested(values.type):
         lengths = values.value_lengths().fill_null(0).to_numpy()
         offsets = offsets_of(lengths) * values.type.value_type.byte_width
     else:
         _, offsets = flat_bytes(values)
-    start = 0
-    while start < len(values):
-        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
-        stop = max(fitting, start + 1)
-        yield slice(start, stop)
-        start = stop
+    marks = np.linspace(0, offsets[-1], max(1, round(offsets[-1] / n_bytes)), endpoint=False)
+    bounds = np.union1d(np.searchsorted(offsets, marks), len(values)).tolist()
+    return map(slice, bounds, bounds[1:])

@@ -27,7 +27,7 @@ from cartlake.llm.arrays import (
     slices_by_size,
 )
 from cartlake.llm.pieces import PieceMemo, Ragged
-from cartlake.llm.tasks import SLICE_BYTES, Columns, map_texts, supply_library
+from cartlake.llm.tasks import SLICE_BYTES, Columns, map_texts, prepare_session
 from cartlake.llm.vocabulary import Vocabulary, byte_symbols, share_definition
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -66,7 +66,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
             for some in slices_by_size(ids, SLICE_BYTES):
                 yield _codec(definition.value).decode(ids[some])
 
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.withColumn("decoded", F.arrow_udf(run, "string")("token_ids"))
 
 

@@ -23,7 +23,7 @@ from cartlake.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 from cartlake.llm.columns import whole_text
 from cartlake.llm.fm_index import FMIndex
 from cartlake.llm.spans import replace_spans
-from cartlake.llm.tasks import Columns, map_texts
+from cartlake.llm.tasks import SLICE_BYTES, Columns, map_texts
 from cartlake.sources import files
 from cartlake.sources.scratch import scratch_path
 
@@ -36,7 +36,7 @@ _FOLDED = bytes(byte * (byte > 0x7F or chr(byte).isalnum()) for byte in range(25
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Mark each text's words that lie in a phrase of the ``benchmark`` (``item_id``, ``text``).
 
@@ -48,11 +48,12 @@ def find_contamination(
     ``spans``               the merged stretches of hit words, for ``remove_contamination``
 
     Null and empty texts have no words, and an empty benchmark hits nothing. Items with equal ids
-    count as one, and a null id is the empty string. Every document is searched, repeated or not;
-    one longer than ``shard_bytes`` is a shard by itself. Columns of these names are replaced.
+    count as one, and a null id is the empty string. Every document is searched whole, however long
+    or often repeated. Columns that already have these names are replaced.
 
     Args:
-        shard_bytes: The text indexed at a time. Larger shards suit larger benchmarks.
+        shard_bytes: The text indexed at a time. Larger shards suit larger benchmarks; the
+            session's Arrow batches must then be as large.
     """
     if window < 1:
         raise ValueError("window must be positive")

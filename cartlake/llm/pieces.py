@@ -8,6 +8,7 @@ end to end. Most pieces of a corpus have been seen before, and only the new ones
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from cartlake.llm.arrays import binary_array, flat_bytes
 # Flat 32-bit integers, and the offsets that delimit those of each text or piece.
 Ragged = tuple[np.ndarray, np.ndarray]
 
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 40 << 20
+
+_PAGE_PIECES = 1 << 14
 
 
 def _white_space_endings() -> np.ndarray:
@@ -45,44 +48,78 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, starts), np.searchsorted(starts, offsets)
 
 
+class _Page(NamedTuple):
+    """Some remembered pieces, their packed results, and the call that last asked for each."""
+
+    pieces: pa.Array
+    results: pa.Array
+    last_call: np.ndarray
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(column.nbytes for column in self)
+
+    def take(self, rows: np.ndarray) -> _Page:
+        return _Page(*(column.take(rows) for column in self))
+
+    def followed_by(self, other: _Page) -> _Page:
+        pieces, results, last_call = zip(self, other)
+        return _Page(pa.concat_arrays(pieces), pa.concat_arrays(results), np.concatenate(last_call))
+
+
 class PieceMemo:
-    """Extends a function on pieces to whole texts, remembering the most recently used results."""
+    """Extends a function on pieces to whole texts, remembering the most recently used results.
+
+    They are kept in small pages, so that adding or forgetting some never copies them all at once.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Ragged], max_bytes: int = MEMO_BYTES):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._pieces = self._results = pa.array([], pa.large_binary())
-        self._idle_calls = np.empty(0, np.int32)
+        self._pages: list[_Page] = []
+        self._n_calls = 0
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """Return the results of each text's pieces, end to end."""
+        self._n_calls += 1
         pieces, bounds = cut_pieces(texts)
         coded = pieces.dictionary_encode()
-        slots = self._slots_of(coded.dictionary)
-        results = self._results.take(slots).take(coded.indices)
+        results = self._results_of(coded.dictionary.cast(pa.binary()))
         self._forget_idlest()
-        data, offsets = flat_bytes(results)
+        data, offsets = flat_bytes(results.cast(pa.large_binary()).take(coded.indices))
         return data.view(np.int32), offsets[bounds] // 4
 
-    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
-        """Where each piece is remembered, after adding those that were not."""
-        asked_as = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        slots = np.full(len(distinct), -1)
-        slots[asked_as[known]] = known
-
-        new = np.flatnonzero(slots < 0)
-        fresh = distinct.take(new)
-        values, offsets = self._compute(fresh.cast(pa.large_string()).to_pylist())
-        slots[new] = len(self._pieces) + np.arange(len(new))
-        self._pieces = pa.concat_arrays([self._pieces, fresh])
-        self._results = pa.concat_arrays([self._results, binary_array(values, offsets)])
-        self._idle_calls = np.concatenate([self._idle_calls + 1, np.zeros(len(new), np.int32)])
-        self._idle_calls[known] = 0
-        return slots
+    def _results_of(self, distinct: pa.Array) -> pa.Array:
+        remembered = pa.chunked_array([page.pieces for page in self._pages], pa.binary())
+        asked_as = pc.index_in(remembered, value_set=distinct)
+        results, answered = [pa.array([], pa.binary())], [np.empty(0, np.int32)]
+        for page in self._pages:
+            asked = asked_as[: len(page.pieces)].fill_null(-1).to_numpy()
+            asked_as, hits = asked_as[len(asked) :], np.flatnonzero(asked >= 0)
+            page.last_call[hits] = self._n_calls
+            results.append(page.results.take(hits))
+            answered.append(asked[hits])
+
+        new = np.delete(np.arange(len(distinct)), np.concatenate(answered))
+        for start in range(0, len(new), _PAGE_PIECES):
+            results.append(self._learn(distinct.take(new[start : start + _PAGE_PIECES])))
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate([*answered, new])))
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        computed = self._compute(pieces.cast(pa.string()).to_pylist())
+        results = binary_array(*computed).cast(pa.binary())
+        self._add(_Page(pieces, results, np.full(len(pieces), self._n_calls, np.int32)))
+        return results
+
+    def _add(self, page: _Page) -> None:
+        if self._pages and len(self._pages[-1].pieces) < _PAGE_PIECES:
+            page = self._pages.pop().followed_by(page)
+        self._pages.append(page)
 
     def _forget_idlest(self) -> None:
-        while len(self._pieces) and self._pieces.nbytes + self._results.nbytes > self._max_bytes:
-            kept = np.argsort(self._idle_calls, kind="stable")[: len(self._pieces) * 3 // 4]
-            self._pieces, self._results = self._pieces.take(kept), self._results.take(kept)
-            self._idle_calls = self._idle_calls[kept]
+        while sum(page.n_bytes for page in self._pages) > self._max_bytes:
+            too_old = np.quantile(np.concatenate([page.last_call for page in self._pages]), 0.2)
+            old_pages, self._pages = self._pages, []
+            while old_pages:
+                page = old_pages.pop()
+                self._add(page.take(np.flatnonzero(page.last_call > too_old)))

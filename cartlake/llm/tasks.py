@@ -19,7 +19,8 @@ from cartlake.sources import files
 from cartlake.sources.scratch import lasting_path
 
 # A task works on this much text at a time. Its numpy arrays take some tens of times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 Batches = Iterator[pa.RecordBatch]
@@ -45,18 +46,30 @@ def map_texts(
             for rows in slices_by_size(texts, slice_bytes):
                 columns = work(texts[rows])
                 yield pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
+            pa.default_memory_pool().release_unused()
 
-    supply_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return with_fields(docs, F.arrow_udf(run, schema)(whole_text()))
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Supply the library, and keep Arrow batches small unless the session has its own limit.
+
+    A batch is buffered several times, outside the JVM's heap and in the worker. At Spark's default
+    of 64 MiB, that takes some hundred megabytes per executor for no gain.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send the library to the executors, unless it was itself submitted as an archive."""
     application = spark.sparkContext.applicationId
     with _lock:

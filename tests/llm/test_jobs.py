@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cartlake.llm import bpe, pii, quality_rules, queries, simhash
 from cartlake.llm.decontamination import find_contamination
 from cartlake.llm.language_id import fit_language_model, identify_language
+from cartlake.llm.tasks import BATCH_BYTES_SETTING
 from cartlake.llm.token_counts import count_tokens
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents
 from tests.llm.test_tokenizing import BYTES
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, settings
 
 JOBS = [
     queries.packed_token_files,
@@ -104,6 +105,12 @@ def test_rules_and_personal_data_need_neither_python_nor_a_shuffle(spark, sample
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
 
 
+def test_a_sessions_own_limit_on_batches_is_kept(spark):
+    with settings(spark, {BATCH_BYTES_SETTING: "1k"}):
+        assert count_tokens(documents(spark, ["a"]), BYTES).first().n_tokens == 1
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "1k"
+
+
 def test_filtering_on_a_python_result_computes_it_once(spark, capsys):
     counted = count_tokens(documents(spark, ["a"]), BYTES).where("n_tokens > 0")
     assert physical_plan(counted, capsys).count(") ArrowEvalPython") == 1
