@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.values import utc_time, whole_number
-from cartlake.operators.joins import HotKeys, lookup, skew_join
+from cartlake.operators.joins import lookup, sample_at_once, skew_join
 from cartlake.operators.pairs import repeated_pairs, stand_ins, twin_items
 from cartlake.operators.ranking import running_sums, top_k
 from cartlake.operators.rows import nulls_last, stack
@@ -48,13 +48,13 @@ def purchase_sequences(orders: DataFrame, items: DataFrame, customers: DataFrame
     contents = items.groupBy("order_id", "product_id").agg(
         F.min(whole_number("order_item_id")).alias("position")
     )
-    hot = [HotKeys(table, order) for table in (orders, items)]
+    hot = sample_at_once((orders, order), (items, order))
     per_record = materialize(
         skew_join(placed, contents, order, "inner", hot=hot)
         .groupBy("customer_id", "product_id")
         .agg(F.min(nulls_last(["bought_at", "order_id", "position"])).alias("moment"))
     )
-    hot = [HotKeys(table, customer) for table in (per_record, records)]
+    hot = sample_at_once((per_record, customer), (records, customer))
     firsts = (
         skew_join(per_record, records.distinct(), customer, "inner", hot=hot)
         .groupBy(BUYER, "product_id")

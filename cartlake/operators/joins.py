@@ -69,6 +69,11 @@ class HotKeys:
         return self._rows.sparkSession.createDataFrame(hot, schema)
 
 
+def sample_at_once(*tables: tuple) -> list[HotKeys]:
+    """Take several samples side by side; each argument is a frame followed by its key lists."""
+    return side_by_side(tables[0][0].sparkSession, lambda table: HotKeys(*table), tables)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -116,7 +121,7 @@ def skew_join(
     ``hot`` spares sampling the two sides. In a left join, its right keys must occur in ``right``.
     """
     _require_one_of(how, ("left", "inner"))
-    hot = hot or side_by_side(left.sparkSession, lambda side: HotKeys(side, keys), [left, right])
+    hot = hot or sample_at_once((left, keys), (right, keys))
     return _salted_join(left, right, keys, how, *(side.of(keys) for side in hot))
 
 

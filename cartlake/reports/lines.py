@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.values import amount
-from cartlake.operators.joins import HotKeys, lookup, skew_join
+from cartlake.operators.joins import HotKeys, lookup, sample_at_once, skew_join
 from cartlake.operators.weights import COPIES, attach, copies_of, tally
-from cartlake.session import side_by_side
 from cartlake.sources.loads import Load
 
 DELIVERED = "delivered"
@@ -118,11 +117,11 @@ def sales_lines(
     items = items.select("order_id", "order_item_id", "product_id", amount("price").alias("price"))
     customers, products = customers.select("customer_id", "customer_state"), categories(products)
     order, customer, product = ["order_id"], ["customer_id"], ["product_id"]
-    facts = [(orders, customer, order), (items, product, order)]
-    in_orders, in_items, in_customers, in_products = side_by_side(
-        orders.sparkSession,
-        lambda table_and_keys: HotKeys(*table_and_keys),
-        [*facts, (customers, customer), (products, product)],
+    in_orders, in_items, in_customers, in_products = sample_at_once(
+        (orders, customer, order),
+        (items, product, order),
+        (customers, customer),
+        (products, product),
     )
     located = skew_join(orders, customers, customer, hot=(in_orders, in_customers))
     described = skew_join(items, products, product, hot=(in_items, in_products))

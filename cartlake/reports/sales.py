@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.money import money_total, to_cents
 from cartlake.functions.values import amount, empty_to_null
-from cartlake.operators.joins import HotKeys, fan_out, lookup
+from cartlake.operators.joins import HotKeys, fan_out, lookup, sample_at_once
 from cartlake.operators.rows import one_row_per_key
 from cartlake.reports.lines import (
     categories,
@@ -44,9 +44,10 @@ def revenue_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame)
     order, customer = join_keys(orders, "order_id"), join_keys(orders, "customer_id")
     revenue = F.try_sum("revenue").alias("revenue")
     per_order = items.withColumn("revenue", amount("price")).groupBy(*order).agg(revenue)
-    per_customer = lookup(delivered(orders), per_order, order).groupBy(*customer).agg(revenue)
+    in_orders, in_customers = sample_at_once((delivered(orders), order), (customers, customer))
+    priced = lookup(delivered(orders), per_order, order, hot=in_orders)
     return (
-        fan_out(per_customer, customers, customer)
+        fan_out(priced.groupBy(*customer).agg(revenue), customers, customer, hot=in_customers)
         .groupBy(*load_columns(orders), "customer_state")
         .agg(money_total("revenue").alias("sales_total"))
         .withColumnRenamed("customer_state", "sales_customer_state")
