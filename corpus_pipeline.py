@@ -7,7 +7,8 @@ called, and an empty table stays empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from cartlake.llm import bpe, pii, queries, simhash
 from cartlake.llm.decontamination import find_contamination
 from cartlake.llm.quality_rules import apply_policy, evaluate_rules
 from cartlake.llm.vocabulary import tokenizer_file
+from cartlake.session import get_session
 from cartlake.sources.scratch import materialize
 
 
@@ -70,6 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the token ids, as Parquet")
+    arguments = parser.parse_args(argv)
+    run(get_session("corpus_pipeline"), arguments.corpus).write.parquet(arguments.target)
+
+
 def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``step`` drop rows or change ``text``, with the other columns out of its results' way.
 
@@ -82,3 +93,7 @@ def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFr
         length = changed.cast(docs.schema["n_chars"].dataType)
         document = document.withField("n_chars", F.coalesce(length, "document.n_chars"))
     return done.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    main()
