@@ -50,6 +50,7 @@ def assign_shards(
     an empty table stays empty. Columns already called ``shard`` or ``slot`` are replaced.
 
     Args:
+        rows: A frame that gives the same rows each time, for it is read twice.
         ranges_per_shard: How finely shards are balanced. About twelve keys per range are collected.
         max_range_size: Makes ranges smaller still, since one task sorts each.
     """

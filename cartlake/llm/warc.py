@@ -151,12 +151,12 @@ def _member(page: dict, date: str, level: int) -> bytes:
     block = warc_records.head("HTTP/1.1 200 OK", http)
     if original is None:
         return warc_records.member(fields, block + payload, level)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         "Refers-To-Page-ID": original,
     }
-    return warc_records.member(fields | reference, block, level)
+    return warc_records.member(fields | pointer, block, level)
 
 
 def _write_file(folder: str, members: Iterable[bytes], max_bytes: int) -> pa.RecordBatch:

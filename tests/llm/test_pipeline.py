@@ -29,9 +29,10 @@ def corpus(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stages_decisions_take_effect(spark, corpus):
+def test_each_stages_decisions_take_effect(spark, corpus, tmp_path):
     ids = library_ids(BYTES, [LONG, CLEAN, f"{prose(6, 40)} [email]"])
-    result = corpus_pipeline.run(spark, corpus)
+    corpus_pipeline.main([corpus, str(tmp_path / "ids")])
+    result = spark.read.parquet(str(tmp_path / "ids"))
     assert in_order(result, "doc_id", "token_ids") == list(zip([1, 3, 6], ids))
 
 
