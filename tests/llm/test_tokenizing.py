@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartlake.llm import bpe, queries
+from cartlake.llm.arrays import offsets_of
 from cartlake.llm.pieces import PieceMemo
 from cartlake.llm.token_counts import count_merges, count_tokens
 from cartlake.llm.vocabulary import tokenizer_file
@@ -103,6 +104,17 @@ def test_pieces_are_computed_again_only_once_forgotten(max_bytes, n_computed):
     assert len(computed) == n_computed
 
 
+def test_a_memo_that_keeps_forgetting_still_answers_rightly():
+    def code_points(pieces):
+        flat = np.frombuffer("".join(pieces).encode("utf-32-le"), np.int32)
+        return flat, offsets_of(list(map(len, pieces)))
+
+    memo = PieceMemo(code_points, max_bytes=600_000)
+    for seed in range(12):
+        texts = scrambles(seed, "abcdé  ", 40, 4000)
+        assert all(map(np.array_equal, memo(pa.array(texts)), code_points(texts)))
+
+
 def test_the_round_trip_of_the_sample(spark, sample):
     texts = sample_texts(sample)
     expected = [
