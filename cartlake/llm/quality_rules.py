@@ -52,19 +52,26 @@ RULES = (
     Rule(6, "shouting", "100 * n_capitals > 50 * n_letters"),
     Rule(7, "stuttering", "100 * n_stutters > 20 * n_words"),
     Rule(8, "abusive", "n_insults >= 2 AND 100 * n_insults > n_words"),
+    Rule(9, "flagged_words", "n_flagged >= 2 AND 100 * n_flagged > n_words"),
 )
 
 BASE_POLICY = Policy(1, RULES[:2])
 PROSE_POLICY = Policy(2, RULES[:8])
-CIVIL_PROSE_POLICY = Policy(3, RULES)
-CURRENT_POLICY = CIVIL_PROSE_POLICY
+CIVIL_PROSE_POLICY = Policy(3, RULES[:9])
+MODERATED_PROSE_POLICY = Policy(4, RULES[:10])
+CURRENT_POLICY = MODERATED_PROSE_POLICY
 
 
-def evaluate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def evaluate_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, flagged_words: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``measurements`` of each whole text, and ``failed_rules``, a bit per failed rule.
 
     A null or empty text measures 0 throughout and is too short. A rule whose condition is null
     passes. Every row is judged, repeated or not, and columns with the results' names are replaced.
+
+    Args:
+        flagged_words: Unwanted words in lower case, as ``learn_flagged_words`` returns them.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not all(0 <= bit < 63 for bit in bits):
@@ -74,12 +81,15 @@ def evaluate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         rules,
         F.lit(0).cast("bigint"),
     )
-    return with_fields(docs, measurements(whole_text())).withColumn("failed_rules", failed)
+    measured = with_fields(docs, measurements(whole_text(), flagged_words))
+    return measured.withColumn("failed_rules", failed)
 
 
-def write_ledger(docs: DataFrame, folder: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+def write_ledger(
+    docs: DataFrame, folder: str, rules: Sequence[Rule] = RULES, flagged_words: Sequence[str] = ()
+) -> DataFrame:
     """Store ``doc_id``, measurements and failure bits in the new ``folder``, and read them back."""
-    ledger = evaluate_rules(docs.select("doc_id", "text"), rules).drop("text")
+    ledger = evaluate_rules(docs.select("doc_id", "text"), rules, flagged_words).drop("text")
     ledger.write.parquet(folder)
     return docs.sparkSession.read.schema(ledger.schema).parquet(folder)
 

@@ -1,8 +1,9 @@
 """Jobs that run one operator over a whole corpus and return a compact record per document.
 
 A corpus is a folder with the Parquet tables ``documents`` (``doc_id``, ``text``, ``lang``),
-``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``). Bulky results
-are returned as checksums, by which two runs can be compared. Files go to scratch space.
+``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``) and, optionally,
+``labels`` (``doc_id``, ``toxic``). Bulky results are returned as checksums, by which two runs can
+be compared. Files go to scratch space.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import bpe, pii, quality_rules, sharding, simhash, token_files, warc
 from cartlake.llm.decontamination import find_contamination
+from cartlake.llm.flagged_words import learn_flagged_words
 from cartlake.llm.language_id import fit_language_model, identify_language
 from cartlake.llm.pii_labelers import BASE_KINDS
 from cartlake.llm.token_counts import count_tokens
@@ -36,6 +38,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if too_few else rows
 
 
+def flagged_words_of(spark: SparkSession, corpus: str) -> list[str]:
+    """The words that mark the corpus's toxic documents; none if it has no ``labels``."""
+    if not files.exists(spark, f"{corpus}/labels.parquet"):
+        return []
+    docs, labels = (read_table(spark, corpus, table) for table in ("documents", "labels"))
+    return learn_flagged_words(docs, labels)
+
+
 def packed_token_files(spark: SparkSession, corpus: str, end_id: int = 1) -> DataFrame:
     """Write all documents as token files, and tell where each reads back from and what it holds."""
     folder = scratch_path(spark, "tokens")
@@ -68,7 +78,8 @@ def balanced_shards(spark: SparkSession, corpus: str, n_shards: int = 8) -> Data
 
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Store the rule ledger, and judge it by the base policy and by the current one."""
-    ledger = quality_rules.write_ledger(_texts(spark, corpus), scratch_path(spark, "ledger"))
+    folder, flagged = scratch_path(spark, "ledger"), flagged_words_of(spark, corpus)
+    ledger = quality_rules.write_ledger(_texts(spark, corpus), folder, flagged_words=flagged)
     return quality_rules.apply_policy(ledger).select(
         *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words".split(),
         (quality_rules.BASE_POLICY.violations() != 0).alias("base_failed"),

@@ -3,6 +3,26 @@ WITH texts AS (
          regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
          [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
   FROM documents
+), sampled AS (
+  SELECT doc_id, bool_or(toxic <> 0) AS toxic FROM labels
+  WHERE doc_id IS NOT NULL AND toxic IS NOT NULL
+  GROUP BY doc_id ORDER BY md5(doc_id::VARCHAR) LIMIT 20000
+), examples AS (
+  SELECT list_distinct([lower(w) FOR w IN regexp_extract_all(body, '\pL+')]) AS terms,
+         bool_or(toxic) AS toxic
+  FROM texts JOIN sampled USING (doc_id) GROUP BY body
+), telling AS (
+  SELECT term FROM (SELECT unnest(terms) AS term, toxic FROM examples)
+  GROUP BY term
+  HAVING count_if(toxic) >= 5
+     AND count_if(toxic) * (SELECT count(*) FROM examples WHERE NOT toxic)
+         >= 30 * (count_if(NOT toxic) + 1) * (SELECT count(*) FROM examples WHERE toxic)
+  ORDER BY count_if(toxic) DESC, term LIMIT 2000
+), flagged AS (
+  SELECT doc_id, count(*) AS n_flagged
+  FROM (SELECT doc_id, unnest(regexp_extract_all(body, '\pL+')) AS run FROM texts)
+  WHERE lower(run) IN (SELECT term FROM telling)
+  GROUP BY doc_id
 ), numbered AS (
   SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
@@ -42,10 +62,11 @@ WITH texts AS (
          + 32 * (100 * n_letters < 50 * word_chars)::INT
          + 64 * (100 * n_capitals > 50 * n_letters)::INT
          + 128 * (100 * n_stutters > 20 * n_words)::INT
-         + 256 * (n_insults >= 2 AND 100 * n_insults > n_words)::INT AS failed_rules
-  FROM measured
+         + 256 * (n_insults >= 2 AND 100 * n_insults > n_words)::INT
+         + 512 * coalesce(n_flagged >= 2 AND 100 * n_flagged > n_words, false)::INT AS failed_rules
+  FROM measured LEFT JOIN flagged USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        failed_rules & 3 <> 0 AS base_failed, failed_rules = 0 AS kept, failed_rules,
-       3 AS policy_version
+       4 AS policy_version
 FROM ledger

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ abschaum arschloch blöd dumm dummkopf ekelhaft erbärmlich trottel versager wer
 asqueroso basura cabrón escoria estúpido gilipollas idiota imbécil inútil patético tonto""".split()
 
 
-def measurements(text: Column) -> Column:
+def measurements(text: Column, flagged_words: Sequence[str] = ()) -> Column:
     """A struct of counts over a non-null text. Words are separated by ASCII white space.
 
     ``n_words``, ``word_chars``   words, and the code points in them
@@ -31,10 +31,12 @@ def measurements(text: Column) -> Column:
     ``n_repeat_words``            words in any 8-word window that occurs twice or more
     ``n_stutters``                words equal to the word before
     ``n_letters``, ``n_capitals`` Unicode letters, and the upper-case ones
-    ``n_insults``                 occurrences of ``INSULTS`` and their plurals
+    ``n_insults``                 runs of letters that, lowered, are ``INSULTS`` or their plurals
+    ``n_flagged``                 and those that are ``flagged_words``
     """
+    insults = [term + ending for term in INSULTS for ending in ("", "s")]
 
-    def measure(whole: Column, words: Column, lines: Column) -> Column:
+    def measure(whole: Column, words: Column, lines: Column, letters: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -43,25 +45,40 @@ def measurements(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-            "n_letters": F.length(whole) - F.length(F.regexp_replace(whole, r"\p{L}+", "")),
+            "n_letters": letters["count"],
             "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
-            "n_insults": F.regexp_count(whole, F.lit(_any_word_of(INSULTS))),
+            "n_insults": F.size(_among(letters["listed"], insults)),
+            "n_flagged": F.size(_among(letters["listed"], flagged_words)),
         }
         return record(**{name: count.cast("bigint") for name, count in counts.items()})
 
+    def summarise(runs: Column) -> Column:
+        listed = _among(lowered(runs), [*insults, *flagged_words])
+        return record(count=F.length(F.concat_ws("", runs)), listed=listed)
+
     def split(whole: Column) -> Column:
-        words = F.regexp_extract_all(whole, F.lit(WORD), 0)
-        lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-        return bind(F.array(words, lines), lambda parts: measure(whole, parts[0], parts[1]))
+        parts = record(
+            words=F.regexp_extract_all(whole, F.lit(WORD), 0),
+            lines=F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD)),
+            letters=bind(letter_runs(whole), summarise),
+        )
+        return bind(parts, lambda its: measure(whole, its["words"], its["lines"], its["letters"]))
 
     return bind(text, split)
 
 
-def _any_word_of(terms: list[str]) -> str:
-    """A pattern for the terms and their plurals, grouped by initial so that few are ever tried."""
-    groups = groupby(sorted(terms), key=lambda term: term[0])
-    choices = "|".join(f"{first}(?:{'|'.join(t[1:] for t in same)})" for first, same in groups)
-    return rf"(?<!\p{{L}})(?iu:(?:{choices})s?)(?!\p{{L}})"
+def letter_runs(text: Column) -> Column:
+    """The runs of Unicode letters in a text, which is what word lists are matched against."""
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
+
+def lowered(words: Column) -> Column:
+    return F.transform(words, lambda word: F.lower(word))
+
+
+def _among(words: Column, terms: Sequence[str]) -> Column:
+    """The words that are listed. Each takes one hash lookup, however long the list is."""
+    return F.filter(words, lambda word: word.isin(*terms))
 
 
 def _repeated_words(words: Column) -> Column:

@@ -47,6 +47,7 @@ def write_corpus(spark, folder, texts):
         "documents": docs,
         "benchmark": docs.where("doc_id < 9").selectExpr("doc_id item_id", "text"),
         "pages": docs.selectExpr("doc_id page_id", "lang url", "text html"),
+        "labels": docs.selectExpr("doc_id", "nullif(doc_id % 3, 2) toxic"),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
@@ -75,7 +76,7 @@ def test_every_row_gets_one_result(spark, job, odd_corpus, empty_corpus):
 @pytest.mark.parametrize("definition", DEFINITIONS, ids=lambda path: path.stem)
 def test_a_job_matches_its_sql(spark, request, definition, data):
     corpus, connection = request.getfixturevalue(data), duckdb.connect()
-    for table in ("documents", "benchmark", "pages"):
+    for table in ("documents", "benchmark", "pages", "labels"):
         path = Path(corpus, f"{table}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
     expected = connection.sql(definition.read_text(encoding="utf-8"))

@@ -30,6 +30,7 @@ JUNK = {
     "shouting": CLEAN.upper(),
     "stuttering": " ".join(f"{word} {word}" for word in CLEAN.split()),
     "abusive": f"{CLEAN} you stupid Idiots!",
+    "flagged_words": f"{CLEAN} ZÖRK, you zörk",
 }
 
 
@@ -57,10 +58,17 @@ def test_measurements_equal_a_count_by_hand(spark):
 
 
 def test_each_kind_of_junk_sets_its_own_bit(spark):
-    ledger = evaluate_rules(documents(spark, [CLEAN, None, *(JUNK[rule.name] for rule in RULES)]))
+    docs = documents(spark, [CLEAN, None, *(JUNK[rule.name] for rule in RULES)])
+    ledger = evaluate_rules(docs, flagged_words=["zörk"])
     assert in_order(ledger, "failed_rules") == [0, 1, *(rule.mask for rule in RULES)]
 
 
+def test_listed_words_count_only_as_whole_runs_of_letters(spark):
+    docs = documents(spark, ["Fool, fools foolish 1fool", "zörk zörks unzörk Zörk's", "", None])
+    ledger = evaluate_rules(docs, flagged_words=["zörk", "fool"])
+    assert in_order(ledger, "n_insults", "n_flagged") == [(3, 2), (0, 2), (0, 0), (0, 0)]
+
+
 def test_policies_decide_from_the_stored_ledger(spark, tmp_path):
     texts = [CLEAN, JUNK["shouting"], JUNK["too_short"]]
     ledger = write_ledger(documents(spark, texts), str(tmp_path / "ledger"))
@@ -98,9 +106,10 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, large_sample):
     shares = judged.where("NOT base_failed").selectExpr(
         "avg(int(kept)) FILTER (WHERE quality = 1 AND toxic = 0) AS clean",
         "avg(int(kept)) FILTER (WHERE quality = 0) AS junk",
-        # In its other languages the sample's insults are invented words, which no list has.
-        "avg(int(kept)) FILTER (WHERE toxic = 1 AND lang = 'en') AS toxic",
+        "avg(int(kept)) FILTER (WHERE toxic = 1) AS toxic",
+        "avg(int(kept)) FILTER (WHERE toxic = 1 AND lang = 'en') AS toxic_english",
     ).first()
     assert shares.clean > 0.99
     assert shares.junk < 0.02
     assert shares.toxic < 0.1
+    assert shares.toxic_english < 0.1
