@@ -22,8 +22,16 @@ from cartlake.sources.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the current policy rejects, null and empty texts too. Repeated rows fare alike."""
-    return _on_texts(docs, lambda rows: apply_policy(evaluate_rules(rows)).where("kept"))
+    """Drop what the current policy rejects, null and empty texts too. Repeated rows fare alike.
+
+    If the corpus has ``labels``, the words that mark its toxic documents count against a text.
+    """
+    flagged = queries.flagged_words_of(spark, sf_dir)
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        return apply_policy(evaluate_rules(rows, flagged_words=flagged)).where("kept")
+
+    return _on_texts(docs, accepted)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line or ``spark-submit``."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("corpus", help="folder of the tables documents, benchmark and any labels")
     parser.add_argument("target", help="new folder for the token ids, as Parquet")
     arguments = parser.parse_args(argv)
     run(get_session("corpus_pipeline"), arguments.corpus).write.parquet(arguments.target)
