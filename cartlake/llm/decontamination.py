@@ -52,8 +52,8 @@ def find_contamination(
     or often repeated. Columns that already have these names are replaced.
 
     Args:
-        shard_bytes: The text indexed at a time. Larger shards suit larger benchmarks; the
-            session's Arrow batches must then be as large.
+        shard_bytes: The text indexed at a time, which changes no result. The benchmark is read once
+            per shard, so a large one calls for larger shards, at tens of times as much memory.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -140,8 +140,16 @@ def _occurring_phrases(
     n_words = np.diff(words.bounds)
     n_phrases = np.maximum(n_words - window + 1, n_words > 0)
     owners = np.repeat(np.arange(len(n_words)), n_phrases)
-    lengths = np.minimum(n_words, window)[owners]
-    rows, counts = index.search(symbols, ranges(words.bounds[:-1], n_phrases), lengths)
+    starts, lengths = ranges(words.bounds[:-1], n_phrases), np.minimum(n_words, window)[owners]
+
+    # Neighbouring phrases share a seed of half their length, and none occurs unless that does.
+    seed_words = (window + 1) // 2
+    seeds = starts + (words.bounds[owners] - starts) % (window - seed_words + 1)
+    is_new = np.diff(seeds, prepend=-1) != 0
+    _, seed_counts = index.search(symbols, seeds[is_new], lengths[is_new].clip(max=seed_words))
+    may_occur = seed_counts[np.cumsum(is_new) - 1] > 0
+    owners, starts, lengths = owners[may_occur], starts[may_occur], lengths[may_occur]
+    rows, counts = index.search(symbols, starts, lengths)
 
     item_ids = items["item_id"].to_pylist()
     found: dict[tuple[int, int, int], set[str]] = {}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from cartlake.llm.arrays import offsets_of
+
 # One text position in so many is stored. Locating an occurrence takes fewer steps than that.
 SAMPLE_EVERY = 16
 
@@ -75,7 +77,7 @@ class FMIndex:
     def __init__(self, symbols: np.ndarray):
         suffixes = suffix_array(symbols)
         is_sampled = suffixes % SAMPLE_EVERY == 0
-        self._size = len(symbols)
+        self._first_rows = offsets_of(np.bincount(symbols))
         self._preceding = WaveletTree(symbols[suffixes - 1])
         self._sampled = BitVector(is_sampled)
         self._samples = suffixes[is_sampled]
@@ -85,14 +87,18 @@ class FMIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Search phrases backwards; return the first row and the number of rows of each.
 
-        A phrase is a non-empty slice of ``symbols``. A negative symbol occurs nowhere.
+        A phrase is a non-empty slice of ``symbols``. One with a symbol that is negative, or above
+        all those of the text, has no rows and takes no step.
         """
-        rows = np.tile([[0], [self._size]], len(starts))
-        alive = np.arange(len(starts))
-        for matched in range(lengths.max(initial=0)):
+        ends = starts + lengths
+        foreign_before = offsets_of((symbols < 0) | (symbols >= len(self._first_rows) - 1))
+        alive = np.flatnonzero(foreign_before[starts] == foreign_before[ends])
+        rows, last = np.zeros((2, len(starts)), np.int64), symbols[ends[alive] - 1]
+        rows[:, alive] = self._first_rows[last], self._first_rows[last + 1]
+        for matched in range(1, lengths.max(initial=0)):
             alive = alive[(lengths[alive] > matched) & (rows[0, alive] < rows[1, alive])]
-            wanted = symbols[starts[alive] + lengths[alive] - matched - 1]
-            rows[:, alive] = self._preceding.descend(rows[:, alive], wanted) * (wanted >= 0)
+            wanted = symbols[ends[alive] - matched - 1]
+            rows[:, alive] = self._preceding.descend(rows[:, alive], wanted)
         return rows[0], rows[1] - rows[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

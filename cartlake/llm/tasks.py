@@ -42,7 +42,7 @@ def map_texts(
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _gathered(batches, slice_bytes - SLICE_BYTES):
             for rows in slices_by_size(texts, slice_bytes):
                 columns = work(texts[rows])
                 yield pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
@@ -69,6 +69,16 @@ def prepare_session(spark: SparkSession) -> None:
     _supply_library(spark)
 
 
+def _gathered(batches: Iterator[pa.Array], min_bytes: int) -> Iterator[pa.Array]:
+    """Join consecutive batches until they hold ``min_bytes``, for slices larger than one batch."""
+    for first in batches:
+        parts, n_bytes = [first], first.nbytes
+        while n_bytes < min_bytes and (part := next(batches, None)) is not None:
+            parts.append(part)
+            n_bytes += part.nbytes
+        yield pa.concat_arrays(parts) if len(parts) > 1 else first
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send the library to the executors, unless it was itself submitted as an archive."""
     application = spark.sparkContext.applicationId

@@ -5,7 +5,9 @@ import pytest
 
 from cartlake.llm.decontamination import find_contamination, remove_contamination
 from cartlake.llm.fm_index import FMIndex, suffix_array
+from cartlake.llm.tasks import BATCH_BYTES_SETTING, SLICE_BYTES, map_texts
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents, in_order, prose, scrambles
+from tests.support import settings
 
 
 def benchmark(spark, items):
@@ -40,6 +42,7 @@ def test_the_index_finds_what_a_scan_finds(alphabet, size):
     assert suffix_array(text).tolist() == sorted(range(size + 1), key=lambda at: list(text[at:]))
 
     index, asked = FMIndex(text), chance.integers(-1, alphabet, size=200)
+    asked[::23] = 4 * alphabet
     starts, lengths = np.arange(190), chance.integers(1, 6, size=190)
     for start, length, row, count in zip(starts, lengths, *index.search(asked, starts, lengths)):
         phrase = list(asked[start : start + length])
@@ -47,7 +50,7 @@ def test_the_index_finds_what_a_scan_finds(alphabet, size):
         assert sorted(index.locate(np.arange(row, row + count))) == expected
 
 
-@pytest.mark.parametrize("window, shard_bytes", [(4, 50), (10, 1 << 20)])
+@pytest.mark.parametrize("window, shard_bytes", [(1, 999), (4, 50), (7, 1 << 23), (10, 1 << 20)])
 def test_hits_items_and_spans_equal_a_search_by_hand(spark, window, shard_bytes):
     parts = ["a ", "A, ", "é\n", "b_", "a ", "b "]
     texts = [*ODD_TEXTS, *LONG_TEXTS, *scrambles(1, parts, 200, 60)]
@@ -59,6 +62,24 @@ def test_hits_items_and_spans_equal_a_search_by_hand(spark, window, shard_bytes)
     assert in_order(marked, "n_words", "n_hit", "item_ids", "spans") == expected
 
 
+def test_a_lone_phrase_is_found_wherever_it_lies_in_its_item(spark):
+    items = [(number, prose(number, 30)) for number in range(21)]
+    quotes = [" ".join(text.split()[at : at + width]) for width in (10, 9) for at, text in items]
+    marked = find_contamination(documents(spark, quotes), benchmark(spark, items))
+    assert in_order(marked, "n_hit") == [10] * 21 + [0] * 21
+
+
+def test_a_large_shard_is_gathered_from_many_batches(spark):
+    docs = documents(spark, [prose(seed, 50) for seed in range(40)]).coalesce(1)
+
+    def sizes(texts):
+        return {"n_texts": np.full(len(texts), len(texts)), "seen": texts}
+
+    with settings(spark, {BATCH_BYTES_SETTING: "1k"}):
+        rows = map_texts(docs, sizes, "n_texts bigint, seen string", 2 * SLICE_BYTES).collect()
+    assert [(row.n_texts, row.seen) for row in rows] == [(40, row.text) for row in docs.collect()]
+
+
 def test_no_phrase_is_found_across_two_documents(spark):
     docs = documents(spark, ["red green", "blue", "re", "d green blue"]).coalesce(1)
     marked = find_contamination(docs, benchmark(spark, [(1, "red green blue")]))
