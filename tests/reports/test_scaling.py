@@ -1,6 +1,8 @@
 """What keeps reports cheap on large tables: pruned scans, partial limits, no multiplying out."""
 
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,7 +67,7 @@ def test_recommending_does_not_pair_up_the_rows_of_a_key(spark, one_key, job):
     assert TABLE_JOBS[job](spark, one_key).collect() == []
 
 
-@pytest.mark.parametrize("rival", ["string(id)", "'also crowded'"])
+@pytest.mark.parametrize("rival", ["string(id)", "'also crowded'", "'also crowded', string(id)"])
 def test_contested_orders_are_not_paired_with_the_buyers_of_a_crowded_record(spark, rival):
     record = f"explode(array('crowded', {rival})) AS customer_id"
     orders = spark.range(REPEATS).selectExpr("string(id) AS order_id", record)
@@ -73,6 +75,27 @@ def test_contested_orders_are_not_paired_with_the_buyers_of_a_crowded_record(spa
     assert bag(totals_per_buyer(orders, customers).select("order_count")) == {(REPEATS,): REPEATS}
 
 
+def test_an_order_counts_once_for_a_buyer_however_its_records_overlap(spark, as_if_large):
+    chance = random.Random(3)
+    buyers_of = {record: chance.sample(range(30), chance.randint(0, 12)) for record in range(130)}
+    records_of = {}
+    for order in range(60):
+        own = [10 + 2 * order, 11 + 2 * order][: chance.randint(0, 2)]
+        records_of[order] = chance.sample(range(4), chance.randint(0, 3)) + own
+    expected = Counter(
+        buyer
+        for records in records_of.values()
+        for buyer in set().union(*map(buyers_of.get, records))
+    )
+
+    def pairs(listed, schema):
+        return spark.createDataFrame([(key, one) for key in listed for one in listed[key]], schema)
+
+    orders = pairs(records_of, "order_id int, customer_id int")
+    customers = pairs(buyers_of, "customer_id int, customer_unique_id int")
+    assert dict(totals_per_buyer(orders, customers).collect()) == expected
+
+
 def test_the_products_of_two_identical_orders_are_not_paired_up(spark):
     items = spark.range(2 * REPEATS).selectExpr("id % 2 AS order_id", "id div 2 AS product_id")
     assert bag(product_families(items).drop("product_id")) == {(0, REPEATS): REPEATS}
