@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cartlake.llm.columns import record, whole_text
+from cartlake.llm.columns import record
+from cartlake.llm.row_masks import AddressedRows
 from cartlake.llm.tasks import Batches, Columns, map_batches, map_texts
 from cartlake.operators.components import component_roots
 from cartlake.sources.scratch import materialize
@@ -56,7 +57,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     Repeated rows stay repeated, null ids count only where a component has no other, further columns
     are ignored, and an empty table gives no rows.
     """
-    prints, firsts = _first_of_components(docs, shingle_words, radius)
+    prints, firsts = _first_of_components(docs, _identity(), shingle_words, radius)
     return prints.join(firsts, "fingerprint").select(
         "identity.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )
@@ -65,20 +66,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep exactly one row of each component of ``near_duplicates``, with all its columns.
 
-    It is the row with the smallest ``doc_id``; of several with that id, always the same one.
+    It is the row with the smallest ``doc_id``; of several with that id, always the same one. The
+    texts are read twice and never shuffled. Unless they come from Parquet, they are stored first.
     """
-    _, firsts = _first_of_components(docs, shingle_words, radius)
-    # With keys of just the same type, the window and the join share one shuffle of the texts.
-    # Each task drops its own repeated rows before that.
-    identity = _identity().cast(firsts.schema["first"].dataType)
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-    repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return (
-        rows.withColumn("nth", F.row_number().over(repeats))
-        .where("nth = 1")
-        .join(firsts.where("is_root"), F.col("identity") == F.col("first"))
-        .select("row.*")
-    )
+    table = AddressedRows(docs)
+    identity = _identity(content=F.xxhash64(F.struct("*").cast("string")), address=table.address)
+    _, firsts = _first_of_components(table.rows, identity, shingle_words, radius)
+    return table.keep(firsts.where("is_root").select("first.address"))
 
 
 def links(
@@ -134,22 +128,22 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * ones > n_hashes).tobytes()
 
 
-def _identity() -> Column:
-    """Tells documents apart even if ids are null or repeated, and orders them by id, nulls last."""
+def _identity(**tie_breakers: Column) -> Column:
+    """Orders documents by id, nulls last, and then by the ``tie_breakers``."""
     doc_id = F.col("doc_id")
-    return record(lacks_id=doc_id.isNull(), doc_id=doc_id, text_hash=F.xxhash64(whole_text()))
+    return record(lacks_id=doc_id.isNull(), doc_id=doc_id, **tie_breakers)
 
 
 def _first_of_components(
-    docs: DataFrame, shingle_words: int, radius: int
+    docs: DataFrame, identity: Column, shingle_words: int, radius: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Return all documents' fingerprints, and the ``first`` document of each one's component.
+    """Return all documents' fingerprints, and the ``first`` identity in each one's component.
 
     Exact copies collapse before anything is compared. Both tables are stored, so that adaptive
     execution can split a join between them on a very frequent fingerprint.
     """
-    printed = fingerprints(docs.select("doc_id", "text"), shingle_words)
-    prints = materialize(printed.select("fingerprint", _identity().alias("identity")))
+    printed = fingerprints(docs.select(identity.alias("identity"), "text"), shingle_words)
+    prints = materialize(printed.drop("text"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("identity").alias("own_first")))
     roots = component_roots(links(distinct, radius)).toDF("fingerprint", "root")
     per_root = materialize(

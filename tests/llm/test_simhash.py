@@ -88,9 +88,8 @@ def test_exactly_one_row_of_each_group_stays(with_odd_ids, as_if_large):
     ]
 
 
-def test_the_texts_are_shuffled_only_once(with_odd_ids, as_if_large, capsys):
-    plan = physical_plan(drop_near_duplicates(with_odd_ids), capsys)
-    assert len(re.findall(r"Exchange\nInput .*row#", plan)) == 1
+def test_the_texts_are_never_shuffled(with_odd_ids, as_if_large, capsys):
+    assert "Exchange" not in physical_plan(drop_near_duplicates(with_odd_ids), capsys)
 
 
 def test_very_many_copies_are_never_paired(spark):
