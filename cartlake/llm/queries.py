@@ -3,7 +3,7 @@
 A corpus is a folder with the Parquet tables ``documents`` (``doc_id``, ``text``, ``lang``),
 ``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``, ``html``) and, optionally,
 ``labels`` (``doc_id``, ``toxic``). Bulky results are returned as checksums, by which two runs can
-be compared. Files go to scratch space.
+be compared. Files go to scratch space, unless a job is given a new ``folder`` to keep them in.
 """
 
 from __future__ import annotations
@@ -46,9 +46,11 @@ def flagged_words_of(spark: SparkSession, corpus: str) -> list[str]:
     return learn_flagged_words(docs, labels)
 
 
-def packed_token_files(spark: SparkSession, corpus: str, end_id: int = 1) -> DataFrame:
+def packed_token_files(
+    spark: SparkSession, corpus: str, end_id: int = 1, folder: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and tell where each reads back from and what it holds."""
-    folder = scratch_path(spark, "tokens")
+    folder = folder or scratch_path(spark, "tokens")
     docs = read_table(spark, corpus, "documents")
     token_files.write_token_files(docs, folder, tokenizer_file(WORD_VOCABULARY), end_id)
     return token_files.read_token_files(spark, folder).select(
@@ -56,7 +58,9 @@ def packed_token_files(spark: SparkSession, corpus: str, end_id: int = 1) -> Dat
     )
 
 
-def balanced_shards(spark: SparkSession, corpus: str, n_shards: int = 8) -> DataFrame:
+def balanced_shards(
+    spark: SparkSession, corpus: str, n_shards: int = 8, folder: str | None = None
+) -> DataFrame:
     """Write all documents into shards of near-equal bytes, and tell where each reads back from.
 
     The key is a hash of the text, which mixes the sources and puts copies side by side.
@@ -65,7 +69,7 @@ def balanced_shards(spark: SparkSession, corpus: str, n_shards: int = 8) -> Data
     size = F.length(content).cast("bigint") + 1
     docs = read_table(spark, corpus, "documents")
     sharded = sharding.assign_shards(docs, n_shards, F.xxhash64(content), F.col("doc_id"), size)
-    return sharding.write_shards(sharded, scratch_path(spark, "shards")).select(
+    return sharding.write_shards(sharded, folder or scratch_path(spark, "shards")).select(
         "doc_id",
         size.alias("size"),
         F.crc32(content).alias("text_crc32"),
@@ -76,9 +80,9 @@ def balanced_shards(spark: SparkSession, corpus: str, n_shards: int = 8) -> Data
     )
 
 
-def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, corpus: str, folder: str | None = None) -> DataFrame:
     """Store the rule ledger, and judge it by the base policy and by the current one."""
-    folder, flagged = scratch_path(spark, "ledger"), flagged_words_of(spark, corpus)
+    folder, flagged = folder or scratch_path(spark, "ledger"), flagged_words_of(spark, corpus)
     ledger = quality_rules.write_ledger(_texts(spark, corpus), folder, flagged_words=flagged)
     return quality_rules.apply_policy(ledger).select(
         *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words".split(),
@@ -145,9 +149,9 @@ def personal_data(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
-def warc_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
+def warc_round_trip(spark: SparkSession, corpus: str, folder: str | None = None) -> DataFrame:
     """Archive all pages, and describe the record that each reads back as."""
-    folder = scratch_path(spark, "archives")
+    folder = folder or scratch_path(spark, "archives")
     warc.write_archives(read_table(spark, corpus, "pages"), folder)
     return warc.read_archives(spark, folder).select(
         "page_id",

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.llm import bpe, pii, quality_rules, queries, simhash
+from cartlake.llm import bpe, cli, pii, quality_rules, queries, simhash
 from cartlake.llm.decontamination import find_contamination
 from cartlake.llm.language_id import fit_language_model, identify_language
 from cartlake.llm.tasks import BATCH_BYTES_SETTING
@@ -16,18 +16,6 @@ from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents
 from tests.llm.test_tokenizing import BYTES
 from tests.support import bag, physical_plan, settings
 
-JOBS = [
-    queries.packed_token_files,
-    queries.balanced_shards,
-    queries.quality_verdicts,
-    queries.benchmark_overlap,
-    queries.predicted_languages,
-    queries.bpe_round_trip,
-    queries.personal_data,
-    queries.warc_round_trip,
-    queries.simhash_components,
-    queries.token_counts,
-]
 # Each operator that adds columns, under the name of one of them.
 ADDING = {
     "failed_rules": quality_rules.evaluate_rules,
@@ -64,7 +52,7 @@ def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty"), [])
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", cli.JOBS)
 def test_every_row_gets_one_result(spark, job, odd_corpus, empty_corpus):
     result = job(spark, odd_corpus)
     assert sorted(row[0] for row in result.collect()) == list(range(len(ODD_TEXTS + LONG_TEXTS)))
@@ -72,6 +60,14 @@ def test_every_row_gets_one_result(spark, job, odd_corpus, empty_corpus):
     assert (nothing.collect(), nothing.dtypes) == ([], result.dtypes)
 
 
+def test_a_job_runs_by_name_and_keeps_its_files(spark, odd_corpus, tmp_path):
+    records, shards = tmp_path / "records", tmp_path / "shards"
+    cli.main(["balanced_shards", odd_corpus, str(records), "--n-shards=2", f"--folder={shards}"])
+    places = [spark.read.parquet(str(path))["doc_id", "shard"] for path in (records, shards)]
+    assert bag(places[0]) == bag(places[1])
+    assert {shard for _, shard in bag(places[0])} == {0, 1}
+
+
 @pytest.mark.parametrize("data", ["sample", "odd_corpus"])
 @pytest.mark.parametrize("definition", DEFINITIONS, ids=lambda path: path.stem)
 def test_a_job_matches_its_sql(spark, request, definition, data):
