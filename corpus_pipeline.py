@@ -8,7 +8,7 @@ called, and an empty table stays empty.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from cartlake.llm import bpe, pii, queries, simhash
 from cartlake.llm.decontamination import find_contamination
 from cartlake.llm.quality_rules import apply_policy, evaluate_rules
+from cartlake.llm.stages import run_stages
 from cartlake.llm.vocabulary import tokenizer_file
 from cartlake.session import get_session
-from cartlake.sources.scratch import materialize
+from cartlake.sources import files
+from cartlake.sources.scratch import scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,19 +76,37 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus. Each result is stored as Parquet in the shared folder."""
-    docs = queries.on_all_cores(queries.read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *_, (_, encoded) = stage_results(spark, sf_dir)
+    return encoded
+
+
+def stage_results(
+    spark: SparkSession, corpus: str, folder: str | None = None
+) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages one by one, and yield the name and the stored result of each.
+
+    Args:
+        folder: Keeps the results beyond this run. A later run reuses the finished ones unless the
+            corpus's files have changed. Take a new folder for other stages or another vocabulary.
+    """
+    docs = queries.on_all_cores(queries.read_table(spark, corpus, "documents"))
+    if folder is None:
+        return run_stages(STAGES, docs, corpus, scratch_path(spark, "stages"), "current")
+    tables = (f"{corpus}/{table}.parquet" for table in ("documents", "benchmark", "labels"))
+    return run_stages(STAGES, docs, corpus, folder, files.fingerprint(spark, *tables))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the pipeline from the command line or ``spark-submit``."""
+    """Run the pipeline from the command line or ``spark-submit``, telling what each stage kept."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder of the tables documents, benchmark and any labels")
     parser.add_argument("target", help="new folder for the token ids, as Parquet")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, to resume from")
     arguments = parser.parse_args(argv)
-    run(get_session("corpus_pipeline"), arguments.corpus).write.parquet(arguments.target)
+    spark = get_session("corpus_pipeline")
+    for name, docs in stage_results(spark, arguments.corpus, arguments.stages):
+        print(f"{name}: {docs.count()} documents", flush=True)
+    docs.write.parquet(arguments.target)
 
 
 def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
