@@ -1,9 +1,12 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents, in_order, prose
 from tests.llm.test_tokenizing import BYTES, library_ids
+from tests.support import files_under
 
 CLEAN, LONG, QUESTION = prose(1, 80), prose(2, 4000), prose(3, 15)
 
@@ -29,13 +32,23 @@ def corpus(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stages_decisions_take_effect(spark, corpus, tmp_path):
+def test_each_stages_decisions_take_effect(spark, corpus):
     ids = library_ids(BYTES, [LONG, CLEAN, f"{prose(6, 40)} [email]"])
-    corpus_pipeline.main([corpus, str(tmp_path / "ids")])
-    result = spark.read.parquet(str(tmp_path / "ids"))
+    result = corpus_pipeline.run(spark, corpus)
     assert in_order(result, "doc_id", "token_ids") == list(zip([1, 3, 6], ids))
 
 
+def test_a_second_run_from_the_command_line_reuses_the_stages(spark, corpus, tmp_path, capsys):
+    stages = tmp_path / "stages"
+    corpus_pipeline.main([corpus, str(tmp_path / "first"), f"--stages={stages}"])
+    assert re.findall(r"(\d+) documents", capsys.readouterr().out) == ["6", "4", "3", "3", "3"]
+
+    written = files_under(stages)
+    corpus_pipeline.main([corpus, str(tmp_path / "second"), f"--stages={stages}"])
+    assert files_under(stages) == written
+    assert in_order(spark.read.parquet(str(tmp_path / "second")), "doc_id") == [1, 3, 6]
+
+
 def test_the_length_follows_a_redacted_text(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     redacted = corpus_pipeline.redact_personal_data(spark, docs, corpus)
