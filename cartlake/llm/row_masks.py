@@ -70,9 +70,9 @@ class AddressedRows:
 def _store_bitmaps(addresses: DataFrame, shelf_blocks: int) -> list[list[str]]:
     """Return the files of each shelf. A block is on the shelf of its number modulo their count."""
     spark = addresses.sparkSession
-    bitmaps = materialize(
-        addresses.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
-    )
+    # A block's addresses are few and scattered. Combining them early would send a bitmap for each.
+    blocks = addresses.repartition("block").groupBy("block")
+    bitmaps = materialize(blocks.agg(F.bitmap_construct_agg("bit").alias("bitmap")))
     n_shelves = max(1, math.ceil(bitmaps.count() / shelf_blocks))
     folder = scratch_path(spark, "masks")
     shelved = bitmaps.withColumn("shelf", F.pmod("block", F.lit(n_shelves)))
