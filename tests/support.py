@@ -115,3 +115,24 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def traffic(spark):
+    """Count the bytes that a block's jobs have ``shuffled``, ``written`` and ``collected``."""
+    context, tag, moved = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if context.statusTracker().getStageInfo(number) is not None:
+            stage = jvm_context.statusStore().lastStageAttempt(number)
+            moved["shuffled"] += stage.shuffleWriteBytes()
+            moved["written"] += stage.outputBytes()
+            moved["collected"] += stage.resultSize()
+    assert moved, "the block ran no job"
