@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cartlake.dates import DateLike, as_date
 from cartlake.functions.nested import exact_column
-from cartlake.session import side_by_side
-from cartlake.sources.formats import FileFormat
+from cartlake.operators.rows import count_repeats
+from cartlake.session import side_by_side, with_settings
+from cartlake.sources.formats import UNSORTED_WRITES, FileFormat
 from cartlake.sources.scratch import materialize
 from cartlake.sources.snapshots import DATE_COLUMNS, SnapshotTable, stamped_date
 
@@ -27,15 +28,34 @@ def compact(
 
     Dates are replaced one by one, each only once its new files are written. A compaction that fails
     therefore leaves every date readable, and can simply be run again.
+
+    Small files are merged as they are read. Rows are only shuffled where a file exceeds the target.
     """
 
-    def rewrite(stored: Row) -> None:
-        wanted = math.ceil(stored.n_bytes / target_bytes)
-        if stored.n_files > wanted or stored.largest > 2 * target_bytes:
-            table.write(_in_parts(table.read(stored.load_date), wanted), stored.load_date)
+    def stored_dates() -> list[Row]:
+        dated = file_counts(table).withColumn("load_date", stamped_date())
+        return dated.where(stamped_date() <= as_date(last_date)).collect()
 
-    dated = file_counts(table).withColumn("load_date", stamped_date())
-    side_by_side(table.spark, rewrite, dated.where(stamped_date() <= as_date(last_date)).collect())
+    def is_oversized(stored: Row) -> bool:
+        return stored.largest > 2 * target_bytes
+
+    def rewrite(stored: Row) -> None:
+        day, n_parts = stored.load_date, wanted[stored.load_date]
+        if stored.largest > target_bytes:
+            rows = _cut_evenly(table.read(day), n_parts)
+        else:
+            # With room for one file more than its share, each task but the last reads its share.
+            rows = _packing(table, stored.n_bytes // n_parts + stored.largest).read(day)
+        table.write(_in_parts(rows, n_parts), day)
+
+    before = stored_dates()
+    wanted = {stored.load_date: math.ceil(stored.n_bytes / target_bytes) for stored in before}
+    due = [row for row in before if row.n_files > wanted[row.load_date] or is_oversized(row)]
+    side_by_side(table.spark, rewrite, due)
+    if merged := {row.load_date for row in due if row.largest <= target_bytes}:
+        # Rows can take more room in one file than they did in many.
+        grown = [row for row in stored_dates() if row.load_date in merged and is_oversized(row)]
+        side_by_side(table.spark, rewrite, grown)
 
 
 def file_counts(table: SnapshotTable) -> DataFrame:
@@ -60,36 +80,45 @@ def audited_compaction(
     after = file_counts(table).select(*DATE_COLUMNS, F.col("n_files").alias("files_after"))
 
     rows = table.read_all(schema)
-    own = rows.drop(*DATE_COLUMNS)
-    texts = [F.col("row")[name] for name, kind in own.dtypes if kind == "string"]
-    totals = {
-        "row_count": F.sum("count"),
-        "distinct_rows": F.count("*"),
-        "char_count": F.sum(F.length(F.concat_ws("", *texts)) * F.col("count")),
-    }
-    contents = (
-        rows.groupBy(*DATE_COLUMNS, F.struct(*map(exact_column, own.columns)).alias("row"))
-        .count()
-        .groupBy(*DATE_COLUMNS)
-        .agg(*(total.alias(name) for name, total in totals.items()))
+    texts = [exact_column(n) for n, kind in rows.drop(*DATE_COLUMNS).dtypes if kind == "string"]
+    contents = rows.groupBy(*DATE_COLUMNS).agg(
+        F.count("*").alias("n_rows"), F.sum(F.length(F.concat_ws("", *texts))).alias("n_chars")
     )
     return (
         before.join(after, list(DATE_COLUMNS))
         .join(contents, list(DATE_COLUMNS), "left")
+        .join(count_repeats(rows, DATE_COLUMNS), list(DATE_COLUMNS), "left")
         .select(
             *DATE_COLUMNS,
             (stamped_date() <= as_date(last_date)).alias("is_compacted"),
             F.col("n_files").alias("files_before"),
             F.col("n_bytes").alias("bytes_before"),
             "files_after",
-            *(F.zeroifnull(name).alias(name) for name in totals),
+            F.zeroifnull("n_rows").alias("row_count"),
+            (F.zeroifnull("n_rows") - F.zeroifnull("repeats")).alias("distinct_rows"),
+            F.zeroifnull("n_chars").alias("char_count"),
         )
     )
 
 
+def _packing(table: SnapshotTable, task_bytes: int) -> SnapshotTable:
+    """The same table, read by tasks that each take as many files as fit into ``task_bytes``."""
+    scans = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.files.openCostInBytes": 0,
+    }
+    return replace(table, spark=with_settings(table.spark, scans | UNSORTED_WRITES))
+
+
 def _in_parts(snapshot: DataFrame, n_parts: int) -> DataFrame:
+    """The snapshot's own columns, to be written as ``n_parts`` files at most."""
+    return snapshot.drop(*DATE_COLUMNS).coalesce(n_parts)
+
+
+def _cut_evenly(snapshot: DataFrame, n_parts: int) -> DataFrame:
     """Cut the rows into equal parts. Their order is kept, so they compress as well as before."""
     place = F.struct("_metadata.file_name", "_metadata.row_index")
     placed = snapshot.select(F.struct("*").alias("row"), place.alias("place"))
     parts = placed.repartitionByRange(n_parts, "place").sortWithinPartitions("place")
-    return parts.select("row.*").drop(*DATE_COLUMNS)
+    return parts.select("row.*")

@@ -1,4 +1,4 @@
-from cartlake.operators.rows import one_row_per_key, unrepeated_rows
+from cartlake.operators.rows import count_repeats, one_row_per_key, unrepeated_rows
 from tests.support import bag
 
 ROWS = [
@@ -25,3 +25,11 @@ def test_the_smallest_row_compares_by_code_point_with_nulls_last(spark):
 def test_even_an_exact_repeat_makes_a_key_repeated(spark):
     rows = spark.createDataFrame(ROWS, SCHEMA)
     assert unrepeated_rows(rows, ["key"]).collect() == [(None, "once", None)]
+
+
+def test_rows_that_only_share_their_hash_are_not_repeats(spark):
+    """Spark's hash skips nulls, so it cannot tell in which column a value stands."""
+    values = [(1, "a", None), (1, None, "a"), (1, "A", None), *[(1, None, None)] * 3]
+    rows = spark.createDataFrame([*values, *[(2, "a", None)] * 2], "day int, x string, y string")
+    tagged = rows.selectExpr("*", "map('from', day) AS tags")
+    assert dict(count_repeats(tagged, ["day"]).collect()) == {1: 2, 2: 1}

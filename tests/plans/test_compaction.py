@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.plans import compaction
 from cartlake.plans.compaction import audited_compaction, compact
 from cartlake.plans.jobs import run_job
-from tests.support import DAY, DAY_AFTER, bag, files_under
+from tests.support import DAY, DAY_AFTER, bag, files_under, settings, traffic
 
 
 @pytest.fixture
@@ -39,6 +39,40 @@ def test_old_dates_get_few_even_files_and_keep_every_row(table):
     assert files_under(table.folder(DAY_AFTER)) == later
 
 
+def test_merging_and_auditing_small_files_shuffles_no_whole_rows(lake):
+    table = lake.raw("notes")
+    note = "array_join(transform(sequence(1, 20), n -> md5(n || '-' || id)), '') AS note"
+    table.write(lake.spark.range(4000, numPartitions=16).selectExpr(note), DAY)
+    n_bytes = sum(sizes(table, DAY))
+
+    with traffic(lake.spark) as moved:
+        (report,) = audited_compaction(table, DAY, n_bytes // 2 + 1).collect()
+
+    assert (report.files_after, report.row_count, report.distinct_rows) == (2, 4000, 4000)
+    assert moved["shuffled"] < n_bytes / 10
+
+
+def test_a_file_far_over_the_target_is_cut(lake):
+    table = lake.raw("notes")
+    table.write(lake.spark.range(8000, numPartitions=1).selectExpr("md5(string(id)) note"), DAY)
+    rows, target = bag(table.read_all()), sum(sizes(table, DAY)) // 5 + 1
+    compact(table, DAY, target)
+    assert len(sizes(table, DAY)) == 5
+    assert max(sizes(table, DAY)) < 2 * target
+    assert bag(table.read_all()) == rows
+
+
+def test_a_merged_file_that_turns_out_too_large_is_cut(lake):
+    table = lake.raw("notes")
+    with settings(lake.spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        table.write(lake.spark.range(9000, numPartitions=3).selectExpr("md5(string(id)) note"), DAY)
+    rows, target = bag(table.read_all()), sum(sizes(table, DAY)) * 11 // 20
+    compact(table, DAY, target)
+    assert len(sizes(table, DAY)) == 2
+    assert max(sizes(table, DAY)) < 2 * target
+    assert bag(table.read_all()) == rows
+
+
 def test_a_second_run_by_name_rewrites_nothing(lake, table):
     run_job(lake, "raw_compaction", DAY)
     once = files_under(table.root)
