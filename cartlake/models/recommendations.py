@@ -8,18 +8,23 @@ product's score is that of the best rule that applies.
 A buyer is never compared with the whole catalog. With ``m`` products of their own, their best ``k``
 must be among the first ``k + m`` rules of some anchor, so only those are fetched and the result is
 still exact.
+
+Learning and recommending shuffle each purchase many times, so they work on whole numbers that stand
+in for the ids of buyers and products.
 """
 
 from __future__ import annotations
 
 from itertools import permutations
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.dates import DEFAULT_LOAD_DATE, DateLike
 from cartlake.functions.values import utc_time, whole_number
-from cartlake.operators.joins import lookup, sample_at_once, skew_join
+from cartlake.operators.codes import any_codes, decode, encode, ordered_codes
+from cartlake.operators.joins import HotKeys, gather, lookup, sample_at_once, skew_join
 from cartlake.operators.pairs import repeated_pairs, stand_ins, twin_items
 from cartlake.operators.ranking import running_sums, top_k
 from cartlake.operators.rows import nulls_last, stack
@@ -32,6 +37,18 @@ from cartlake.sources.scratch import materialize
 # An anchor counts as having this many more buyers, so that two out of two is no certainty.
 PRIOR_BUYERS = 20
 
+# A buyer has at most the square of their depth in candidates. Up to here, one task takes them all.
+_MAX_GATHERED_DEPTH = 64
+
+
+class _Coded(NamedTuple):
+    """Purchases and catalog with codes for ids, and the codebooks of buyers and products."""
+
+    purchases: DataFrame
+    products: DataFrame
+    buyer_codes: DataFrame
+    product_codes: DataFrame
+
 
 def purchase_sequences(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Each buyer's delivered products, numbered from ``step`` 1 to ``step_total`` as first bought.
@@ -39,29 +56,26 @@ def purchase_sequences(orders: DataFrame, items: DataFrame, customers: DataFrame
     Purchases follow their order's time, and within an order the position of the item. Each side is
     reduced before it is joined, so neither repeats nor many orders multiply a record's buyers.
     """
-    orders, records = delivered(orders), known_buyers(customers).select("customer_id", BUYER)
-    items = items.where(F.col("product_id").isNotNull())
     order, customer = ["order_id"], ["customer_id"]
-    placed = orders.groupBy("order_id", "customer_id").agg(
-        F.min(utc_time("order_purchase_timestamp")).alias("bought_at")
-    )
-    contents = items.groupBy("order_id", "product_id").agg(
-        F.min(whole_number("order_item_id")).alias("position")
-    )
+    bought_at = utc_time("order_purchase_timestamp").alias("bought_at")
+    position = whole_number("order_item_id").alias("position")
+    orders = delivered(orders).dropna(subset=order + customer).select(*order, *customer, bought_at)
+    items = items.dropna(subset=[*order, "product_id"]).select(*order, "product_id", position)
+    records = known_buyers(customers).dropna(subset=customer).select(*customer, BUYER)
+
     hot = sample_at_once((orders, order), (items, order))
-    per_record = materialize(
-        skew_join(placed, contents, order, "inner", hot=hot)
-        .groupBy("customer_id", "product_id")
-        .agg(F.min(nulls_last(["bought_at", "order_id", "position"])).alias("moment"))
-    )
-    hot = sample_at_once((per_record, customer), (records, customer))
-    firsts = (
-        skew_join(per_record, records.distinct(), customer, "inner", hot=hot)
-        .groupBy(BUYER, "product_id")
-        .agg(F.min("moment").alias("moment"))
-    )
-    steps = running_sums(firsts, [BUYER], ["moment", "product_id"], {"step": F.lit(1)})
-    return materialize(steps.drop("moment"))
+    placed = _earliest(gather(orders, order, hot), "bought_at")
+    contents = _earliest(gather(items, order, hot), "position")
+    moment = nulls_last(["bought_at", "order_id", "position"]).alias("moment")
+    lines = skew_join(placed, contents, order, "inner", hot=hot)
+    lines = materialize(lines.select(*customer, "product_id", moment), compression="zstd")
+
+    hot = sample_at_once((lines, customer), (records, customer))
+    per_record = _earliest(gather(lines, customer, hot), "moment")
+    records = gather(records, customer, hot).distinct()
+    bought = skew_join(per_record, records, customer, "inner", hot=hot)
+    bought = materialize(bought.select(BUYER, "product_id", "moment"), compression="zstd")
+    return materialize(_in_steps(bought), compression="zstd")
 
 
 def learn_rules(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -109,15 +123,29 @@ def recommend(purchases: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     bands = F.explode(F.sequence(F.lit(0), _band(F.col("depth"), k))).alias("band")
     wanted = materialize(stack([anchors, depths]).select(BUYER, "depth", key, bands))
 
-    best_rule = F.max(F.struct("score", "anchor"))
-    candidates = (
-        skew_join(wanted, ranked, ["key", "band"], "inner")
-        .where(F.col("position") <= F.col("depth"))
-        .groupBy(BUYER, "product_id")
-        .agg(best_rule["score"].alias("score"), best_rule["anchor"].alias("because_of"))
-        .join(owned, [BUYER, "product_id"], "left_anti")
-    )
-    return top_k(candidates, [BUYER], best_first, k, rank="recommendation_rank").select(
+    keys = ["key", "band"]
+    hot = sample_at_once((wanted, keys), (ranked, keys))
+
+    def candidates(anchors: DataFrame) -> DataFrame:
+        """The rules that apply to these buyers, and their own products without a score."""
+        offered = skew_join(anchors, ranked, keys, "inner", hot=hot)
+        offered = offered.where(F.col("position") <= F.col("depth")).select(BUYER, *rules.columns)
+        own = anchors.where(F.col("key.anchor").isNotNull() & (F.col("band") == 0))
+        return stack([offered, own.select(BUYER, F.col("key.anchor").alias("product_id"))])
+
+    def best(offers: DataFrame) -> DataFrame:
+        best_rule = F.max(F.struct("score", "anchor"))
+        scored = offers.groupBy(BUYER, "product_id").agg(
+            best_rule["score"].alias("score"),
+            best_rule["anchor"].alias("because_of"),
+            F.bool_or(F.col("score").isNull()).alias("is_owned"),
+        )
+        unowned = scored.where(~F.col("is_owned"))
+        return top_k(unowned, [BUYER], best_first, k, rank="recommendation_rank")
+
+    is_deep = F.col("depth") > _MAX_GATHERED_DEPTH
+    gathered = candidates(wanted.where(~is_deep)).repartition(BUYER)
+    return stack([best(gathered), best(candidates(wanted.where(is_deep)))]).select(
         BUYER, "recommendation_rank", "product_id", "score", "because_of"
     )
 
@@ -128,7 +156,11 @@ def product_recommendations(
     """Recommend listed products to every buyer with a delivered purchase."""
     load = Load(spark, source, load_date)
     purchases = purchase_sequences(load.orders, load.items, load.customers)
-    return recommend(purchases, learn_rules(purchases, load.products, k), k)
+    coded = _coded(purchases, load.products)
+    offers = recommend(coded.purchases, learn_rules(coded.purchases, coded.products, k), k)
+    for column in ("because_of", "product_id"):
+        offers = decode(offers, column, coded.product_codes)
+    return decode(offers, BUYER, coded.buyer_codes)
 
 
 def hit_rates(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -162,6 +194,37 @@ def recommendation_backtest(
     return hit_rates(purchase_sequences(load.orders, load.items, load.customers), load.products, k)
 
 
+def _earliest(rows: DataFrame, time: str) -> DataFrame:
+    """The smallest ``time`` for each combination of the other columns."""
+    return rows.groupBy(*rows.drop(time).columns).agg(F.min(time).alias(time))
+
+
+def _in_steps(bought: DataFrame) -> DataFrame:
+    """Number each buyer's products by their first ``moment``: in one task, or in slices if hot."""
+    sequence, crowded, sliced = ["moment", "product_id"], HotKeys(bought, [BUYER]).of([BUYER]), []
+    if crowded is not None:
+        firsts = _earliest(bought.join(F.broadcast(crowded), BUYER, "left_semi"), "moment")
+        sliced.append(running_sums(firsts, [BUYER], sequence, {"step": F.lit(1)}))
+        bought = bought.join(F.broadcast(crowded), BUYER, "left_anti")
+    of_buyer = Window.partitionBy(BUYER)
+    steps = {
+        "step": F.row_number().over(of_buyer.orderBy(*sequence)).cast("bigint"),
+        "step_total": F.count("*").over(of_buyer),
+    }
+    usual = _earliest(bought.repartition(BUYER), "moment").withColumns(steps)
+    return stack([usual, *sliced]).drop("moment")
+
+
+def _coded(purchases: DataFrame, products: DataFrame) -> _Coded:
+    """Ties go to the smaller product id, so the products' codes keep the order of their ids."""
+    buyer_codes = any_codes(purchases.where(F.col("step") == 1).select(BUYER))
+    product_codes = ordered_codes(purchases.select("product_id").distinct())
+    purchases = encode(encode(purchases, BUYER, buyer_codes), "product_id", product_codes)
+    products = encode(products.select("product_id"), "product_id", product_codes)
+    stored = side_by_side(purchases.sparkSession, materialize, [purchases, products])
+    return _Coded(*stored, buyer_codes, product_codes)
+
+
 def _band(position: Column, k: int) -> Column:
     """Rules are fetched in bands that double in length; most buyers need only the first."""
     return F.greatest(F.lit(0), F.ceil(F.log2(position / (2 * k))).cast("int"))

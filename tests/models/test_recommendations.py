@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import permutations
 
@@ -12,7 +13,7 @@ from cartlake.models.recommendations import (
 )
 from cartlake.operators.ranking import running_sums
 from cartlake.reports.buyers import BUYER
-from tests.support import DAY, bag, duck, table_of, write_archive
+from tests.support import DAY, bag, duck, table_of, traffic, write_archive
 
 SEQUENCES = f"""
     SELECT customer_unique_id,
@@ -26,6 +27,27 @@ SEQUENCES = f"""
       AND customer_unique_id IS NOT NULL AND product_id IS NOT NULL
     GROUP BY customer_unique_id
 """
+N_BUYERS, ID_BYTES = 2000, 400
+
+
+@pytest.fixture(scope="module")
+def long_ids(tmp_path_factory):
+    """An archive with long made-up ids. Each buyer orders three products, but the first one 100."""
+    chance = random.Random(5)
+    buyers, products = (
+        [chance.randbytes(ID_BYTES // 2).hex() for _ in range(n)] for n in (N_BUYERS, 300)
+    )
+    orders = list(map(str, range(N_BUYERS)))
+    items = [(o, one) for o in orders for one in chance.sample(products, 100 if o == "0" else 3)]
+    tables = {
+        "shop_orders": table_of(
+            "order_id customer_id order_status", *((order, order, "delivered") for order in orders)
+        ),
+        "customers": table_of("customer_id customer_unique_id", *zip(orders, buyers, strict=True)),
+        "order_items": table_of("order_id product_id", *items),
+        "products": table_of("product_id", *zip(products)),
+    }
+    return write_archive(tmp_path_factory.mktemp("long-ids"), tables)
 
 
 def score_the_whole_catalog(source, k):
@@ -59,6 +81,13 @@ def test_the_pruned_search_finds_what_a_full_one_does(spark, request, name, k):
     assert bag(result) == bag(score_the_whole_catalog(source, k))
 
 
+def test_recommending_does_not_carry_long_ids_through_every_shuffle(spark, long_ids):
+    with traffic(spark) as moved:
+        result = bag(product_recommendations(spark, long_ids).drop("because_of"))
+    assert result == bag(score_the_whole_catalog(long_ids, 5))
+    assert moved["shuffled"] < 20 * N_BUYERS * ID_BYTES
+
+
 def test_last_purchases_are_found_more_often_than_by_popularity(spark, large_sample):
     rate = dict(recommendation_backtest(spark, large_sample).select("method", "hit_rate").collect())
     assert rate["rules"] > 1.5 * rate["popularity"]
