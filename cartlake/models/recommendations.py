@@ -191,7 +191,8 @@ def recommendation_backtest(
 ) -> DataFrame:
     """Measure the recommendations on each buyer's last purchase, against offering bestsellers."""
     load = Load(spark, source, load_date)
-    return hit_rates(purchase_sequences(load.orders, load.items, load.customers), load.products, k)
+    coded = _coded(purchase_sequences(load.orders, load.items, load.customers), load.products)
+    return hit_rates(coded.purchases, coded.products, k)
 
 
 def _earliest(rows: DataFrame, time: str) -> DataFrame:

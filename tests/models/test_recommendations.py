@@ -88,6 +88,13 @@ def test_recommending_does_not_carry_long_ids_through_every_shuffle(spark, long_
     assert moved["shuffled"] < 20 * N_BUYERS * ID_BYTES
 
 
+def test_the_backtest_does_not_carry_long_ids_through_every_shuffle(spark, long_ids):
+    with traffic(spark) as moved:
+        counts = recommendation_backtest(spark, long_ids).collect()
+    assert [row.buyer_count for row in counts] == [N_BUYERS, N_BUYERS]
+    assert moved["shuffled"] < 20 * N_BUYERS * ID_BYTES
+
+
 def test_last_purchases_are_found_more_often_than_by_popularity(spark, large_sample):
     rate = dict(recommendation_backtest(spark, large_sample).select("method", "hit_rate").collect())
     assert rate["rules"] > 1.5 * rate["popularity"]
