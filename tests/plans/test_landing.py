@@ -1,4 +1,5 @@
 import csv
+import random
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from cartlake.schemas import FEED_SCHEMA, FEED_TABLE
 from cartlake.sources.formats import JSON_LINES
 from cartlake.sources.inbox import read_responses
 from tests.made_up import AWKWARD_TEXTS
-from tests.support import DAY, bag, files_under
+from tests.support import DAY, bag, files_under, settings, traffic
 
 
 def land_and_read(lake, tmp_path, records, **dialect):
@@ -113,3 +114,15 @@ def test_refused_dates_of_an_archive_are_reported(spark, unruly, caplog):
     landed = land_feed(spark, unruly)
     assert set(bag(landed.select("MONTH", "DAY"))) == {("04", "22"), ("05", "22")}
     assert "2025-05-21" in caplog.text and "2025-05-23" in caplog.text
+
+
+def test_landing_writes_an_export_only_once(lake, tmp_path):
+    chance = random.Random(2)
+    records = [(chance.randbytes(200).hex(), "two\nlines", "x") for _ in range(5000)]
+
+    with settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "300000"}):
+        with traffic(lake.spark) as moved:
+            landed = land_and_read(lake, tmp_path, [*records, "wxyz"])
+
+    assert bag(landed.select(*"abc")) == bag(records)
+    assert moved["written"] < 1.1 * (tmp_path / "export.csv").stat().st_size
