@@ -17,9 +17,10 @@ from cartlake.operators.rows import stack
 from cartlake.plans.lake import Lake
 from cartlake.schemas import FEED_SCHEMA, FEED_TABLE
 from cartlake.session import side_by_side
+from cartlake.sources import files
 from cartlake.sources.formats import JSON_LINES, no_rows
 from cartlake.sources.loads import Load, load_dates
-from cartlake.sources.scratch import scratch_path
+from cartlake.sources.scratch import materialize, scratch_path
 from cartlake.sources.snapshots import DATE_COLUMNS, refuse_date_columns
 
 logger = logging.getLogger(__name__)
@@ -51,14 +52,17 @@ def land_export(lake: Lake, table: str, path: str, load_date: DateLike) -> None:
     """
     rows, surplus = read_export(lake.spark, path)
     refuse_date_columns(rows)
-    quarantine = lake.quarantine(table)
+    landing, quarantine = lake.landing(table), lake.quarantine(table)
+    if files.qualified(lake.spark, path).startswith(files.qualified(lake.spark, landing.root)):
+        # Writing the date may clear the very folder that the rows are still to be read from.
+        rows = materialize(rows)
     if surplus is not None:
         quarantine.write(surplus, load_date)
         logger.warning("Records with surplus fields are in %s", quarantine.folder(load_date))
     elif quarantine.has(load_date):
         quarantine.write(no_rows(lake.spark, QUARANTINE_SCHEMA), load_date)
     # A lone null would be written as an empty line, which readers skip. Empty text reads as null.
-    lake.landing(table).write(rows.fillna("") if len(rows.columns) == 1 else rows, load_date)
+    landing.write(rows.fillna("") if len(rows.columns) == 1 else rows, load_date)
 
 
 def landing_verdicts(lake: Lake, table: str, load_date: DateLike) -> DataFrame:

@@ -13,6 +13,7 @@ from cartlake.plans.landing import (
     landing_verdicts,
 )
 from cartlake.schemas import FEED_SCHEMA, FEED_TABLE
+from cartlake.sources import files
 from cartlake.sources.formats import JSON_LINES
 from cartlake.sources.inbox import read_responses
 from tests.made_up import AWKWARD_TEXTS
@@ -126,3 +127,13 @@ def test_landing_writes_an_export_only_once(lake, tmp_path):
 
     assert bag(landed.select(*"abc")) == bag(records)
     assert moved["written"] < 1.1 * (tmp_path / "export.csv").stat().st_size
+
+
+def test_an_export_in_its_own_landing_folder_is_not_lost(lake):
+    landing = lake.landing("notes")
+    export = f"{landing.folder(DAY)}/export.csv"
+    files.write_bytes(lake.spark, export, b'a,b\n1,"two\nlines"\n2,x\n')
+
+    land_export(lake, "notes", export, DAY)
+
+    assert bag(landing.read(DAY).select(*"ab")) == bag([("1", "two\nlines"), ("2", "x")])
