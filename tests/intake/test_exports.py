@@ -54,6 +54,34 @@ def test_line_ends_blanks_and_stray_quotes(read, content, expected):
     assert (rows.columns, bag(rows), surplus) == (["a", "b"], bag(expected), None)
 
 
+def test_one_line_records_keep_their_nulls_repeats_and_gaps(read):
+    first = '\n"a,1",,c\r\n' + '1,"x,y,z",\r\n' * 2 + ',,\n\n2\n"a,1",,c\n'
+    rows, surplus = read(first, '"A,1",,C\n', '"a,1",,c\n,"",3')
+    expected = [(None, None, None), ("2", None, None), ("a,1", None, "c"), (None, None, "3")]
+    assert (rows.columns, surplus) == (["A,1", "_c1", "C"], None)
+    assert bag(rows) == bag([*expected, *[("1", "x,y,z", None)] * 2])
+
+
+@pytest.mark.parametrize("record", ["1,x,", '1,"x\ny",z'], ids=["one line", "two narrow lines"])
+def test_a_single_surplus_record_at_the_end_is_found(read, record):
+    rows, surplus = read("a,b\n1,x\n", "a,b\n" + "1,x\n" * 200 + record)
+    assert (bag(rows), bag(surplus)) == ({("1", "x"): 201}, {(record,): 1})
+
+
+@pytest.mark.parametrize(
+    ("contents", "names"),
+    [
+        (["\n" * 100 + "a,b\n1,x\n"], ["a", "b"]),
+        (["\n\n", "", "a,b\n1,x\n"], ["a", "b"]),
+        (['a,"b\nc"\n1,x\n'], ["a", "b\nc"]),
+    ],
+    ids=["after blank blocks", "after blank files", "over two lines"],
+)
+def test_a_header_need_not_be_the_first_line(read, contents, names):
+    rows, surplus = read(*contents)
+    assert (rows.columns, bag(rows), surplus) == (names, {("1", "x"): 1}, None)
+
+
 def test_records_that_span_lines_blocks_and_files_are_put_together(read):
     chance = random.Random(1)
     texts = [*AWKWARD_TEXTS, "\n", '\n"\n', "a,b,c\n" * 2000, 'many\n\n"quoted"\nlines\n' * 50]

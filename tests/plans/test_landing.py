@@ -1,4 +1,5 @@
 import csv
+import gzip
 import random
 from pathlib import Path
 
@@ -129,6 +130,18 @@ def test_landing_writes_an_export_only_once(lake, tmp_path):
     assert moved["written"] < 1.1 * (tmp_path / "export.csv").stat().st_size
 
 
+@pytest.mark.parametrize(("name", "pack"), [("notes.csv", bytes), ("notes.csv.gz", gzip.compress)])
+def test_landing_reads_an_export_of_one_line_records_only_twice(lake, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(b"a,b\r\n" + b'1,"x, y"\r\n' * 999))
+
+    with settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        with traffic(lake.spark) as moved:
+            land_export(lake, "notes", str(tmp_path / name), DAY)
+
+    assert bag(lake.landing("notes").read(DAY).select(*"ab")) == {("1", "x, y"): 999}
+    assert moved["rows_read"] == 2 * 1000
+
+
 def test_an_export_in_its_own_landing_folder_is_not_lost(lake):
     landing = lake.landing("notes")
     export = f"{landing.folder(DAY)}/export.csv"

@@ -119,7 +119,7 @@ def settings(spark, values):
 
 @contextmanager
 def traffic(spark):
-    """Count the bytes that a block's jobs have ``shuffled``, ``written`` and ``collected``."""
+    """Count a block's ``rows_read``, and its bytes ``shuffled``, ``written`` and ``collected``."""
     context, tag, moved = spark.sparkContext, uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -132,6 +132,7 @@ def traffic(spark):
     for number in {number for job in jobs for number in job.stageIds}:
         if context.statusTracker().getStageInfo(number) is not None:
             stage = jvm_context.statusStore().lastStageAttempt(number)
+            moved["rows_read"] += stage.inputRecords()
             moved["shuffled"] += stage.shuffleWriteBytes()
             moved["written"] += stage.outputBytes()
             moved["collected"] += stage.resultSize()
