@@ -20,17 +20,20 @@ from cartlake.plans.lake import Lake
 from cartlake.plans.landing import land_responses, land_tables
 from cartlake.plans.raw import promote_feed, promote_tables
 from cartlake.reports.pricing import product_price_tiers
-from cartlake.reports.sales import sales_consolidated, sales_per_state
+from cartlake.reports.sales import sales_consolidated, sales_per_state, sample_sales
 from cartlake.schemas import FEED_TABLE
 from cartlake.session import side_by_side
 from cartlake.sources import files
 from cartlake.sources.formats import SUCCESS_MARKER
 from cartlake.sources.inbox import read_responses, response_folder, response_log_path
+from cartlake.sources.loads import Load
 from cartlake.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-DAILY_REPORTS = (sales_per_state, sales_consolidated, product_price_tiers)
+# Both join the delivered orders, and so can share one search for their hot keys.
+_SALES_REPORTS = (sales_per_state, sales_consolidated)
+DAILY_REPORTS = (*_SALES_REPORTS, product_price_tiers)
 
 
 def daily_refresh(
@@ -79,6 +82,7 @@ def refresh_load(
     """
     spark, load_date = lake.spark, as_date(load_date)
     tables = lake.tables if tables is None else list(tables)
+    reports = list(reports)
     attempt = _Attempt.begin(lake, load_date, resume)
 
     def delivered(table: str) -> list[str]:
@@ -104,10 +108,14 @@ def refresh_load(
     def publish(report: Callable[..., DataFrame]) -> None:
         name = report.__name__
         table = f"{database}.{name}" if database else None
-        report(spark, lake.raw_root, load_date, lake.curated(name), file_format, table)
+        shared = {"hot": samples} if report in _SALES_REPORTS else {}
+        report(spark, lake.raw_root, load_date, lake.curated(name), file_format, table, **shared)
 
     attempt.fill_layer("landing", delivered, lake.landing, land, tables)
     attempt.fill_layer("raw", landed, lake.raw, promote, tables)
+    load, samples = Load(spark, lake.raw_root, load_date), None
+    if all(report in reports for report in _SALES_REPORTS):
+        samples = sample_sales(load.orders, load.customers)
     side_by_side(spark, publish, reports)
     attempt.mark(SUCCESS_MARKER)
     logger.info("Refreshed %s", load_date)

@@ -7,6 +7,7 @@ lose revenue: it is reported under a null state or category.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,23 @@ STATE_REPORT_TABLES = ("shop_orders", "order_items", "customers")
 _GROUP = {"customer_state": "sales_state", "product_category_name": "sales_product_category"}
 
 
-def revenue_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+class SalesSamples(NamedTuple):
+    """The hot keys of the delivered orders and of the customers."""
+
+    orders: HotKeys
+    customers: HotKeys
+
+
+def sample_sales(orders: DataFrame, customers: DataFrame) -> SalesSamples:
+    """Take the samples that the state report and the consolidated one can share as ``hot``."""
+    order, customer = join_keys(orders, "order_id"), join_keys(orders, "customer_id")
+    samples = sample_at_once((delivered(orders), order, customer), (customers, customer))
+    return SalesSamples(*samples)
+
+
+def revenue_by_state(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, *, hot: SalesSamples | None = None
+) -> DataFrame:
     """The state report; one per ``load_date`` if the tables hold several loads.
 
     Revenue is handed on from items to orders to customers, and added up before every step. Each
@@ -44,7 +61,9 @@ def revenue_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame)
     order, customer = join_keys(orders, "order_id"), join_keys(orders, "customer_id")
     revenue = F.try_sum("revenue").alias("revenue")
     per_order = items.withColumn("revenue", amount("price")).groupBy(*order).agg(revenue)
-    in_orders, in_customers = sample_at_once((delivered(orders), order), (customers, customer))
+    in_orders, in_customers = hot or sample_at_once(
+        (delivered(orders), order), (customers, customer)
+    )
     priced = lookup(delivered(orders), per_order, order, hot=in_orders)
     return (
         fan_out(priced.groupBy(*customer).agg(revenue), customers, customer, hot=in_customers)
@@ -61,19 +80,26 @@ def sales_per_state(
     target: str | None = None,
     file_format: str = "parquet",
     table: str | None = None,
+    *,
+    hot: SalesSamples | None = None,
 ) -> DataFrame:
     """Publish the revenue of delivered orders by customer state."""
     load = Load(spark, source, load_date)
     load.protect(target, table)
-    report = revenue_by_state(load.orders, load.items, load.customers)
+    report = revenue_by_state(load.orders, load.items, load.customers, hot=hot)
     return publish(report, target, file_format, table)
 
 
 def revenue_by_state_and_category(
-    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    *,
+    hot: SalesSamples | None = None,
 ) -> DataFrame:
     """The consolidated report. An item counts as sold if it has a price, readable or not."""
-    return _group_totals(orders, items, products, customers).select(
+    return _group_totals(orders, items, products, customers, hot).select(
         *_GROUP.values(),
         to_cents("revenue").alias("sales_total"),
         F.col("items_sold").alias("sales_qty_items_sold"),
@@ -87,11 +113,15 @@ def sales_consolidated(
     target: str | None = None,
     file_format: str = "parquet",
     table: str | None = None,
+    *,
+    hot: SalesSamples | None = None,
 ) -> DataFrame:
     """Publish delivered revenue and items sold by customer state and product category."""
     load = Load(spark, source, load_date)
     load.protect(target, table)
-    report = revenue_by_state_and_category(load.orders, load.items, load.products, load.customers)
+    report = revenue_by_state_and_category(
+        load.orders, load.items, load.products, load.customers, hot=hot
+    )
     return publish(report, target, file_format, table)
 
 
@@ -163,9 +193,13 @@ def sales_deduplicated(
 
 
 def _group_totals(
-    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    hot: SalesSamples | None = None,
 ) -> DataFrame:
-    located = with_customer_state(delivered(orders), customers)
+    located = with_customer_state(delivered(orders), customers, hot=hot.orders if hot else None)
     totals = line_totals(located, items, ["customer_state"], categories(products))
     return totals.withColumnsRenamed(_GROUP)
 

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from cartlake.operators.joins import HotKeys
 from cartlake.plans import refresh
 from cartlake.plans.landing import FeedRefusedError
 from cartlake.plans.refresh import daily_refresh, is_refreshed, refresh_load
-from cartlake.reports.sales import sales_per_state
+from cartlake.reports.sales import sales_consolidated, sales_per_state
 from cartlake.schemas import FEED_TABLE
 from cartlake.sources.snapshots import DATE_COLUMNS, MissingSnapshotError
 from tests.support import DAY, DAY_BEFORE, bag, duck, files_under
@@ -69,6 +70,40 @@ def test_the_sample_delivered_with_mixed_line_ends_reaches_the_report_whole(spar
     assert bag(published(lake)) == bag(sales_per_state(spark, sample))
 
 
+def test_the_reports_of_a_refresh_sample_each_table_once(lake, deliver, monkeypatch):
+    deliver(DAY)
+    sampled, take_sample = [], HotKeys.__init__
+
+    def recording(self, rows, *key_lists):
+        sampled.extend(rows.inputFiles())
+        take_sample(self, rows, *key_lists)
+
+    monkeypatch.setattr(HotKeys, "__init__", recording)
+    refresh_load(lake, DAY)
+
+    assert len(sampled) == len(set(sampled)) == 4
+
+
+def test_reports_published_together_keep_null_repeated_and_hot_keys(
+    spark, lake, deliver, as_if_large
+):
+    deliver(DAY, "10")
+    further = {
+        "shop_orders": "1,1,delivered\n" * 4 + ",1,delivered\n" * 5 + "2,,delivered\n" * 5 + ",\n",
+        "order_items": "2,1,,1,,3\n,1,1,1,,7\n,\n",
+        "customers": "1,1,1,1,RJ\n" * 4 + ",1,1,1,MG\n" * 5,
+    }
+    for table, path in lake.exports(DAY, further).items():
+        Path(path).write_text(Path(path).read_text() + further[table])
+
+    refresh_load(lake, DAY)
+
+    assert bag(published(lake)) == bag([("SP", 50), ("RJ", 200), (None, 15)])
+    alone = sales_consolidated(spark, lake.raw_root, DAY)
+    assert bag(published(lake, "sales_consolidated")) == bag(alone)
+    assert {("SP", "toys", 50, 5), ("RJ", "toys", 200, 20), (None, None, 15, 5)} < set(bag(alone))
+
+
 def test_a_rerun_takes_a_corrected_export_and_leaves_other_dates(lake, deliver):
     for day, price in ((DAY_BEFORE, "1"), (DAY, "2")):
         deliver(day, price)
