raw_compaction: take control totals in the scan that compares repeats

Symptom: The audit after a compaction read every column of the whole stored table three times.
Evidence: On 0.04 GB, three stages each read all 2,398,298 rows, one of them only to count rows and characters.
Fix: count_repeats now adds up the totals in its second scan; it still shuffles only marked rows whole, and no longer holds their date columns twice, which makes room for the sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1012 -> 774 s, shuffle 3.17 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 6.76 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3168 -> 2870 s, shuffle 19.32 -> 19.32 GB, spill 0.00 -> 0.00 GB, read 44.52 -> 30.53 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 939 -> 834 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 6.29 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -49,23 +49,33 @@ def unrepeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("_rows") == 1).select(*rows.columns)
 
 
-def count_repeats(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group, the ``repeats``: its rows less its distinct rows. A group without may be missing.
+def count_repeats(rows: DataFrame, groups: Sequence[str], **totals: Column) -> DataFrame:
+    """Per group, the ``repeats`` (its rows less its distinct rows) and the sums of ``totals``.
 
     Only the rows' hashes are shuffled at first, and those that repeat are marked in a bitmap. The
     rows that hit a mark are then compared in full, so the count is exact however hashes collide.
+    That second scan also adds up ``totals`` over all rows, so they need no scan of their own.
     """
     hashable = [exact_column(name) for name, kind in rows.dtypes if "map<" not in kind]
-    hashed = rows.select(*groups, F.struct("*").alias("_row"), F.xxhash64(*hashable).alias("_hash"))
+    compared = [exact_column(name) for name in rows.columns if name not in groups]
+    hashed = rows.select(
+        *groups,
+        *(value.alias(name) for name, value in totals.items()),
+        F.struct(*compared).alias("_row"),
+        F.xxhash64(*hashable).alias("_hash"),
+    )
     word = F.pmod(F.shiftright("_hash", 6), F.lit(_BITMAP_WORDS))
     bit = F.expr("shiftleft(1L, int(_hash & 63))")
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
     bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    # Unmarked rows cannot repeat. They share a null key, so they are added up before the shuffle.
+    marked_row = F.when(F.col("_word").isNotNull(), F.col("_row"))
+    sums = [F.sum(name).alias(name) for name in totals]
     return (
-        hashed.join(F.broadcast(bitmap), is_marked, "left_semi")
-        .groupBy(*groups, "_row")
-        .agg((F.count("*") - 1).alias("repeats"))
+        hashed.join(F.broadcast(bitmap), is_marked, "left")
+        .groupBy(*groups, marked_row)
+        .agg(F.greatest(F.count("_word") - 1, F.lit(0)).alias("repeats"), *sums)
         .groupBy(*groups)
-        .agg(F.sum("repeats").alias("repeats"))
+        .agg(F.sum("repeats").alias("repeats"), *sums)
     )

@@ -81,13 +81,11 @@ def audited_compaction(
 
     rows = table.read_all(schema)
     texts = [exact_column(n) for n, kind in rows.drop(*DATE_COLUMNS).dtypes if kind == "string"]
-    contents = rows.groupBy(*DATE_COLUMNS).agg(
-        F.count("*").alias("n_rows"), F.sum(F.length(F.concat_ws("", *texts))).alias("n_chars")
-    )
+    n_chars = F.length(F.concat_ws("", *texts))
+    contents = count_repeats(rows, DATE_COLUMNS, n_rows=F.lit(1), n_chars=n_chars)
     return (
         before.join(after, list(DATE_COLUMNS))
         .join(contents, list(DATE_COLUMNS), "left")
-        .join(count_repeats(rows, DATE_COLUMNS), list(DATE_COLUMNS), "left")
         .select(
             *DATE_COLUMNS,
             (stamped_date() <= as_date(last_date)).alias("is_compacted"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.plans import compaction
 from cartlake.plans.compaction import audited_compaction, compact
 from cartlake.plans.jobs import run_job
-from tests.support import DAY, DAY_AFTER, bag, files_under, settings, traffic
+from tests.support import DAY, DAY_AFTER, DAY_BEFORE, bag, files_under, settings, traffic
 
 
 @pytest.fixture
@@ -52,6 +52,31 @@ def test_merging_and_auditing_small_files_shuffles_no_whole_rows(lake):
     assert moved["shuffled"] < n_bytes / 10
 
 
+def test_the_audit_reads_the_table_only_twice(table):
+    with traffic(table.spark) as moved:
+        audited_compaction(table, DAY).collect()
+
+    rewritten, audited, listed_files = 8000, 16_000, 100
+    assert moved["rows_read"] <= rewritten + 2 * audited + listed_files
+
+
+def test_the_audit_counts_null_repeated_unique_and_absent_rows(lake):
+    table, schema = lake.raw("notes"), "x string, y string"
+    loads = {
+        DAY_BEFORE: [],
+        DAY: [("a", None), (None, "a"), ("", None), *[(None, None)] * 3, *[("é", "🙂")] * 2],
+        DAY_AFTER: [(None, None), ("a", "b"), ("ab", "")],
+    }
+    for day, rows in loads.items():
+        table.write(lake.spark.createDataFrame(rows, schema), day)
+
+    report = audited_compaction(table, DAY, schema=schema)
+
+    assert bag(report.select("DAY", "row_count", "distinct_rows", "char_count")) == bag(
+        [("21", 0, 0, 0), ("22", 8, 5, 6), ("23", 3, 3, 4)]
+    )
+
+
 def test_a_file_far_over_the_target_is_cut(lake):
     table = lake.raw("notes")
     table.write(lake.spark.range(8000, numPartitions=1).selectExpr("md5(string(id)) note"), DAY)
